@@ -1,0 +1,55 @@
+"""Fit one classifier across the cluster with MLlib, for training sets too large for a task.
+
+MLlib has no L1 or L2 penalty, samples features per node and gives its first tree full weight, so its probabilities
+differ from those of the in-task fit. Its trees are converted to the same nodes, and the rest of the package cannot
+tell the two apart.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salecast.learning.settings import BoostSettings
+from salecast.runtime import scratch_path
+
+# MLlib rejects missing values. This stand-in is below every real one, so missing always goes below a cut.
+MISSING = -1e300
+
+
+def fit_with_mllib(examples: DataFrame, settings: BoostSettings) -> DataFrame:
+    """One row with the ``trees`` fitted to the ``features`` and ``label`` of ``examples``."""
+    filled = F.transform("features", lambda value: F.coalesce(value, F.lit(MISSING)))
+    model = GBTClassifier(
+        lossType="logistic",
+        maxIter=settings.n_trees,
+        maxDepth=settings.max_depth,
+        stepSize=settings.learning_rate,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        maxBins=settings.max_bins,
+        seed=settings.seed,
+    ).fit(examples.select(array_to_vector(filled).alias("features"), "label"))
+
+    # A saved model is the public way to the nodes. Its margin is half the log-odds, and its cuts include equality.
+    spark = examples.sparkSession
+    folder = scratch_path(spark, "mllib")
+    model.save(folder)
+    nodes = spark.read.parquet(f"{folder}/data").select(
+        "treeID", "nodeData.*", F.get(F.lit(list(model.treeWeights)), "treeID").alias("weight")
+    )
+    threshold = "get(split.leftCategoriesOrThreshold, 0)"
+    split = {
+        "slot": "split.featureIndex",
+        "cut": f"{threshold} + greatest(abs({threshold}) * 2e-16, 1e-300)",
+        "below": "leftChild",
+        "above": "rightChild",
+        "missing": "leftChild",
+        "gain": "gain * rawCount",
+    }
+    fields = [f"IF(leftChild >= 0, {value}, NULL) AS {name}" for name, value in split.items()]
+    node = f"struct({', '.join(fields)}, IF(leftChild < 0, 2 * weight * prediction, NULL) AS leaf) AS node"
+    trees = nodes.groupBy("treeID").agg(F.expr(f"sort_array(collect_list(struct(id, {node}))).node AS nodes"))
+    return trees.selectExpr("sort_array(collect_list(struct(treeID, nodes))).nodes AS trees")
