@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Column expressions built from Spark's own functions, feature names, and the numeric step of the row windows."""

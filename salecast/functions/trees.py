@@ -1,6 +1,6 @@
-"""Evaluate boosted trees against a feature vector.
+"""Expressions on boosted trees.
 
-A tree is an array of nodes rooted at position 0. A split reads the vector at position ``slot`` and names the
+A tree is an array ``nodes`` rooted at position 0. A split reads ``features`` at position ``slot`` and names the
 positions of its children; a leaf holds a contribution in log-odds.
 """
 
@@ -10,23 +10,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def leaf_values(trees: str = "trees", features: str = "features") -> Column:
-    """The leaf that the vector reaches in each tree, in tree order.
+def next_node() -> Column:
+    """One step of a walk: the child of ``node`` that the features lead to, or ``node`` itself if it is a leaf."""
+    value = "get(features, node.slot)"
+    child = f"IF({value} IS NULL, node.missing, IF({value} < node.cut, node.below, node.above))"
+    return F.expr(f"IF(node.leaf IS NULL, nodes[{child}], node)")
 
-    The walk takes one step per node, which suffices for a tree of any shape, and rests once it is at a leaf.
-    """
-    child = f"""
-        CASE get({features}, node.slot) < node.cut
-            WHEN true THEN node.below WHEN false THEN node.above ELSE node.missing
-        END"""
-    step = f"(node, unused) -> IF(node.leaf IS NULL, nodes[{child}], node)"
-    return F.expr(f"transform({trees}, nodes -> aggregate(nodes, nodes[0], {step}).leaf)")
 
-
-def sale_probability(trees: str = "trees", features: str = "features") -> Column:
-    """The logistic of the summed leaves; 0.5 without trees. Summing in tree order gives equal inputs equal bits."""
-    margin = F.aggregate(leaf_values(trees, features), F.lit(0.0), lambda so_far, leaf: so_far + leaf)
-    return 1 / (1 + F.exp(-F.coalesce(margin, F.lit(0.0))))
+def tree_depth() -> Column:
+    """The most splits on any path through ``nodes``, found level by level."""
+    splits = "filter(walk.level, at -> nodes[at].leaf IS NULL)"
+    children = f"flatten(transform({splits}, at -> array(nodes[at].below, nodes[at].above, nodes[at].missing)))"
+    deeper = f"struct(array_distinct({children}) AS level, walk.depth + 1 AS depth)"
+    start = "struct(array(0) AS level, -1 AS depth)"
+    return F.expr(f"aggregate(nodes, {start}, (walk, unused) -> IF(size(walk.level) = 0, walk, {deeper})).depth")
 
 
 def log_loss(margin: str = "margin", label: str = "label") -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -38,6 +39,11 @@ def among_days(column: str, days: Collection[date | None]) -> Column:
     return dated | F.isnull(column) if None in days else dated
 
 
+def literal(value: object, data_type: str) -> Column:
+    """A typed constant from nested lists and dicts. It is sent as one text, where ``lit`` sends each element."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
+
+
 def text_array(values: Sequence[str]) -> Column:
-    """A literal ``array<string>``, typed even when it is empty."""
-    return F.lit(list(values)).cast("array<string>")
+    """A constant ``array<string>``."""
+    return literal(list(values), "array<string>")

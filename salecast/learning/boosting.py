@@ -14,7 +14,7 @@ if TYPE_CHECKING:
     from salecast.learning.settings import BoostSettings
 
 MIN_GAIN = 1e-6
-MIN_PRIOR = 1e-6
+TINY = 1e-6
 
 
 class Bins:
@@ -22,13 +22,13 @@ class Bins:
 
     def __init__(self, matrix: np.ndarray, max_bins: int):
         edges = [_upper_edges(column, max_bins) for column in matrix.T]
-        sizes = np.array([len(upper) for upper in edges])
-        first = np.cumsum(sizes) - sizes
-        local = np.column_stack([np.searchsorted(upper[:-1], column, "right") for upper, column in zip(edges, matrix.T)])
-        self.codes = first + local
+        self.sizes = np.array([len(upper) for upper in edges])
+        self.first = self.sizes.cumsum() - self.sizes
+        within = [upper[:-1].searchsorted(column, "right") for upper, column in zip(edges, matrix.T, strict=True)]
+        self.codes = self.first + np.column_stack(within)
         self.upper = np.concatenate(edges)
-        self.feature = np.repeat(np.arange(len(sizes)), sizes)
-        self.missing = np.repeat(first + sizes - 1, sizes)
+        self.feature = np.arange(len(edges)).repeat(self.sizes)
+        self.missing = (self.first + self.sizes - 1).repeat(self.sizes)
 
 
 def _upper_edges(column: np.ndarray, max_bins: int) -> np.ndarray:
@@ -50,15 +50,16 @@ def fit_trees(matrix: np.ndarray, labels: np.ndarray, settings: BoostSettings) -
     """
     random = np.random.default_rng(settings.seed)
     bins, (n_rows, n_features) = Bins(matrix, settings.max_bins), matrix.shape
-    prior = np.clip(labels.mean(), MIN_PRIOR, 1 - MIN_PRIOR)
+    prior = np.clip(labels.mean(), TINY, 1 - TINY)
     start = float(np.log(prior / (1 - prior)))
     margins, trees = np.full(n_rows, start), []
     for _ in range(settings.n_trees):
         chance = 1 / (1 + np.exp(-margins))
         sampled = random.random(n_rows) < settings.row_share
-        gradients = np.stack([chance - labels, chance * (1 - chance)]) * sampled
+        # The loss's slope is the real part and its curvature the imaginary part, so one pass sums both.
+        gradients = (chance - labels + 1j * chance * (1 - chance)) * sampled
         offered = random.permutation(n_features) < max(1, int(n_features * settings.feature_share))
-        trees.append(_grow(bins, gradients, offered[bins.feature] & ~np.isnan(bins.upper), margins, settings))
+        trees.append(_grow(bins, gradients, offered.repeat(bins.sizes) & ~np.isnan(bins.upper), margins, settings))
     for node in trees[0]:
         if "leaf" in node:
             node["leaf"] += start
@@ -71,11 +72,12 @@ def _grow(
     """Grow one tree breadth first and add its leaves to ``margins``."""
     nodes, queue = [], [(np.arange(len(margins)), 0)]
     for rows, depth in queue:
-        own = gradients[:, rows]
-        split = _best_split(bins, rows, own, usable, settings) if depth < settings.max_depth else None
+        own = gradients[rows]
+        whole = complex(own.sum())
+        divisible = depth < settings.max_depth and whole.imag >= max(2 * settings.min_child_weight, TINY)
+        split = _best_split(bins, rows, own, usable, settings) if divisible else None
         if split is None:
-            slope, curvature = own.sum(axis=1)
-            step = np.sign(slope) * max(abs(slope) - settings.l1, 0) / max(curvature + settings.l2, MIN_PRIOR)
+            step = np.sign(whole.real) * max(abs(whole.real) - settings.l1, 0) / max(whole.imag + settings.l2, TINY)
             nodes.append({"leaf": float(-settings.learning_rate * step)})
             margins[rows] += nodes[-1]["leaf"]
             continue
@@ -93,35 +95,50 @@ def _best_split(
     bins: Bins, rows: np.ndarray, gradients: np.ndarray, usable: np.ndarray, settings: BoostSettings
 ) -> tuple[float, int, bool] | None:
     """The best split's gain, its last bin below the cut and whether missing values go below; None if none gains."""
-    sampled = gradients[1] > 0
-    slopes, curvatures = gradients[:, sampled]
-    slope, curvature = slopes.sum(), curvatures.sum()
-    if curvature < max(2 * settings.min_child_weight, MIN_PRIOR) or np.ptp(slopes / curvatures) == 0:
+    sampled = gradients.imag > 0
+    rows, gradients = rows[sampled], gradients[sampled]
+    whole = gradients.sum()
+    if _worth_ceiling(gradients, whole.imag, settings) - _worth(whole.real, whole.imag, settings) <= MIN_GAIN:
         return None
 
-    codes, n_features = bins.codes[rows[sampled]].ravel(), bins.codes.shape[1]
-    bin_slopes = np.bincount(codes, slopes.repeat(n_features), len(usable))
-    bin_curvatures = np.bincount(codes, curvatures.repeat(n_features), len(usable))
-    filled = np.flatnonzero(usable & (bin_curvatures > 0))
-    if not len(filled):
+    histogram = np.zeros(len(usable), complex)
+    np.add.at(histogram, bins.codes[rows].ravel(), gradients.repeat(len(bins.sizes)))
+    (cuts,) = (usable & (histogram.imag > 0)).nonzero()
+    if not len(cuts):
         return None
-    run_starts = np.flatnonzero(np.diff(bins.feature[filled], prepend=-1))
-    run_sizes = np.diff(run_starts, append=len(filled))
-
-    def sums_below(by_bin: np.ndarray) -> np.ndarray:
-        values = by_bin[filled]
-        running = values.cumsum()
-        running -= (running[run_starts] - values[run_starts]).repeat(run_sizes)
-        return np.concatenate([running, running + by_bin[bins.missing[filled]]])
-
-    def worth(side_slope: np.ndarray, side_curvature: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(side_slope) - settings.l1, 0) ** 2 / (side_curvature + max(settings.l2, MIN_PRIOR))
-
-    low_slope, low_curvature = sums_below(bin_slopes), sums_below(bin_curvatures)
-    high_curvature = curvature - low_curvature
-    worths = worth(low_slope, low_curvature) + worth(slope - low_slope, high_curvature)
-    worths[np.minimum(low_curvature, high_curvature) < settings.min_child_weight] = 0
-    best = int(worths.argmax())
-    gain = float(worths[best] - worth(slope, curvature))
-    missing_below, position = divmod(best, len(filled))
-    return (gain, int(filled[position]), bool(missing_below)) if gain > MIN_GAIN else None
+    running = np.concatenate([[0], histogram[cuts]]).cumsum()
+    below = running[1:] - running[cuts.searchsorted(bins.first)][bins.feature[cuts]]
+    missing = histogram[bins.missing[cuts]]
+    (twice,) = (missing.imag > 0).nonzero()
+
+    best_gain, best = MIN_GAIN, None
+    for missing_below, tried, sums in ((False, cuts, below), (True, cuts[twice], below[twice] + missing[twice])):
+        if len(tried):
+            gains = _gains(sums.real.copy(), sums.imag.copy(), whole, settings)
+            if gains[at := gains.argmax()] > best_gain:
+                best_gain, best = gains[at], (float(gains[at]), int(tried[at]), missing_below)
+    return best
+
+
+def _gains(slopes: np.ndarray, curvatures: np.ndarray, whole: complex, settings: BoostSettings) -> np.ndarray:
+    """What parting these sums from the ``whole`` is worth; 0 if a side is too light."""
+    others = whole.imag - curvatures
+    parted = _worth(slopes, curvatures, settings) + _worth(whole.real - slopes, others, settings)
+    allowed = np.minimum(curvatures, others) >= settings.min_child_weight
+    return (parted - _worth(whole.real, whole.imag, settings)) * allowed
+
+
+def _worth(slope: np.ndarray, curvature: np.ndarray, settings: BoostSettings) -> np.ndarray:
+    """Twice the fall in penalised loss that the best leaf gives rows with these sums."""
+    return (slope - slope.clip(-settings.l1, settings.l1)) ** 2 / (curvature + max(settings.l2, TINY))
+
+
+def _worth_ceiling(gradients: np.ndarray, curvature: float, settings: BoostSettings) -> float:
+    """A bound on the worth of any two children: every row's own best step, less the least L2 cost of two leaves.
+
+    It spares the search in nodes whose rows all want nearly the same step.
+    """
+    steps = gradients.real / gradients.imag
+    least_step = max(steps.min(), -steps.max(), 0)
+    sides = np.array([settings.min_child_weight, curvature - settings.min_child_weight])
+    return gradients.real @ steps - settings.l2 * least_step**2 * (sides / (sides + max(settings.l2, TINY))).sum()

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salecast.errors import HistoryError
-from salecast.functions.trees import leaf_values, log_loss, sale_probability
-from salecast.functions.values import text_array
+from salecast.functions.trees import log_loss, next_node
+from salecast.functions.values import literal
 from salecast.learning import boosting
 from salecast.learning.mllib import fit_with_mllib
 from salecast.learning.settings import DEFAULT_SETTINGS, BoostSettings
@@ -66,37 +66,68 @@ class Examples:
 
         With ``known_classes_only`` a fold leaves out the companies that first sell after its training days.
         """
-        activity, vectors, parts, cells = table.activity, table.vectors(), [], {}
+        activity, plan, cells = table.activity, [], {}
         for fold in folds:
             n_days = (fold.train_end - activity.calendar.first).days
             if n_days < 1:
                 raise HistoryError("The history leaves no day to train on.")
-            classes = activity.classes(fold.train_end if known_classes_only else None)
-            cells |= {(fold.number, company): n_days * len(table.names) for company in classes}
-            days = vectors.where(F.col("trade_date") < fold.end).withColumn("company", F.explode(text_array(classes)))
-            parts.append(
-                days.selectExpr(
-                    f"{fold.number}L AS model_id",
-                    "company",
-                    "trade_date",
-                    f"trade_date < DATE '{fold.train_end}' AS is_train",
-                    "CAST(array_contains(sellers, company) AS int) AS label",
-                    "features",
-                )
-            )
-        return Examples(stack_tables(*parts), cells)
+            for company in activity.classes(fold.train_end if known_classes_only else None):
+                plan.append({"model_id": fold.number, "company": company, "train_end": fold.train_end, "end": fold.end})
+                cells[fold.number, company] = n_days * len(table.names)
+        each = F.inline(literal(plan, "array<struct<model_id:bigint,company:string,train_end:date,end:date>>"))
+        rows = table.days.select("*", each).where("trade_date < `end`")
+        label = "int(array_contains(sellers, company)) AS label"
+        return Examples(rows.selectExpr(*CLASSIFIER, "trade_date", "trade_date < train_end AS is_train", label, "features"), cells)
 
     def __add__(self, other: Examples) -> Examples:
         return Examples(self.rows.unionByName(other.rows), self.cells | other.cells)
 
 
-def fit_classifiers(examples: Examples, settings: BoostSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Fit every classifier on its training days, and return them as a stored table."""
+@dataclass(frozen=True)
+class Classifiers:
+    """``table`` has ``model_id``, ``company`` and ``trees``, none of which is more than ``depth`` splits deep."""
+
+    table: DataFrame
+    depth: int
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Replace the ``features`` of distinct rows by the ``probability`` of a sale; 0.5 where there are no trees."""
+        carried = [name for name in rows.columns if name != "features"]
+        return self._leaves(rows).groupBy(*carried).agg(F.expr("1 / (1 + exp(-coalesce(sum(leaf), 0))) AS probability"))
+
+    def loss_curve(self, rows: DataFrame) -> DataFrame:
+        """Each classifier's mean log loss on training and on other days, when cut to its first ``n_trees`` trees."""
+        one_day = Window.partitionBy("trade_date", *CLASSIFIER).orderBy("position")
+        margins = self._leaves(rows).withColumn("margin", F.sum("leaf").over(one_day.rowsBetween(Window.unboundedPreceding, 0)))
+        return margins.withColumn("loss", log_loss()).groupBy(*CLASSIFIER, F.expr("position + 1 AS n_trees")).agg(
+            F.expr("avg(loss) FILTER (WHERE is_train) AS train_loss"),
+            F.expr("avg(loss) FILTER (WHERE NOT is_train) AS test_loss"),
+            F.expr("avg(label) FILTER (WHERE is_train) AS train_sale_share"),
+        )
+
+    def _leaves(self, rows: DataFrame) -> DataFrame:
+        """One row per tree, in tree order, with the ``leaf`` reached. The walk is unrolled into generated code."""
+        spread = rows.repartition(shuffle_width(rows.sparkSession), *CLASSIFIER)
+        trees = spread.join(self.table, list(CLASSIFIER), "left").selectExpr(
+            *rows.columns, "posexplode_outer(trees) AS (position, nodes)"
+        )
+        walk, step = trees.selectExpr("*", "nodes[0] AS node"), next_node()
+        for _ in range(self.depth):
+            walk = walk.withColumn("node", step)
+        return walk.selectExpr("* EXCEPT (features, nodes, node)", "node.leaf")
+
+
+def fit_classifiers(examples: Examples, settings: BoostSettings = DEFAULT_SETTINGS) -> Classifiers:
+    """Fit every classifier on its training days, and store the trees."""
     training = examples.rows.where("is_train")
-    if max(examples.cells.values(), default=0) > settings.max_task_cells:
-        fits = (partial(_fit_across_tasks, training, *classifier, settings) for classifier in examples.cells)
-        return materialize(stack_tables(*concurrently(*fits)))
+    if max(examples.cells.values(), default=0) <= settings.max_task_cells:
+        fitted = _fit_in_tasks(training, len(examples.cells), settings)
+    else:
+        fitted = stack_tables(*concurrently(*(partial(_fit_across_tasks, training, *key, settings) for key in examples.cells)))
+    return Classifiers(materialize(fitted), settings.max_depth)
+
 
+def _fit_in_tasks(training: DataFrame, n_classifiers: int, settings: BoostSettings) -> DataFrame:
     plain_settings = SimpleNamespace(**asdict(settings))
 
     def fit(group: pa.Table) -> pa.Table:
@@ -106,35 +137,11 @@ def fit_classifiers(examples: Examples, settings: BoostSettings = DEFAULT_SETTIN
         return days.select(CLASSIFIER)[:1].append_column("trees", pa.array([trees], pa.list_(pa.list_(_NODE))))
 
     # The groups are tiny but slow, so the task count is fixed rather than left to follow their size in bytes.
-    spread = training.repartition(max(len(examples.cells), 1), *CLASSIFIER)
-    return materialize(spread.groupBy(*CLASSIFIER).applyInArrow(fit, _FITTED))
+    spread = training.repartition(max(n_classifiers, 1), *CLASSIFIER)
+    return spread.groupBy(*CLASSIFIER).applyInArrow(fit, _FITTED)
 
 
 def _fit_across_tasks(training: DataFrame, model_id: int, company: str, settings: BoostSettings) -> DataFrame:
     own = training.where((F.col("model_id") == model_id) & (F.col("company") == company))
     key = F.lit(model_id).cast("bigint").alias("model_id"), F.lit(company).alias("company")
     return fit_with_mllib(own, settings).select(*key, "trees")
-
-
-def _with_trees(rows: DataFrame, classifiers: DataFrame) -> DataFrame:
-    spread = rows.repartition(shuffle_width(rows.sparkSession), *CLASSIFIER)
-    return spread.join(classifiers, list(CLASSIFIER), "left")
-
-
-def score(rows: DataFrame, classifiers: DataFrame) -> DataFrame:
-    """Replace each row's ``features`` by the ``probability`` of a sale that its classifier gives them."""
-    return _with_trees(rows, classifiers).withColumn("probability", sale_probability()).drop("features", "trees")
-
-
-def loss_curve(rows: DataFrame, classifiers: DataFrame) -> DataFrame:
-    """Each classifier's mean log loss on training and on other days, when cut to its first ``n_trees`` trees."""
-    leaves = _with_trees(rows, classifiers).select(
-        *CLASSIFIER, "trade_date", "is_train", "label", F.posexplode(leaf_values()).alias("position", "leaf")
-    )
-    so_far = Window.partitionBy(*CLASSIFIER, "trade_date").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    losses = leaves.withColumn("margin", F.sum("leaf").over(so_far)).withColumn("loss", log_loss())
-    return losses.groupBy(*CLASSIFIER, F.expr("position + 1 AS n_trees")).agg(
-        F.expr("avg(loss) FILTER (WHERE is_train) AS train_loss"),
-        F.expr("avg(loss) FILTER (WHERE NOT is_train) AS test_loss"),
-        F.expr("avg(label) FILTER (WHERE is_train) AS train_sale_share"),
-    )

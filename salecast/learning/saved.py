@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salecast.functions.names import SHARE_PREFIX
+from salecast.functions.trees import tree_depth
 from salecast.functions.values import text_array
-from salecast.learning.classifiers import CLASSIFIER, score
-from salecast.operators.features import feature_vector
-from salecast.runtime import broadcast_if_small
+from salecast.learning.classifiers import CLASSIFIER, Classifiers
+from salecast.operators.features import FeatureTable
+from salecast.runtime import broadcast_if_small, materialize
+from salecast.sources.models import Manifest, SavedModels
 
 _OTHER_FIELDS = "node.cut, node.below, node.above, node.missing, node.gain, node.leaf"
 
@@ -23,30 +25,36 @@ def as_saved_trees(classifiers: DataFrame, features: Sequence[str]) -> DataFrame
     return trees.selectExpr(*CLASSIFIER, "pos + 1 AS tree_no", nodes)
 
 
-def as_classifiers(manifests: DataFrame, trees: DataFrame) -> DataFrame:
-    """Saved trees made ready to score. A split on a feature that its model does not list finds it missing."""
-    slot = "CAST(array_position(features, node.feature) AS int) - 1 AS slot"
-    tree = f"struct(tree_no, transform(nodes, node -> struct({slot}, {_OTHER_FIELDS})) AS nodes)"
-    listed = trees.join(broadcast_if_small(manifests.select("model_id", "features")), "model_id")
-    return listed.groupBy(*CLASSIFIER).agg(F.expr(f"sort_array(collect_list({tree})).nodes AS trees"))
-
-
-def model_inputs(days: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Repeat the days of a feature table for each model, with its ``companies`` and its own ``features`` vector.
+def model_inputs(table: FeatureTable, model: Manifest) -> Column:
+    """A day's features in the model's order. It sees the shares of its own products only, whatever the table has."""
+    own_shares = {SHARE_PREFIX + product for product in model.products}
+    return table.vector([None if name.startswith(SHARE_PREFIX) and name not in own_shares else name for name in model.features])
 
-    A model sees the shares of its own products only, even if the table was built for several models.
-    """
-    foreign = f"startswith(name, '{SHARE_PREFIX}') AND NOT array_contains(products, substr(name, {len(SHARE_PREFIX) + 1}))"
-    layouts = manifests.selectExpr("model_id", "companies", f"transform(features, name -> IF({foreign}, NULL, name)) AS names")
-    each_model = days.withColumn("model_id", manifests.agg(F.collect_list("model_id")).scalar())
-    joined = each_model.withColumn("model_id", F.explode("model_id")).join(broadcast_if_small(layouts), "model_id")
-    return joined.withColumn("features", feature_vector(F.col("names"))).drop("names", "values")
 
-
-def score_days(days: DataFrame, manifests: DataFrame, trees: DataFrame) -> DataFrame:
-    """The ``probability`` of a sale for every model, company of that model and day of a feature table."""
-    inputs = model_inputs(days, manifests).withColumn("company", F.explode("companies")).drop("companies")
-    return score(inputs, as_classifiers(manifests, trees))
+def load_classifiers(models: SavedModels, wanted: Sequence[Manifest]) -> Classifiers:
+    """The trees of the wanted models, ready to score. A split on a feature that its model does not list finds null."""
+    trees = models.trees.where(F.col("model_id").isin([model.model_id for model in wanted]))
+    slot = "int(array_position(features, node.feature)) - 1 AS slot"
+    tree = f"struct(tree_no, transform(nodes, node -> struct({slot}, {_OTHER_FIELDS})) AS nodes)"
+    listed = trees.join(broadcast_if_small(models.manifests.select("model_id", "features")), "model_id")
+    table = listed.groupBy(*CLASSIFIER).agg(F.expr(f"sort_array(collect_list({tree})).nodes AS trees"))
+    return Classifiers(materialize(table), trees.agg(F.max(tree_depth())).first()[0] or 0)
+
+
+def score_days(table: FeatureTable, wanted: Sequence[Manifest], classifiers: Classifiers) -> DataFrame:
+    """``probability`` and ``label`` for every wanted model, company of that model and day of a feature table."""
+    each_model = (
+        F.struct(
+            F.lit(model.model_id).cast("bigint").alias("model_id"),
+            text_array(model.companies).alias("companies"),
+            model_inputs(table, model).alias("features"),
+        )
+        for model in wanted
+    )
+    inputs = table.days.select("trade_date", "sellers", F.inline(F.array(*each_model)))
+    rows = inputs.selectExpr("*", "explode(companies) AS company")
+    label = "int(array_contains(sellers, company)) AS label"
+    return classifiers.score(rows.selectExpr(*CLASSIFIER, "trade_date", label, "features"))
 
 
 def feature_importances(manifests: DataFrame, trees: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salecast.errors import HistoryError
 from salecast.functions.values import is_sale
-from salecast.operators.calendar import N_FOLDS, TEST_SHARE, Calendar, calendar_spine, dated, each_fold
+from salecast.operators.calendar import N_FOLDS, TEST_SHARE, Calendar, dated, each_fold, fill_company_days
 from salecast.runtime import materialize
 
 # Every company adds six features and a classifier, so beyond this number the column is not what a model is for.
@@ -52,6 +52,10 @@ class Activity:
         """The companies that get a classifier, in code point order: those with a sale, optionally before a day."""
         return [row.company for row in self._debuts if row.first_sale and (before is None or row.first_sale < before)]
 
+    def spine(self) -> DataFrame:
+        """One row per calendar day of the history."""
+        return self.calendar.spine(self.days.sparkSession)
+
     def sales(self) -> DataFrame:
         """One row per day and named company with a sale."""
         return self.days.where("sold = 1 AND company IS NOT NULL").select("trade_date", "company")
@@ -82,23 +86,20 @@ def company_vocabulary(activity_days: DataFrame) -> DataFrame:
 
 def multilabel_targets(activity: Activity) -> DataFrame:
     """A 0/1 ``label`` for every class on every calendar day."""
-    sales = activity.sales()
-    all_days = calendar_spine(activity.days).agg(F.collect_list("trade_date")).scalar()
-    classes = sales.select("company").distinct().withColumn("days", all_days)
-    grid = classes.select(F.explode("days").alias("trade_date"), "company")
-    return grid.join(sales.withColumn("label", F.lit(1)), ["trade_date", "company"], "left").fillna({"label": 0})
+    grid = fill_company_days(activity.sales().withColumn("label", F.lit(1)), activity.calendar.all_days())
+    return grid.selectExpr("trade_date", "company", "coalesce(label, 0) AS label")
 
 
 def temporal_split(activity: Activity, test_share: float = TEST_SHARE) -> DataFrame:
     """Every calendar day with its number, its side of the hold-out cut and its count of trades."""
-    days = calendar_spine(activity.days).withColumn("split", activity.calendar.split_side(test_share))
+    days = activity.spine().withColumn("split", activity.calendar.split_side(test_share))
     counts = activity.days.groupBy("trade_date").agg(F.sum("n_trades").alias("n_trades"))
     return days.join(counts, "trade_date", "left").fillna({"n_trades": 0})
 
 
 def expanding_folds(activity: Activity, n_folds: int = N_FOLDS, test_share: float = TEST_SHARE) -> DataFrame:
     """The days that each fold trains and validates on."""
-    days = calendar_spine(activity.days).select("trade_date", each_fold(activity.calendar.folds(n_folds, test_share)))
+    days = activity.spine().select("trade_date", each_fold(activity.calendar.folds(n_folds, test_share)))
     return days.where("trade_date < fold_end").selectExpr(
         "fold", "trade_date", "IF(trade_date < train_end, 'train', 'validate') AS fold_role"
     )

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salecast.errors import HistoryError
+from salecast.functions.values import literal
 
 TEST_SHARE = 0.2
 N_FOLDS = 5
@@ -48,6 +49,19 @@ class Calendar:
         """The day that lies ``n_days`` after the history."""
         return self.last + timedelta(n_days)
 
+    def observed_days(self) -> Column:
+        """The days with trades as an array."""
+        return literal(self.observed, "array<date>")
+
+    def all_days(self) -> Column:
+        """Every day from the first to the last as an array."""
+        return F.sequence(F.lit(self.first), F.lit(self.last)) if self.observed else self.observed_days()
+
+    def spine(self, spark: SparkSession) -> DataFrame:
+        """``trade_date`` and ``day_no``, from 0, of every day from the first to the last."""
+        first, n_days = (self.first, (self.ahead() - self.first).days) if self.observed else (date.max, 0)
+        return spark.range(n_days).selectExpr(f"DATE '{first}' + int(id) AS trade_date", "int(id) AS day_no")
+
     def holdout(self, test_share: float = TEST_SHARE) -> Fold:
         """Fold 0, which holds out the last ``test_share`` of the days."""
         if not 0 <= test_share < 1:
@@ -95,17 +109,24 @@ def each_fold(folds: list[Fold]) -> Column:
     return F.expr(f"inline(array({', '.join(structs)}))")
 
 
-def calendar_spine(rows: DataFrame) -> DataFrame:
-    """``day_no`` and ``trade_date`` of every day from the first to the last date in ``rows``."""
-    span = rows.selectExpr("min(trade_date) AS first_date", "max(trade_date) AS last_date")
-    numbered = span.selectExpr("first_date", "explode(sequence(0, datediff(last_date, first_date))) AS day_no")
-    return numbered.selectExpr("date_add(first_date, day_no) AS trade_date", "day_no")
+def densify_calendar(daily: DataFrame, calendar: Calendar) -> DataFrame:
+    """Give a daily table a row for every calendar day. Added rows are all null and not ``observed``."""
+    days = calendar.spine(daily.sparkSession).select("trade_date")
+    return days.join(daily.withColumn("observed", F.lit(True)), "trade_date", "left").fillna({"observed": False})
 
 
-def densify_calendar(daily: DataFrame, span: DataFrame) -> DataFrame:
-    """Give a daily table a row for every day that ``span`` covers. Added rows are all null and not ``observed``."""
-    days = calendar_spine(span).select("trade_date")
-    return days.join(daily.withColumn("observed", F.lit(True)), "trade_date", "left").fillna({"observed": False})
+def fill_company_days(company_days: DataFrame, days: Column) -> DataFrame:
+    """Give each company of a per-day table a row, null if new, on each of ``days``; ``day_no`` numbers them from 0.
+
+    A company's rows are gathered to find its gaps; it has at most one per day.
+    """
+    facts = [(name, data_type) for name, data_type in company_days.dtypes if name not in ("trade_date", "company")]
+    known = ", ".join(["trade_date", *(name for name, _ in facts)])
+    blank = ", ".join(["day AS trade_date", *(f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in facts)])
+    gathered = company_days.groupBy("company").agg(F.expr(f"collect_list(struct({known})) AS known"))
+    gaps = f"transform(array_except(days, known.trade_date), day -> struct({blank}))"
+    filled = gathered.withColumn("days", days).selectExpr("company", f"posexplode(sort_array(concat(known, {gaps})))")
+    return filled.selectExpr("company", "pos AS day_no", "col.*")
 
 
 def date_bounds(trades: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,27 +18,26 @@ from salecast.functions.names import (
     COMPANY_FEATURES,
     ROLLING_FEATURES,
     ROUTE_FEATURES,
-    SHARE_PREFIX,
     VOLUME_FEATURES,
     column_names,
     feature_names,
 )
-from salecast.functions.values import CALENDAR_FEATURES, calendar_features, text_array
+from salecast.functions.values import among_days, calendar_features, literal, text_array
 from salecast.operators.activity import Activity
 from salecast.operators.calendar import TEST_SHARE, densify_calendar, distinct_days
 from salecast.operators.daily import RECENT_DAYS, daily_features, market_digest, top_product_names
 from salecast.operators.future import ExtendedHistory, extend_to_dates
 from salecast.operators.market import History, merged_totals
-from salecast.operators.panel import company_day_panel, company_feature_lists
-from salecast.operators.rolling import LONG_WINDOW, company_day_trends, daily_rolling_summary
+from salecast.operators.panel import company_day_panel, company_entries
+from salecast.operators.rolling import LONG_WINDOW, company_day_trends, rolling_means, with_days_to_last
 from salecast.runtime import concurrently, materialize
 
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """``days`` has ``trade_date``, the day's ``sellers`` and ``values``, a map from feature name to number.
+    """``days`` has ``trade_date``, the day's ``sellers`` and its ``features``, an array in the order of ``names``.
 
-    On a day without trades nobody sells and the map is null. ``names`` lists the features in training order.
+    On a day without trades nobody sells and every feature is null.
     """
 
     days: DataFrame
@@ -45,25 +45,39 @@ class FeatureTable:
     products: list[str]
     activity: Activity
 
-    def vectors(self) -> DataFrame:
-        """The days with their ``features`` as an array in the order of ``names``."""
-        return self.days.select("trade_date", "sellers", feature_vector(text_array(self.names)).alias("features"))
+    def vector(self, names: Sequence[str | None]) -> Column:
+        """A day's features in another order; null for a name that this table lacks."""
+        places = {name: at for at, name in enumerate(self.names)}
+        wanted = literal([places.get(name) for name in names], "array<int>")
+        return F.transform(wanted, lambda at: F.get("features", at))
+
+    def select(self, names: Sequence[str]) -> FeatureTable:
+        """The table with just these features, in this order."""
+        return replace(self, days=self.days.withColumn("features", self.vector(names)), names=list(names))
+
+    def with_own_calendar(self, where: Column | bool = True) -> FeatureTable:
+        """For rows that borrow another day's features, set weekday, month and quarter to those of their own date."""
+        own = {self.names.index(name): value for name, value in calendar_features().items()}
+        start, end = min(own), max(own) + 1
+        before, after = F.slice("features", 1, start), F.slice("features", end + 1, len(self.names))
+        features = F.when(F.lit(where), F.concat(before, F.array(*own.values()), after)).otherwise(F.col("features"))
+        return replace(self, days=self.days.withColumn("features", features))
 
     def long(self) -> DataFrame:
         """One row per day and feature."""
-        pairs = F.inline(F.arrays_zip(text_array(self.names), "features")).alias("feature", "value")
-        return self.vectors().select("trade_date", pairs)
+        cells = self.days.selectExpr("trade_date", "posexplode(features) AS (at, value)")
+        return cells.select("trade_date", F.get(text_array(self.names), "at").alias("feature"), "value")
 
     def wide(self) -> DataFrame:
         """One row per day, with its sellers and one safely named column per feature."""
         cells = (f"features[{at}] AS {column}" for at, column in enumerate(column_names(self.names)))
-        return self.vectors().selectExpr("trade_date", "sellers", *cells)
+        return self.days.selectExpr("trade_date", "sellers", *cells)
 
     def training_set(self, test_share: float = TEST_SHARE) -> DataFrame:
         """Each day's ``split``, ``features`` and 0/1 ``labels``. Column metadata names the elements of both arrays."""
         classes = self.activity.classes()
         labels = F.transform(text_array(classes), lambda company: F.array_contains("sellers", company).cast("int"))
-        return self.vectors().select(
+        return self.days.select(
             "trade_date",
             self.activity.calendar.split_side(test_share).alias("split"),
             F.col("features").alias("features", metadata={"names": self.names}),
@@ -75,94 +89,62 @@ class FeatureTable:
         return replace(self, days=materialize(self.days))
 
 
-def feature_vector(names: Column) -> Column:
-    """A day's values in the order of ``names``; null for a name that the day has no value for."""
-    return F.transform(names, lambda name: F.try_element_at("values", name))
-
-
 def build_features(
     history: History,
     products: Sequence[str] | None = None,
     between: tuple[date, date] | None = None,
-    vocabulary_before: date | None = None,
+    rank_before: date | None = None,
 ) -> FeatureTable:
     """Build the features of every calendar day. They describe the day itself, and so reveal its label.
 
-    ``products`` get a share each; by default the top five. ``vocabulary_before`` chooses those, and the companies
-    with features, from earlier days only. ``between`` limits the table to a range of days, both ends included: the
-    values are those of the full table, but only the days that they depend on go through the market join.
+    ``products`` get a share each; by default the top five, ranked over all rows or those dated ``rank_before`` a day.
+    ``between`` limits the table to a range of days, both ends included: the values are those of the full table,
+    but only the days that they depend on go through the market join.
     """
 
     def by_route() -> tuple[DataFrame, list[str]]:
-        part = history.between(*between) if between and products is not None else history
-        digest = materialize(market_digest(part))
-        ranked = digest.where(F.col("trade_date") < vocabulary_before) if vocabulary_before else digest
-        chosen = top_product_names(ranked) if products is None else list(products)
-        return daily_features(digest, chosen), chosen
+        if products is not None:
+            digest, chosen = market_digest(history.between(*between) if between else history), list(products)
+        else:
+            digest = materialize(market_digest(history))
+            chosen = top_product_names(digest.where(F.col("trade_date") < rank_before) if rank_before else digest)
+        return materialize(daily_features(digest, chosen)), chosen
 
     def by_company() -> DataFrame:
-        part = history.on_days(_days_needed(history.activity, *between)) if between else history
-        return materialize(company_day_trends(part))
+        trends = _trends_around(history, *between) if between else company_day_trends(history)
+        known_until = history.known.activity.calendar.last if isinstance(history, ExtendedHistory) else date.max
+        panel = company_day_panel(with_days_to_last(trends, known_until), history.activity.calendar)
+        return materialize(panel.groupBy("trade_date").agg(company_entries(), *rolling_means()))
 
     activity = history.activity
-    (daily, chosen), trends, companies = concurrently(
-        by_route, by_company, lambda: activity.companies(vocabulary_before)
-    )
-    company_days = _outer_union(activity.days.drop("n_trades"), trends, "trade_date", "company")
-    known_until = history.known.activity.calendar.last if isinstance(history, ExtendedHistory) else date.max
-    observed = (
-        daily.join(daily_rolling_summary(company_days, known_until), "trade_date")
-        .join(company_feature_lists(company_day_panel(company_days)), "trade_date")
-        .select("trade_date", "sellers", _value_map(chosen).alias("values"))
+    (daily, chosen), per_company, companies = concurrently(by_route, by_company, activity.companies)
+    names = feature_names(chosen, companies)
+    of_company = ", ".join(f"entry.{name}" for name in COMPANY_FEATURES)
+    vector = f"""concat(
+        array({", ".join(VOLUME_FEATURES)}), shares, array({", ".join(ROUTE_FEATURES)}),
+        flatten(transform(entries, entry -> array({of_company}))), array({", ".join(ROLLING_FEATURES)}))"""
+    days = densify_calendar(daily.join(per_company, "trade_date"), activity.calendar).selectExpr(
+        "trade_date",
+        "IF(observed, filter(entries, entry -> entry.sold = 1).company, array()) AS sellers",
+        f"IF(observed, {vector}, array_repeat(double(NULL), {len(names)})) AS features",
     )
-    days = densify_calendar(observed, activity.days)
-    if between:
-        days = days.where(F.col("trade_date").between(*between))
-    days = days.selectExpr("trade_date", "coalesce(sellers, array()) AS sellers", "values")
-    return FeatureTable(days, feature_names(chosen, companies), chosen, activity)
+    return FeatureTable(days.where(F.col("trade_date").between(*between)) if between else days, names, chosen, activity)
 
 
-def _days_needed(activity: Activity, first: date, last: date) -> set[date]:
-    """The observed days in the range, and the earlier ones that its day windows and row windows reach back to."""
-    observed = activity.calendar.observed
-    earlier = [day for day in observed if day < first]
+def _trends_around(history: History, first: date, last: date) -> DataFrame:
+    """Company-day trends that are right for a range of days. Of far days they tell only who traded and who sold."""
+    activity = history.activity
+    backwards = "OVER (PARTITION BY company ORDER BY trade_date DESC)"
     before = f"IF(trade_date < DATE '{first}', n_trades, 0)"
-    reached = (
+    in_row_windows = (
         activity.days.where(F.col("trade_date") <= last)
-        .selectExpr(
-            "trade_date",
-            "max(trade_date) OVER (PARTITION BY company ORDER BY trade_date DESC) AS latest",
-            f"sum({before}) OVER (PARTITION BY company ORDER BY trade_date DESC) - {before} AS trades_between",
-        )
-        .where(f"latest >= DATE '{first}' AND trades_between < {LONG_WINDOW - 1}")
-    )
-    return distinct_days(reached) | set(earlier[1 - RECENT_DAYS :])
-
-
-def _outer_union(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
-    """Set two tables with one row per key side by side; null keys match."""
-    both = left.unionByName(right, allowMissingColumns=True)
-    return both.groupBy(*keys).agg(*(F.expr(f"max({name}) AS {name}") for name in both.columns if name not in keys))
-
-
-def _named_values(names: Sequence[str]) -> Column:
-    return F.expr("map(" + ", ".join(f"'{name}', CAST({name} AS double)" for name in names) + ")")
-
-
-def _value_map(products: Sequence[str]) -> Column:
-    per_company = (
-        F.expr(f"map_from_arrays(transform(companies, company -> '{name}:' || company), CAST({name} AS array<double>))")
-        for name in COMPANY_FEATURES
+        .selectExpr("trade_date", f"max(trade_date) {backwards} AS latest", f"sum({before}) {backwards} - {before} AS gap")
+        .where(f"latest >= DATE '{first}' AND gap < {LONG_WINDOW - 1}")
     )
-    shares = F.map_from_arrays(text_array([SHARE_PREFIX + product for product in products]), "shares")
-    return F.map_concat(_named_values((*VOLUME_FEATURES, *ROUTE_FEATURES, *ROLLING_FEATURES)), shares, *per_company)
-
-
-def with_own_calendar(days: DataFrame, where: Column | bool = True) -> DataFrame:
-    """For rows whose ``values`` come from another day, set weekday, month and quarter to those of their own."""
-    others = F.expr(f"coalesce(map_filter(values, (name, value) -> name NOT IN {CALENDAR_FEATURES}), map())")
-    values = F.when(F.lit(where), F.map_concat(others, _named_values(CALENDAR_FEATURES))).otherwise(F.col("values"))
-    return days.withColumns(calendar_features()).withColumn("values", values).drop(*CALENDAR_FEATURES)
+    in_day_windows = [day for day in activity.calendar.observed if day < first][1 - RECENT_DAYS :]
+    near = distinct_days(in_row_windows).union(in_day_windows)
+    far = activity.days.where(~among_days("trade_date", near)).withColumnRenamed("n_trades", "n_rows")
+    return company_day_trends(history.on_days(near)).unionByName(far, allowMissingColumns=True)
 
 
 def future_features(history: History, days_ahead: int = 1) -> FeatureTable:
@@ -183,10 +165,15 @@ def lagged_features(history: History, test_share: float = TEST_SHARE) -> Feature
     """
     calendar = history.activity.calendar
     test_start = calendar.holdout(test_share).train_end if calendar.observed else None
-    table = build_features(history, vocabulary_before=test_start).stored()
-    observed = table.activity.days.selectExpr("sort_array(collect_set(trade_date)) AS days")
-    steps = observed.selectExpr("inline(transform(days, (day, at) -> struct(day, get(days, at + 1) AS next_day)))")
-    sources = steps.dropna().selectExpr("day", "explode(sequence(date_add(day, 1), next_day)) AS trade_date")
-    carried = sources.join(table.days.selectExpr("trade_date AS day", "values"), "day").drop("day")
-    days = with_own_calendar(table.days.drop("values").join(carried, "trade_date", "left"))
-    return replace(table, days=days, names=[name for name in table.names if name != "avg_days_to_last"])
+    table = build_features(history, rank_before=test_start)
+    names = feature_names(table.products, table.activity.companies(test_start))
+    table = table.select([name for name in names if name != "avg_days_to_last"]).stored()
+
+    steps = [{"day": day, "until": until} for day, until in pairwise(calendar.observed)]
+    spans = table.days.sparkSession.tvf.inline(literal(steps, "array<struct<day:date,until:date>>"))
+    carried = spans.join(table.days, F.col("day") == F.col("trade_date")).selectExpr(
+        "explode(sequence(day + 1, until)) AS trade_date", "features"
+    )
+    days = table.days.drop("features").join(carried, "trade_date", "left")
+    unknown = F.expr(f"array_repeat(double(NULL), {len(table.names)})")
+    return replace(table, days=days.withColumn("features", F.coalesce("features", unknown))).with_own_calendar()

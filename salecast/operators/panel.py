@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salecast.functions.names import COMPANY_FEATURES, column_names
 from salecast.functions.values import dominance_flag, total
-from salecast.operators.calendar import dated
+from salecast.operators.calendar import Calendar, dated, fill_company_days
 from salecast.operators.daily import RECENT_DAYS
 from salecast.operators.market import History, merged_totals
 from salecast.runtime import broadcast_if_small, materialize
@@ -31,21 +31,12 @@ def company_daily_totals(history: History) -> DataFrame:
     )
 
 
-def company_day_grid(company_days: DataFrame) -> DataFrame:
-    """Give every company of a stored per-day table a row on every observed day, numbered by ``day_no``.
+def company_sale_recency(company_days: DataFrame, calendar: Calendar) -> DataFrame:
+    """Fill a table with daily ``sold`` to every company on every observed day, and add its recency columns.
 
-    On added rows ``sold`` is 0 and the other columns are null. The null company is kept for the day totals.
+    These are ``sold_prev``, ``since_sale`` (0 on a sale day, -1 before the first) and ``sale_freq_7``.
     """
-    observed = company_days.agg(F.sort_array(F.collect_set("trade_date"))).scalar()
-    companies = company_days.select("company").distinct().withColumn("days", observed)
-    grid = companies.selectExpr("struct(company) AS _who", "posexplode(days) AS (day_no, trade_date)")
-    facts = company_days.selectExpr("struct(company) AS _who", "* EXCEPT (company)")
-    filled = grid.join(facts, ["_who", "trade_date"], "left").fillna({"sold": 0})
-    return filled.selectExpr("_who.company", "* EXCEPT (_who)")
-
-
-def with_sale_recency(grid: DataFrame) -> DataFrame:
-    """Add ``sold_prev``, ``since_sale`` (0 on a sale day, -1 before the first) and ``sale_freq_7``."""
+    grid = fill_company_days(company_days, calendar.observed_days()).fillna({"sold": 0})
     return grid.selectExpr(
         "*",
         f"lag(sold, 1, 0) OVER ({_IN_TIME}) AS sold_prev",
@@ -54,35 +45,40 @@ def with_sale_recency(grid: DataFrame) -> DataFrame:
     )
 
 
-def company_sale_recency(activity_days: DataFrame) -> DataFrame:
-    """The recency columns for every named company and observed day. They need no quotes."""
-    return with_sale_recency(company_day_grid(activity_days).where("company IS NOT NULL"))
-
-
-def company_day_panel(company_days: DataFrame) -> DataFrame:
-    """All company features for every named company and observed day, from stored daily ``amount`` and ``sold``.
-
-    ``avg_amount_7`` is over the ``active_days`` among the last seven: a day without rows is skipped, not a zero.
-    """
-    grid = company_day_grid(company_days).selectExpr("*", "sum(amount) OVER (PARTITION BY trade_date) AS day_amount")
-    named = grid.where("company IS NOT NULL").withColumn("dominant", dominance_flag())
-    return with_sale_recency(named).selectExpr(
+def with_recent_amount(grid: DataFrame) -> DataFrame:
+    """Add ``avg_amount_7`` over the ``active_days`` of the last seven: a day without rows is skipped, not a zero."""
+    return grid.selectExpr(
         "*",
         f"CAST(count(amount) OVER ({_RECENT}) AS int) AS active_days",
         f"coalesce(avg(amount) OVER ({_RECENT}), 0) AS avg_amount_7",
     )
 
 
-def company_feature_lists(panel: DataFrame) -> DataFrame:
-    """One row per observed day: the sorted ``companies``, each feature as a list in that order, and ``sellers``."""
+def with_dominance(grid: DataFrame) -> DataFrame:
+    """Add ``day_amount`` and ``dominant``."""
+    totalled = grid.selectExpr("*", "sum(amount) OVER (PARTITION BY trade_date) AS day_amount")
+    return totalled.withColumn("dominant", dominance_flag())
+
+
+def company_day_panel(company_days: DataFrame, calendar: Calendar) -> DataFrame:
+    """All company features for every company and observed day, from a table of daily ``amount`` and ``sold``.
+
+    The null company has rows too, as it counts in the day's total; other columns of the table are carried along.
+    """
+    return with_dominance(with_recent_amount(company_sale_recency(company_days, calendar)))
+
+
+def company_entries() -> Column:
+    """The aggregate ``entries``: a day's panel rows of named companies, in code point order."""
     entry = f"struct(company, sold, {', '.join(COMPANY_FEATURES)})"
-    days = panel.groupBy("trade_date").agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
-    return days.selectExpr(
-        "trade_date",
-        "entries.company AS companies",
-        *(f"entries.{name} AS {name}" for name in COMPANY_FEATURES),
-        "filter(entries, entry -> entry.sold = 1).company AS sellers",
-    )
+    return F.expr(f"sort_array(collect_list(IF(company IS NULL, NULL, {entry}))) AS entries")
+
+
+def company_feature_lists(panel: DataFrame) -> DataFrame:
+    """One row per observed day: the sorted ``companies``, and each feature as a list in that order."""
+    lists = (f"entries.{name} AS {name}" for name in COMPANY_FEATURES)
+    days = panel.groupBy("trade_date").agg(company_entries())
+    return days.selectExpr("trade_date", "entries.company AS companies", *lists)
 
 
 def company_feature_columns(lists: DataFrame, companies: Sequence[str]) -> DataFrame:

@@ -9,81 +9,85 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salecast.functions.values import total
+from salecast.functions import sliding
+from salecast.functions.values import is_sale, total
 from salecast.operators.blocks import BLOCK, HOME, with_blocks
-from salecast.operators.calendar import calendar_spine, dated
+from salecast.operators.calendar import Calendar, dated, fill_company_days
 from salecast.operators.market import History, merged_rows, weighted_trades
 from salecast.runtime import broadcast_if_small, materialize
 
 LONG_WINDOW = 30
 SHORT_WINDOW = 7
 
+# Tasks receive the module itself, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sliding)
+
 
 def _of_named_companies(history: History) -> History:
     return history.with_rows(dated(history.trades).where("company IS NOT NULL"), history.quotes)
 
 
-def _slide(blocks: DataFrame, order: Sequence[str], long: int, short: int) -> DataFrame:
-    """Run the row windows inside each block, then drop the lead-in copies."""
-    block = Window.partitionBy("company", BLOCK).orderBy(*order)
-    far, near = block.rowsBetween(1 - long, 0), block.rowsBetween(1 - short, 0)
-    windowed = blocks.withColumns(
-        {
-            f"sum_{long}": F.sum("amount").over(far),
-            f"mean_{long}": F.avg("amount").over(far),
-            f"std_{long}": F.coalesce(F.stddev_samp("amount").over(far), F.lit(0.0)),
-            f"mean_{short}": F.avg("amount").over(near),
-        }
+def _slide(blocks: DataFrame, order: Sequence[str], carried: Sequence[str], long: int, short: int) -> DataFrame:
+    """Sort each block, run the row windows over it batch by batch and drop the lead-in copies."""
+    if not 1 <= short <= long:
+        raise ValueError(f"Window lengths must satisfy 1 <= short <= long, not {short} and {long}.")
+    restart = F.row_number().over(Window.partitionBy("company", BLOCK).orderBy(*order)) == 1
+    rows = (
+        blocks.withColumn("restart", restart)
+        .sortWithinPartitions("company", BLOCK, *order)
+        .selectExpr(*carried, "amount", "n_rows", "restart", f"{BLOCK} = {HOME} AS at_home")
     )
-    at_home = windowed.where(f"{BLOCK} = {HOME}").drop(BLOCK, HOME)
-    return at_home.selectExpr("*", f"mean_{short} - mean_{long} AS trend")
+    added = [(name, "double") for name in sliding.STATISTICS] + [(name, "bigint") for name in sliding.COUNTS]
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes + added)
+    return rows.mapInArrow(lambda batches: sliding.slide(batches, long, short), schema).where("at_home")
 
 
 def rolling_amounts(history: History, long: int = LONG_WINDOW, short: int = SHORT_WINDOW) -> DataFrame:
-    """The dated merged rows of named companies, with statistics of the company's amounts up to each row.
+    """For each dated merged row of a named company: its ids, and statistics of the company's amounts up to it.
 
-    Adds ``sum_30``, ``mean_30``, ``std_30``, ``mean_7`` (named after the window lengths) and ``trend``, the short
-    mean less the long. Windows count rows, not days; a null amount takes a place but is skipped.
+    These are ``sum_30``, ``mean_30``, ``std_30``, ``mean_7`` (named after the window lengths) and ``trend``, the
+    short mean less the long. Windows count rows, not days; a null amount takes a place but is skipped.
     """
     history = _of_named_companies(history)
-    rows, order = merged_rows(history), ["trade_date", *history.trade_ids]
-    lead_in = max(long, short) - 1
+    ids, order = [*history.trade_ids, *history.quote_ids], ["trade_date", *history.trade_ids]
+    carried = [*ids, "company", "trade_date"]
+    rows = merged_rows(history).select(*carried, "amount")
     if history.hot_keys is None or history.hot_keys.where("_right_ways > 1").isEmpty():
-        blocks = with_blocks(rows, ["company"], order, lead_in, outline=history.trades)
+        blocks = with_blocks(rows, ["company"], order, long - 1, outline=history.trades)
     else:
         # Some trades have so many quotes that blocks must be cut between the rows of one trade.
-        blocks = with_blocks(materialize(rows), ["company"], [*order, *history.quote_ids], lead_in)
-    return _slide(blocks, [*order, *history.quote_ids], long, short)
+        blocks = with_blocks(materialize(rows), ["company"], ["trade_date", *ids], long - 1)
+    return _slide(blocks.withColumn("n_rows", F.lit(1)), ["trade_date", *ids], carried, long, short).selectExpr(
+        *carried,
+        *(f"long_{name} AS {name}_{long}" for name in ("sum", "mean", "std")),
+        f"short_mean AS mean_{short}",
+        "trend",
+    )
 
 
 def company_day_trends(history: History) -> DataFrame:
-    """Per day and company: ``n_rows``, ``amount``, and the sums and counts of its rows' rolling statistics.
+    """Per day and company: ``n_rows``, ``amount``, ``sold``, and sums and counts of its rows' rolling statistics.
 
-    The merged rows of one trade are consecutive and share its amount, so only trades are shuffled and are repeated
-    afterwards. Once repeats fill the long window its statistics stop changing, and one row carries the ``weight``
-    of all that remain.
+    The merged rows of one trade are consecutive and share its amount, so only trades are shuffled and sorted.
     """
     history = history.with_rows(dated(history.trades), history.quotes)
     order = ["trade_date", *history.trade_ids]
     trades = weighted_trades(history).selectExpr("company", *order, "amount", "n_rows")
-    repeated = (
-        with_blocks(trades, ["company"], order, LONG_WINDOW - 1, outline=history.trades)
-        .repartition("company", BLOCK)
-        .selectExpr("*", f"explode(sequence(1, least(n_rows, {LONG_WINDOW}))) AS copy_no")
-        .selectExpr("* EXCEPT (n_rows)", f"IF(copy_no = {LONG_WINDOW}, n_rows - copy_no + 1, 1) AS weight")
-    )
-    rows = _slide(repeated, [*order, "copy_no"], LONG_WINDOW, SHORT_WINDOW)
+    blocks = with_blocks(trades, ["company"], order, LONG_WINDOW - 1, outline=history.trades)
+    rows = _slide(blocks, order, ["trade_date", "company"], LONG_WINDOW, SHORT_WINDOW)
     return rows.groupBy("trade_date", "company").agg(
-        F.expr("sum(weight) AS n_rows"),
-        total("weight * amount").alias("amount"),
-        F.expr("sum(weight * mean_30) AS mean_sum"),
-        F.expr("sum(IF(mean_30 IS NULL, 0, weight)) AS n_means"),
-        F.expr("sum(weight * std_30) AS std_sum"),
-        F.expr("sum(weight * trend) AS trend_sum"),
-        F.expr("sum(IF(trend IS NULL, 0, weight)) AS n_trends"),
+        F.expr("sum(n_rows) AS n_rows"),
+        total("n_rows * amount").alias("amount"),
+        F.max(is_sale().cast("int")).alias("sold"),
+        F.expr("sum(n_means * long_mean) AS mean_sum"),
+        F.expr("sum(n_means) AS n_means"),
+        F.expr("sum(n_rows * long_std) AS std_sum"),
+        F.expr("sum(n_trends * trend) AS trend_sum"),
+        F.expr("sum(n_trends) AS n_trends"),
     )
 
 
@@ -105,24 +109,31 @@ def latest_rolling_amounts(tails: History) -> DataFrame:
     )
 
 
-def daily_rolling_summary(trends: DataFrame, known_until: date = date.max) -> DataFrame:
-    """Per day, the means over its rows of the rolling statistics and of the days to the company's last trade.
+def with_days_to_last(trends: DataFrame, known_until: date = date.max) -> DataFrame:
+    """Add ``days_sum``: the calendar days to the company's last trade, summed over the rows of a company-day.
 
     Days after ``known_until`` are assumed ones: each is its company's last, and none lengthens the earlier history.
     """
-    last_trade = f"max(IF(trade_date <= DATE '{known_until}', trade_date, NULL)) OVER (PARTITION BY company)"
-    rows = trends.selectExpr("*", f"n_rows * greatest(datediff({last_trade}, trade_date), 0) AS days_sum")
-
-    def mean(summed: str, counted: str) -> Column:
-        named = "FILTER (WHERE company IS NOT NULL)"
-        return F.expr(f"try_divide(sum({summed}) {named}, sum({counted}) {named})")
-
-    return rows.groupBy("trade_date").agg(
-        mean("mean_sum", "n_means").alias("avg_mean_30"),
-        mean("std_sum", "n_rows").alias("avg_std_30"),
-        mean("trend_sum", "n_trends").alias("avg_trend"),
-        mean("days_sum", "n_rows").alias("avg_days_to_last"),
-    )
+    known_day = f"IF(n_rows > 0 AND trade_date <= DATE '{known_until}', trade_date, NULL)"
+    days = f"datediff(max({known_day}) OVER (PARTITION BY company), trade_date)"
+    return trends.selectExpr("*", f"n_rows * greatest({days}, 0) AS days_sum")
+
+
+def rolling_means() -> list[Column]:
+    """Aggregates that turn company-day sums into means over the merged rows of named companies."""
+    parts = {
+        "avg_mean_30": ("mean_sum", "n_means"),
+        "avg_std_30": ("std_sum", "n_rows"),
+        "avg_trend": ("trend_sum", "n_trends"),
+        "avg_days_to_last": ("days_sum", "n_rows"),
+    }
+    named = "FILTER (WHERE company IS NOT NULL)"
+    return [F.expr(f"try_divide(sum({a}) {named}, sum({b}) {named}) AS {name}") for name, (a, b) in parts.items()]
+
+
+def daily_rolling_summary(trends: DataFrame) -> DataFrame:
+    """Per day, the means over its rows of the rolling statistics and of the days to the company's last trade."""
+    return with_days_to_last(trends).groupBy("trade_date").agg(*rolling_means())
 
 
 def days_to_last_activity(trades: DataFrame) -> DataFrame:
@@ -174,11 +185,8 @@ def calendar_rolling_amount(history: History, long: int = LONG_WINDOW, short: in
         )
     )
     part = F.expr("IF(n > 0, struct(n, amount, scatter), NULL)")
-    days = materialize(_pooled(parts.groupBy("company", "trade_date").agg(F.collect_list(part).alias("parts"))))
-
-    all_days = calendar_spine(history.trades).agg(F.collect_list("trade_date")).scalar()
-    companies = days.select("company").distinct().withColumn("days", all_days)
-    grid = companies.select(F.explode("days").alias("trade_date"), "company").join(days, days.columns[:2], "left")
+    days = _pooled(parts.groupBy("company", "trade_date").agg(F.collect_list(part).alias("parts")))
+    grid = fill_company_days(days, Calendar.of(history.trades).all_days())
     in_time = Window.partitionBy("company").orderBy("trade_date")
     far, near = in_time.rowsBetween(1 - long, 0), in_time.rowsBetween(1 - short, 0)
     windows = grid.select(

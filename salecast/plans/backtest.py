@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salecast.errors import HistoryError
 from salecast.functions.values import text_array
-from salecast.learning.classifiers import Examples, fit_classifiers, score
+from salecast.learning.classifiers import Examples, fit_classifiers
 from salecast.learning.settings import DEFAULT_SETTINGS, BoostSettings
 from salecast.operators.calendar import TEST_SHARE, Fold
 from salecast.operators.daily import top_product_names
@@ -43,7 +43,7 @@ def forecast_holdout(
     holdout = history.activity.calendar.holdout(test_share)
     folds = quarterly_refits(holdout) if refit_quarterly else [holdout]
     examples = Examples.of(lagged_features(history, test_share).stored(), folds, known_classes_only=True)
-    scores = score(examples.rows.where("NOT is_train"), fit_classifiers(examples, settings))
+    scores = fit_classifiers(examples, settings).score(examples.rows.where("NOT is_train"))
     refit_date = F.get(F.lit([fold.train_end for fold in folds]), F.col("model_id").cast("int"))
     return scores.select("trade_date", "company", refit_date.alias("refit_date"), "label", "probability")
 
@@ -74,7 +74,7 @@ def train_by_product(
     key = ["model_id", "company"]
     trained = examples.rows.where("is_train").groupBy(*key)
     sizes = trained.agg(F.count("*").alias("train_days"), F.sum("label").alias("train_sale_days"))
-    decisions = decide_labels(score(examples.rows.where("NOT is_train"), fit_classifiers(examples, settings)))
+    decisions = decide_labels(fit_classifiers(examples, settings).score(examples.rows.where("NOT is_train")))
     named = sizes.withColumn("product", F.get(text_array(products), F.col("model_id").cast("int")))
     return named.join(micro_metrics(decisions, *key), key).selectExpr(
         "product",

@@ -6,23 +6,25 @@ Companies, products and feature order always come from the model, never from tod
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salecast.errors import DateError
-from salecast.learning.saved import score_days
+from salecast.learning.classifiers import Classifiers
+from salecast.learning.saved import load_classifiers, score_days
 from salecast.operators.calendar import TEST_SHARE, Calendar
-from salecast.operators.features import build_features, with_own_calendar
+from salecast.operators.features import FeatureTable, build_features
 from salecast.operators.future import extend_to_dates
 from salecast.operators.market import History
 from salecast.operators.metrics import decide_labels, micro_metrics
 from salecast.operators.requests import answerable, validate_requests
 from salecast.operators.score_log import prediction_rows
-from salecast.runtime import broadcast_if_small, materialize
-from salecast.sources.models import SavedModels
+from salecast.runtime import broadcast_if_small, concurrently, materialize
+from salecast.sources.models import Manifest, SavedModels
 from salecast.sources.predictions import read_predictions, write_predictions
 
 
@@ -37,6 +39,22 @@ def parse_target_date(text: str) -> date:
         raise problem from error
 
 
+def _features_and_trees(
+    history: History,
+    models: SavedModels,
+    wanted: Sequence[Manifest],
+    future_days: Sequence[date] = (),
+    between: tuple[date, date] | None = None,
+) -> tuple[FeatureTable, Classifiers]:
+    """Build one feature table with the products of all wanted models, and load their trees meanwhile."""
+    products = sorted({product for model in wanted for product in model.products})
+
+    def features() -> FeatureTable:
+        return build_features(extend_to_dates(history, future_days) if future_days else history, products, between)
+
+    return tuple(concurrently(features, lambda: load_classifiers(models, wanted)))
+
+
 def predict(history: History, models: SavedModels, first: date, last: date | None = None) -> DataFrame:
     """Predictions of the newest model for the day ``first``, or for every day from ``first`` to ``last``.
 
@@ -49,9 +67,9 @@ def predict(history: History, models: SavedModels, first: date, last: date | Non
     if last < first:
         raise DateError(f"The range from {first} to {last} is empty.")
     steps = range(max((first - calendar.last).days, 1), (last - calendar.last).days + 1)
-    extended = extend_to_dates(history, [calendar.ahead(step) for step in steps]) if steps else history
-    days = build_features(extended, model.products, between=(first, last)).days
-    return prediction_rows(score_days(days, models.latest_manifest, models.trees), F.lit(calendar.last))
+    future_days = [calendar.ahead(step) for step in steps]
+    table, classifiers = _features_and_trees(history, models, [model], future_days, (first, last))
+    return prediction_rows(score_days(table, [model], classifiers), F.lit(calendar.last))
 
 
 def predict_and_write(
@@ -65,21 +83,18 @@ def predict_and_write(
 
 def score_history(history: History, models: SavedModels) -> DataFrame:
     """The newest model's ``probability`` and decision for each of its companies on every calendar day."""
-    days = build_features(history, models.latest.products).days
-    scores = score_days(days, models.latest_manifest, models.trees)
+    table, classifiers = _features_and_trees(history, models, [models.latest])
+    scores = score_days(table, [models.latest], classifiers)
     return decide_labels(scores.select("trade_date", "company", "probability"))
 
 
 def compare_models(history: History, models: SavedModels, test_share: float = TEST_SHARE) -> DataFrame:
     """Pooled hold-out metrics of every saved model, from one feature table that has the products of them all."""
-    calendar = history.activity.calendar
-    products = models.manifests.select(F.explode("products").alias("product")).distinct().collect()
+    calendar, wanted = history.activity.calendar, models.all()
     holdout = (calendar.holdout(test_share).train_end, calendar.last) if calendar.observed else None
-    days = build_features(history, sorted(row.product for row in products), between=holdout).days
-    scores = score_days(days, models.manifests, models.trees)
-    labelled = scores.selectExpr("model_id", "probability", "CAST(array_contains(sellers, company) AS int) AS label")
-    named = models.manifests.select("model_id", "model_name")
-    return named.join(micro_metrics(decide_labels(labelled), "model_id"), "model_id", "left").fillna(0)
+    table, classifiers = _features_and_trees(history, models, wanted, between=holdout)
+    metrics = micro_metrics(decide_labels(score_days(table, wanted, classifiers)), "model_id")
+    return models.manifests.select("model_id", "model_name").join(metrics, "model_id", "left").fillna(0)
 
 
 @dataclass(frozen=True)
@@ -87,27 +102,30 @@ class Forecaster:
     """Answers for any number of dates, from one pass over the history.
 
     Windows count rows and observed days, so every future day has the same features but for weekday, month and
-    quarter. ``days`` therefore holds the history and a single future day, which stands in for all the others.
+    quarter. ``table`` therefore holds the history and a single future day, which stands in for all the others.
     """
 
-    days: DataFrame
+    table: FeatureTable
+    classifiers: Classifiers
+    model: Manifest
     calendar: Calendar
-    models: SavedModels
 
     @staticmethod
     def prepare(history: History, models: SavedModels) -> Forecaster:
-        """Build and store the features."""
-        products, calendar = models.latest.products, history.activity.calendar
-        extended = extend_to_dates(history, [calendar.ahead()]) if calendar.observed else history
-        return Forecaster(build_features(extended, products).stored().days, calendar, models)
+        """Build the features and load the newest model."""
+        model, calendar = models.latest, history.activity.calendar
+        future_days = [calendar.ahead()] if calendar.observed else []
+        table, classifiers = _features_and_trees(history, models, [model], future_days)
+        return Forecaster(table.stored(), classifiers, model, calendar)
 
     def predict(self, targets: DataFrame) -> DataFrame:
         """Predictions for each distinct ``target_date``; no future day sees the copy made for another."""
         last_day = F.lit(max(self.calendar.observed, default=None)).cast("date")
         sources = targets.select("target_date", F.least("target_date", F.date_add(last_day, 1)).alias("trade_date"))
-        found = sources.distinct().join(self.days, "trade_date").selectExpr("target_date AS trade_date", "values")
-        days = with_own_calendar(found, where=F.col("trade_date") > last_day)
-        return prediction_rows(score_days(days, self.models.latest_manifest, self.models.trees), last_day)
+        found = sources.distinct().join(self.table.days, "trade_date")
+        table = replace(self.table, days=found.selectExpr("target_date AS trade_date", "sellers", "features"))
+        redated = table.with_own_calendar(where=F.col("trade_date") > last_day)
+        return prediction_rows(score_days(redated, [self.model], self.classifiers), last_day)
 
     def serve(self, requests: DataFrame) -> DataFrame:
         """The predictions for every answerable request. A day is scored once, however often it is asked for."""

@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salecast.learning.classifiers import Examples, fit_classifiers, loss_curve, score
+from salecast.learning.classifiers import Classifiers, Examples, fit_classifiers
 from salecast.learning.saved import as_saved_trees, feature_importances, importance_summary
 from salecast.learning.settings import DEFAULT_SETTINGS, BoostSettings
 from salecast.operators.activity import fold_label_balance
@@ -40,17 +40,17 @@ class TrainingRun:
 
     features: FeatureTable
     examples: Examples
-    classifiers: DataFrame
+    classifiers: Classifiers
 
     def final_scores(self) -> DataFrame:
         """The final model's ``probability`` for every calendar day and class, with ``split`` and ``label``."""
-        return score(self.examples.rows.where(_FINAL), self.classifiers).selectExpr(
+        return self.classifiers.score(self.examples.rows.where(_FINAL)).selectExpr(
             "trade_date", "company", "IF(is_train, 'train', 'test') AS split", "label", "probability"
         )
 
     def loss_curve(self) -> DataFrame:
         """The final model's training and hold-out loss tree by tree, for the classes that trained on both labels."""
-        curve = loss_curve(self.examples.rows.where(_FINAL), self.classifiers)
+        curve = self.classifiers.loss_curve(self.examples.rows.where(_FINAL))
         return curve.where("train_sale_share NOT IN (0, 1)").select("company", "n_trees", "train_loss", "test_loss")
 
     @cached_property
@@ -64,7 +64,7 @@ class TrainingRun:
 
     def report(self) -> DataFrame:
         """Targets, fold metrics and thresholds, hold-out metrics, final thresholds and importances in one table."""
-        spark, thresholds = self.classifiers.sparkSession, self.thresholds
+        spark, thresholds = self.classifiers.table.sparkSession, self.thresholds
         targets = thresholds.selectExpr("company", "train_sale_days + test_sale_days AS sale_days")
         unseen = self._scores.where("NOT is_train").selectExpr("*", "CAST(nullif(model_id, 0) AS int) AS fold")
         importances = importance_summary(feature_importances(self._manifest(0, "").as_row(spark), self._trees()))
@@ -78,7 +78,7 @@ class TrainingRun:
 
     def save(self, models_dir: str) -> Manifest:
         """Add the final model to a model folder under a new timestamped name."""
-        manifest = self._manifest(*claim_model_name(self.classifiers.sparkSession, models_dir))
+        manifest = self._manifest(*claim_model_name(self.classifiers.table.sparkSession, models_dir))
         save_model(manifest, self._trees(), models_dir)
         return manifest
 
@@ -87,7 +87,7 @@ class TrainingRun:
 
         The model comes last, so scoring never picks up one whose run did not finish. Earlier runs are kept.
         """
-        spark, models_dir = self.classifiers.sparkSession, f"{output_dir}/models"
+        spark, models_dir = self.classifiers.table.sparkSession, f"{output_dir}/models"
         manifest = self._manifest(*claim_model_name(spark, models_dir))
         report, thresholds = concurrently(
             partial(write_report, self.report(), f"{output_dir}/reports/{manifest.model_name}"),
@@ -98,10 +98,10 @@ class TrainingRun:
 
     @cached_property
     def _scores(self) -> DataFrame:
-        return materialize(score(self.examples.rows.where(f"{_FINAL} OR NOT is_train"), self.classifiers))
+        return materialize(self.classifiers.score(self.examples.rows.where(f"{_FINAL} OR NOT is_train")))
 
     def _trees(self) -> DataFrame:
-        return as_saved_trees(self.classifiers.where(_FINAL), self.features.names)
+        return as_saved_trees(self.classifiers.table.where(_FINAL), self.features.names)
 
     def _manifest(self, model_id: int, name: str) -> Manifest:
         return Manifest(model_id, name, self.features.activity.classes(), self.features.products, self.features.names)
@@ -124,7 +124,7 @@ def cross_validate(
     """Refit on each expanding fold. Returns hits and the best threshold per fold and class, and metrics per fold."""
     folds = history.activity.calendar.folds(n_folds, test_share)
     examples = Examples.of(build_features(history).stored(), folds)
-    scores = score(examples.rows.where("NOT is_train"), fit_classifiers(examples, settings))
+    scores = fit_classifiers(examples, settings).score(examples.rows.where("NOT is_train"))
     decisions = materialize(decide_labels(scores).withColumn("fold", F.col("model_id").cast("int")))
     key = ["fold", "company"]
     per_class = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salecast.functions.values import is_sale
 from salecast.operators import activity, panel, rolling
+from salecast.operators.calendar import Calendar
 from salecast.operators.market import History
 from salecast.queries.outputs import output_store
 from salecast.queries.shared_sql import CALENDAR, CLEAN_TRADES, KNOWN_HISTORY, MERGED, PANEL, ROLLING
@@ -108,12 +109,14 @@ FROM merged WHERE trade_date IS NOT NULL GROUP BY trade_date, company"""
 
 
 def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.company_day_panel(materialize(company_daily_totals(spark, data_dir)))
+    history = History.read(spark, data_dir)
+    return panel.company_day_panel(panel.company_daily_totals(history), Calendar.of(history.trades))
 
 
 def company_day_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company on every day with trades: its volume, whether it sold and whether it dominated."""
-    return _panel(spark, data_dir).select("trade_date", "company", "amount", "sold", "day_amount", "dominant")
+    named = _panel(spark, data_dir).where("company IS NOT NULL")
+    return named.select("trade_date", "company", "amount", "sold", "day_amount", "dominant")
 
 
 COMPANY_DAY_PANEL_SQL = f"""
@@ -122,7 +125,8 @@ WITH {KNOWN_HISTORY}, {PANEL} SELECT trade_date, company, amount, sold, day_amou
 
 def company_rolling_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's mean daily volume over the last seven days with trades."""
-    return _panel(spark, data_dir).select("trade_date", "company", "active_days", "avg_amount_7")
+    named = _panel(spark, data_dir).where("company IS NOT NULL")
+    return named.select("trade_date", "company", "active_days", "avg_amount_7")
 
 
 COMPANY_ROLLING_AMOUNT_SQL = f"""
@@ -131,7 +135,8 @@ WITH {KNOWN_HISTORY}, {PANEL} SELECT trade_date, company, active_days, avg_amoun
 
 def company_sale_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company and day with trades: whether it sold the day before, how long ago it last did and how often."""
-    recency = panel.company_sale_recency(activity.Activity.of(read_table(spark, data_dir, "trades")).days)
+    known = activity.Activity.of(read_table(spark, data_dir, "trades"))
+    recency = panel.company_sale_recency(known.days.where("company IS NOT NULL"), known.calendar)
     return recency.select("trade_date", "company", "sold_prev", "since_sale", "sale_freq_7")
 
 
@@ -141,9 +146,9 @@ WITH {KNOWN_HISTORY}, {PANEL} SELECT trade_date, company, sold_prev, since_sale,
 
 def company_features_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The six company features as lists, one row per day. Also stores them as named columns, ``company_features``."""
-    totals = materialize(company_daily_totals(spark, data_dir))
-    lists = materialize(panel.company_feature_lists(panel.company_day_panel(totals)).drop("sellers"))
-    columns = panel.company_feature_columns(lists, activity.Activity(totals).companies())
+    totals = activity.Activity(materialize(company_daily_totals(spark, data_dir)))
+    lists = materialize(panel.company_feature_lists(panel.company_day_panel(totals.days, totals.calendar)))
+    columns = panel.company_feature_columns(lists, totals.companies())
     output_store(spark, output_dir).add({"company_features": columns})
     return lists
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salecast.functions.values import calendar_features
 from salecast.operators import calendar, daily, routes
 from salecast.operators.market import History, merged_totals, roll_up
 from salecast.operators.panel import company_daily_totals
@@ -60,7 +61,8 @@ def densify_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume on an unbroken calendar; days without trades are all null."""
     history = History.read(spark, data_dir)
     days = calendar.dated(merged_totals(history)).groupBy("trade_date").agg(*daily.figures("total_amount", "n_trades"))
-    dense = calendar.densify_calendar(days.selectExpr("*", "weekday(trade_date) AS weekday"), history.trades)
+    with_weekday = days.withColumns(calendar_features())
+    dense = calendar.densify_calendar(with_weekday, calendar.Calendar.of(history.trades))
     return dense.select("trade_date", "observed", "total_amount", "n_trades", "weekday")
 
 

@@ -1,4 +1,4 @@
-"""Queries that judge logged scores against what then happened."""
+"""Queries that measure logged scores against what then happened."""
 
 from __future__ import annotations
 

@@ -105,9 +105,9 @@ FROM today FULL JOIN saved USING (kind, subject)"""
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar day's features in the order that the newest saved model was trained on."""
-    models = SavedModels(spark, data_dir)
-    days = build_features(History.read(spark, data_dir), models.latest.products).days
-    return saved.model_inputs(days, models.latest_manifest).select("trade_date", "features")
+    model = SavedModels(spark, data_dir).latest
+    table = build_features(History.read(spark, data_dir), model.products)
+    return table.days.select("trade_date", saved.model_inputs(table, model).alias("features"))
 
 
 FEATURE_VECTORS_SQL = f"""

@@ -39,7 +39,7 @@ def train_multilabel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each classifier's training and hold-out loss tree by tree, to judge whether it has enough trees."""
+    """Each classifier's training and hold-out loss tree by tree, to see whether it has enough trees."""
     return training.train(History.read(spark, data_dir), n_folds=0).loss_curve()
 
 

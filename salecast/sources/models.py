@@ -67,6 +67,12 @@ class SavedModels:
             raise ModelNotFoundError(f"No model in {self.folder} has a name that starts with '{NAME_PREFIX}'.")
         return Manifest(**newest.asDict())
 
+    def all(self) -> list[Manifest]:
+        """Every model's manifest, whatever its name; there is one per training run."""
+        if not (rows := self.manifests.collect()):
+            raise ModelNotFoundError(f"No model has been saved in {self.folder}. Train one first.")
+        return [Manifest(**row.asDict()) for row in rows]
+
     @property
     def latest_manifest(self) -> DataFrame:
         """The manifest row of :attr:`latest`."""
