@@ -6,7 +6,7 @@ class SalecastError(Exception):
 
 
 class SetupError(SalecastError, RuntimeError):
-    """The Spark session lacks a setting that the jobs need."""
+    """A setting or folder that a job depends on is missing."""
 
 
 class SchemaError(SalecastError, ValueError):

@@ -6,26 +6,33 @@ and it is the step that dominates a feature build.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 STATISTICS = ("long_sum", "long_mean", "long_std", "short_mean", "trend")
 COUNTS = ("n_means", "n_trends")
 
 
-def slide(batches: Iterator[pa.RecordBatch], long: int, short: int) -> Iterator[pa.RecordBatch]:
-    """Append ``STATISTICS`` and ``COUNTS`` to rows with ``amount``, ``n_rows`` and ``restart``, which starts a series.
+def slide(batches: Iterator[pa.RecordBatch], keys: Sequence[str], long: int, short: int) -> Iterator[pa.RecordBatch]:
+    """Append ``STATISTICS`` and ``COUNTS`` to rows with ``amount`` and ``n_rows``, starting anew when ``keys`` change.
 
     A row stands for ``n_rows`` consecutive equal ones, and gets the mean of each statistic over those of them that
     have it; ``n_means`` and ``n_trends`` count these. Once the repeats fill the long window nothing changes any
     more, so the last one computed takes the weight of the rest.
     """
     reach = long - 1
-    before = np.full(reach, np.nan)
+    before, last_key = np.full(reach, np.nan), None
     for batch in filter(len, batches):
-        amounts, n_rows, restart = (batch[name].to_numpy(False) for name in ("amount", "n_rows", "restart"))
+        amounts, n_rows = (batch[name].to_numpy(zero_copy_only=False) for name in ("amount", "n_rows"))
+        restart = np.zeros(len(batch), bool)
+        for key in keys:
+            restart[pc.run_end_encode(batch[key]).run_ends.to_numpy()[:-1]] = True
+        restart[0] = last_key != [batch[key][0].as_py() for key in keys]
+        last_key = [batch[key][-1].as_py() for key in keys]
+
         # Missing amounts take a place but are skipped, so a window's worth of them stands for an empty past.
         blanks, repeats = restart * reach, np.minimum(n_rows, long)
         ends = (blanks + repeats).cumsum()

@@ -76,8 +76,8 @@ class Examples:
                 cells[fold.number, company] = n_days * len(table.names)
         each = F.inline(literal(plan, "array<struct<model_id:bigint,company:string,train_end:date,end:date>>"))
         rows = table.days.select("*", each).where("trade_date < `end`")
-        label = "int(array_contains(sellers, company)) AS label"
-        return Examples(rows.selectExpr(*CLASSIFIER, "trade_date", "trade_date < train_end AS is_train", label, "features"), cells)
+        is_train, label = "trade_date < train_end AS is_train", "int(array_contains(sellers, company)) AS label"
+        return Examples(rows.selectExpr(*CLASSIFIER, "trade_date", is_train, label, "features"), cells)
 
     def __add__(self, other: Examples) -> Examples:
         return Examples(self.rows.unionByName(other.rows), self.cells | other.cells)
@@ -98,8 +98,9 @@ class Classifiers:
     def loss_curve(self, rows: DataFrame) -> DataFrame:
         """Each classifier's mean log loss on training and on other days, when cut to its first ``n_trees`` trees."""
         one_day = Window.partitionBy("trade_date", *CLASSIFIER).orderBy("position")
-        margins = self._leaves(rows).withColumn("margin", F.sum("leaf").over(one_day.rowsBetween(Window.unboundedPreceding, 0)))
-        return margins.withColumn("loss", log_loss()).groupBy(*CLASSIFIER, F.expr("position + 1 AS n_trees")).agg(
+        margin = F.sum("leaf").over(one_day.rowsBetween(Window.unboundedPreceding, 0))
+        losses = self._leaves(rows).withColumn("margin", margin).withColumn("loss", log_loss())
+        return losses.groupBy(*CLASSIFIER, F.expr("position + 1 AS n_trees")).agg(
             F.expr("avg(loss) FILTER (WHERE is_train) AS train_loss"),
             F.expr("avg(loss) FILTER (WHERE NOT is_train) AS test_loss"),
             F.expr("avg(label) FILTER (WHERE is_train) AS train_sale_share"),
@@ -123,7 +124,8 @@ def fit_classifiers(examples: Examples, settings: BoostSettings = DEFAULT_SETTIN
     if max(examples.cells.values(), default=0) <= settings.max_task_cells:
         fitted = _fit_in_tasks(training, len(examples.cells), settings)
     else:
-        fitted = stack_tables(*concurrently(*(partial(_fit_across_tasks, training, *key, settings) for key in examples.cells)))
+        fits = (partial(_fit_across_tasks, training, *classifier, settings) for classifier in examples.cells)
+        fitted = stack_tables(*concurrently(*fits))
     return Classifiers(materialize(fitted), settings.max_depth)
 
 

@@ -27,8 +27,8 @@ def as_saved_trees(classifiers: DataFrame, features: Sequence[str]) -> DataFrame
 
 def model_inputs(table: FeatureTable, model: Manifest) -> Column:
     """A day's features in the model's order. It sees the shares of its own products only, whatever the table has."""
-    own_shares = {SHARE_PREFIX + product for product in model.products}
-    return table.vector([None if name.startswith(SHARE_PREFIX) and name not in own_shares else name for name in model.features])
+    foreign = {SHARE_PREFIX + product for product in table.products if product not in model.products}
+    return table.vector([None if name in foreign else name for name in model.features])
 
 
 def load_classifiers(models: SavedModels, wanted: Sequence[Manifest]) -> Classifiers:

@@ -7,7 +7,7 @@ again sees the same ones. They decide where work happens, never what it yields.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from salecast.runtime import broadcast_if_small, materialize, shuffle_width
 
 BLOCK = "_block"
 HOME = "_home"
+RANK = "_rank"
 
 BLOCK_ROWS = 2_000_000
 BLOCKS_PER_PARTITION = 8
@@ -49,32 +50,25 @@ def with_blocks(
     boundaries = broadcast_if_small(materialize(_boundaries(sample, spacing, lead_in)))
 
     placed = rows.withColumns(place).join(boundaries, "_group", "left")
-    ranked = with_ranks(placed, "_at", {HOME: "_starts", "_reach": "_lead_ins"}, n_blocks)
-    block = F.explode(F.sequence(HOME, "_reach")) if lead_in else F.col(HOME)
+    # Marks alternate, a block's lead-in and then its start, so an odd rank means that the row is in a lead-in.
+    ranked = with_rank(placed, "_at", "_marks", 2 * n_blocks).withColumn(HOME, F.shiftright(RANK, 1))
+    block = F.explode(F.sequence(HOME, F.shiftright(F.col(RANK) + 1, 1))) if lead_in else F.col(HOME)
     return ranked.select(*rows.columns, HOME, block.alias(BLOCK))
 
 
 def _boundaries(sample: DataFrame, spacing: int, lead_in: int) -> DataFrame:
     """Per group that needs cutting, the sorted places where its blocks start and where their lead-ins do."""
     numbered = sample.withColumn("_no", F.row_number().over(Window.partitionBy("_group").orderBy("_at")))
-    marks = numbered.groupBy("_group").agg(
-        F.expr(f"sort_array(collect_list(IF(pmod(_no, {spacing}) = 0, _at, NULL))) AS _starts"),
-        F.expr(f"sort_array(collect_list(IF(pmod(_no + {lead_in}, {spacing}) = 0, _at, NULL))) AS _lead_ins"),
-    )
-    return marks.where("size(_starts) > 0")
+    marks = numbered.where(f"pmod(_no, {spacing}) IN (0, {spacing - max(lead_in, 1)})")
+    return marks.groupBy("_group").agg(F.sort_array(F.collect_list("_at")).alias("_marks"))
 
 
-def with_ranks(rows: DataFrame, value: str, arrays: Mapping[str, str], max_size: int) -> DataFrame:
-    """For each new column in ``arrays``, count the elements of its sorted array that are at most ``value``.
+def with_rank(rows: DataFrame, value: str, array: str, max_size: int) -> DataFrame:
+    """Add ``RANK``: how many elements of a sorted array are at most ``value``. A null array counts as empty.
 
-    This is a binary search unrolled into projections, so it runs in generated code. A null array counts as empty.
+    This is a binary search unrolled into projections, so it runs in generated code.
     """
-    rows = rows.withColumns({rank: F.lit(0) for rank in arrays})
+    rows = rows.withColumn(RANK, F.lit(0))
     for step in (1 << bit for bit in reversed(range(max_size.bit_length()))):
-        rows = rows.withColumns(
-            {
-                rank: F.expr(f"IF(get({array}, {rank} + {step - 1}) <= {value}, {rank} + {step}, {rank})")
-                for rank, array in arrays.items()
-            }
-        )
+        rows = rows.withColumn(RANK, F.expr(f"{RANK} | IF(get({array}, {RANK} | {step - 1}) <= {value}, {step}, 0)"))
     return rows

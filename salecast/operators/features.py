@@ -136,11 +136,9 @@ def _trends_around(history: History, first: date, last: date) -> DataFrame:
     activity = history.activity
     backwards = "OVER (PARTITION BY company ORDER BY trade_date DESC)"
     before = f"IF(trade_date < DATE '{first}', n_trades, 0)"
-    in_row_windows = (
-        activity.days.where(F.col("trade_date") <= last)
-        .selectExpr("trade_date", f"max(trade_date) {backwards} AS latest", f"sum({before}) {backwards} - {before} AS gap")
-        .where(f"latest >= DATE '{first}' AND gap < {LONG_WINDOW - 1}")
-    )
+    latest, gap = f"max(trade_date) {backwards} AS latest", f"sum({before}) {backwards} - {before} AS gap"
+    distances = activity.days.where(F.col("trade_date") <= last).selectExpr("trade_date", latest, gap)
+    in_row_windows = distances.where(f"latest >= DATE '{first}' AND gap < {LONG_WINDOW - 1}")
     in_day_windows = [day for day in activity.calendar.observed if day < first][1 - RECENT_DAYS :]
     near = distinct_days(in_row_windows).union(in_day_windows)
     far = activity.days.where(~among_days("trade_date", near)).withColumnRenamed("n_trades", "n_rows")

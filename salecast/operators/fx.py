@@ -51,8 +51,8 @@ def fx_convert_by_day(quotes: DataFrame, polls: DataFrame, fallback: float = FAL
 
     Polls are reduced to one closing rate per calendar day first, which turns the as-of lookup into an equi-join.
     """
-    good = with_bids(polls).where("bid IS NOT NULL")
-    closes = good.groupBy(F.to_date("ts").alias("day")).agg(F.expr("max(struct(ts, poll_id, bid)) AS poll"))
+    last_good = F.expr("max(IF(bid IS NULL, NULL, struct(ts, poll_id, bid))) AS poll")
+    closes = with_bids(polls).groupBy(F.to_date("ts").alias("day")).agg(last_good).where("poll IS NOT NULL")
     spans = (
         closes.selectExpr("sort_array(collect_list(struct(day, poll))) AS closes")
         .selectExpr("inline(zip_with(closes, slice(closes.day, 2, size(closes)), (this, next) -> struct(this, next)))")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salecast.operators.blocks import BLOCK, with_blocks, with_ranks
+from salecast.operators.blocks import BLOCK, RANK, with_blocks, with_rank
 from salecast.runtime import broadcast_if_small, materialize
 
 # A sale is predicted strictly above the default cutoff; the guard keeps F1 defined when precision and recall are 0.
@@ -18,7 +18,9 @@ DEFAULT_CUTOFF = 0.5
 F1_GUARD = 1e-8
 
 
-def decide_labels(scores: DataFrame, thresholds: DataFrame | None = None, on: Sequence[str] = ("company",)) -> DataFrame:
+def decide_labels(
+    scores: DataFrame, thresholds: DataFrame | None = None, on: Sequence[str] = ("company",)
+) -> DataFrame:
     """Add ``predicted``: 1 strictly above 0.5 or, given tuned ``thresholds``, at or above the row's own.
 
     A row that finds no tuned threshold uses 0.5 as one.
@@ -119,6 +121,6 @@ def approx_f1_thresholds(scores: DataFrame, *by: str, n_candidates: int = 500) -
     quantiles = f"percentile_approx(probability, {levels}, {20 * n_candidates})"
     candidates = scores.where("label = 1").groupBy(*by).agg(F.expr(f"array_distinct({quantiles}) AS candidates"))
     joined = scores.join(broadcast_if_small(materialize(candidates)), list(by), "left")
-    ranked = with_ranks(joined, "probability", {"n_passed": "candidates"}, n_candidates + 1)
-    lowered = ranked.selectExpr(*by, "label", "coalesce(get(candidates, n_passed - 1), 0) AS probability")
+    ranked = with_rank(joined, "probability", "candidates", n_candidates + 1)
+    lowered = ranked.selectExpr(*by, "label", f"coalesce(get(candidates, {RANK} - 1), 0) AS probability")
     return best_f1_thresholds(_curve(_points(lowered, by), by), *by)

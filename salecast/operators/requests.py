@@ -35,4 +35,5 @@ def answerable(validated: DataFrame) -> DataFrame:
 
 def refused(validated: DataFrame) -> DataFrame:
     """The validated requests that cannot be scored, as typed and with the reason."""
-    return validated.where(f"NOT {_ANSWERABLE}").selectExpr("request_id", "requested_at", "date_text", "status AS reason")
+    others = validated.where(f"NOT {_ANSWERABLE}")
+    return others.selectExpr("request_id", "requested_at", "date_text", "status AS reason")

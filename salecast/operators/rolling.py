@@ -18,7 +18,7 @@ from salecast.functions.values import is_sale, total
 from salecast.operators.blocks import BLOCK, HOME, with_blocks
 from salecast.operators.calendar import Calendar, dated, fill_company_days
 from salecast.operators.market import History, merged_rows, weighted_trades
-from salecast.runtime import broadcast_if_small, materialize
+from salecast.runtime import broadcast_if_small, materialize, shuffle_width
 
 LONG_WINDOW = 30
 SHORT_WINDOW = 7
@@ -35,15 +35,15 @@ def _slide(blocks: DataFrame, order: Sequence[str], carried: Sequence[str], long
     """Sort each block, run the row windows over it batch by batch and drop the lead-in copies."""
     if not 1 <= short <= long:
         raise ValueError(f"Window lengths must satisfy 1 <= short <= long, not {short} and {long}.")
-    restart = F.row_number().over(Window.partitionBy("company", BLOCK).orderBy(*order)) == 1
+    keys = ["company", BLOCK]
     rows = (
-        blocks.withColumn("restart", restart)
-        .sortWithinPartitions("company", BLOCK, *order)
-        .selectExpr(*carried, "amount", "n_rows", "restart", f"{BLOCK} = {HOME} AS at_home")
+        blocks.select(*carried, "amount", "n_rows", BLOCK, HOME)
+        .repartition(2 * shuffle_width(blocks.sparkSession), *keys)
+        .sortWithinPartitions(*keys, *order)
     )
     added = [(name, "double") for name in sliding.STATISTICS] + [(name, "bigint") for name in sliding.COUNTS]
     schema = ", ".join(f"{name} {data_type}" for name, data_type in rows.dtypes + added)
-    return rows.mapInArrow(lambda batches: sliding.slide(batches, long, short), schema).where("at_home")
+    return rows.mapInArrow(lambda batches: sliding.slide(batches, keys, long, short), schema).where(f"{BLOCK} = {HOME}")
 
 
 def rolling_amounts(history: History, long: int = LONG_WINDOW, short: int = SHORT_WINDOW) -> DataFrame:

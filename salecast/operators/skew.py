@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from salecast.functions.values import literal
 from salecast.runtime import concurrently, estimated_bytes, shuffle_width
 
 KEY = "_key"
@@ -34,9 +35,12 @@ def find_hot_keys(left: DataFrame, right: DataFrame) -> DataFrame | None:
     if estimated_bytes(left) + estimated_bytes(right) < SKEW_SEARCH_BYTES:
         return None
     on_left, on_right = concurrently(lambda: _ways_by_key(left), lambda: _ways_by_key(right))
-    ways = [(key, on_left.get(key, 1), on_right.get(key, 1)) for key in on_left.keys() | on_right.keys()]
-    schema = f"{KEY} {left.schema[KEY].dataType.simpleString()}, _left_ways int, _right_ways int"
-    return left.sparkSession.createDataFrame(ways, schema) if ways else None
+    ways = [
+        {KEY: key.asDict(), "_left_ways": on_left.get(key, 1), "_right_ways": on_right.get(key, 1)}
+        for key in on_left.keys() | on_right.keys()
+    ]
+    row_type = f"struct<{KEY}:{left.schema[KEY].dataType.simpleString()},_left_ways:int,_right_ways:int>"
+    return left.sparkSession.tvf.inline(literal(ways, f"array<{row_type}>")) if ways else None
 
 
 def _ways_by_key(rows: DataFrame) -> dict[Row, int]:
@@ -48,9 +52,10 @@ def _ways_by_key(rows: DataFrame) -> dict[Row, int]:
     return {key: math.ceil(count / share) for key, count in counts.items() if count > share}
 
 
-def hash_if_fits(build_side: DataFrame) -> DataFrame:
+def hash_if_fits(build_side: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Ask for a hash join, which saves sorting both sides, if a partition of the build side is surely small."""
-    fits = estimated_bytes(build_side) <= HASH_BUILD_BYTES * shuffle_width(build_side.sparkSession)
+    size = estimated_bytes(build_side if sized_like is None else sized_like)
+    fits = size <= HASH_BUILD_BYTES * shuffle_width(build_side.sparkSession)
     return build_side.hint("shuffle_hash") if fits else build_side
 
 
@@ -71,8 +76,9 @@ def balanced_join(
     if not right_ids:
         hot_keys = hot_keys.withColumn("_right_ways", F.lit(1))
     left = _dealt(left, hot_keys, left_ids, "_left", "_right")
-    right = _dealt(right, hot_keys, right_ids or [KEY], "_right", "_left").drop("_left_ways", "_right_ways")
-    joined = left.join(right.withColumn("_matched", F.lit(True)), [KEY, "_left_cell", "_right_cell"], how)
+    cells = _dealt(right, hot_keys, right_ids or [KEY], "_right", "_left").drop("_left_ways", "_right_ways")
+    build_side = hash_if_fits(cells.withColumn("_matched", F.lit(True)), sized_like=right)
+    joined = left.join(build_side, [KEY, "_left_cell", "_right_cell"], how)
     # A key that is hot on the right has partners there, so an empty cell does not mean that a row is unmatched.
     kept = joined.where("_matched OR _right_ways = 1")
     return kept.drop("_matched", "_left_ways", "_right_ways", "_left_cell", "_right_cell")

@@ -60,12 +60,19 @@ def ingest_trade_lines(lines: DataFrame, store: Store) -> None:
 def ingested_rows(store: Store, table: str) -> DataFrame:
     """The good and the quarantined rows of a stored table together, told apart by ``status``."""
     good = store.read(table).withColumn("status", F.lit("ok"))
-    return good.unionByName(store.read(f"{table}_quarantine").withColumnRenamed("reason", "status").select(good.columns))
+    bad = store.read(f"{table}_quarantine").withColumnRenamed("reason", "status")
+    return good.unionByName(bad.select(good.columns))
 
 
 def workbook_history(workbooks: DataFrame, store: Store) -> History:
-    """Ingest workbooks of both kinds and return all good rows of the store, ordered in a day by file and row."""
+    """Ingest workbooks of both kinds and return their good rows, which are ordered in a day by file and row.
+
+    Files that the store has from earlier runs count only if they are still among ``workbooks``.
+    """
+    used_before = bool(store.loads("accepted_files"))
     ingest_workbooks(workbooks, store)
+    trades, quotes = (store.read(kind).drop("file_path") for kind in SHEETS)
+    if used_before:
+        trades, quotes = (rows.join(workbooks.select("file_id"), "file_id", "left_semi") for rows in (trades, quotes))
     quote_ids = {"file_id": "quote_file_id", "row_no": "quote_row_no"}
-    trades, quotes = store.read("trades").drop("file_path"), store.read("market").drop("file_path")
     return History(trades, quotes.withColumnsRenamed(quote_ids), tuple(quote_ids), tuple(quote_ids.values()))

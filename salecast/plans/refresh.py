@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salecast.functions.values import among_days
+from salecast.functions.values import among_days, literal
 from salecast.operators.calendar import distinct_days
 from salecast.operators.market import History
 from salecast.runtime import broadcast_if_small
@@ -35,37 +35,41 @@ def _days_of(history: History, loaded_since: datetime | None = None) -> DataFram
 class DayTable:
     """A stored table that ``derive`` computes from a history, and that is replaced day by day.
 
-    A load adds the new ``rows`` of its days and a short table ``days``, which names the load that holds each day.
-    Both appear at once, so a stopped refresh changes nothing, and a repeated one writes the same rows again.
+    Each *edition* adds the new rows of its days to ``NAME``, and a short table ``NAME_days`` that tells which
+    edition holds each day. Both appear at once, so a stopped refresh changes nothing, and a repeated one writes
+    the same rows again.
     """
 
     store: Store
+    name: str
     derive: Callable[[History], DataFrame]
 
     def create(self, history: History) -> None:
-        """Write the whole table as load 0, unless an earlier run has done so."""
-        if not self.store.loads():
-            self._add(history, _days_of(history).distinct().withColumn("load_no", F.lit(0)), 0)
+        """Write the whole table as edition 0, unless an earlier run has done so."""
+        if not self.store.loads(self.name):
+            self._add(history, _days_of(history).distinct())
 
     def refresh(self, history: History, loaded_since: datetime) -> set[date | None]:
         """Replace the days that have a trade or quote loaded at or after a UTC moment, and return those days."""
-        number, touched = self.store.next_number(), distinct_days(_days_of(history, loaded_since))
-        listed = self.store.spark.tvf.explode(F.lit(list(touched)).cast("array<date>"))
-        days = listed.selectExpr("col AS trade_date", f"{number} AS load_no")
-        if (earlier := self.store.newest("days")) is not None:
-            days = days.unionByName(earlier).groupBy("trade_date").agg(F.max("load_no").alias("load_no"))
-        self._add(history.on_days(touched), days, number)
+        touched = distinct_days(_days_of(history, loaded_since))
+        days = self.store.spark.tvf.explode(literal(list(touched), "array<date>")).toDF("trade_date")
+        self._add(history.on_days(touched), days)
         return touched
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table as it is now, or as the load ``as_of`` left it. ``load_no`` tells which load wrote a row."""
-        days = self.store.newest("days") if as_of is None else self.store.read("days", [as_of])
-        current = days.selectExpr("struct(trade_date, load_no) AS current")
-        in_force = F.struct("trade_date", "load_no") == F.col("current")
-        return self.store.read("rows").join(broadcast_if_small(current), in_force, "left_semi")
+    def read(self, as_of: int = -1) -> DataFrame:
+        """The table as the newest edition, or an earlier one, left it. ``edition`` tells which one wrote a row."""
+        editions = self.store.loads(self.name)
+        editions = editions[: editions.index(editions[as_of]) + 1]
+        current = self.store.read(f"{self.name}_days", editions[-1:]).selectExpr("struct(trade_date, edition) AS held")
+        in_force = F.struct("trade_date", "edition") == F.col("held")
+        return self.store.read(self.name, editions).join(broadcast_if_small(current), in_force, "left_semi")
 
-    def _add(self, history: History, days: DataFrame, number: int) -> None:
-        self.store.add({"rows": self.derive(history).withColumn("load_no", F.lit(number)), "days": days}, number)
+    def _add(self, history: History, days: DataFrame) -> None:
+        edition = F.lit(len(self.store.loads(self.name)))
+        days = days.withColumn("edition", edition)
+        if (earlier := self.store.newest(f"{self.name}_days")) is not None:
+            days = days.unionByName(earlier).groupBy("trade_date").agg(F.max("edition").alias("edition"))
+        self.store.add({self.name: self.derive(history).withColumn("edition", edition), f"{self.name}_days": days})
 
 
 def row_outcomes(
@@ -75,11 +79,11 @@ def row_outcomes(
 
     Only the touched days are compared; the rest of the table passes through without a shuffle.
     """
-    changed = F.coalesce(among_days("trade_date", touched), F.lit(False))
+    changed = among_days("trade_date", touched)
     old, new = (
         rows.where(changed).select(F.struct(*ids).alias("id"), F.struct(*after.columns).alias(side))
         for side, rows in (("old", before), ("new", after))
     )
     outcome = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'kept' END AS outcome"
     compared = old.join(new, "id", "full").selectExpr("coalesce(new, old) AS row", outcome).select("row.*", "outcome")
-    return after.where(~changed).withColumn("outcome", F.lit("kept")).unionByName(compared)
+    return after.where(~changed.eqNullSafe(True)).withColumn("outcome", F.lit("kept")).unionByName(compared)

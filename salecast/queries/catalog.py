@@ -8,7 +8,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from salecast.queries import companies, daily, evaluation, features, forecast, ingest, market, refresh, streams, training
+from salecast.queries import (
+    companies,
+    daily,
+    evaluation,
+    features,
+    forecast,
+    ingest,
+    market,
+    refresh,
+    streams,
+    training,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -57,7 +57,8 @@ DAILY_ROLLING_SUMMARY_SQL = f"WITH {KNOWN_HISTORY}, {ROLLING} SELECT * EXCLUDE (
 
 def days_to_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's distance in days to its company's final trade."""
-    return rolling.days_to_last_activity(read_table(spark, data_dir, "trades").select("txn_id", "company", "trade_date"))
+    trades = read_table(spark, data_dir, "trades")
+    return rolling.days_to_last_activity(trades.select("txn_id", "company", "trade_date"))
 
 
 DAYS_TO_LAST_ACTIVITY_SQL = """

@@ -35,12 +35,12 @@ def ingest_market_workbooks(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def merge_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load both kinds of workbook, join their good rows, convert the benchmark and store the table ``merged``."""
+    """Load both kinds of workbook, join their good rows, convert the benchmark and store ``merged_sheets``."""
     store = output_store(spark, output_dir)
     history = workbook_history(read_table(spark, data_dir, "workbooks"), store)
     rows = fx.fx_convert(merged_rows(history), fx.current_rate(read_table(spark, data_dir, "fx_quotes")))
-    store.add({"merged": rows.select(*history.trade_ids, *history.quote_ids, *ENRICHED_COLUMNS)})
-    return store.newest("merged")
+    store.add({"merged_sheets": rows.select(*history.trade_ids, *history.quote_ids, *ENRICHED_COLUMNS)})
+    return store.newest("merged_sheets")
 
 
 def ingest_trade_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

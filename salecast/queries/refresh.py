@@ -19,7 +19,8 @@ def refresh_merged_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Merge the rows loaded since ``cutoff`` into a stored merged table, and tell what happened to each row."""
-    history, table = History.read(spark, data_dir), DayTable(output_store(spark, output_dir), merged_rows)
+    history = History.read(spark, data_dir)
+    table = DayTable(output_store(spark, output_dir), "merged_history", merged_rows)
     columns = "txn_id", "quote_id", "trade_date", "company", "amount", "cbot"
     table.create(loaded_before(history, cutoff))
     touched = table.refresh(history, cutoff)
@@ -43,11 +44,12 @@ def refresh_daily_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Upsert the days touched since ``cutoff`` into a stored daily summary, and return it."""
-    history, table = History.read(spark, data_dir), DayTable(output_store(spark, output_dir), daily_summary)
+    history = History.read(spark, data_dir)
+    table = DayTable(output_store(spark, output_dir), "daily_features", daily_summary)
     table.create(loaded_before(history, cutoff))
     table.refresh(history, cutoff)
     values = "total_amount", "n_trades", "avg_spread", "n_routes"
-    return table.read().selectExpr("trade_date", *values, "load_no > 0 AS refreshed")
+    return table.read().selectExpr("trade_date", *values, "edition > 0 AS refreshed")
 
 
 REFRESH_DAILY_FEATURES_SQL = f"""

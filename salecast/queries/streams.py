@@ -11,7 +11,17 @@ from salecast.operators.activity import Activity
 from salecast.operators.market import History
 from salecast.plans.forecast import Forecaster
 from salecast.queries.outputs import output_store
-from salecast.queries.shared_sql import ANSWERS, DAILY, HITS_AND_RATES, KNOWN_HISTORY, MERGED, PANEL, POLLS, ROLLING, SCORES
+from salecast.queries.shared_sql import (
+    ANSWERS,
+    DAILY,
+    HITS_AND_RATES,
+    KNOWN_HISTORY,
+    MERGED,
+    PANEL,
+    POLLS,
+    ROLLING,
+    SCORES,
+)
 from salecast.sources.models import SavedModels
 from salecast.sources.tables import read_table, stream_table
 from salecast.streaming import feeds, trades
@@ -104,7 +114,7 @@ def stream_forecast_requests(spark: SparkSession, data_dir: str, output_dir: str
     forecaster = Forecaster.prepare(History.read(spark, data_dir), SavedModels(spark, data_dir))
     requests = stream_table(spark, data_dir, "forecast_requests")
     job = feeds.forecast_requests(requests, forecaster, output_store(spark, output_dir))
-    return job.catch_up().newest("predictions")
+    return job.catch_up().newest("answers")
 
 
 STREAM_FORECAST_REQUESTS_SQL = f"""

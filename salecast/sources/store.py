@@ -19,38 +19,42 @@ from salecast.sources import files
 
 @dataclass(frozen=True)
 class Store:
-    """A folder of output tables with one writer at a time."""
+    """A folder of output tables. Several jobs may share it, but a table must have one writer at a time."""
 
     spark: SparkSession
     folder: str
 
-    def loads(self) -> dict[int, str]:
-        """The name of every finished load by its number, oldest first."""
-        return {int(name.partition("-")[0]): name for name in files.list_names(self.spark, f"{self.folder}/_loads")}
-
-    def next_number(self) -> int:
-        """The number after that of the last finished load."""
-        return max(self.loads(), default=-1) + 1
-
-    def add(self, tables: Mapping[str, DataFrame], number: int | None = None) -> None:
-        """Write a load, by default the next. Its tables appear together or not at all."""
-        name = f"{self.next_number() if number is None else number:010d}-{uuid.uuid4().hex}"
+    def add(self, tables: Mapping[str, DataFrame], label: str | None = None) -> None:
+        """Write the next load. Its tables appear together or not at all."""
+        number = max(map(_number, self._finished()), default=-1) + 1
+        name = f"{number:010d}-{uuid.uuid4().hex}" + (f"-{label}" if label else "")
         concurrently(*(partial(rows.write.parquet, self._path(table, name)) for table, rows in tables.items()))
         files.create_marker(self.spark, f"{self.folder}/_loads/{name}")
 
-    def read(self, table: str, numbers: Collection[int] | None = None) -> DataFrame | None:
-        """What all loads, or those with the given numbers, added to a table; None if none of them wrote it."""
+    def has(self, label: str) -> bool:
+        """Whether a load with this label has finished."""
+        return any(name.endswith(f"-{label}") for name in self._finished())
+
+    def loads(self, table: str) -> list[str]:
+        """The names of the finished loads that wrote a table, oldest first."""
         written = set(files.list_names(self.spark, f"{self.folder}/{table}"))
-        paths = [
-            self._path(table, name)
-            for number, name in self.loads().items()
-            if f"load={name}" in written and (numbers is None or number in numbers)
-        ]
+        return [name for name in self._finished() if f"load={name}" in written]
+
+    def read(self, table: str, loads: Collection[str] | None = None) -> DataFrame | None:
+        """What all loads, or the given ones, added to a table; None if there are none."""
+        paths = [self._path(table, name) for name in (self.loads(table) if loads is None else loads)]
         return self.spark.read.parquet(*paths) if paths else None
 
     def newest(self, table: str) -> DataFrame | None:
-        """A table that every load writes in full, as the last load left it; None before the first."""
-        return self.read(table, list(self.loads())[-1:])
+        """A table that its loads write in full, as the last one left it; None before the first."""
+        return self.read(table, self.loads(table)[-1:])
+
+    def _finished(self) -> list[str]:
+        return files.list_names(self.spark, f"{self.folder}/_loads")
 
     def _path(self, table: str, name: str) -> str:
         return f"{self.folder}/{table}/load={name}"
+
+
+def _number(name: str) -> int:
+    return int(name.partition("-")[0])

@@ -99,7 +99,9 @@ def _checked(decoded: DataFrame) -> DataFrame:
         for kind, sheet in SHEETS.items()
     )
     named = decoded.selectExpr(
-        "*", "transform(header, name -> replace(lower(name), ' ', '_')) AS names", f"CASE kind {required} END AS required"
+        "*",
+        "transform(header, name -> replace(lower(name), ' ', '_')) AS names",
+        f"CASE kind {required} END AS required",
     )
     doubled = "filter(required, wanted -> size(filter(names, name -> name = wanted)) > 1)"
     status = """
@@ -129,7 +131,8 @@ def sheet_rows(decoded: DataFrame, kind: str) -> DataFrame:
         .withColumns({f"raw_{name}": F.get("cells", name) for name in sheet})
     )
     typed = cells.withColumns({name: _typed(f"raw_{name}", data_type) for name, data_type in sheet.items()})
-    return typed.select("file_id", "file_path", "row_no", *sheet, row_status(sheet), F.col("cells.text").alias("cell_texts"))
+    cell_texts = F.col("cells.text").alias("cell_texts")
+    return typed.select("file_id", "file_path", "row_no", *sheet, row_status(sheet), cell_texts)
 
 
 def _typed(cell: str, data_type: str) -> Column:

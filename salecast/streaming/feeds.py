@@ -19,7 +19,7 @@ from salecast.streaming.job import StreamJob
 
 def trade_workbooks(workbooks: DataFrame, store: Store) -> StreamJob:
     """Load trade workbooks into the same tables as the batch ingest. Read them with :func:`current_trades`."""
-    return StreamJob(workbooks.where("kind = 'trades'"), store, lambda batch: workbook_tables(batch, ["trades"]))
+    return StreamJob("trade_workbooks", workbooks, store, lambda batch: workbook_tables(batch, ["trades"]))
 
 
 def current_trades(store: Store) -> DataFrame:
@@ -35,18 +35,18 @@ def current_trades(store: Store) -> DataFrame:
 def fx_rates(polls: DataFrame, store: Store) -> StreamJob:
     """Keep ``rates`` current: each day's polls, failures and closing rate. The state remembers every poll id."""
     distinct = with_bids(polls).select("poll_id", "ts", "bid").dropDuplicates(["poll_id"])
-    return StreamJob(daily_closing_rates(distinct), store, lambda batch: {"rates": batch}, "complete")
+    return StreamJob("fx_rates", daily_closing_rates(distinct), store, lambda batch: {"rates": batch}, "complete")
 
 
 def score_monitor(log: DataFrame, activity: Activity, store: Store) -> StreamJob:
     """Keep ``monthly`` current: each company's pooled metrics per month. The state remembers every score seen."""
     decisions = decide_labels(labelled_scores(log, activity)).withColumn("month_start", F.trunc("score_date", "month"))
     monthly = micro_metrics(decisions, "company", "month_start")
-    return StreamJob(monthly, store, lambda batch: {"monthly": batch}, "complete")
+    return StreamJob("score_monitor", monthly, store, lambda batch: {"monthly": batch}, "complete")
 
 
 def forecast_requests(requests: DataFrame, forecaster: Forecaster, store: Store) -> StreamJob:
-    """Keep ``predictions`` current, with ``n_requests`` per date, and append the other requests to ``refused``.
+    """Keep ``answers`` current: predictions and ``n_requests`` per date. Other requests are added to ``refused``.
 
     A batch scores the dates that it asks for and replaces their rows; all other dates keep theirs.
     """
@@ -54,12 +54,12 @@ def forecast_requests(requests: DataFrame, forecaster: Forecaster, store: Store)
     def tables_of(batch: DataFrame) -> dict[str, DataFrame]:
         counts = materialize(answerable(batch).groupBy("target_date").agg(F.count("*").alias("n_requests")))
         predictions = forecaster.predict(counts).join(counts, "target_date")
-        if (stored := store.newest("predictions")) is not None:
+        if (stored := store.newest("answers")) is not None:
             earlier = stored.selectExpr("target_date", "n_requests AS n_earlier").distinct()
             updated = predictions.join(earlier, "target_date", "left").selectExpr(
                 "* EXCEPT (n_requests, n_earlier)", "n_requests + coalesce(n_earlier, 0) AS n_requests"
             )
             predictions = updated.unionByName(stored.join(counts, "target_date", "left_anti"))
-        return {"predictions": predictions, "refused": refused(batch)}
+        return {"answers": predictions, "refused": refused(batch)}
 
-    return StreamJob(validate_requests(requests, forecaster.calendar), store, tables_of)
+    return StreamJob("forecast_requests", validate_requests(requests, forecaster.calendar), store, tables_of)

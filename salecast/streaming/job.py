@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from salecast.errors import SetupError
 from salecast.runtime import scratch_scope
+from salecast.sources import files
 from salecast.sources.store import Store
 
 
@@ -17,9 +19,10 @@ class StreamJob:
     """A stream, and the function that turns each of its batches into the tables of one load of a store.
 
     Spark's checkpoint replays an unfinished batch with the same number and rows, and a load appears whole or not at
-    all. Using the batch number as the load number therefore neither loses nor repeats a row across a restart.
+    all. Labelling each load with its batch therefore neither loses nor repeats a row across a restart.
     """
 
+    name: str
     stream: DataFrame
     store: Store
     tables_of: Callable[[DataFrame], Mapping[str, DataFrame]]
@@ -27,9 +30,12 @@ class StreamJob:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as '1 minute'. Without one, process what has arrived and stop."""
+        checkpoint = f"{self.store.folder}/_checkpoints/{self.name}"
+        if self.store.has(f"{self.name}-0") and not files.exists(self.store.spark, checkpoint):
+            raise SetupError(f"{checkpoint} is gone, so the stream cannot resume. Give it a new output folder.")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._write).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.store.folder}/_checkpoint").start()
+        return writer.option("checkpointLocation", checkpoint).start()
 
     def catch_up(self) -> Store:
         """Process everything that has arrived, wait for it and return the store."""
@@ -37,12 +43,13 @@ class StreamJob:
         return self.store
 
     def _write(self, batch: DataFrame, number: int) -> None:
-        if number in self.store.loads():
+        label = f"{self.name}-{number}"
+        if self.store.has(label):
             # The output is there already, but Spark saves a batch's state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(batch.sparkSession):
-            self.store.add(self.tables_of(batch), number)
+            self.store.add(self.tables_of(batch), label)
 
 
 def with_earlier(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:

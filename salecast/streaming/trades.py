@@ -30,7 +30,11 @@ def _with_own_quotes(trades: DataFrame, quotes: DataFrame) -> History:
 
 def enrich_trades(trades: DataFrame, quotes: DataFrame, store: Store) -> StreamJob:
     """Append the merged rows of each arriving trade to the table ``merged``."""
-    return StreamJob(trades, store, lambda batch: {"merged": merged_rows(_with_own_quotes(batch, quotes))})
+
+    def tables_of(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"merged": merged_rows(_with_own_quotes(batch, quotes))}
+
+    return StreamJob("enrich_trades", trades, store, tables_of)
 
 
 def daily_summary(trades: DataFrame, quotes: DataFrame, store: Store) -> StreamJob:
@@ -46,7 +50,7 @@ def daily_summary(trades: DataFrame, quotes: DataFrame, store: Store) -> StreamJ
         return {"totals": totals, "daily": totals.groupBy("trade_date").agg(*summary)}
 
     needed = dated(trades).select("trade_date", "product", "origin_city", "origin_state", "price", "amount")
-    return StreamJob(needed, store, tables_of)
+    return StreamJob("daily_summary", needed, store, tables_of)
 
 
 def company_state(trades: DataFrame, store: Store) -> StreamJob:
@@ -60,7 +64,7 @@ def company_state(trades: DataFrame, store: Store) -> StreamJob:
         counts = days.groupBy("company").agg(F.sum("sold").alias("sale_days"))
         return {"companies": counts.join(activity_snapshot(days, "company"), "company")}
 
-    return StreamJob(company_activity(trades), store, tables_of, "complete")
+    return StreamJob("company_state", company_activity(trades), store, tables_of, "complete")
 
 
 def rolling_amount(trades: DataFrame, quotes: DataFrame, store: Store) -> StreamJob:
@@ -77,7 +81,7 @@ def rolling_amount(trades: DataFrame, quotes: DataFrame, store: Store) -> Stream
 
     named = dated(trades).where("company IS NOT NULL")
     needed = named.select("txn_id", "trade_date", "company", "product", "origin_city", "origin_state", "amount")
-    return StreamJob(needed, store, tables_of)
+    return StreamJob("rolling_amount", needed, store, tables_of)
 
 
 def pair_with_quotes(
@@ -86,7 +90,7 @@ def pair_with_quotes(
     """Append to ``pairs`` every trade and quote with the same key that were loaded at most ``max_delay`` apart.
 
     Spark's own stream-stream join loses the rows that arrive behind its watermark, and keeps all rows of a hot key
-    in one task. Here both streams are logged to the tables ``trades`` and ``quotes`` instead, and each batch is
+    in one task. Here both streams are logged to ``seen_trades`` and ``seen_quotes`` instead, and each batch is
     joined with the logged rows of its own days. A pair is written by the batch that brings its later half.
     """
     seconds = "CAST(quote_loaded_at - loaded_at AS bigint) AS quote_delay_s"
@@ -99,14 +103,14 @@ def pair_with_quotes(
         arrived = materialize(batch)
         new_trades = arrived.where("trade.txn_id IS NOT NULL").select("trade.*")
         new_quotes = arrived.where("quote.quote_id IS NOT NULL").select("quote.*")
-        found = pairs(_with_own_quotes(new_trades, with_earlier(new_quotes, store.read("quotes"))))
-        if (waiting := store.read("trades")) is not None:
+        found = pairs(_with_own_quotes(new_trades, with_earlier(new_quotes, store.read("seen_quotes"))))
+        if (waiting := store.read("seen_trades")) is not None:
             late = History(waiting, new_quotes).on_days(distinct_days(new_quotes, "quote_date"))
             found = found.unionByName(pairs(late))
-        return {"trades": new_trades, "quotes": new_quotes, "pairs": found}
+        return {"seen_trades": new_trades, "seen_quotes": new_quotes, "pairs": found}
 
     origin = "product, origin_city, origin_state"
     both = trades.selectExpr(f"struct(txn_id, trade_date, {origin}, company, price, loaded_at) AS trade").unionByName(
         quotes.selectExpr(f"struct(quote_id, quote_date, {origin}, cbot, loaded_at) AS quote"), allowMissingColumns=True
     )
-    return StreamJob(both, store, tables_of)
+    return StreamJob("pair_with_quotes", both, store, tables_of)
