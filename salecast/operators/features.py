@@ -24,7 +24,7 @@ from salecast.functions.names import (
 )
 from salecast.functions.values import among_days, calendar_features, literal, text_array
 from salecast.operators.activity import Activity
-from salecast.operators.calendar import TEST_SHARE, densify_calendar, distinct_days
+from salecast.operators.calendar import TEST_SHARE, Calendar, densify_calendar, distinct_days
 from salecast.operators.daily import RECENT_DAYS, daily_features, market_digest, top_product_names
 from salecast.operators.future import ExtendedHistory, extend_to_dates
 from salecast.operators.market import History, merged_totals
@@ -84,6 +84,11 @@ class FeatureTable:
             labels.alias("labels", metadata={"names": classes}),
         )
 
+    def layout(self) -> DataFrame:
+        """One row that lists the ``features`` and the ``classes`` in the order of the training set's vectors."""
+        lists = text_array(self.names).alias("features"), text_array(self.activity.classes()).alias("classes")
+        return self.days.sparkSession.range(1, numPartitions=1).select(*lists)
+
     def stored(self) -> FeatureTable:
         """The same table, computed once for use by several actions."""
         return replace(self, days=materialize(self.days))
@@ -155,11 +160,12 @@ def future_features(history: History, days_ahead: int = 1) -> FeatureTable:
     return build_features(extended, top_product_names(merged_totals(extended)), between=(target, target))
 
 
-def lagged_features(history: History, test_share: float = TEST_SHARE) -> FeatureTable:
+def lagged_features(history: History, test_share: float = TEST_SHARE, days_ahead: int = 0) -> FeatureTable:
     """Build features that are known before their day, for models that truly forecast.
 
-    Each day gets its own calendar fields and all else from the last earlier day with trades. Products and
-    companies are chosen on the training days, and ``avg_days_to_last``, which looks ahead, is dropped.
+    Each day gets its own calendar fields and all else from the last earlier day with trades, so the table can run
+    ``days_ahead`` of the history without assuming any trade. Products and companies are chosen on the training
+    days, and ``avg_days_to_last``, which looks ahead, is dropped.
     """
     calendar = history.activity.calendar
     test_start = calendar.holdout(test_share).train_end if calendar.observed else None
@@ -167,11 +173,15 @@ def lagged_features(history: History, test_share: float = TEST_SHARE) -> Feature
     names = feature_names(table.products, table.activity.companies(test_start))
     table = table.select([name for name in names if name != "avg_days_to_last"]).stored()
 
-    steps = [{"day": day, "until": until} for day, until in pairwise(calendar.observed)]
+    covered = Calendar((*calendar.observed, calendar.ahead(days_ahead))) if days_ahead else calendar
+    steps = [{"day": day, "until": until} for day, until in pairwise(covered.observed)]
     spans = table.days.sparkSession.tvf.inline(literal(steps, "array<struct<day:date,until:date>>"))
     carried = spans.join(table.days, F.col("day") == F.col("trade_date")).selectExpr(
         "explode(sequence(day + 1, until)) AS trade_date", "features"
     )
-    days = table.days.drop("features").join(carried, "trade_date", "left")
-    unknown = F.expr(f"array_repeat(double(NULL), {len(table.names)})")
-    return replace(table, days=days.withColumn("features", F.coalesce("features", unknown))).with_own_calendar()
+    days = carried.join(table.days.drop("features"), "trade_date", "full").selectExpr(
+        "trade_date",
+        "coalesce(sellers, array()) AS sellers",
+        f"coalesce(features, array_repeat(double(NULL), {len(table.names)})) AS features",
+    )
+    return replace(table, days=days).with_own_calendar()

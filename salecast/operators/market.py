@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salecast.functions.values import among_days
 from salecast.operators.activity import Activity
-from salecast.operators.skew import KEY, balanced_join, find_hot_keys, hash_if_fits
+from salecast.operators.skew import KEY, Side, balanced_join, find_hot_keys
 from salecast.sources.schemas import conform
 from salecast.sources.tables import read_table
 
@@ -60,9 +60,14 @@ class History:
         return Activity.of(self.trades)
 
     @cached_property
-    def hot_keys(self) -> DataFrame | None:
-        """The join keys that must be spread over several tasks; searched on first use."""
-        return find_hot_keys(_keyed(self.trades), _keyed_quotes(self))
+    def hot_trade_keys(self) -> dict[Row, int]:
+        """The join keys with too many trades for one task; searched on first use."""
+        return find_hot_keys(_keyed(self.trades))
+
+    @cached_property
+    def hot_quote_keys(self) -> dict[Row, int]:
+        """The join keys with too many quotes for one task; searched on first use."""
+        return find_hot_keys(_keyed_quotes(self))
 
     def with_rows(self, trades: DataFrame, quotes: DataFrame) -> History:
         """A history of other rows with the same id columns."""
@@ -100,15 +105,16 @@ def _unkeyed(rows: DataFrame) -> DataFrame:
 
 def merged_rows(history: History, how: str = "left") -> DataFrame:
     """One row per trade and matching quote. With ``how='inner'``, trades without a quote are left out."""
-    trades, quotes = _keyed(history.trades), _keyed_quotes(history)
-    return _unkeyed(balanced_join(trades, quotes, how, history.hot_keys, history.trade_ids, history.quote_ids))
+    trades = Side(_keyed(history.trades), history.hot_trade_keys, history.trade_ids)
+    quotes = Side(_keyed_quotes(history), history.hot_quote_keys, history.quote_ids)
+    return _unkeyed(balanced_join(trades, quotes, how))
 
 
 def weighted_trades(history: History) -> DataFrame:
     """One row per trade, with ``n_rows``: the number of merged rows that it stands for."""
-    counts = _keyed_quotes(history).groupBy(KEY).agg(F.count("*").alias("n_rows"))
-    joined = balanced_join(_keyed(history.trades), counts, "left", history.hot_keys, history.trade_ids)
-    return _unkeyed(joined).fillna({"n_rows": 1})
+    trades = Side(_keyed(history.trades), history.hot_trade_keys, history.trade_ids)
+    counts = Side(_keyed_quotes(history).groupBy(KEY).agg(F.count("*").alias("n_rows")))
+    return _unkeyed(balanced_join(trades, counts, "left")).fillna({"n_rows": 1})
 
 
 def merged_totals(history: History, by_trade: Sequence[str] = (), by_quote: Sequence[str] = ()) -> DataFrame:
@@ -129,12 +135,14 @@ def merged_totals(history: History, by_trade: Sequence[str] = (), by_quote: Sequ
             F.expr("sum(price) AS trade_price"),
         )
     )
-    quotes = (
-        _keyed_quotes(history)
-        .groupBy(KEY, *by_quote)
-        .agg(F.expr("count(*) AS quotes"), F.expr("count(cbot) AS cbots"), F.expr("sum(cbot) AS quote_cbot"))
+    offers = _keyed_quotes(history)
+    if by_quote and not history.hot_quote_keys:
+        # A key's quotes rarely repeat a route, so combining them first would cost a second shuffle and save little.
+        offers = offers.repartition(KEY)
+    quotes = offers.groupBy(KEY, *by_quote).agg(
+        F.expr("count(*) AS quotes"), F.expr("count(cbot) AS cbots"), F.expr("sum(cbot) AS quote_cbot")
     )
-    joined = trades.join(hash_if_fits(quotes), KEY, "left").selectExpr("*", "coalesce(quotes, 1) AS copies")
+    joined = balanced_join(Side(trades), Side(quotes), "left").selectExpr("*", "coalesce(quotes, 1) AS copies")
     return joined.selectExpr(
         f"{KEY}.*",
         *by_trade,

@@ -47,6 +47,17 @@ def micro_metrics(decisions: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def calibration(scores: DataFrame, *by: str, n_bands: int = 10) -> DataFrame:
+    """Per group and equal ``band`` of probability, from 0: mean probability, share that sold and Brier score."""
+    band = F.expr(f"least(int(probability * {n_bands}), {n_bands - 1}) AS band")
+    return scores.groupBy(*by, band).agg(
+        F.expr("count(*) AS n_scores"),
+        F.expr("avg(probability) AS mean_probability"),
+        F.expr("avg(label) AS sale_share"),
+        F.expr("avg(pow(probability - label, 2)) AS brier"),
+    )
+
+
 def pr_curve(scores: DataFrame, *by: str) -> DataFrame:
     """Precision and recall of predicting a sale at or above each distinct probability of a group.
 

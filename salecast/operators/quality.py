@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salecast.functions.values import total
 from salecast.operators.market import History, merged_totals
+from salecast.sources.schemas import TRADE_SHEET
 
 NAME_COLUMNS = ("company", "product", "origin_city")
 
@@ -56,6 +57,16 @@ def join_fanout_audit(history: History) -> DataFrame:
     )
 
 
+def resent_trades(trades: DataFrame) -> DataFrame:
+    """Per day and company: the trades that repeat an earlier one in every sheet column, and the volume they add.
+
+    No job removes them, as two equal lines can be two deals; this tells how far they could inflate the features.
+    """
+    repeats = trades.groupBy(*TRADE_SHEET).agg(F.expr("count(*) - 1 AS n_extra")).where("n_extra > 0")
+    by_day = repeats.groupBy("trade_date", "company")
+    return by_day.agg(F.sum("n_extra").alias("n_resent"), total("n_extra * amount").alias("resent_amount"))
+
+
 def name_collisions(trades: DataFrame, columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
     """The spellings in each of ``columns`` that differ from another only in case or outer spaces."""
     spellings = (

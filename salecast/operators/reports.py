@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salecast.operators.metrics import best_f1_thresholds, decide_labels, micro_metrics, pr_curve
 
@@ -32,17 +33,13 @@ def stack_tables(*tables: DataFrame) -> DataFrame:
 
 
 def evaluation_report(scores: DataFrame, *by: str) -> DataFrame:
-    """Report stored, labelled scores whose ``fold`` is null for the hold-out.
+    """Report labelled scores whose ``fold`` is null for the hold-out.
 
     Section 'cv' has each fold's pooled metrics, 'cv_threshold' its best threshold per company, and 'holdout' the
     pooled metrics of the hold-out.
     """
-    validation, holdout = scores.where("fold IS NOT NULL"), scores.where("fold IS NULL")
     classifier = (*by, "fold", "company")
-    thresholds = best_f1_thresholds(pr_curve(validation, *classifier), *classifier)
-    holdout_metrics = micro_metrics(decide_labels(holdout), *by).where("n_scores > 0")
-    return stack_tables(
-        report_section(micro_metrics(decide_labels(validation), *by, "fold"), "cv", POOLED_METRICS, by=by),
-        report_section(thresholds, "cv_threshold", ["threshold", "f1"], "company", by),
-        report_section(holdout_metrics, "holdout", POOLED_METRICS, by=by),
-    )
+    thresholds = best_f1_thresholds(pr_curve(scores.where("fold IS NOT NULL"), *classifier), *classifier)
+    pooled = report_section(micro_metrics(decide_labels(scores), *by, "fold"), "cv", POOLED_METRICS, by=by)
+    named = pooled.withColumn("section", F.expr("IF(fold IS NULL, 'holdout', section)")).fillna({"fold": 0})
+    return stack_tables(named, report_section(thresholds, "cv_threshold", ["threshold", "f1"], "company", by))

@@ -56,7 +56,7 @@ def rolling_amounts(history: History, long: int = LONG_WINDOW, short: int = SHOR
     ids, order = [*history.trade_ids, *history.quote_ids], ["trade_date", *history.trade_ids]
     carried = [*ids, "company", "trade_date"]
     rows = merged_rows(history).select(*carried, "amount")
-    if history.hot_keys is None or history.hot_keys.where("_right_ways > 1").isEmpty():
+    if not history.hot_quote_keys:
         blocks = with_blocks(rows, ["company"], order, long - 1, outline=history.trades)
     else:
         # Some trades have so many quotes that blocks must be cut between the rows of one trade.

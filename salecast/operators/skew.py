@@ -7,87 +7,88 @@ cells: each left row joins one line of the grid and each right row one column, s
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from salecast.functions.values import literal
-from salecast.runtime import concurrently, estimated_bytes, shuffle_width
+from salecast.runtime import estimated_bytes, shuffle_width
 
 KEY = "_key"
 
-# Below this size of both inputs together, no task can be slow enough to repay a search for hot keys.
-SKEW_SEARCH_BYTES = 16 << 20
-# A hash join cannot spill, so it is chosen only up to this much stored input per partition of its build side.
+# Below this stored size, no task can be slow enough to repay a search for hot keys.
+SKEW_SEARCH_BYTES = 8 << 20
+# Stored bytes of the build side up to which it is broadcast, and per partition up to which it is hashed.
+BROADCAST_BUILD_BYTES = 512 << 10
 HASH_BUILD_BYTES = 4 << 20
+
 SHARES_PER_PARTITION = 4
 SAMPLE_BYTES_PER_SHARE = 8 << 10
 MIN_SAMPLE_FRACTION = 1e-5
 MIN_SAMPLED_ROWS = 32
 
 
-def find_hot_keys(left: DataFrame, right: DataFrame) -> DataFrame | None:
-    """Keys that exceed a fair share of their side, with the ways to split each; None if there are none.
+@dataclass(frozen=True)
+class Side:
+    """One input of a join: rows with a struct ``KEY``, the ways to split its hot keys, and the ids to deal by."""
 
-    A sample decides, which affects only the balance of the join. There is at most one row per share and side.
-    """
-    if estimated_bytes(left) + estimated_bytes(right) < SKEW_SEARCH_BYTES:
-        return None
-    on_left, on_right = concurrently(lambda: _ways_by_key(left), lambda: _ways_by_key(right))
-    ways = [
-        {KEY: key.asDict(), "_left_ways": on_left.get(key, 1), "_right_ways": on_right.get(key, 1)}
-        for key in on_left.keys() | on_right.keys()
-    ]
-    row_type = f"struct<{KEY}:{left.schema[KEY].dataType.simpleString()},_left_ways:int,_right_ways:int>"
-    return left.sparkSession.tvf.inline(literal(ways, f"array<{row_type}>")) if ways else None
+    rows: DataFrame
+    hot_keys: Mapping[Row, int] = field(default_factory=dict)
+    ids: Sequence[str] = (KEY,)
 
 
-def _ways_by_key(rows: DataFrame) -> dict[Row, int]:
+def find_hot_keys(rows: DataFrame) -> dict[Row, int]:
+    """The keys that exceed a fair share of the rows, each with the number of shares that it fills.
+
+    A sample decides, which affects only the balance of a join. There cannot be more such keys than shares.
+    """
+    size = estimated_bytes(rows)
+    if size < SKEW_SEARCH_BYTES:
+        return {}
     n_shares = SHARES_PER_PARTITION * shuffle_width(rows.sparkSession)
-    fraction = n_shares * SAMPLE_BYTES_PER_SHARE / max(estimated_bytes(rows), 1)
-    sample = rows.select(KEY).sample(min(1.0, max(fraction, MIN_SAMPLE_FRACTION)), seed=0)
-    counts = dict(sample.rollup(KEY).count().orderBy(F.desc("count")).take(n_shares + 1))
+    fraction = min(1.0, max(n_shares * SAMPLE_BYTES_PER_SHARE / max(size, 1), MIN_SAMPLE_FRACTION))
+    with_total = rows.select(KEY).sample(fraction, seed=0).rollup(KEY).count()
+    counts = dict(with_total.orderBy(F.desc("count")).take(n_shares + 1))
     share = max(counts.pop(None, 0) / n_shares, MIN_SAMPLED_ROWS)
     return {key: math.ceil(count / share) for key, count in counts.items() if count > share}
 
 
-def hash_if_fits(build_side: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Ask for a hash join, which saves sorting both sides, if a partition of the build side is surely small."""
-    size = estimated_bytes(build_side if sized_like is None else sized_like)
-    fits = size <= HASH_BUILD_BYTES * shuffle_width(build_side.sparkSession)
-    return build_side.hint("shuffle_hash") if fits else build_side
-
-
-def balanced_join(
-    left: DataFrame,
-    right: DataFrame,
-    how: str,
-    hot_keys: DataFrame | None,
-    left_ids: Sequence[str],
-    right_ids: Sequence[str] = (),
-) -> DataFrame:
-    """Inner or left join on ``KEY``. Leave out ``right_ids`` if the right side has one row per key.
+def balanced_join(left: Side, right: Side, how: str) -> DataFrame:
+    """Inner or left join on ``KEY``.
 
     Cells come from a hash of the row ids, so a task that is run again sends every row to the same place.
     """
-    if hot_keys is None:
-        return left.join(hash_if_fits(right), KEY, how)
-    if not right_ids:
-        hot_keys = hot_keys.withColumn("_right_ways", F.lit(1))
-    left = _dealt(left, hot_keys, left_ids, "_left", "_right")
-    cells = _dealt(right, hot_keys, right_ids or [KEY], "_right", "_left").drop("_left_ways", "_right_ways")
-    build_side = hash_if_fits(cells.withColumn("_matched", F.lit(True)), sized_like=right)
-    joined = left.join(build_side, [KEY, "_left_cell", "_right_cell"], how)
+    build_bytes = estimated_bytes(right.rows)
+    if not left.hot_keys and not right.hot_keys:
+        return left.rows.join(_as_build_side(right.rows, build_bytes), KEY, how)
+
+    grids = [
+        {KEY: key.asDict(), "_left_ways": left.hot_keys.get(key, 1), "_right_ways": right.hot_keys.get(key, 1)}
+        for key in {**left.hot_keys, **right.hot_keys}
+    ]
+    grid_type = f"struct<{KEY}:{left.rows.schema[KEY].dataType.simpleString()},_left_ways:int,_right_ways:int>"
+    ways = F.broadcast(left.rows.sparkSession.tvf.inline(literal(grids, f"array<{grid_type}>")))
+    lines = _dealt(left, ways, "_left", "_right")
+    columns = _dealt(right, ways, "_right", "_left").selectExpr("* EXCEPT (_left_ways, _right_ways)", "true AS _met")
+    joined = lines.join(_as_build_side(columns, build_bytes), [KEY, "_left_cell", "_right_cell"], how)
     # A key that is hot on the right has partners there, so an empty cell does not mean that a row is unmatched.
-    kept = joined.where("_matched OR _right_ways = 1")
-    return kept.drop("_matched", "_left_ways", "_right_ways", "_left_cell", "_right_cell")
+    kept = joined.where("_met OR _right_ways = 1")
+    return kept.drop("_met", "_left_ways", "_right_ways", "_left_cell", "_right_cell")
 
 
-def _dealt(rows: DataFrame, hot_keys: DataFrame, ids: Sequence[str], own: str, other: str) -> DataFrame:
-    rows = rows.join(F.broadcast(hot_keys), KEY, "left").fillna(1, ["_left_ways", "_right_ways"])
+def _dealt(side: Side, ways: DataFrame, own: str, other: str) -> DataFrame:
+    rows = side.rows.join(ways, KEY, "left").fillna(1, ["_left_ways", "_right_ways"])
     return rows.selectExpr(
         "*",
-        f"CAST(pmod(xxhash64({', '.join(ids)}), {own}_ways) AS int) AS {own}_cell",
+        f"int(pmod(xxhash64({', '.join(side.ids)}), {own}_ways)) AS {own}_cell",
         f"explode(sequence(0, {other}_ways - 1)) AS {other}_cell",
     )
+
+
+def _as_build_side(rows: DataFrame, size: int) -> DataFrame:
+    """A hash join saves sorting both sides but cannot spill, so it is asked for only where it surely fits."""
+    if size <= BROADCAST_BUILD_BYTES:
+        return F.broadcast(rows)
+    return rows.hint("shuffle_hash") if size <= HASH_BUILD_BYTES * shuffle_width(rows.sparkSession) else rows

@@ -1,4 +1,4 @@
-"""Training set-ups that answer questions about a model rather than publish one."""
+"""Jobs that fit models for an answer, without publishing them: true forecasts, backtests and a model per product."""
 
 from __future__ import annotations
 
@@ -19,6 +19,7 @@ from salecast.operators.daily import top_product_names
 from salecast.operators.features import build_features, lagged_features
 from salecast.operators.market import History, merged_totals
 from salecast.operators.metrics import decide_labels, micro_metrics
+from salecast.operators.score_log import prediction_rows
 from salecast.runtime import concurrently
 
 
@@ -48,6 +49,15 @@ def forecast_holdout(
     return scores.select("trade_date", "company", refit_date.alias("refit_date"), "label", "probability")
 
 
+def forecast_next_day(history: History, settings: BoostSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Fit on the lagged features of the whole history, and predict the day after it without assuming any trade."""
+    calendar = history.activity.calendar
+    table = lagged_features(history, test_share=0, days_ahead=1).stored()
+    examples = Examples.of(table, [Fold(0, calendar.ahead(1), calendar.ahead(2))])
+    scores = fit_classifiers(examples, settings).score(examples.rows.where("NOT is_train"))
+    return prediction_rows(scores, F.lit(calendar.last))
+
+
 def train_by_product(
     history: History, test_share: float = TEST_SHARE, settings: BoostSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

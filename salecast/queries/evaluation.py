@@ -54,6 +54,18 @@ WITH {SCORES}
 SELECT run_id, coalesce(fold, 0) AS fold, count(*) AS n_scores, {HITS_AND_RATES} FROM scores GROUP BY 1, 2"""
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether published percentages mean what they say: per company and tenth, how often a sale followed."""
+    return metrics.calibration(_scores(spark, data_dir), "company")
+
+
+SCORE_CALIBRATION_SQL = f"""
+WITH {SCORES}
+SELECT company, least(floor(probability * 10), 9)::INT AS band, count(*) AS n_scores,
+       avg(probability) AS mean_probability, avg(label) AS sale_share, avg((probability - label) ** 2) AS brier
+FROM scores GROUP BY company, band"""
+
+
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's precision and recall at every distinct logged probability."""
     return metrics.pooled_pr_curve(_scores(spark, data_dir), "company")

@@ -39,9 +39,11 @@ def build_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 BUILD_FEATURES_SQL = f"WITH {_DENSE_FEATURES} SELECT trade_date, feature, value FROM dense"
 
 
-def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's feature vector, label vector and side of the split; column metadata names the vectors' elements."""
-    return features.build_features(History.read(spark, data_dir)).training_set()
+def build_training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each day's feature vector, label vector and side of the split. The table ``layout`` names their elements."""
+    table = features.build_features(History.read(spark, data_dir))
+    output_store(spark, output_dir).add({"layout": table.layout()})
+    return table.training_set()
 
 
 BUILD_TRAINING_SET_SQL = f"""

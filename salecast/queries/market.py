@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salecast.operators import future, fx, quality
 from salecast.operators.market import History, merged_rows
 from salecast.operators.reports import stack_tables
-from salecast.queries.shared_sql import CLEAN_QUOTES, LAST_ROW, MERGED, POLLS
+from salecast.queries.shared_sql import CLEAN_QUOTES, CLEAN_TRADES, LAST_ROW, MERGED, POLLS
 from salecast.sources.schemas import TABLES, TRADE_SHEET
 from salecast.sources.tables import read_table
 
@@ -117,6 +117,18 @@ SELECT trade_date, count(*) AS n_trades, count(*) FILTER (quotes = 0) AS n_unmat
 FROM per_trade GROUP BY trade_date"""
 
 
+def resent_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and company, the trades that were sent again under a new id and the volume that they add."""
+    return quality.resent_trades(read_table(spark, data_dir, "trades"))
+
+
+RESENT_TRADES_SQL = f"""
+WITH {CLEAN_TRADES}
+SELECT trade_date, company, count(*) AS n_resent, coalesce(sum(amount), 0) AS resent_amount
+FROM (FROM clean_trades QUALIFY row_number() OVER (PARTITION BY {", ".join(TRADE_SHEET)} ORDER BY txn_id) > 1)
+GROUP BY trade_date, company"""
+
+
 def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies, products and cities that are spelt in several ways, differing only in case or outer spaces."""
     return quality.name_collisions(read_table(spark, data_dir, "trades"))

@@ -60,6 +60,11 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.forecast_holdout(History.read(spark, data_dir), refit_quarterly=True)
 
 
+def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's chance of selling on the day after the history, by a model that sees only earlier days."""
+    return backtest.forecast_next_day(History.read(spark, data_dir))
+
+
 def train_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out hits of a separate model for each top product."""
     return backtest.train_by_product(History.read(spark, data_dir))

@@ -19,7 +19,8 @@ from salecast.streaming.job import StreamJob
 
 def trade_workbooks(workbooks: DataFrame, store: Store) -> StreamJob:
     """Load trade workbooks into the same tables as the batch ingest. Read them with :func:`current_trades`."""
-    return StreamJob("trade_workbooks", workbooks, store, lambda batch: workbook_tables(batch, ["trades"]))
+    wanted = workbooks.where("kind = 'trades'")
+    return StreamJob("trade_workbooks", wanted, store, lambda batch: workbook_tables(batch, ["trades"]))
 
 
 def current_trades(store: Store) -> DataFrame:

@@ -6,7 +6,7 @@ the same skew handling as the batch jobs.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,27 +90,35 @@ def pair_with_quotes(
     """Append to ``pairs`` every trade and quote with the same key that were loaded at most ``max_delay`` apart.
 
     Spark's own stream-stream join loses the rows that arrive behind its watermark, and keeps all rows of a hot key
-    in one task. Here both streams are logged to ``seen_trades`` and ``seen_quotes`` instead, and each batch is
-    joined with the logged rows of its own days. A pair is written by the batch that brings its later half.
+    in one task. Here each batch is logged to ``arrivals`` instead, and its range of load times to ``arrival_spans``.
+    A batch opens only the earlier ones within ``max_delay`` of its own range, however long the stream has run, and
+    writes the pairs whose later half it brings.
     """
-    seconds = "CAST(quote_loaded_at - loaded_at AS bigint) AS quote_delay_s"
-
-    def pairs(history: History) -> DataFrame:
-        close = merged_rows(history, "inner").where(F.expr("abs(quote_loaded_at - loaded_at)") <= F.lit(max_delay))
-        return close.selectExpr("txn_id", "quote_id", "trade_date", "company", seconds, "price - cbot AS spread")
+    reach = F.lit(max_delay)
+
+    def pairs(trade_log: DataFrame, quote_log: DataFrame, days: set[date | None]) -> DataFrame:
+        history = History(
+            trade_log.where("trade.txn_id IS NOT NULL").select("trade.*", "loaded_at"),
+            quote_log.where("quote.quote_id IS NOT NULL").select("quote.*", "loaded_at"),
+        )
+        matched = merged_rows(history.on_days(days), "inner").selectExpr("*", "quote_loaded_at - loaded_at AS delay")
+        return matched.where(F.abs("delay") <= reach).selectExpr(
+            "txn_id", "quote_id", "trade_date", "company", "bigint(delay) AS quote_delay_s", "price - cbot AS spread"
+        )
 
     def tables_of(batch: DataFrame) -> dict[str, DataFrame]:
-        arrived = materialize(batch)
-        new_trades = arrived.where("trade.txn_id IS NOT NULL").select("trade.*")
-        new_quotes = arrived.where("quote.quote_id IS NOT NULL").select("quote.*")
-        found = pairs(_with_own_quotes(new_trades, with_earlier(new_quotes, store.read("seen_quotes"))))
-        if (waiting := store.read("seen_trades")) is not None:
-            late = History(waiting, new_quotes).on_days(distinct_days(new_quotes, "quote_date"))
-            found = found.unionByName(pairs(late))
-        return {"seen_trades": new_trades, "seen_quotes": new_quotes, "pairs": found}
+        new, logged = materialize(batch), store.loads("arrivals")
+        days = distinct_days(new.selectExpr("coalesce(trade.trade_date, quote.quote_date) AS trade_date"))
+        span = new.selectExpr(f"{len(logged)} AS position", "min(loaded_at) AS first", "max(loaded_at) AS last")
+        found, spans = pairs(new, new, days), store.newest("arrival_spans")
+        if spans is not None:
+            first, last = span.select("first").scalar(), span.select("last").scalar()
+            near = spans.where((F.col("last") >= first - reach) & (F.col("first") <= last + reach)).collect()
+            if (old := store.read("arrivals", [logged[row.position] for row in near])) is not None:
+                found = pairs(new, with_earlier(new, old), days).unionByName(pairs(old, new, days))
+        return {"arrivals": new, "arrival_spans": with_earlier(span, spans).hint("rebalance"), "pairs": found}
 
     origin = "product, origin_city, origin_state"
-    both = trades.selectExpr(f"struct(txn_id, trade_date, {origin}, company, price, loaded_at) AS trade").unionByName(
-        quotes.selectExpr(f"struct(quote_id, quote_date, {origin}, cbot, loaded_at) AS quote"), allowMissingColumns=True
-    )
-    return StreamJob("pair_with_quotes", both, store, tables_of)
+    trade_rows = trades.selectExpr(f"struct(txn_id, trade_date, {origin}, company, price) AS trade", "loaded_at")
+    quote_rows = quotes.selectExpr(f"struct(quote_id, quote_date, {origin}, cbot) AS quote", "loaded_at")
+    return StreamJob("pair_with_quotes", trade_rows.unionByName(quote_rows, allowMissingColumns=True), store, tables_of)

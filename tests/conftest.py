@@ -5,23 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from salecast import get_session
 from tests.support.odd_tables import write_odd_tables
-
-# Thousands of tiny jobs: start-up costs dominate, so compile quickly and keep what was compiled.
-_QUICK_START = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.driver.memory": "6g",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-    "spark.log.level": "ERROR",
-}
+from tests.support.session import start_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[*]", {"spark.sql.shuffle.partitions": "8", **_QUICK_START})
+    session = start_session()
     yield session
     session.stop()
 

@@ -42,11 +42,19 @@ def test_lagged_features_ignore_their_own_day_and_all_later_ones(history):
     day = DAYS[-4]
     later = F.col("trade_date") >= day
     changes = {"amount": -F.col("amount"), "company": F.lit("usurper"), "product": F.lit("sand")}
-    trades = history.trades.withColumns({name: F.when(later, new).otherwise(F.col(name)) for name, new in changes.items()})
+    changed = {name: F.when(later, new).otherwise(F.col(name)) for name, new in changes.items()}
+    trades = history.trades.withColumns(changed)
     before, after = (lagged_features(one).long() for one in (history, History(trades, history.quotes)))
     assert_same_rows(after.where(F.col("trade_date") <= day), before.where(F.col("trade_date") <= day))
 
 
+def test_the_day_after_the_history_borrows_the_last_day_s_features(history, whole):
+    ahead = lagged_features(history, test_share=0, days_ahead=1).long().where(F.col("trade_date") > DAYS[-1])
+    last = whole.long().where((F.col("trade_date") == DAYS[-1]) & (F.col("feature") != "avg_days_to_last"))
+    moved = last.selectExpr("trade_date + 1 AS trade_date", "feature", "value + int(feature = 'weekday') AS value")
+    assert_same_rows(ahead, moved)
+
+
 def test_the_stored_wide_table_holds_the_values_of_the_long_one(spark, odd_dir, whole, tmp_path):
     long = rows_of(features.build_features(spark, odd_dir, str(tmp_path)))
     wide = {row["trade_date"]: row for row in rows_of(Store(spark, str(tmp_path)).newest("features"))}

@@ -21,10 +21,8 @@ ROW = [DAY, "10:00:00", " Grãos & <Co> ", 7, 8, 61.5, -2.25, "soy", "Sorriso",
 
 
 def _delivered(folder, *contents):
-    files = [
-        {"file_id": at, "file_path": f"{at}.xlsx", "kind": "trades", "received_at": datetime(2024, 3, 1), "content": one}
-        for at, one in enumerate(contents)
-    ]
+    delivery = {"kind": "trades", "received_at": datetime(2024, 3, 1)}
+    files = [{"file_id": at, "file_path": f"{at}.xlsx", "content": one, **delivery} for at, one in enumerate(contents)]
     return write_tables(folder, workbooks=files)
 
 
@@ -65,7 +63,8 @@ def test_every_kind_of_cell(spark, tmp_path):
     ]
     sheet = [TRADE_HEADER, *([*ROW[:at], cell, *ROW[at + 1 :]] for at, cell, _, _ in cases)]
     rows = ingest.ingest_trade_workbooks(spark, _delivered(tmp_path, build_workbook(sheet))).orderBy("row_no").collect()
-    assert [list(row[2:]) for row in rows] == [[*ROW[:at], value, *ROW[at + 1 :], status] for at, _, value, status in cases]
+    expected = [[*ROW[:at], value, *ROW[at + 1 :], status] for at, _, value, status in cases]
+    assert [list(row[2:]) for row in rows] == expected
 
 
 def test_a_long_sheet_with_shuffled_columns_survives_the_trip(spark, tmp_path):
@@ -113,9 +112,10 @@ def test_bad_input_is_set_aside_and_a_rerun_adds_only_new_files(spark, odd_dir,
 @pytest.mark.parametrize("folder", ["odd_dir", "medium_dir"])
 def test_jobs_on_workbooks_equal_those_on_the_same_rows_as_tables(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
+    good = ([row for row in _expected(data_dir, kind) if row["status"] == "ok"] for kind in ("trades", "market"))
     trades, quotes = (
-        [{**row, key: row["file_id"] * 10_000 + row["row_no"]} for row in _expected(data_dir, kind) if row["status"] == "ok"]
-        for kind, key in (("trades", "txn_id"), ("market", "quote_id"))
+        [{**row, key: row["file_id"] * 10_000 + row["row_no"]} for row in rows]
+        for rows, key in zip(good, ("txn_id", "quote_id"), strict=True)
     )
     others = {name: rows_of(run_sql(data_dir, f"FROM {name}")) for name in ("fx_quotes", "saved_models", "model_trees")}
     as_tables = write_tables(tmp_path, trades=trades, market_quotes=quotes, **others)
@@ -123,7 +123,8 @@ def test_jobs_on_workbooks_equal_those_on_the_same_rows_as_tables(spark, request
     merged = ingest.merge_workbooks(spark, data_dir)
     ids = "file_id * 10000 + row_no AS txn_id", "quote_file_id * 10000 + quote_row_no AS quote_id"
     assert_same_rows(merged.selectExpr(*ids, *merged.columns[4:]), run_sql(as_tables, sql_of("enrich_transactions")))
-    assert_same_rows(forecast.predict_from_workbooks(spark, data_dir), run_sql(as_tables, sql_of("predict_future_date")))
+    predictions = forecast.predict_from_workbooks(spark, data_dir)
+    assert_same_rows(predictions, run_sql(as_tables, sql_of("predict_future_date")))
 
 
 def test_a_revised_file_on_disk_replaces_its_earlier_rows(spark, tmp_path):

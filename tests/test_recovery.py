@@ -3,6 +3,7 @@
 import random
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from salecast.errors import SetupError
 from salecast.queries import streams
 from salecast.queries.catalog import QUERIES, sql_of
 from salecast.sources import files
-from tests.support.tables import assert_same_rows, rows_of, run_sql
+from tests.support.tables import assert_same_rows, quote, rows_of, run_sql, trade, write_tables
 from tests.support.xlsx import expected_rows
 
 ARRIVING = {
@@ -93,6 +94,26 @@ def test_a_stream_survives_disorder_and_stops_on_either_side_of_a_load(deliverie
     deliveries[name].result()
 
 
+def test_pairing_opens_only_the_batches_within_reach_of_its_own(spark, tmp_path):
+    data, output, day = tmp_path / "data", tmp_path / "output", date(2024, 1, 1)
+
+    def deliver(number, loaded_at):
+        rows = {"trades": [trade(number, day, loaded_at=loaded_at)]}
+        part = write_tables(tmp_path / str(number), market_quotes=[quote(number, day, loaded_at=loaded_at)], **rows)
+        for table in ("trades.parquet", "market_quotes.parquet"):
+            (data / table).mkdir(parents=True, exist_ok=True)
+            shutil.copy(Path(part, table), data / table / f"{number}.parquet")
+        return streams.stream_trade_quote_join(spark, str(data), str(output))
+
+    deliver(0, datetime(2024, 1, 1))
+    # The first batch's log is corrupted on purpose, so opening it would fail.
+    for file in output.glob("arrivals/*/*.parquet"):
+        file.write_bytes(b"unreadable")
+    deliver(1, datetime(2024, 1, 8, 0, 0, 1))
+    pairs = deliver(2, datetime(2024, 1, 15, 0, 0, 1)).select("txn_id", "quote_id", "quote_delay_s").collect()
+    assert sorted(map(tuple, pairs)) == [(0, 0, 0), (1, 1, 0), (1, 2, 604_800), (2, 1, -604_800), (2, 2, 0)]
+
+
 def test_a_stream_will_not_start_over_on_top_of_its_own_output(spark, odd_dir, tmp_path):
     Store(spark, str(tmp_path)).add({"rates": spark.range(1)}, "fx_rates-0")
     with pytest.raises(SetupError, match="cannot resume"):

@@ -43,6 +43,7 @@ def skewed_dir(tmp_path_factory):
 def as_if_large(monkeypatch, setting):
     """Always search for hot keys, and never broadcast or hash a table for being small."""
     monkeypatch.setattr(skew, "SKEW_SEARCH_BYTES", 0)
+    monkeypatch.setattr(skew, "BROADCAST_BUILD_BYTES", 0)
     monkeypatch.setattr(skew, "HASH_BUILD_BYTES", 0)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", -1)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -71,8 +72,8 @@ def test_windows_over_many_blocks_equal_plain_ones(spark, medium_dir, name):
 
 def test_a_hot_key_is_joined_in_many_tasks(spark, skewed_dir, as_if_large):
     history = History.read(spark, skewed_dir)
-    ways = {row[skew.KEY].trade_date: (row._left_ways > 1, row._right_ways > 1) for row in history.hot_keys.collect()}
-    assert [ways[day] for day in (DAY, DAY + timedelta(2), None)] == [(True, False), (False, True), (True, True)]
+    assert {key.trade_date for key in history.hot_trade_keys} == {DAY, DAY + timedelta(1), None}
+    assert {key.trade_date for key in history.hot_quote_keys} == {DAY + timedelta(2), DAY + timedelta(3), None}
     placed = merged_rows(history).select("trade_date", F.spark_partition_id().alias("task")).distinct()
     tasks = dict(placed.groupBy("trade_date").count().collect())
     assert min(tasks[day] for day in (DAY, DAY + timedelta(2))) >= 6

@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -135,8 +135,8 @@ def test_training_then_predicting(spark, small_dir, labels, balanced, tmp_path):
     last_day = labels[labels["trade_date"] == last_row["trade_date"]]
     sellers = {"historical": set(last_day.query("label == 1")["company"]), "future": {last_row["company"]}}
     assert Counter(row.kind for row in predictions) == {"historical": len(last_day), "future": len(last_day)}
-    right = [(row.probability_pct > 50) == (row.company in sellers[row.kind]) for row in predictions if row[0] in balanced]
-    assert np.mean(right) >= 0.9
+    learned = [row for row in predictions if row.company in balanced]
+    assert np.mean([(row.probability_pct > 50) == (row.company in sellers[row.kind]) for row in learned]) >= 0.9
     assert len(list(tmp_path.glob("predictions/date=*/*.csv"))) == 2
 
 
@@ -155,6 +155,15 @@ def test_lagged_models_beat_each_company_s_base_rate(spark, small_dir, labels, q
     assert _auc(scores, "probability") >= _auc(scores, "share") + 0.03
 
 
+def test_the_next_day_forecast_continues_a_rhythm(spark, tmp_path):
+    start = date(2024, 1, 1)
+    trades = [trade(day, start + timedelta(day), "ABC"[day % 3]) for day in range(121)]
+    trades += [trade(-1, None, "A"), trade(-2, start, None, None), trade(-3, start, "buyer", -1.0)]
+    rows = training.forecast_next_day(spark, write_tables(tmp_path, trades=trades, market_quotes=[])).collect()
+    assert {(row.target_date, row.kind) for row in rows} == {(start + timedelta(121), "future")}
+    assert {row.company: row.probability_pct > 50 for row in rows} == {"A": False, "B": True, "C": False}
+
+
 def test_training_by_product(spark, small_dir):
     hits = training.train_by_product(spark, small_dir).toArrow()
     expected = f"""

@@ -90,6 +90,7 @@ def test_the_training_set_names_its_vectors(table):
     training = table.training_set()
     assert training.schema["features"].metadata["names"] == table.names
     assert training.schema["labels"].metadata["names"] == ["A", "B", "C"]
+    assert tuple(table.layout().first()) == (table.names, ["A", "B", "C"])
     days = [(row.split, row.labels) for row in training.orderBy("trade_date").collect()]
     assert days == [("train", [1, 1, 0]), ("train", [1, 0, 0]), ("train", [0, 0, 0]), ("test", [0, 1, 1])]
 
@@ -97,7 +98,12 @@ def test_the_training_set_names_its_vectors(table):
 def test_row_windows_at_their_edges(spark, tmp_path):
     folder = write_tables(tmp_path, trades=[trade(n, FRIDAY, "A", n) for n in range(1, 36)], market_quotes=[])
     rows = {row.txn_id: row for row in rolling_amounts(History.read(spark, folder)).collect()}
-    expected = {1: (1, 1, 0, 1), 8: (36, 4.5, 2.449490, 5), 30: (465, 15.5, 8.803408, 27), 35: (615, 20.5, 8.803408, 32)}
+    expected = {
+        1: (1, 1, 0, 1),
+        8: (36, 4.5, 2.449490, 5),
+        30: (465, 15.5, 8.803408, 27),
+        35: (615, 20.5, 8.803408, 32),
+    }
     for txn_id, figures in expected.items():
         row = rows[txn_id]
         assert (row.sum_30, row.mean_30, row.std_30, row.mean_7) == pytest.approx(figures, abs=1e-6)
