@@ -17,6 +17,11 @@ def is_sale(amount: str = "amount") -> Column:
     return F.expr(f"coalesce({amount} > 0, false)")
 
 
+def sold(amount: str = "amount") -> Column:
+    """:func:`is_sale` as 0 or 1."""
+    return is_sale(amount).cast("int")
+
+
 def total(column: str) -> Column:
     """The sum of a group's values, and 0 rather than null when all are missing."""
     return F.expr(f"coalesce(sum({column}), 0)")

@@ -21,17 +21,16 @@ class Bins:
     """A matrix recoded as bin numbers. Each feature owns a run of bins, the last of which is for missing values."""
 
     def __init__(self, matrix: np.ndarray, max_bins: int):
-        edges = [_upper_edges(column, max_bins) for column in matrix.T]
-        self.sizes = np.array([len(upper) for upper in edges])
-        self.first = self.sizes.cumsum() - self.sizes
-        within = [upper[:-1].searchsorted(column, "right") for upper, column in zip(edges, matrix.T, strict=True)]
-        self.codes = self.first + np.column_stack(within)
-        self.upper = np.concatenate(edges)
-        self.feature = np.arange(len(edges)).repeat(self.sizes)
-        self.missing = (self.first + self.sizes - 1).repeat(self.sizes)
+        limits = [_upper_limits(column, max_bins) for column in matrix.T]
+        self.sizes = np.array([len(upper) for upper in limits])
+        self.edges = np.append(0, self.sizes.cumsum())
+        within = [upper[:-1].searchsorted(column, "right") for upper, column in zip(limits, matrix.T, strict=True)]
+        self.codes = self.edges[:-1] + np.column_stack(within)
+        self.upper = np.concatenate(limits)
+        self.feature = np.arange(len(limits)).repeat(self.sizes)
 
 
-def _upper_edges(column: np.ndarray, max_bins: int) -> np.ndarray:
+def _upper_limits(column: np.ndarray, max_bins: int) -> np.ndarray:
     """Cuts lie midway between values, so a sum that differs in its last bits cannot change sides."""
     present = np.sort(column[~np.isnan(column)].astype(np.float32)).astype(np.float64)
     values = np.unique(present)
@@ -82,11 +81,12 @@ def _grow(
             margins[rows] += nodes[-1]["leaf"]
             continue
         gain, last_below, missing_below = split
-        codes = bins.codes[rows, bins.feature[last_below]]
-        goes_below = np.where(codes == bins.missing[last_below], missing_below, codes <= last_below)
+        slot = int(bins.feature[last_below])
+        codes = bins.codes[rows, slot]
+        goes_below = np.where(codes == bins.edges[slot + 1] - 1, missing_below, codes <= last_below)
         below, above = len(queue), len(queue) + 1
         queue += [(rows[goes_below], depth + 1), (rows[~goes_below], depth + 1)]
-        test = {"slot": int(bins.feature[last_below]), "cut": float(bins.upper[last_below]), "gain": gain}
+        test = {"slot": slot, "cut": float(bins.upper[last_below]), "gain": gain}
         nodes.append({**test, "below": below, "above": above, "missing": below if missing_below else above})
     return nodes
 
@@ -98,7 +98,8 @@ def _best_split(
     sampled = gradients.imag > 0
     rows, gradients = rows[sampled], gradients[sampled]
     whole = gradients.sum()
-    if _worth_ceiling(gradients, whole.imag, settings) - _worth(whole.real, whole.imag, settings) <= MIN_GAIN:
+    unsplit = _worth(whole.real, whole.imag, settings)
+    if _worth_ceiling(gradients, whole.imag, settings) - unsplit <= MIN_GAIN:
         return None
 
     histogram = np.zeros(len(usable), complex)
@@ -106,26 +107,21 @@ def _best_split(
     (cuts,) = (usable & (histogram.imag > 0)).nonzero()
     if not len(cuts):
         return None
-    running = np.concatenate([[0], histogram[cuts]]).cumsum()
-    below = running[1:] - running[cuts.searchsorted(bins.first)][bins.feature[cuts]]
-    missing = histogram[bins.missing[cuts]]
-    (twice,) = (missing.imag > 0).nonzero()
-
-    best_gain, best = MIN_GAIN, None
-    for missing_below, tried, sums in ((False, cuts, below), (True, cuts[twice], below[twice] + missing[twice])):
-        if len(tried):
-            gains = _gains(sums.real.copy(), sums.imag.copy(), whole, settings)
-            if gains[at := gains.argmax()] > best_gain:
-                best_gain, best = gains[at], (float(gains[at]), int(tried[at]), missing_below)
-    return best
-
-
-def _gains(slopes: np.ndarray, curvatures: np.ndarray, whole: complex, settings: BoostSettings) -> np.ndarray:
-    """What parting these sums from the ``whole`` is worth; 0 if a side is too light."""
-    others = whole.imag - curvatures
-    parted = _worth(slopes, curvatures, settings) + _worth(whole.real - slopes, others, settings)
-    allowed = np.minimum(curvatures, others) >= settings.min_child_weight
-    return (parted - _worth(whole.real, whole.imag, settings)) * allowed
+    # One running sum serves all features: each feature's run of cuts has the sum before its start taken off.
+    edges = cuts.searchsorted(bins.edges)
+    run_sizes = edges[1:] - edges[:-1]
+    running = np.append(0, histogram[cuts]).cumsum()
+    below = running[1:] - running[edges[:-1]].repeat(run_sizes)
+    missing = histogram[bins.edges[1:] - 1]
+    (twice,) = (missing.imag > 0).repeat(run_sizes).nonzero()
+    below = np.append(below, below[twice] + missing[bins.feature[cuts[twice]]])
+
+    weight_below, weight_above = below.imag.copy(), whole.imag - below.imag
+    worths = _worth(below.real.copy(), weight_below, settings) + _worth(whole.real - below.real, weight_above, settings)
+    worths *= np.minimum(weight_below, weight_above) >= settings.min_child_weight
+    best = worths.argmax()
+    gain, missing_below = float(worths[best] - unsplit), best >= len(cuts)
+    return (gain, cuts[twice[best - len(cuts)] if missing_below else best], missing_below) if gain > MIN_GAIN else None
 
 
 def _worth(slope: np.ndarray, curvature: np.ndarray, settings: BoostSettings) -> np.ndarray:

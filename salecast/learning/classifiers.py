@@ -29,6 +29,7 @@ from salecast.operators.reports import stack_tables
 from salecast.runtime import concurrently, materialize, shuffle_width
 
 CLASSIFIER = ("model_id", "company")
+TASKS_PER_PARTITION = 3
 
 _NODE = pa.struct(
     {
@@ -54,7 +55,7 @@ cloudpickle.register_pickle_by_value(boosting)
 class Examples:
     """``rows`` has, per classifier and day, ``is_train``, ``label`` and ``features``.
 
-    ``cells`` gives each classifier's training days times features.
+    ``turn`` counts the classifiers off for dealing them to tasks. ``cells`` has each one's days times features.
     """
 
     rows: DataFrame
@@ -71,13 +72,14 @@ class Examples:
             n_days = (fold.train_end - activity.calendar.first).days
             if n_days < 1:
                 raise HistoryError("The history leaves no day to train on.")
-            for company in activity.classes(fold.train_end if known_classes_only else None):
-                plan.append({"model_id": fold.number, "company": company, "train_end": fold.train_end, "end": fold.end})
+            classes = activity.classes(fold.train_end if known_classes_only else None)
+            for turn, company in enumerate(classes, fold.number * len(classes)):
+                plan.append({"model_id": fold.number, "company": company, "turn": turn, **fold._asdict()})
                 cells[fold.number, company] = n_days * len(table.names)
-        each = F.inline(literal(plan, "array<struct<model_id:bigint,company:string,train_end:date,end:date>>"))
+        each = F.inline(literal(plan, "array<struct<model_id:bigint,company:string,turn:int,train_end:date,end:date>>"))
         rows = table.days.select("*", each).where("trade_date < `end`")
         is_train, label = "trade_date < train_end AS is_train", "int(array_contains(sellers, company)) AS label"
-        return Examples(rows.selectExpr(*CLASSIFIER, "trade_date", is_train, label, "features"), cells)
+        return Examples(rows.selectExpr(*CLASSIFIER, "turn", "trade_date", is_train, label, "features"), cells)
 
     def __add__(self, other: Examples) -> Examples:
         return Examples(self.rows.unionByName(other.rows), self.cells | other.cells)
@@ -85,9 +87,10 @@ class Examples:
 
 @dataclass(frozen=True)
 class Classifiers:
-    """``table`` has ``model_id``, ``company`` and ``trees``, none of which is more than ``depth`` splits deep."""
+    """``table`` has up to ``count`` classifiers, and none of their ``trees`` is more than ``depth`` splits deep."""
 
     table: DataFrame
+    count: int
     depth: int
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -108,7 +111,7 @@ class Classifiers:
 
     def _leaves(self, rows: DataFrame) -> DataFrame:
         """One row per tree, in tree order, with the ``leaf`` reached. The walk is unrolled into generated code."""
-        spread = rows.repartition(shuffle_width(rows.sparkSession), *CLASSIFIER)
+        spread = rows.repartition(_task_count(rows, self.count), *CLASSIFIER)
         trees = spread.join(self.table, list(CLASSIFIER), "left").selectExpr(
             *rows.columns, "posexplode_outer(trees) AS (position, nodes)"
         )
@@ -126,7 +129,7 @@ def fit_classifiers(examples: Examples, settings: BoostSettings = DEFAULT_SETTIN
     else:
         fits = (partial(_fit_across_tasks, training, *classifier, settings) for classifier in examples.cells)
         fitted = stack_tables(*concurrently(*fits))
-    return Classifiers(materialize(fitted), settings.max_depth)
+    return Classifiers(materialize(fitted), len(examples.cells), settings.max_depth)
 
 
 def _fit_in_tasks(training: DataFrame, n_classifiers: int, settings: BoostSettings) -> DataFrame:
@@ -138,9 +141,13 @@ def _fit_in_tasks(training: DataFrame, n_classifiers: int, settings: BoostSettin
         trees = boosting.fit_trees(matrix, days["label"].to_numpy(), plain_settings)
         return days.select(CLASSIFIER)[:1].append_column("trees", pa.array([trees], pa.list_(pa.list_(_NODE))))
 
-    # The groups are tiny but slow, so the task count is fixed rather than left to follow their size in bytes.
-    spread = training.repartition(max(n_classifiers, 1), *CLASSIFIER)
-    return spread.groupBy(*CLASSIFIER).applyInArrow(fit, _FITTED)
+    # The groups are tiny but slow, so they are dealt out evenly rather than hashed and merged by size in bytes.
+    dealt = training.repartitionById(_task_count(training, n_classifiers), "turn")
+    return dealt.groupBy("turn", *CLASSIFIER).applyInArrow(fit, _FITTED)
+
+
+def _task_count(rows: DataFrame, n_classifiers: int) -> int:
+    return min(max(n_classifiers, 1), TASKS_PER_PARTITION * shuffle_width(rows.sparkSession))
 
 
 def _fit_across_tasks(training: DataFrame, model_id: int, company: str, settings: BoostSettings) -> DataFrame:

@@ -38,7 +38,8 @@ def load_classifiers(models: SavedModels, wanted: Sequence[Manifest]) -> Classif
     tree = f"struct(tree_no, transform(nodes, node -> struct({slot}, {_OTHER_FIELDS})) AS nodes)"
     listed = trees.join(broadcast_if_small(models.manifests.select("model_id", "features")), "model_id")
     table = listed.groupBy(*CLASSIFIER).agg(F.expr(f"sort_array(collect_list({tree})).nodes AS trees"))
-    return Classifiers(materialize(table), trees.agg(F.max(tree_depth())).first()[0] or 0)
+    (depth,) = trees.agg(F.max(tree_depth())).first()
+    return Classifiers(materialize(table), sum(len(model.companies) for model in wanted), depth or 0)
 
 
 def score_days(table: FeatureTable, wanted: Sequence[Manifest], classifiers: Classifiers) -> DataFrame:

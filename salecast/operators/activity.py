@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from salecast.errors import HistoryError
-from salecast.functions.values import is_sale
+from salecast.functions.values import sold
 from salecast.operators.calendar import N_FOLDS, TEST_SHARE, Calendar, dated, each_fold, fill_company_days
 from salecast.runtime import materialize
 
@@ -25,7 +25,7 @@ MAX_COMPANIES = 10_000
 def company_activity(trades: DataFrame) -> DataFrame:
     """``n_trades`` and ``sold`` (0 or 1) per day and company, the null company included. Works on streams too."""
     by_day = dated(trades).groupBy("trade_date", "company")
-    return by_day.agg(F.count("*").alias("n_trades"), F.max(is_sale().cast("int")).alias("sold"))
+    return by_day.agg(F.count("*").alias("n_trades"), F.max(sold()).alias("sold"))
 
 
 @dataclass(frozen=True)
@@ -33,16 +33,18 @@ class Activity:
     """A stored :func:`company_activity` table, and the short lists that jobs plan with."""
 
     days: DataFrame
+    calendar: Calendar
 
-    @classmethod
-    def of(cls, trades: DataFrame) -> Activity:
+    @staticmethod
+    def of(trades: DataFrame) -> Activity:
         """Scan the trades once and keep the result."""
-        return cls(materialize(company_activity(trades)))
+        return Activity.from_days(company_activity(trades))
 
-    @cached_property
-    def calendar(self) -> Calendar:
-        """The days with trades."""
-        return Calendar.of(self.days)
+    @staticmethod
+    def from_days(company_days: DataFrame) -> Activity:
+        """Keep any table that has ``sold`` per day and company."""
+        days = materialize(company_days)
+        return Activity(days, Calendar.of(days))
 
     def companies(self, before: date | None = None) -> list[str]:
         """The companies that get features, in code point order: those with a trade, optionally before a day."""

@@ -6,8 +6,8 @@ again sees the same ones. They decide where work happens, never what it yields.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,19 +18,30 @@ BLOCK = "_block"
 HOME = "_home"
 RANK = "_rank"
 
-BLOCK_ROWS = 2_000_000
-BLOCKS_PER_PARTITION = 8
+# Blocks are made small enough to give every task several, but are kept within these sizes and this number.
+MIN_BLOCK_ROWS = 8_000
+MAX_BLOCK_ROWS = 2_000_000
 MAX_BLOCKS = 1 << 16
+BLOCKS_PER_TASK = 4
+TASKS_PER_PARTITION = 2
+MIN_TASKS = 4
 SAMPLES_PER_BLOCK = 256
 
 
-def with_blocks(
+class Blocks(NamedTuple):
+    """Rows with their ``BLOCK`` and ``HOME``, and the number of tasks that suits so many blocks."""
+
+    rows: DataFrame
+    n_tasks: int
+
+
+def cut_into_blocks(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
     lead_in: int = 0,
     outline: DataFrame | None = None,
-) -> DataFrame:
+) -> Blocks:
     """Add ``BLOCK``, which numbers consecutive stretches of each group in ascending ``order``.
 
     With ``lead_in``, each block also receives copies of at least that many rows before it. That makes sliding
@@ -43,17 +54,20 @@ def with_blocks(
     place = {"_group": F.struct(*group), "_at": F.struct(*order)}
     outline = (rows if outline is None else outline).withColumns(place).select(*place)
     n_rows = outline.count()
-    n_blocks = max(BLOCKS_PER_PARTITION * shuffle_width(rows.sparkSession), math.ceil(n_rows / BLOCK_ROWS))
-    n_blocks = min(n_blocks, MAX_BLOCKS)
+    for_balance = BLOCKS_PER_TASK * TASKS_PER_PARTITION * shuffle_width(rows.sparkSession)
+    n_blocks = min(max(for_balance, n_rows // MAX_BLOCK_ROWS), n_rows // MIN_BLOCK_ROWS, MAX_BLOCKS)
+    n_tasks = max(n_blocks // BLOCKS_PER_TASK, MIN_TASKS)
+    if n_blocks < 2:
+        return Blocks(rows.withColumns({HOME: F.lit(0), BLOCK: F.lit(0)}), n_tasks)
+
     spacing = max(SAMPLES_PER_BLOCK, 8 * lead_in)
-    sample = outline.sample(min(1.0, n_blocks * spacing / max(n_rows, 1)), seed=0)
+    sample = outline.sample(min(1.0, n_blocks * spacing / n_rows), seed=0)
     boundaries = broadcast_if_small(materialize(_boundaries(sample, spacing, lead_in)))
-
     placed = rows.withColumns(place).join(boundaries, "_group", "left")
     # Marks alternate, a block's lead-in and then its start, so an odd rank means that the row is in a lead-in.
     ranked = with_rank(placed, "_at", "_marks", 2 * n_blocks).withColumn(HOME, F.shiftright(RANK, 1))
     block = F.explode(F.sequence(HOME, F.shiftright(F.col(RANK) + 1, 1))) if lead_in else F.col(HOME)
-    return ranked.select(*rows.columns, HOME, block.alias(BLOCK))
+    return Blocks(ranked.select(*rows.columns, HOME, block.alias(BLOCK)), n_tasks)
 
 
 def _boundaries(sample: DataFrame, spacing: int, lead_in: int) -> DataFrame:

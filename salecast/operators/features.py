@@ -119,9 +119,9 @@ def build_features(
         trends = _trends_around(history, *between) if between else company_day_trends(history)
         known_until = history.known.activity.calendar.last if isinstance(history, ExtendedHistory) else date.max
         panel = company_day_panel(with_days_to_last(trends, known_until), history.activity.calendar)
-        return materialize(panel.groupBy("trade_date").agg(company_entries(), *rolling_means()))
+        return materialize(panel.where(wanted).groupBy("trade_date").agg(company_entries(), *rolling_means()))
 
-    activity = history.activity
+    activity, wanted = history.activity, F.col("trade_date").between(*between) if between else F.lit(True)
     (daily, chosen), per_company, companies = concurrently(by_route, by_company, activity.companies)
     names = feature_names(chosen, companies)
     of_company = ", ".join(f"entry.{name}" for name in COMPANY_FEATURES)
@@ -133,7 +133,7 @@ def build_features(
         "IF(observed, filter(entries, entry -> entry.sold = 1).company, array()) AS sellers",
         f"IF(observed, {vector}, array_repeat(double(NULL), {len(names)})) AS features",
     )
-    return FeatureTable(days.where(F.col("trade_date").between(*between)) if between else days, names, chosen, activity)
+    return FeatureTable(days.where(wanted), names, chosen, activity)
 
 
 def _trends_around(history: History, first: date, last: date) -> DataFrame:

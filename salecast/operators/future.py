@@ -14,22 +14,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salecast.errors import DateError
-from salecast.operators.activity import Activity, company_activity
+from salecast.functions.values import literal, sold
+from salecast.operators.activity import Activity
+from salecast.operators.calendar import Calendar
 from salecast.operators.market import QUOTE_NAMES, History, merged_rows
 from salecast.runtime import materialize
 
 
 @dataclass(frozen=True, kw_only=True)
 class ExtendedHistory(History):
-    """The ``known`` history plus the trades ``copies`` on later days."""
+    """The ``known`` history plus the trades ``copies``, one on each of ``future_days``."""
 
     known: History
     copies: DataFrame
+    future_days: tuple[date, ...]
 
     @cached_property
     def activity(self) -> Activity:
         """The known activity plus that of the copies, without scanning the trades again."""
-        return Activity(self.known.activity.days.unionByName(company_activity(self.copies)))
+        known = self.known.activity
+        added = self.copies.select("trade_date", "company", F.lit(1).alias("n_trades"), sold().alias("sold"))
+        return Activity(known.days.unionByName(added), Calendar(known.calendar.observed + self.future_days))
 
 
 def latest_row(history: History) -> DataFrame:
@@ -44,10 +49,10 @@ def extend_to_dates(history: History, days: Sequence[date]) -> ExtendedHistory:
 
     Quotes that are already dated after the last trade are set aside, or they would multiply the copy.
     """
-    last = history.activity.calendar.last
-    if early := [day for day in days if day <= last]:
-        raise DateError(f"{early[0]} is not after the last day with trades, {last}.")
-    row = materialize(latest_row(history)).withColumn("trade_date", F.explode(F.lit(sorted(set(days)))))
+    last, days = history.activity.calendar.last, tuple(sorted(set(days)))
+    if days and days[0] <= last:
+        raise DateError(f"{days[0]} is not after the last day with trades, {last}.")
+    row = materialize(latest_row(history)).withColumn("trade_date", F.explode(literal(days, "array<date>")))
     trades = row.selectExpr(*history.trades.columns)
     quotes = row.dropna(subset=history.quote_ids).selectExpr(
         *(f"{QUOTE_NAMES.get(name, name)} AS {name}" for name in history.quotes.columns)
@@ -59,6 +64,7 @@ def extend_to_dates(history: History, days: Sequence[date]) -> ExtendedHistory:
         history.quote_ids,
         known=history,
         copies=trades,
+        future_days=days,
     )
 
 

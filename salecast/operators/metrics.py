@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salecast.operators.blocks import BLOCK, RANK, with_blocks, with_rank
+from salecast.operators.blocks import BLOCK, RANK, cut_into_blocks, with_rank
 from salecast.runtime import broadcast_if_small, materialize
 
 # A sale is predicted strictly above the default cutoff; the guard keeps F1 defined when precision and recall are 0.
@@ -69,7 +69,7 @@ def pr_curve(scores: DataFrame, *by: str) -> DataFrame:
 
 def pooled_pr_curve(scores: DataFrame, *by: str) -> DataFrame:
     """:func:`pr_curve` for groups of any size: running counts inside blocks, plus the totals of the blocks above."""
-    points = with_blocks(materialize(_points(scores, by)), by, ["threshold"])
+    points = cut_into_blocks(materialize(_points(scores, by)), by, ["threshold"]).rows
     group = Window.partitionBy(*by)
     above = group.orderBy(F.desc(BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = points.groupBy(*by, BLOCK).agg(

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salecast.functions import sliding
-from salecast.functions.values import is_sale, total
-from salecast.operators.blocks import BLOCK, HOME, with_blocks
+from salecast.functions.values import sold, total
+from salecast.operators.blocks import BLOCK, HOME, Blocks, cut_into_blocks
 from salecast.operators.calendar import Calendar, dated, fill_company_days
 from salecast.operators.market import History, merged_rows, weighted_trades
-from salecast.runtime import broadcast_if_small, materialize, shuffle_width
+from salecast.runtime import broadcast_if_small, materialize
 
 LONG_WINDOW = 30
 SHORT_WINDOW = 7
@@ -31,14 +31,14 @@ def _of_named_companies(history: History) -> History:
     return history.with_rows(dated(history.trades).where("company IS NOT NULL"), history.quotes)
 
 
-def _slide(blocks: DataFrame, order: Sequence[str], carried: Sequence[str], long: int, short: int) -> DataFrame:
+def _slide(blocks: Blocks, order: Sequence[str], carried: Sequence[str], long: int, short: int) -> DataFrame:
     """Sort each block, run the row windows over it batch by batch and drop the lead-in copies."""
     if not 1 <= short <= long:
         raise ValueError(f"Window lengths must satisfy 1 <= short <= long, not {short} and {long}.")
     keys = ["company", BLOCK]
     rows = (
-        blocks.select(*carried, "amount", "n_rows", BLOCK, HOME)
-        .repartition(2 * shuffle_width(blocks.sparkSession), *keys)
+        blocks.rows.select(*carried, "amount", "n_rows", BLOCK, HOME)
+        .repartition(blocks.n_tasks, *keys)
         .sortWithinPartitions(*keys, *order)
     )
     added = [(name, "double") for name in sliding.STATISTICS] + [(name, "bigint") for name in sliding.COUNTS]
@@ -55,13 +55,13 @@ def rolling_amounts(history: History, long: int = LONG_WINDOW, short: int = SHOR
     history = _of_named_companies(history)
     ids, order = [*history.trade_ids, *history.quote_ids], ["trade_date", *history.trade_ids]
     carried = [*ids, "company", "trade_date"]
-    rows = merged_rows(history).select(*carried, "amount")
+    rows = merged_rows(history).selectExpr(*carried, "amount", "1 AS n_rows")
     if not history.hot_quote_keys:
-        blocks = with_blocks(rows, ["company"], order, long - 1, outline=history.trades)
+        blocks = cut_into_blocks(rows, ["company"], order, long - 1, outline=history.trades)
     else:
         # Some trades have so many quotes that blocks must be cut between the rows of one trade.
-        blocks = with_blocks(materialize(rows), ["company"], ["trade_date", *ids], long - 1)
-    return _slide(blocks.withColumn("n_rows", F.lit(1)), ["trade_date", *ids], carried, long, short).selectExpr(
+        blocks = cut_into_blocks(materialize(rows), ["company"], ["trade_date", *ids], long - 1)
+    return _slide(blocks, ["trade_date", *ids], carried, long, short).selectExpr(
         *carried,
         *(f"long_{name} AS {name}_{long}" for name in ("sum", "mean", "std")),
         f"short_mean AS mean_{short}",
@@ -77,12 +77,12 @@ def company_day_trends(history: History) -> DataFrame:
     history = history.with_rows(dated(history.trades), history.quotes)
     order = ["trade_date", *history.trade_ids]
     trades = weighted_trades(history).selectExpr("company", *order, "amount", "n_rows")
-    blocks = with_blocks(trades, ["company"], order, LONG_WINDOW - 1, outline=history.trades)
+    blocks = cut_into_blocks(trades, ["company"], order, LONG_WINDOW - 1, outline=history.trades)
     rows = _slide(blocks, order, ["trade_date", "company"], LONG_WINDOW, SHORT_WINDOW)
     return rows.groupBy("trade_date", "company").agg(
         F.expr("sum(n_rows) AS n_rows"),
         total("n_rows * amount").alias("amount"),
-        F.max(is_sale().cast("int")).alias("sold"),
+        F.max(sold()).alias("sold"),
         F.expr("sum(n_means * long_mean) AS mean_sum"),
         F.expr("sum(n_means) AS n_means"),
         F.expr("sum(n_rows * long_std) AS std_sum"),
@@ -143,32 +143,6 @@ def days_to_last_activity(trades: DataFrame) -> DataFrame:
     return joined.select(*trades.columns, F.datediff("_final", "trade_date").alias("days_to_last"))
 
 
-def chronological_order(history: History) -> DataFrame:
-    """Number the merged rows in time order, undated ones last: ``overall_no``, and ``company_no`` per company.
-
-    Rows are numbered inside blocks of one day, and shifted by the sizes of the blocks before.
-    """
-    ids = [*history.trade_ids, *history.quote_ids]
-    rows = materialize(merged_rows(history).select(*ids, "company", "trade_date"))
-    blocks = with_blocks(rows, ["trade_date"], ids).withColumn("_cell", F.struct("trade_date", BLOCK, "company"))
-
-    # Frames that end at the current row's peers take in the whole block, whose own size is then taken off.
-    in_time = f"ORDER BY _cell.trade_date NULLS LAST, _cell.{BLOCK}"
-    sizes = blocks.groupBy("_cell").agg(F.count("*").alias("n"))
-    offsets = sizes.selectExpr(
-        "_cell",
-        f"sum(n) OVER ({in_time}) - sum(n) OVER (PARTITION BY _cell.trade_date, _cell.{BLOCK}) AS _overall",
-        f"sum(n) OVER (PARTITION BY _cell.company {in_time}) - n AS _in_company",
-    )
-    by_ids = f"ORDER BY {', '.join(ids)}"
-    placed = blocks.join(broadcast_if_small(materialize(offsets)), "_cell").repartition("trade_date", BLOCK)
-    return placed.selectExpr(
-        *rows.columns,
-        f"_overall + row_number() OVER (PARTITION BY trade_date, {BLOCK} {by_ids}) AS overall_no",
-        f"_in_company + row_number() OVER (PARTITION BY trade_date, {BLOCK}, company {by_ids}) AS company_no",
-    )
-
-
 def calendar_rolling_amount(history: History, long: int = LONG_WINDOW, short: int = SHORT_WINDOW) -> DataFrame:
     """Count, sum, mean and deviation of each company's amounts over calendar windows, for every calendar day.
 

@@ -69,7 +69,9 @@ class DayTable:
         days = days.withColumn("edition", edition)
         if (earlier := self.store.newest(f"{self.name}_days")) is not None:
             days = days.unionByName(earlier).groupBy("trade_date").agg(F.max("edition").alias("edition"))
-        self.store.add({self.name: self.derive(history).withColumn("edition", edition), f"{self.name}_days": days})
+        # Sorted files let a reader skip the days that it does not want.
+        rows = self.derive(history).withColumn("edition", edition).sortWithinPartitions("trade_date")
+        self.store.add({self.name: rows, f"{self.name}_days": days})
 
 
 def row_outcomes(

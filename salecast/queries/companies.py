@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salecast.functions.values import is_sale
-from salecast.operators import activity, panel, rolling
+from salecast.functions.values import sold
+from salecast.operators import activity, ordering, panel, rolling
 from salecast.operators.calendar import Calendar
 from salecast.operators.market import History
 from salecast.queries.outputs import output_store
@@ -18,7 +18,7 @@ _ROW = ("txn_id", "quote_id", "company", "trade_date")
 
 def chronological_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged rows numbered in time order, overall and within each company."""
-    return rolling.chronological_order(History.read(spark, data_dir))
+    return ordering.chronological_order(History.read(spark, data_dir))
 
 
 CHRONOLOGICAL_ORDER_SQL = f"""
@@ -147,7 +147,7 @@ WITH {KNOWN_HISTORY}, {PANEL} SELECT trade_date, company, sold_prev, since_sale,
 
 def company_features_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The six company features as lists, one row per day. Also stores them as named columns, ``company_features``."""
-    totals = activity.Activity(materialize(company_daily_totals(spark, data_dir)))
+    totals = activity.Activity.from_days(company_daily_totals(spark, data_dir))
     lists = materialize(panel.company_feature_lists(panel.company_day_panel(totals.days, totals.calendar)))
     columns = panel.company_feature_columns(lists, totals.companies())
     output_store(spark, output_dir).add({"company_features": columns})
@@ -166,7 +166,7 @@ FROM panel GROUP BY trade_date"""
 def seller_activity_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency and frequency of every seller account as of the last day with trades."""
     trades = read_table(spark, data_dir, "trades")
-    return panel.activity_snapshot(trades.withColumn("sold", is_sale().cast("int")), "seller_id")
+    return panel.activity_snapshot(trades.withColumn("sold", sold()), "seller_id")
 
 
 SELLER_ACTIVITY_SNAPSHOT_SQL = f"""

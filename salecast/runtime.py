@@ -19,6 +19,7 @@ from salecast.errors import SetupError
 from salecast.sources.files import hadoop_path
 
 BROADCAST_BYTES = 8 << 20
+UNKNOWN_BYTES = 1 << 56
 MAX_CONCURRENT_ACTIONS = 8
 
 _scope: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch_scope", default=None)
@@ -61,19 +62,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(created, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a shared scratch table and return that table.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a shared scratch table and return that table, optionally in another session.
 
     It outlives any executor, lets later steps prune columns and has a size that Spark knows exactly.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate. For a scan it rests on file sizes; where nothing is known it is huge."""
+    """Spark's size estimate: from file sizes for a scan; where nothing is known it exceeds ``UNKNOWN_BYTES``."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

@@ -49,7 +49,8 @@ class SavedModels:
     @cached_property
     def manifests(self) -> DataFrame:
         """Every manifest, those of stray copies included."""
-        if not files.exists(self.spark, table_path(self.folder, "saved_models")):
+        names = files.list_names(self.spark, table_path(self.folder, "saved_models"))
+        if all(name.startswith(("_", ".")) for name in names):
             raise ModelNotFoundError(f"No model has been saved in {self.folder}. Train one first.")
         return read_table(self.spark, self.folder, "saved_models")
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salecast.runtime import shuffle_width
 
+MAX_WRITE_TASKS = 64
+
 _SCHEMA = "company string, probability_pct double, target_date date, kind string"
 # Standard CSV quoting, with a company's outer spaces left as they are.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -17,7 +19,8 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 def write_predictions(predictions: DataFrame, folder: str) -> None:
     """Write each date's rows as that date's file. Dates that ``predictions`` lacks keep the file they have."""
     rows = predictions.selectExpr("company", "probability_pct", "target_date", "kind", "target_date AS date")
-    writer = rows.repartition(shuffle_width(rows.sparkSession), "date").write.partitionBy("date")
+    by_day = rows.repartition(min(shuffle_width(rows.sparkSession), MAX_WRITE_TASKS), "date")
+    writer = by_day.sortWithinPartitions("date", "company").write.partitionBy("date")
     writer.options(partitionOverwriteMode="dynamic", **_DIALECT).mode("overwrite").csv(folder)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from salecast.functions.parsing import parse_as, row_status
-from salecast.runtime import estimated_bytes, shuffle_width
+from salecast.runtime import UNKNOWN_BYTES, estimated_bytes, shuffle_width
 from salecast.sources import xlsx
 from salecast.sources.schemas import MARKET_SHEET, TRADE_SHEET, Schema, conform
 
@@ -22,8 +22,7 @@ HEADERS = {"trade_date": "date", "trade_time": "time", "quote_date": "date"}
 FILE_COLUMNS = ("file_id", "file_path", "kind", "received_at")
 
 ROWS_PER_PART = 2_000
-DECODE_BYTES_PER_TASK = 16 << 20
-MAX_DECODE_TASKS = 100_000
+MIN_TASK_BYTES, MAX_TASK_BYTES = 16 << 10, 16 << 20
 # The day that date cells count from, and the count of 9999-12-31.
 DAY_ZERO = "1899-12-30"
 LAST_SERIAL = 2_958_465
@@ -85,13 +84,17 @@ def decode_workbooks(workbooks: DataFrame) -> DataFrame:
                 pending, n_rows = [], 0
         yield pa.RecordBatch.from_pylist(pending, _DECODED)
 
-    # A byte costs far more to decode than to move, so files are spread much thinner than a scan would spread them.
-    n_tasks = min(math.ceil(estimated_bytes(workbooks) / DECODE_BYTES_PER_TASK), MAX_DECODE_TASKS)
-    files = workbooks.select(*FILE_COLUMNS, "content")
-    spread = files.repartition(max(n_tasks, shuffle_width(workbooks.sparkSession)), "file_id")
+    spread = workbooks.select(*FILE_COLUMNS, "content").repartition(_decode_tasks(workbooks), "file_id")
     return spread.mapInArrow(decode, from_arrow_schema(_DECODED, prefer_timestamp_ntz=True))
 
 
+def _decode_tasks(workbooks: DataFrame) -> int:
+    """A byte costs far more to decode than to move, so files are spread much thinner than a scan spreads them."""
+    size, width = max(estimated_bytes(workbooks), 1), shuffle_width(workbooks.sparkSession)
+    task_bytes = min(max(size / width, MIN_TASK_BYTES), MAX_TASK_BYTES)
+    return width if size > UNKNOWN_BYTES else math.ceil(size / task_bytes)
+
+
 def _checked(decoded: DataFrame) -> DataFrame:
     """Add the normalised header ``names``, the required ones that are missing or doubled, and ``status``."""
     required = " ".join(

@@ -11,7 +11,8 @@ from xml.etree import ElementTree
 
 # What a truncated, foreign or malformed file raises on the way through zipfile, ElementTree and the lookups here.
 DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, SyntaxError, LookupError, ValueError)
-LAST_COLUMN = 16_384
+LAST_ROW, LAST_COLUMN = 1_048_576, 16_384
+PIECE_BYTES = 1 << 16
 # Days between the two dates from which workbooks count their date cells: 1899-12-30 and 1904-01-01.
 DAYS_TO_1904 = 1462
 
@@ -31,12 +32,14 @@ def read_first_sheet(content: bytes) -> tuple[dict[int, list[Cell]], int]:
             _text(item)
             for link in links
             if link["Type"].endswith("/sharedStrings")
-            for item in _elements(archive, parts[link["Id"]], "si")
+            for item in _elements(archive, parts[link["Id"]], "{*}sst", "si")
         ]
         first_tab = {_local(name): value for name, value in book.findall("{*}sheets/{*}sheet")[0].items()}
         rows, number = {}, 0
-        for row in _elements(archive, parts[first_tab["id"]], "row"):
+        for row in _elements(archive, parts[first_tab["id"]], "*/{*}sheetData", "row"):
             number = int(row.get("r", number + 1))
+            if not 1 <= number <= LAST_ROW:
+                raise ValueError(f"{number} is not a row number")
             if any(cells := _cells(row, shared)):
                 rows[number] = cells
     from_1904 = any(options.get("date1904") in ("1", "true") for options in book.findall("{*}workbookPr"))
@@ -47,34 +50,42 @@ def _local(name: str) -> str:
     return name.rpartition("}")[2]
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+def _elements(archive: zipfile.ZipFile, part: str, parent: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The ``tag`` children of the element at path ``parent``, parsed in pieces and let go once they are complete."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(tag) and _local(element.tag) == tag:
-                yield element
-                element.clear()
+        while piece := stream.read(PIECE_BYTES):
+            for holder in document.findall(parent):
+                yield from (element for element in holder[:-1] if _local(element.tag) == tag)
+                del holder[:-1]
+            parser.feed(piece)
+    parser.close()
+    yield from document.iterfind(f"{parent}/{{*}}{tag}")
 
 
 def _text(item: ElementTree.Element) -> str:
     """Plain text or formatted runs, without phonetic guides."""
-    parts = (part for child in item for part in (child if _local(child.tag) == "r" else [child]))
-    return "".join(part.text or "" for part in parts if _local(part.tag) == "t")
+    space = item.tag[: item.tag.rfind("}") + 1]
+    return "".join([part.findtext(space + "t", "") for part in (item, *item.findall(space + "r"))])
 
 
 def _cells(row: ElementTree.Element, shared: list[str]) -> list[Cell]:
+    space = row.tag.removesuffix("row")
+    value_tag, inline_tag = space + "v", space + "is"
     by_column, column = {}, 0
     for cell in row:
         column = _column_number(cell.get("r", "")) or column + 1
-        kind, text = cell.get("t", "n"), None
-        for child in cell:
-            name = _local(child.tag)
-            if name == "is":
-                text = _text(child)
-            elif name == "v" and child.text:
-                text = shared[int(child.text)] if kind == "s" else child.text
+        kind, text = cell.get("t", "n"), cell.findtext(value_tag)
+        if kind == "s":
+            text = text and shared[int(text)]
+        elif kind == "inlineStr":
+            text = "".join(map(_text, cell.findall(inline_tag)))
+        elif kind == "d":
+            text = text and text.partition("T")[0]
         if text and kind != "e":
-            by_column[column] = (text.partition("T")[0] if kind == "d" else text, kind == "n")
-    return [by_column.get(number) for number in range(1, max(by_column, default=0) + 1)]
+            by_column[column] = (text, kind == "n")
+    return list(map(by_column.get, range(1, max(by_column, default=0) + 1)))
 
 
 def _column_number(address: str) -> int:

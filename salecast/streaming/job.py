@@ -13,6 +13,9 @@ from salecast.runtime import scratch_scope
 from salecast.sources import files
 from salecast.sources.store import Store
 
+# A complete result has a row per day or month and company; it would otherwise get a file per state partition.
+SUMMARY_FILES = 4
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -48,6 +51,8 @@ class StreamJob:
             # The output is there already, but Spark saves a batch's state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
+        if self.output_mode == "complete":
+            batch = batch.repartition(SUMMARY_FILES)
         with scratch_scope(batch.sparkSession):
             self.store.add(self.tables_of(batch), label)
 

@@ -60,7 +60,8 @@ def company_state(trades: DataFrame, store: Store) -> StreamJob:
     """
 
     def tables_of(batch: DataFrame) -> dict[str, DataFrame]:
-        days = materialize(batch)
+        # The stream's own session runs without adaptive execution, which these small steps depend on.
+        days = materialize(batch, store.spark)
         counts = days.groupBy("company").agg(F.sum("sold").alias("sale_days"))
         return {"companies": counts.join(activity_snapshot(days, "company"), "company")}
 

@@ -85,4 +85,4 @@ def test_only_days_after_the_history_can_be_added(history):
 def test_too_many_companies_are_refused_rather_than_cut_off(history, monkeypatch):
     monkeypatch.setattr(activity, "MAX_COMPANIES", 3)
     with pytest.raises(HistoryError, match="More than 3 companies"):
-        activity.Activity(history.activity.days).companies()
+        activity.Activity.of(history.trades).companies()

@@ -28,6 +28,9 @@ def test_a_date_before_the_history_is_refused_with_the_range(spark, odd_dir):
 
 
 def test_scoring_needs_a_published_model(spark, tmp_path):
+    (tmp_path / "stopped" / "saved_models.parquet" / "_temporary").mkdir(parents=True)
+    with pytest.raises(ModelNotFoundError, match="Train one first"):
+        forecast.load_latest_model(spark, f"{tmp_path}/stopped")
     with pytest.raises(ModelNotFoundError, match="Train one first"):
         forecast.load_latest_model(spark, str(tmp_path))
     with pytest.raises(ModelNotFoundError, match="starts with 'model_'"):
@@ -64,7 +67,7 @@ def test_a_rerun_replaces_only_its_own_dates_and_text_survives(spark, tmp_path):
     )
     (file,) = tmp_path.glob(f"date={first}/*.csv")
     with file.open(newline="", encoding="utf-8") as lines:
-        assert sorted(row["company"] for row in csv.DictReader(lines)) == sorted(names)
+        assert [row["company"] for row in csv.DictReader(lines)] == sorted(names)
 
 
 def test_train_and_predict_on_xlsx_files_from_the_command_line(spark, odd_dir, tmp_path, capsys):

@@ -1,5 +1,7 @@
 """Loading workbooks and CSV lines, and reading tables with declared schemas."""
 
+import contextlib
+import itertools
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ from salecast.errors import SchemaError
 from salecast.plans.ingest import ingest_workbooks
 from salecast.queries import forecast, ingest
 from salecast.queries.catalog import sql_of
-from salecast.sources import workbooks
+from salecast.sources import workbooks, xlsx
 from salecast.sources.schemas import conform
 from salecast.sources.tables import read_table
 from tests.support.tables import assert_same_rows, rows_of, run_sql, write_tables
@@ -98,6 +100,14 @@ def test_header_checks(spark, tmp_path):
     assert [tuple(row[1:]) for row in checked] == list(cases.values())
 
 
+def test_no_damaged_byte_can_fail_the_job():
+    # A made-up workbook, corrupted on purpose at every position in turn.
+    content = build_workbook([TRADE_HEADER, ROW])
+    for at, byte in itertools.product(range(len(content)), (0, 1, 12, 14, 255)):
+        with contextlib.suppress(*xlsx.DAMAGE):
+            xlsx.read_first_sheet(content[:at] + bytes([byte]) + content[at + 1 :])
+
+
 def test_bad_input_is_set_aside_and_a_rerun_adds_only_new_files(spark, odd_dir, tmp_path):
     files, store = read_table(spark, odd_dir, "workbooks"), Store(spark, str(tmp_path))
     for delivered in (files.where("file_id < 4"), files, files):

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from salecast import History, merged_rows, runtime
 from salecast.functions.sliding import slide
-from salecast.operators import skew
-from salecast.operators.blocks import BLOCK, HOME, with_blocks
+from salecast.operators import blocks, skew
+from salecast.operators.blocks import BLOCK, HOME, cut_into_blocks
 from salecast.operators.market import merged_totals
 from salecast.queries.catalog import QUERIES
 from tests.support.tables import assert_matches_sql, quote, trade, write_tables
@@ -40,7 +40,13 @@ def skewed_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, setting):
+def small_blocks(monkeypatch):
+    """Cut even a small table into many blocks."""
+    monkeypatch.setattr(blocks, "MIN_BLOCK_ROWS", 1)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch, setting, small_blocks):
     """Always search for hot keys, and never broadcast or hash a table for being small."""
     monkeypatch.setattr(skew, "SKEW_SEARCH_BYTES", 0)
     monkeypatch.setattr(skew, "BROADCAST_BUILD_BYTES", 0)
@@ -66,7 +72,7 @@ def test_results_do_not_depend_on_how_work_is_spread(spark, skewed_dir, as_if_la
 
 
 @pytest.mark.parametrize("name", ["amount_trend", "daily_rolling_summary", "pr_curve"])
-def test_windows_over_many_blocks_equal_plain_ones(spark, medium_dir, name):
+def test_windows_over_many_blocks_equal_plain_ones(spark, medium_dir, small_blocks, name):
     assert_matches_sql(spark, medium_dir, name)
 
 
@@ -79,10 +85,10 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, skewed_dir, as_if_large):
     assert min(tasks[day] for day in (DAY, DAY + timedelta(2))) >= 6
 
 
-def test_one_company_day_is_cut_into_even_blocks_with_little_overlap(spark):
+def test_one_company_day_is_cut_into_even_blocks_with_little_overlap(spark, small_blocks):
     rows = spark.range(200_000).selectExpr("'A' AS company", "IF(id < 190000, id, id * id) AS txn_id")
-    blocks = with_blocks(rows, ["company"], ["txn_id"], lead_in=29)
-    sizes = blocks.groupBy(BLOCK).agg(F.count("*"), F.expr(f"count_if({BLOCK} = {HOME})")).collect()
+    cut = cut_into_blocks(rows, ["company"], ["txn_id"], lead_in=29).rows
+    sizes = cut.groupBy(BLOCK).agg(F.count("*"), F.expr(f"count_if({BLOCK} = {HOME})")).collect()
     assert sum(at_home for _, _, at_home in sizes) == 200_000
     assert max(size for _, size, _ in sizes) < 5_000
     assert sum(size for _, size, _ in sizes) < 230_000
