@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from salecast.errors import HistoryError
 from salecast.functions.trees import log_loss, next_node
@@ -42,10 +43,7 @@ _NODE = pa.struct(
         "leaf": pa.float64(),
     }
 )
-_FITTED = (
-    "model_id bigint, company string, "
-    "trees array<array<struct<slot:int,cut:double,below:int,above:int,missing:int,gain:double,leaf:double>>>"
-)
+_FITTED = pa.schema({"model_id": pa.int64(), "company": pa.string(), "trees": pa.list_(pa.list_(_NODE))})
 
 # Tasks receive the module itself, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(boosting)
@@ -139,11 +137,12 @@ def _fit_in_tasks(training: DataFrame, n_classifiers: int, settings: BoostSettin
         days = group.sort_by("trade_date").combine_chunks()
         matrix = days["features"].chunk(0).flatten().to_numpy(zero_copy_only=False).reshape(len(days), -1)
         trees = boosting.fit_trees(matrix, days["label"].to_numpy(), plain_settings)
-        return days.select(CLASSIFIER)[:1].append_column("trees", pa.array([trees], pa.list_(pa.list_(_NODE))))
+        (classifier,) = days.select(CLASSIFIER)[:1].to_pylist()
+        return pa.Table.from_pylist([{**classifier, "trees": trees}], _FITTED)
 
     # The groups are tiny but slow, so they are dealt out evenly rather than hashed and merged by size in bytes.
     dealt = training.repartitionById(_task_count(training, n_classifiers), "turn")
-    return dealt.groupBy("turn", *CLASSIFIER).applyInArrow(fit, _FITTED)
+    return dealt.groupBy("turn", *CLASSIFIER).applyInArrow(fit, from_arrow_schema(_FITTED))
 
 
 def _task_count(rows: DataFrame, n_classifiers: int) -> int:

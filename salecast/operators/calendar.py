@@ -49,13 +49,18 @@ class Calendar:
         """The day that lies ``n_days`` after the history."""
         return self.last + timedelta(n_days)
 
+    def bounds(self) -> tuple[Column, Column]:
+        """The first and the last day as constants; both are null without dated trades."""
+        first, last = min(self.observed, default=None), max(self.observed, default=None)
+        return F.lit(first).cast("date"), F.lit(last).cast("date")
+
     def observed_days(self) -> Column:
         """The days with trades as an array."""
         return literal(self.observed, "array<date>")
 
     def all_days(self) -> Column:
         """Every day from the first to the last as an array."""
-        return F.sequence(F.lit(self.first), F.lit(self.last)) if self.observed else self.observed_days()
+        return F.sequence(*self.bounds()) if self.observed else self.observed_days()
 
     def spine(self, spark: SparkSession) -> DataFrame:
         """``trade_date`` and ``day_no``, from 0, of every day from the first to the last."""

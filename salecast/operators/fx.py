@@ -65,10 +65,19 @@ def fx_convert_by_day(quotes: DataFrame, polls: DataFrame, fallback: float = FAL
     return fx_convert(known, F.coalesce("bid", F.lit(fallback))).drop("_rate_day", "bid")
 
 
-def daily_closing_rates(distinct_polls: DataFrame, fallback: float = FALLBACK_RATE) -> DataFrame:
-    """Per day: its polls, its failures and the rate of its last poll. Takes polls with bids; works on streams too."""
-    return distinct_polls.groupBy(F.to_date("ts").alias("poll_date")).agg(
-        F.expr("count(*) AS n_polls"),
-        F.expr("count_if(bid IS NULL) AS n_failed"),
-        F.coalesce(F.expr("max(struct(ts, poll_id, bid)).bid"), F.lit(fallback)).alias("rate"),
+def daily_closes(distinct_polls: DataFrame, fallback: float = FALLBACK_RATE) -> DataFrame:
+    """From polls with bids, per ``poll_date``: ``n_polls``, ``n_failed``, the ``last_poll`` and its ``rate``."""
+    singles = distinct_polls.selectExpr(
+        "date(ts) AS poll_date", "1 AS n_polls", "int(bid IS NULL) AS n_failed", "(ts, poll_id, bid) AS last_poll"
+    )
+    return merge_closes(singles, fallback)
+
+
+def merge_closes(closes: DataFrame, fallback: float = FALLBACK_RATE) -> DataFrame:
+    """Combine the :func:`daily_closes` of different polls into those of them all."""
+    return closes.groupBy("poll_date").agg(
+        F.sum("n_polls").alias("n_polls"),
+        F.sum("n_failed").alias("n_failed"),
+        F.max("last_poll").alias("last_poll"),
+        F.coalesce(F.max("last_poll")["bid"], F.lit(fallback)).alias("rate"),
     )

@@ -135,15 +135,15 @@ def merged_totals(history: History, by_trade: Sequence[str] = (), by_quote: Sequ
             F.expr("sum(price) AS trade_price"),
         )
     )
-    offers = _keyed_quotes(history)
-    if by_quote and not history.hot_quote_keys:
+    offers, hot_keys = _keyed_quotes(history), history.hot_quote_keys if by_quote else {}
+    if by_quote and not hot_keys:
         # A key's quotes rarely repeat a route, so combining them first would cost a second shuffle and save little.
         offers = offers.repartition(KEY)
     quotes = offers.groupBy(KEY, *by_quote).agg(
         F.expr("count(*) AS quotes"), F.expr("count(cbot) AS cbots"), F.expr("sum(cbot) AS quote_cbot")
     )
-    joined = balanced_join(Side(trades), Side(quotes), "left").selectExpr("*", "coalesce(quotes, 1) AS copies")
-    return joined.selectExpr(
+    joined = balanced_join(Side(trades), Side(quotes, hot_keys, [KEY, *by_quote]), "left")
+    return joined.selectExpr("*", "coalesce(quotes, 1) AS copies").selectExpr(
         f"{KEY}.*",
         *by_trade,
         *by_quote,

@@ -32,13 +32,23 @@ def decide_labels(
 
 
 def micro_metrics(decisions: DataFrame, *by: str) -> DataFrame:
-    """Hits and misses pooled per group, with precision, recall and F1, each 0 where undefined. Works on streams."""
+    """Hits and misses pooled per group, with precision, recall and F1, each 0 where undefined."""
     counts = decisions.groupBy(*by).agg(
         F.expr("count(*) AS n_scores"),
         F.expr("count_if(predicted = 1 AND label = 1) AS tp"),
         F.expr("count_if(predicted = 1 AND label = 0) AS fp"),
         F.expr("count_if(predicted = 0 AND label = 1) AS fn"),
     )
+    return _with_pooled_rates(counts)
+
+
+def merge_metrics(metrics: DataFrame, *by: str) -> DataFrame:
+    """Combine the :func:`micro_metrics` of different scores into those of them all."""
+    sums = (F.sum(name).alias(name) for name in ("n_scores", "tp", "fp", "fn"))
+    return _with_pooled_rates(metrics.groupBy(*by).agg(*sums))
+
+
+def _with_pooled_rates(counts: DataFrame) -> DataFrame:
     return counts.selectExpr(
         "*",
         "coalesce(try_divide(tp, tp + fp), 0) AS precision",

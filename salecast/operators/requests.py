@@ -13,13 +13,8 @@ _ANSWERABLE = "status IN ('historical', 'future')"
 
 def validate_requests(requests: DataFrame, calendar: Calendar) -> DataFrame:
     """Add ``target_date``, the history's bounds and ``status``: bad_format, unavailable, historical or future."""
-    parsed = requests.withColumns(
-        {
-            "target_date": parse_date(F.trim("date_text")),
-            "first_date": F.lit(min(calendar.observed, default=None)).cast("date"),
-            "last_date": F.lit(max(calendar.observed, default=None)).cast("date"),
-        }
-    )
+    bounds = dict(zip(("first_date", "last_date"), calendar.bounds(), strict=True))
+    parsed = requests.withColumns({"target_date": parse_date(F.trim("date_text")), **bounds})
     status = """
         CASE WHEN target_date IS NULL THEN 'bad_format'
              WHEN target_date > last_date THEN 'future'

@@ -114,7 +114,7 @@ def with_days_to_last(trends: DataFrame, known_until: date = date.max) -> DataFr
 
     Days after ``known_until`` are assumed ones: each is its company's last, and none lengthens the earlier history.
     """
-    known_day = f"IF(n_rows > 0 AND trade_date <= DATE '{known_until}', trade_date, NULL)"
+    known_day = f"IF(trade_date <= DATE '{known_until}', trade_date, NULL)"
     days = f"datediff(max({known_day}) OVER (PARTITION BY company), trade_date)"
     return trends.selectExpr("*", f"n_rows * greatest({days}, 0) AS days_sum")
 

@@ -10,18 +10,24 @@ from salecast.operators.metrics import best_f1_thresholds, decide_labels, micro_
 from salecast.runtime import broadcast_if_small, materialize
 
 
-def labelled_scores(log: DataFrame, activity: Activity) -> DataFrame:
-    """The log's usable scores, each once, with the ``label`` of what then happened. Works on streams too.
+def usable_scores(log: DataFrame, activity: Activity) -> DataFrame:
+    """The scores that have a probability, and whose day is not after the last trade, where the outcome is open."""
+    _, last_day = activity.calendar.bounds()
+    usable = log.where(F.isnotnull("probability") & (F.col("score_date") <= last_day))
+    return usable.select("run_id", "fold", "score_date", "company", "probability")
+
 
-    A score is usable if it has a probability and its day is not after the last trade, where the outcome is open.
-    """
-    last_day = max(activity.calendar.observed, default=None)
-    usable = log.where(F.isnotnull("probability") & (F.col("score_date") <= F.lit(last_day).cast("date")))
-    scores = usable.select("run_id", "fold", "score_date", "company", "probability").distinct()
+def with_labels(scores: DataFrame, activity: Activity) -> DataFrame:
+    """Add ``label``: 1 if the company sold on the day scored, else 0."""
     sales = activity.sales().selectExpr("trade_date AS score_date", "company", "1 AS label")
     return scores.join(broadcast_if_small(sales), ["score_date", "company"], "left").fillna({"label": 0})
 
 
+def labelled_scores(log: DataFrame, activity: Activity) -> DataFrame:
+    """The log's usable scores, each once, with the ``label`` of what then happened."""
+    return with_labels(usable_scores(log, activity).distinct(), activity)
+
+
 def compare_cutoffs(scores: DataFrame) -> DataFrame:
     """Pooled metrics of each run's final scores under two cutoffs: 'default', and 'tuned' on its validation folds."""
     classifier = ("run_id", "company")

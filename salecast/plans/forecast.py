@@ -120,7 +120,7 @@ class Forecaster:
 
     def predict(self, targets: DataFrame) -> DataFrame:
         """Predictions for each distinct ``target_date``; no future day sees the copy made for another."""
-        last_day = F.lit(max(self.calendar.observed, default=None)).cast("date")
+        _, last_day = self.calendar.bounds()
         sources = targets.select("target_date", F.least("target_date", F.date_add(last_day, 1)).alias("trade_date"))
         found = sources.distinct().join(self.table.days, "trade_date")
         table = replace(self.table, days=found.selectExpr("target_date AS trade_date", "sellers", "features"))

@@ -112,7 +112,7 @@ def train(
 ) -> TrainingRun:
     """Fit the final model on the training days and one model per validation fold; ``n_folds=0`` skips the folds."""
     calendar = history.activity.calendar
-    folds = [calendar.holdout(test_share), *calendar.folds(n_folds, test_share)]
+    folds = [calendar.holdout(test_share), *(calendar.folds(n_folds, test_share) if n_folds else [])]
     features = build_features(history).stored()
     examples = Examples.of(features, folds)
     return TrainingRun(features, examples, fit_classifiers(examples, settings))

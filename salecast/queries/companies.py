@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salecast.functions.names import COMPANY_FEATURES
 from salecast.functions.values import sold
 from salecast.operators import activity, ordering, panel, rolling
 from salecast.operators.calendar import Calendar
@@ -156,11 +157,11 @@ def company_features_wide(spark: SparkSession, data_dir: str, output_dir: str |
 
 COMPANY_FEATURES_WIDE_SQL = f"""
 WITH {KNOWN_HISTORY}, {PANEL}
-SELECT trade_date, list(company ORDER BY company) AS companies, list(amount ORDER BY company) AS amount,
-       list(sold_prev ORDER BY company) AS sold_prev, list(since_sale ORDER BY company) AS since_sale,
-       list(sale_freq_7 ORDER BY company) AS sale_freq_7, list(avg_amount_7 ORDER BY company) AS avg_amount_7,
-       list(dominant ORDER BY company) AS dominant
-FROM panel GROUP BY trade_date"""
+SELECT trade_date, coalesce(list(company ORDER BY company) FILTER (company IS NOT NULL), []) AS companies,
+       coalesce(list(COLUMNS({list(COMPANY_FEATURES)}) ORDER BY company) FILTER (company IS NOT NULL), []) AS '\\0'
+FROM (SELECT DISTINCT trade_date FROM company_days)
+LEFT JOIN (SELECT trade_date, company, {", ".join(COMPANY_FEATURES)} FROM panel) USING (trade_date)
+GROUP BY trade_date"""
 
 
 def seller_activity_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

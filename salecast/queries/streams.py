@@ -99,7 +99,7 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_fx_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each day's closing dollar rate and failed calls."""
     job = feeds.fx_rates(stream_table(spark, data_dir, "fx_quotes"), output_store(spark, output_dir))
-    return job.catch_up().newest("rates")
+    return job.catch_up().newest("rates").drop("last_poll")
 
 
 STREAM_FX_RATE_SQL = f"""

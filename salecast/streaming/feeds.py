@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salecast.operators.activity import Activity
-from salecast.operators.fx import daily_closing_rates, with_bids
-from salecast.operators.metrics import decide_labels, micro_metrics
+from salecast.operators.fx import daily_closes, merge_closes, with_bids
+from salecast.operators.metrics import decide_labels, merge_metrics, micro_metrics
 from salecast.operators.requests import answerable, refused, validate_requests
-from salecast.operators.score_log import labelled_scores
+from salecast.operators.score_log import usable_scores, with_labels
 from salecast.plans.forecast import Forecaster
 from salecast.plans.ingest import workbook_tables
 from salecast.runtime import broadcast_if_small, materialize
 from salecast.sources.store import Store
-from salecast.streaming.job import StreamJob
+from salecast.streaming.job import StreamJob, hand_over, sightings, with_earlier
 
 
 def trade_workbooks(workbooks: DataFrame, store: Store) -> StreamJob:
@@ -34,16 +34,25 @@ def current_trades(store: Store) -> DataFrame:
 
 
 def fx_rates(polls: DataFrame, store: Store) -> StreamJob:
-    """Keep ``rates`` current: each day's polls, failures and closing rate. The state remembers every poll id."""
-    distinct = with_bids(polls).select("poll_id", "ts", "bid").dropDuplicates(["poll_id"])
-    return StreamJob("fx_rates", daily_closing_rates(distinct), store, lambda batch: {"rates": batch}, "complete")
+    """Keep ``rates`` current: each day's polls, failures and closing rate. Spark's state remembers every poll."""
+
+    def tables_of(batch: DataFrame) -> dict[str, DataFrame]:
+        new = hand_over(daily_closes(batch.where("is_new")), store)
+        return {"rates": merge_closes(with_earlier(new, store.newest("rates")))}
+
+    return StreamJob("fx_rates", sightings(with_bids(polls).select("poll_id", "ts", "bid")), store, tables_of, "update")
 
 
 def score_monitor(log: DataFrame, activity: Activity, store: Store) -> StreamJob:
-    """Keep ``monthly`` current: each company's pooled metrics per month. The state remembers every score seen."""
-    decisions = decide_labels(labelled_scores(log, activity)).withColumn("month_start", F.trunc("score_date", "month"))
-    monthly = micro_metrics(decisions, "company", "month_start")
-    return StreamJob("score_monitor", monthly, store, lambda batch: {"monthly": batch}, "complete")
+    """Keep ``monthly`` current: each company's pooled metrics per month. Spark's state remembers every score."""
+    key = "company", "month_start"
+
+    def tables_of(batch: DataFrame) -> dict[str, DataFrame]:
+        scores = with_labels(batch.where("is_new"), activity).withColumn("month_start", F.trunc("score_date", "month"))
+        new = hand_over(micro_metrics(decide_labels(scores), *key), store)
+        return {"monthly": merge_metrics(with_earlier(new, store.newest("monthly")), *key)}
+
+    return StreamJob("score_monitor", sightings(usable_scores(log, activity)), store, tables_of, "update")
 
 
 def forecast_requests(requests: DataFrame, forecaster: Forecaster, store: Store) -> StreamJob:

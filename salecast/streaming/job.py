@@ -6,14 +6,14 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salecast.errors import SetupError
-from salecast.runtime import scratch_scope
+from salecast.runtime import materialize, scratch_scope
 from salecast.sources import files
 from salecast.sources.store import Store
 
-# A complete result has a row per day or month and company; it would otherwise get a file per state partition.
 SUMMARY_FILES = 4
 
 
@@ -51,12 +51,25 @@ class StreamJob:
             # The output is there already, but Spark saves a batch's state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        if self.output_mode == "complete":
-            batch = batch.repartition(SUMMARY_FILES)
         with scratch_scope(batch.sparkSession):
             self.store.add(self.tables_of(batch), label)
 
 
+def sightings(stream: DataFrame) -> DataFrame:
+    """In update mode: each distinct row of a batch once, with ``is_new`` if no earlier batch had it.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregation merges them before the shuffle.
+    In a stream, ``current_timestamp`` is the batch's own time, and a replayed batch gets the same one.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(stream.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+
+
+def hand_over(summary: DataFrame, store: Store) -> DataFrame:
+    """Move a small result out of a stateful stream's session, where shuffles and files do not shrink to fit."""
+    return materialize(summary.repartition(SUMMARY_FILES), store.spark)
+
+
 def with_earlier(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """A batch's rows together with those stored before it, if there are any."""
     return rows if earlier is None else rows.unionByName(earlier)

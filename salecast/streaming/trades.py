@@ -19,7 +19,7 @@ from salecast.operators.panel import activity_snapshot
 from salecast.operators.rolling import LONG_WINDOW, latest_rolling_amounts
 from salecast.runtime import materialize
 from salecast.sources.store import Store
-from salecast.streaming.job import StreamJob, with_earlier
+from salecast.streaming.job import StreamJob, hand_over, with_earlier
 
 MAX_QUOTE_DELAY = timedelta(days=7)
 
@@ -60,8 +60,7 @@ def company_state(trades: DataFrame, store: Store) -> StreamJob:
     """
 
     def tables_of(batch: DataFrame) -> dict[str, DataFrame]:
-        # The stream's own session runs without adaptive execution, which these small steps depend on.
-        days = materialize(batch, store.spark)
+        days = hand_over(batch, store)
         counts = days.groupBy("company").agg(F.sum("sold").alias("sale_days"))
         return {"companies": counts.join(activity_snapshot(days, "company"), "company")}
 

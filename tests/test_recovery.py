@@ -15,6 +15,8 @@ from salecast.errors import SetupError
 from salecast.queries import streams
 from salecast.queries.catalog import QUERIES, sql_of
 from salecast.sources import files
+from salecast.sources.tables import stream_table
+from salecast.streaming.feeds import fx_rates
 from tests.support.tables import assert_same_rows, quote, rows_of, run_sql, trade, write_tables
 from tests.support.xlsx import expected_rows
 
@@ -114,6 +116,18 @@ def test_pairing_opens_only_the_batches_within_reach_of_its_own(spark, tmp_path)
     assert sorted(map(tuple, pairs)) == [(0, 0, 0), (1, 1, 0), (1, 2, 604_800), (2, 1, -604_800), (2, 2, 0)]
 
 
+def test_a_running_stream_takes_files_one_by_one_and_counts_repeats_once(spark, odd_dir, tmp_path):
+    (tmp_path / "fx_quotes.parquet").mkdir()
+    for copy in range(3):
+        shutil.copy(f"{odd_dir}/fx_quotes.parquet", tmp_path / "fx_quotes.parquet" / f"{copy}.parquet")
+    store = Store(spark, f"{tmp_path}/output")
+    running = fx_rates(stream_table(spark, str(tmp_path), "fx_quotes", files_per_batch=1), store).start("1 second")
+    running.processAllAvailable()
+    running.stop()
+    assert len(store.loads("rates")) == 3
+    assert_same_rows(store.newest("rates").drop("last_poll"), _expected("stream_fx_rate", odd_dir))
+
+
 def test_a_stream_will_not_start_over_on_top_of_its_own_output(spark, odd_dir, tmp_path):
     Store(spark, str(tmp_path)).add({"rates": spark.range(1)}, "fx_rates-0")
     with pytest.raises(SetupError, match="cannot resume"):

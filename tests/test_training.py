@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salecast import BoostSettings, History, SavedModels, Store, train
 from salecast.errors import HistoryError, ModelNotFoundError
 from salecast.learning.classifiers import Examples, fit_classifiers
+from salecast.learning.saved import feature_importances
 from salecast.plans import training as training_plan
 from salecast.plans.forecast import score_history
 from salecast.queries import training
@@ -96,7 +97,7 @@ def test_cross_validation(spark, small_dir, tmp_path):
     assert {row.fold: row.f1 for row in pooled} == pytest.approx(by_fold.to_dict())
 
 
-def test_the_published_report_and_model(spark, small_dir, labels, tmp_path):
+def test_the_published_report_and_model(spark, small_dir, labels, balanced, tmp_path):
     report = training.train_and_publish(spark, small_dir, str(tmp_path)).toPandas()
     models = SavedModels(spark, f"{tmp_path}/models")
     model, sale_days = models.latest, labels.groupby("company")["label"].sum()
@@ -110,7 +111,11 @@ def test_the_published_report_and_model(spark, small_dir, labels, tmp_path):
     assert values.loc["target"]["sale_days"].droplevel("fold").to_dict() == sale_days.to_dict()
     assert values.loc["holdout"]["f1"].item() >= 0.9
     assert values.loc["importance"].eval("0 <= mean <= max").all()
-    assert values.loc["importance"]["mean"].idxmax()[0].startswith(("since_sale:", "amount:"))
+    gains = feature_importances(models.manifests, models.trees).toPandas().set_index("feature")
+    means = gains.groupby("feature")["importance"].mean().to_dict()
+    assert values.loc["importance"]["mean"].droplevel("fold").to_dict() == pytest.approx(means)
+    strongest = gains.eval("total = n_splits * importance").groupby("company")["total"].idxmax()
+    assert all(strongest[company] in (f"since_sale:{company}", f"amount:{company}") for company in balanced)
 
     (file,) = tmp_path.glob(f"thresholds/{model.model_name}/*.json")
     written = {entry["company"]: entry["threshold"] for entry in json.loads(file.read_text())["thresholds"]}
