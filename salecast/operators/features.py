@@ -49,7 +49,8 @@ class FeatureTable:
         """A day's features in another order; null for a name that this table lacks."""
         places = {name: at for at, name in enumerate(self.names)}
         wanted = literal([places.get(name) for name in names], "array<int>")
-        return F.transform(wanted, lambda at: F.get("features", at))
+        # Binding the vector to a variable stops the optimizer from rebuilding it for every element that is read.
+        return F.transform(F.array("features"), lambda known: F.transform(wanted, lambda at: F.get(known, at)))[0]
 
     def select(self, names: Sequence[str]) -> FeatureTable:
         """The table with just these features, in this order."""
