@@ -9,8 +9,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CALENDAR_FEATURES = ("weekday", "month", "quarter")
-
 
 def is_sale(amount: str = "amount") -> Column:
     """True above zero. A cancellation (zero), a reversal (negative) and a missing amount are not sales."""

@@ -18,9 +18,10 @@ from salecast.sources.trade_csv import parse_trade_lines
 from salecast.sources.workbooks import FILE_COLUMNS, SHEETS, check_headers, decode_workbooks, sheet_rows
 
 
-def workbook_tables(workbooks: DataFrame, kinds: Sequence[str]) -> dict[str, DataFrame]:
-    """Decode the workbooks of the given kinds once, and sort files and rows into the tables of a store."""
-    decoded = materialize(decode_workbooks(workbooks.where(F.col("kind").isin(*kinds))))
+def workbook_tables(workbooks: DataFrame, store: Store, kinds: Sequence[str]) -> dict[str, DataFrame]:
+    """What the workbooks of the given kinds add to each table of a store. Those it has seen are not even decoded."""
+    new = _unseen(workbooks.where(F.col("kind").isin(*kinds)), "file_id", store, "accepted_files", "rejected_files")
+    decoded = materialize(decode_workbooks(new))
     files = check_headers(decoded)
     tables = {
         "accepted_files": files.where("status = 'ok'").select(*FILE_COLUMNS),
@@ -47,8 +48,8 @@ def _unseen(rows: DataFrame, key: str, store: Store, *tables: str) -> DataFrame:
 
 
 def ingest_workbooks(workbooks: DataFrame, store: Store, kinds: Sequence[str] = tuple(SHEETS)) -> None:
-    """Add the workbooks that the store has not seen; the others are not even decoded."""
-    store.add(workbook_tables(_unseen(workbooks, "file_id", store, "accepted_files", "rejected_files"), kinds))
+    """Add the workbooks that the store has not seen."""
+    store.add(workbook_tables(workbooks, store, kinds))
 
 
 def ingest_trade_lines(lines: DataFrame, store: Store) -> None:

@@ -219,10 +219,10 @@ VALIDATE_FORECAST_REQUESTS_SQL = f"WITH {REQUESTS} SELECT * FROM requests"
 
 
 def serve_forecast_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predictions for every answerable request. The others are stored with their reason as ``refused``."""
+    """Predictions for every answerable request. The others are stored with their reason as ``unanswered``."""
     requests = read_table(spark, data_dir, "forecast_requests")
     forecaster = forecast.Forecaster.prepare(History.read(spark, data_dir), SavedModels(spark, data_dir))
-    output_store(spark, output_dir).add({"refused": refused(validate_requests(requests, forecaster.calendar))})
+    output_store(spark, output_dir).add({"unanswered": refused(validate_requests(requests, forecaster.calendar))})
     return forecaster.serve(requests)
 
 

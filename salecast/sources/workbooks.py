@@ -60,7 +60,7 @@ def read_workbook_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:
     """Each file's raw ``header`` and data ``rows``, in parts of bounded size. The header is null if it is unreadable.
 
-    This is the only step that runs Python; store its result before reading both headers and rows from it.
+    Decoding is the costly step, so store its result before reading both headers and rows from it.
     """
 
     def parts(file: dict) -> Iterator[dict]:

@@ -20,7 +20,7 @@ from salecast.streaming.job import StreamJob, hand_over, sightings, with_earlier
 def trade_workbooks(workbooks: DataFrame, store: Store) -> StreamJob:
     """Load trade workbooks into the same tables as the batch ingest. Read them with :func:`current_trades`."""
     wanted = workbooks.where("kind = 'trades'")
-    return StreamJob("trade_workbooks", wanted, store, lambda batch: workbook_tables(batch, ["trades"]))
+    return StreamJob("trade_workbooks", wanted, store, lambda batch: workbook_tables(batch, store, ["trades"]))
 
 
 def current_trades(store: Store) -> DataFrame:

@@ -48,7 +48,7 @@ def test_unanswerable_requests_are_stored_with_a_reason(spark, odd_dir, tmp_path
     expected = f"""
         SELECT request_id, status AS reason FROM ({sql_of("validate_forecast_requests")})
         WHERE status IN ('bad_format', 'unavailable')"""
-    refused = Store(spark, str(tmp_path)).read("refused")
+    refused = Store(spark, str(tmp_path)).newest("unanswered")
     assert_same_rows(refused.select("request_id", "reason"), run_sql(odd_dir, expected))
 
 

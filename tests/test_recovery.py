@@ -128,6 +128,12 @@ def test_a_running_stream_takes_files_one_by_one_and_counts_repeats_once(spark,
     assert_same_rows(store.newest("rates").drop("last_poll"), _expected("stream_fx_rate", odd_dir))
 
 
+def test_the_workbook_stream_skips_files_that_the_batch_ingest_has_loaded(spark, odd_dir, tmp_path):
+    QUERIES["ingest_trade_workbooks"](spark, odd_dir, str(tmp_path))
+    current = streams.stream_workbook_ingest(spark, odd_dir, str(tmp_path))
+    assert_same_rows(current, _expected("stream_workbook_ingest", odd_dir))
+
+
 def test_a_stream_will_not_start_over_on_top_of_its_own_output(spark, odd_dir, tmp_path):
     Store(spark, str(tmp_path)).add({"rates": spark.range(1)}, "fx_rates-0")
     with pytest.raises(SetupError, match="cannot resume"):
