@@ -37,12 +37,16 @@ MEASURES = ("n_rows", "n_sales", "n_amounts", "amount", "n_prices", "price_sum",
 
 @dataclass(frozen=True)
 class History:
-    """Trades and quotes, not yet joined. The id columns identify a row and order the rows of one day."""
+    """Trades and quotes, not yet joined.
+
+    The id columns identify a row and order the rows of one day. ``also_on`` names further columns that must match.
+    """
 
     trades: DataFrame
     quotes: DataFrame
     trade_ids: tuple[str, ...] = ("txn_id",)
     quote_ids: tuple[str, ...] = ("quote_id",)
+    also_on: tuple[str, ...] = ()
 
     @staticmethod
     def of(trades: DataFrame, quotes: DataFrame) -> History:
@@ -62,7 +66,7 @@ class History:
     @cached_property
     def hot_trade_keys(self) -> dict[Row, int]:
         """The join keys with too many trades for one task; searched on first use."""
-        return find_hot_keys(_keyed(self.trades))
+        return find_hot_keys(_keyed_trades(self))
 
     @cached_property
     def hot_quote_keys(self) -> dict[Row, int]:
@@ -70,8 +74,8 @@ class History:
         return find_hot_keys(_keyed_quotes(self))
 
     def with_rows(self, trades: DataFrame, quotes: DataFrame) -> History:
-        """A history of other rows with the same id columns."""
-        return History(trades, quotes, self.trade_ids, self.quote_ids)
+        """A history of other rows with the same id and key columns."""
+        return History(trades, quotes, self.trade_ids, self.quote_ids, self.also_on)
 
     def on_days(self, days: Collection[date | None]) -> History:
         """The part dated on ``days``. Both scans skip the rest, and no match is lost, as the day is in the key."""
@@ -89,14 +93,18 @@ class History:
         return self.with_rows(self.trades.where(wanted), self.quotes.where(wanted))
 
 
-def _keyed(rows: DataFrame) -> DataFrame:
+def _keyed(rows: DataFrame, also_on: Sequence[str]) -> DataFrame:
     """Fold the key into one struct: its null fields compare equal, and a grouping's shuffle serves the join too."""
-    others = (name for name in rows.columns if name not in MARKET_KEY)
-    return rows.selectExpr(f"struct({', '.join(MARKET_KEY)}) AS {KEY}", *others)
+    key = (*MARKET_KEY, *also_on)
+    return rows.selectExpr(f"struct({', '.join(key)}) AS {KEY}", *(name for name in rows.columns if name not in key))
+
+
+def _keyed_trades(history: History) -> DataFrame:
+    return _keyed(history.trades, history.also_on)
 
 
 def _keyed_quotes(history: History) -> DataFrame:
-    return _keyed(history.quotes.withColumnsRenamed(QUOTE_NAMES))
+    return _keyed(history.quotes.withColumnsRenamed(QUOTE_NAMES), history.also_on)
 
 
 def _unkeyed(rows: DataFrame) -> DataFrame:
@@ -105,14 +113,14 @@ def _unkeyed(rows: DataFrame) -> DataFrame:
 
 def merged_rows(history: History, how: str = "left") -> DataFrame:
     """One row per trade and matching quote. With ``how='inner'``, trades without a quote are left out."""
-    trades = Side(_keyed(history.trades), history.hot_trade_keys, history.trade_ids)
+    trades = Side(_keyed_trades(history), history.hot_trade_keys, history.trade_ids)
     quotes = Side(_keyed_quotes(history), history.hot_quote_keys, history.quote_ids)
     return _unkeyed(balanced_join(trades, quotes, how))
 
 
 def weighted_trades(history: History) -> DataFrame:
     """One row per trade, with ``n_rows``: the number of merged rows that it stands for."""
-    trades = Side(_keyed(history.trades), history.hot_trade_keys, history.trade_ids)
+    trades = Side(_keyed_trades(history), history.hot_trade_keys, history.trade_ids)
     counts = Side(_keyed_quotes(history).groupBy(KEY).agg(F.count("*").alias("n_rows")))
     return _unkeyed(balanced_join(trades, counts, "left")).fillna({"n_rows": 1})
 
@@ -124,7 +132,7 @@ def merged_totals(history: History, by_trade: Sequence[str] = (), by_quote: Sequ
     sides as they were before the join.
     """
     trades = (
-        _keyed(history.trades)
+        _keyed_trades(history)
         .groupBy(KEY, *by_trade)
         .agg(
             F.expr("count(*) AS n_trades"),

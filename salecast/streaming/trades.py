@@ -84,6 +84,24 @@ def rolling_amount(trades: DataFrame, quotes: DataFrame, store: Store) -> Stream
     return StreamJob("rolling_amount", needed, store, tables_of)
 
 
+def _by_time_slot(trades: DataFrame, quotes: DataFrame, max_delay: timedelta) -> History:
+    """Keep undated rows, which no day keeps apart, from meeting those loaded long before or after them.
+
+    A slot is as wide as a quote's whole reach, so a trade lies in one slot and a quote is offered to at most two.
+    """
+    reach = f"INTERVAL {int(max_delay.total_seconds()) + 1} SECONDS"
+
+    def slot(day: str, moment: str) -> str:
+        return f"IF({day} IS NULL, ({moment} - TIMESTAMP_NTZ '0001-01-01') div (2 * {reach}), 0)"
+
+    ends = ", ".join(slot("quote_date", f"loaded_at {sign} {reach}") for sign in "-+")
+    return History(
+        trades.selectExpr("*", f"{slot('trade_date', 'loaded_at')} AS slot"),
+        quotes.selectExpr("*", f"explode(sequence({ends})) AS slot"),
+        also_on=("slot",),
+    )
+
+
 def pair_with_quotes(
     trades: DataFrame, quotes: DataFrame, store: Store, max_delay: timedelta = MAX_QUOTE_DELAY
 ) -> StreamJob:
@@ -97,9 +115,10 @@ def pair_with_quotes(
     reach = F.lit(max_delay)
 
     def pairs(trade_log: DataFrame, quote_log: DataFrame, days: set[date | None]) -> DataFrame:
-        history = History(
+        history = _by_time_slot(
             trade_log.where("trade.txn_id IS NOT NULL").select("trade.*", "loaded_at"),
             quote_log.where("quote.quote_id IS NOT NULL").select("quote.*", "loaded_at"),
+            max_delay,
         )
         matched = merged_rows(history.on_days(days), "inner").selectExpr("*", "quote_loaded_at - loaded_at AS delay")
         return matched.where(F.abs("delay") <= reach).selectExpr(

@@ -3,7 +3,7 @@
 import random
 import shutil
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,7 +17,7 @@ from salecast.queries.catalog import QUERIES, sql_of
 from salecast.sources import files
 from salecast.sources.tables import stream_table
 from salecast.streaming.feeds import fx_rates
-from tests.support.tables import assert_same_rows, quote, rows_of, run_sql, trade, write_tables
+from tests.support.tables import assert_matches_sql, assert_same_rows, quote, rows_of, run_sql, trade, write_tables
 from tests.support.xlsx import expected_rows
 
 ARRIVING = {
@@ -116,6 +116,12 @@ def test_pairing_opens_only_the_batches_within_reach_of_its_own(spark, tmp_path)
     assert sorted(map(tuple, pairs)) == [(0, 0, 0), (1, 1, 0), (1, 2, 604_800), (2, 1, -604_800), (2, 2, 0)]
 
 
+def test_undated_rows_pair_across_time_slots(spark, tmp_path):
+    moments = [datetime(2024, 1, 1) + timedelta(hours=12 * step, seconds=step % 3 // 2) for step in range(120)]
+    trades, quotes = ([make(at, None, loaded_at=when) for at, when in enumerate(moments)] for make in (trade, quote))
+    assert_matches_sql(spark, write_tables(tmp_path, trades=trades, market_quotes=quotes), "stream_trade_quote_join")
+
+
 def test_a_running_stream_takes_files_one_by_one_and_counts_repeats_once(spark, odd_dir, tmp_path):
     (tmp_path / "fx_quotes.parquet").mkdir()
     for copy in range(3):
