@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -22,12 +21,10 @@ from salecast.errors import HistoryError
 from salecast.functions.trees import log_loss, next_node
 from salecast.functions.values import literal
 from salecast.learning import boosting
-from salecast.learning.mllib import fit_with_mllib
 from salecast.learning.settings import DEFAULT_SETTINGS, BoostSettings
 from salecast.operators.calendar import Fold
 from salecast.operators.features import FeatureTable
-from salecast.operators.reports import stack_tables
-from salecast.runtime import concurrently, materialize, shuffle_width
+from salecast.runtime import materialize, shuffle_width
 
 CLASSIFIER = ("model_id", "company")
 TASKS_PER_PARTITION = 3
@@ -53,34 +50,35 @@ cloudpickle.register_pickle_by_value(boosting)
 class Examples:
     """``rows`` has, per classifier and day, ``is_train``, ``label`` and ``features``.
 
-    ``turn`` counts the classifiers off for dealing them to tasks. ``cells`` has each one's days times features.
+    ``turn`` counts off the ``count`` classifiers, for dealing them to tasks.
     """
 
     rows: DataFrame
-    cells: dict[tuple[int, str], int]
+    count: int
 
     @staticmethod
-    def of(table: FeatureTable, folds: Sequence[Fold], known_classes_only: bool = False) -> Examples:
+    def of(
+        table: FeatureTable, folds: Sequence[Fold], known_classes_only: bool = False, allow_untrained: bool = False
+    ) -> Examples:
         """One classifier per fold and class, with the fold's number as its ``model_id``.
 
         With ``known_classes_only`` a fold leaves out the companies that first sell after its training days.
+        With ``allow_untrained`` a fold may have no training day; its classifiers get no trees.
         """
-        activity, plan, cells = table.activity, [], {}
+        activity, plan = table.activity, []
         for fold in folds:
-            n_days = (fold.train_end - activity.calendar.first).days
-            if n_days < 1:
+            if fold.train_end <= activity.calendar.first and not allow_untrained:
                 raise HistoryError("The history leaves no day to train on.")
             classes = activity.classes(fold.train_end if known_classes_only else None)
             for turn, company in enumerate(classes, fold.number * len(classes)):
                 plan.append({"model_id": fold.number, "company": company, "turn": turn, **fold._asdict()})
-                cells[fold.number, company] = n_days * len(table.names)
         each = F.inline(literal(plan, "array<struct<model_id:bigint,company:string,turn:int,train_end:date,end:date>>"))
         rows = table.days.select("*", each).where("trade_date < `end`")
         is_train, label = "trade_date < train_end AS is_train", "int(array_contains(sellers, company)) AS label"
-        return Examples(rows.selectExpr(*CLASSIFIER, "turn", "trade_date", is_train, label, "features"), cells)
+        return Examples(rows.selectExpr(*CLASSIFIER, "turn", "trade_date", is_train, label, "features"), len(plan))
 
     def __add__(self, other: Examples) -> Examples:
-        return Examples(self.rows.unionByName(other.rows), self.cells | other.cells)
+        return Examples(self.rows.unionByName(other.rows), self.count + other.count)
 
 
 @dataclass(frozen=True)
@@ -121,16 +119,6 @@ class Classifiers:
 
 def fit_classifiers(examples: Examples, settings: BoostSettings = DEFAULT_SETTINGS) -> Classifiers:
     """Fit every classifier on its training days, and store the trees."""
-    training = examples.rows.where("is_train")
-    if max(examples.cells.values(), default=0) <= settings.max_task_cells:
-        fitted = _fit_in_tasks(training, len(examples.cells), settings)
-    else:
-        fits = (partial(_fit_across_tasks, training, *classifier, settings) for classifier in examples.cells)
-        fitted = stack_tables(*concurrently(*fits))
-    return Classifiers(materialize(fitted), len(examples.cells), settings.max_depth)
-
-
-def _fit_in_tasks(training: DataFrame, n_classifiers: int, settings: BoostSettings) -> DataFrame:
     plain_settings = SimpleNamespace(**asdict(settings))
 
     def fit(group: pa.Table) -> pa.Table:
@@ -141,15 +129,10 @@ def _fit_in_tasks(training: DataFrame, n_classifiers: int, settings: BoostSettin
         return pa.Table.from_pylist([{**classifier, "trees": trees}], _FITTED)
 
     # The groups are tiny but slow, so they are dealt out evenly rather than hashed and merged by size in bytes.
-    dealt = training.repartitionById(_task_count(training, n_classifiers), "turn")
-    return dealt.groupBy("turn", *CLASSIFIER).applyInArrow(fit, from_arrow_schema(_FITTED))
+    dealt = examples.rows.where("is_train").repartitionById(_task_count(examples.rows, examples.count), "turn")
+    fitted = dealt.groupBy("turn", *CLASSIFIER).applyInArrow(fit, from_arrow_schema(_FITTED))
+    return Classifiers(materialize(fitted), examples.count, settings.max_depth)
 
 
 def _task_count(rows: DataFrame, n_classifiers: int) -> int:
     return min(max(n_classifiers, 1), TASKS_PER_PARTITION * shuffle_width(rows.sparkSession))
-
-
-def _fit_across_tasks(training: DataFrame, model_id: int, company: str, settings: BoostSettings) -> DataFrame:
-    own = training.where((F.col("model_id") == model_id) & (F.col("company") == company))
-    key = F.lit(model_id).cast("bigint").alias("model_id"), F.lit(company).alias("company")
-    return fit_with_mllib(own, settings).select(*key, "trees")

@@ -7,10 +7,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """Gradient boosting with logistic loss. Rows and features are sampled per tree; ``l1`` and ``l2`` shrink leaves.
-
-    A classifier whose days times features exceed ``max_task_cells`` is not fitted in one task but by MLlib.
-    """
+    """Gradient boosting with logistic loss. Rows and features are sampled per tree; ``l1``, ``l2`` shrink leaves."""
 
     n_trees: int = 200
     max_depth: int = 6
@@ -22,7 +19,6 @@ class BoostSettings:
     seed: int = 242
     min_child_weight: float = 1.0
     max_bins: int = 256
-    max_task_cells: int = 20_000_000
 
 
 DEFAULT_SETTINGS = BoostSettings()

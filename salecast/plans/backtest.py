@@ -10,7 +10,6 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salecast.errors import HistoryError
 from salecast.functions.values import text_array
 from salecast.learning.classifiers import Examples, fit_classifiers
 from salecast.learning.settings import DEFAULT_SETTINGS, BoostSettings
@@ -22,6 +21,8 @@ from salecast.operators.metrics import decide_labels, micro_metrics
 from salecast.operators.score_log import prediction_rows
 from salecast.runtime import concurrently
 
+_PRODUCT_COUNTS = ("train_days", "test_days", "train_sale_days", "test_sale_days", "tp", "fp", "fn")
+
 
 def quarterly_refits(holdout: Fold) -> list[Fold]:
     """Cut a hold-out at the start of every calendar quarter; each piece trains on all days before it."""
@@ -63,37 +64,30 @@ def train_by_product(
 ) -> DataFrame:
     """Train each top product as if its trades were the only ones, and count each class's hits on the hold-out.
 
-    Every product has its own calendar, features and classes; one whose calendar leaves no day to train on is left
-    out. Each feature build shuffles only its product's rows, and all classifiers are then fitted in one stage.
+    Every product has its own calendar, features and classes. If its calendar leaves no day to train on, it predicts
+    no sale. Each feature build shuffles only its product's rows, and all classifiers are then fitted in one stage.
     """
 
     def examples_of(number: int, product: str) -> Examples | None:
         part = history.of_product(product)
         calendar = part.activity.calendar
-        if not calendar.observed or calendar.holdout(test_share).train_end == calendar.first:
+        if not calendar.observed:
             return None
         fold = calendar.holdout(test_share)._replace(number=number)
-        return Examples.of(build_features(part, [product]).stored(), [fold])
+        return Examples.of(build_features(part, [product]).stored(), [fold], allow_untrained=True)
 
     products = top_product_names(merged_totals(history))
     built = concurrently(*(partial(examples_of, number, product) for number, product in enumerate(products)))
     if not any(built):
-        raise HistoryError("No product has a day to train on.")
+        counts = ", ".join(f"{name} bigint" for name in _PRODUCT_COUNTS)
+        return history.trades.sparkSession.createDataFrame([], f"product string, company string, {counts}")
     examples = reduce(add, filter(None, built))
 
     key = ["model_id", "company"]
-    trained = examples.rows.where("is_train").groupBy(*key)
-    sizes = trained.agg(F.count("*").alias("train_days"), F.sum("label").alias("train_sale_days"))
+    sizes = examples.rows.groupBy(*key).agg(
+        F.expr("count_if(is_train) AS train_days"), F.expr("count_if(is_train AND label = 1) AS train_sale_days")
+    )
     decisions = decide_labels(fit_classifiers(examples, settings).score(examples.rows.where("NOT is_train")))
     named = sizes.withColumn("product", F.get(text_array(products), F.col("model_id").cast("int")))
-    return named.join(micro_metrics(decisions, *key), key).selectExpr(
-        "product",
-        "company",
-        "train_days",
-        "n_scores AS test_days",
-        "train_sale_days",
-        "tp + fn AS test_sale_days",
-        "tp",
-        "fp",
-        "fn",
-    )
+    hits = micro_metrics(decisions, *key).selectExpr("*", "n_scores AS test_days", "tp + fn AS test_sale_days")
+    return named.join(hits, key).select("product", "company", *_PRODUCT_COUNTS)

@@ -201,15 +201,18 @@ def test_no_fit_sees_the_days_that_it_is_tested_on(odd_run):
     assert_same_rows(fit_classifiers(examples, QUICK).table, odd_run.classifiers.table)
 
 
-def test_a_training_set_too_large_for_a_task_is_fitted_by_mllib(odd_run):
-    keys = [(0, "a:b\\c"), (0, "newcomer")]
-    rows = odd_run.examples.rows.where((F.col("model_id") == 0) & F.col("company").isin([name for _, name in keys]))
-    examples = Examples(rows, {key: odd_run.examples.cells[key] for key in keys})
-    classifiers = fit_classifiers(examples, BoostSettings(n_trees=3, row_share=1, feature_share=1, max_task_cells=10))
-    assert classifiers.table.schema.simpleString() == odd_run.classifiers.table.schema.simpleString()
-    scores = classifiers.score(rows.where("is_train")).collect()
-    assert {row.label for row in scores} == {0, 1}
-    assert all((row.probability > 0.5) == row.label for row in scores)
+def test_a_classifier_gets_the_same_trees_alone_as_among_many(odd_run):
+    one = (F.col("model_id") == 0) & (F.col("company") == "a:b\\c")
+    alone = fit_classifiers(Examples(odd_run.examples.rows.where(one), 1), QUICK)
+    assert_same_rows(alone.table, odd_run.classifiers.table.where(one))
+
+
+def test_a_top_product_traded_on_one_day_keeps_its_classes(spark, tmp_path):
+    trades = [trade(at, date(2024, 1, 1), "AB"[at % 2]) for at in range(9)]
+    trades += [trade(10 + day, date(2024, 1, day), "C", float(day == 1), product="corn") for day in range(1, 6)]
+    hits = training.train_by_product(spark, write_tables(tmp_path, trades=trades, market_quotes=[]))
+    untrained = [("soy", company, 0, 1, 0, 1, 0, 0, 1) for company in "AB"]
+    assert sorted(hits.collect()) == [("corn", "C", 4, 1, 1, 0, 0, 0, 0), *untrained]
 
 
 def test_earlier_runs_are_kept_and_a_stopped_one_leaves_no_model(spark, odd_run, tmp_path, monkeypatch):
