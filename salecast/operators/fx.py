@@ -9,21 +9,24 @@ from salecast.functions.parsing import parse_decimal
 from salecast.runtime import broadcast_if_small, materialize
 
 # Where an answer carries the rate, and the rate to use when the service gave no usable answer.
-BID_PATH = "USDBRL.bid"
+PAIR, SIDE = "USDBRL", "bid"
 FALLBACK_RATE = 5.0
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def with_bids(polls: DataFrame) -> DataFrame:
     """Add ``bid``, which is null unless the call succeeded and its JSON holds a number or plain decimal text."""
-    # The parser stops after one value; inside brackets, anything that trails the payload makes it invalid.
-    document = "try_parse_json(IF(http_status < 400, '[' || payload || ']', NULL))"
-    found = polls.selectExpr("*", f"{document} AS _document").selectExpr(
-        "* EXCEPT (_document)",
-        f"IF(try_variant_get(_document, '$[1]') IS NULL, try_variant_get(_document, '$[0].{BID_PATH}'), NULL) AS bid",
-    )
+    # The parser stops after one value. So the payload goes into a list before a seal that it cannot contain, its own
+    # digest, and is one whole value exactly if that seal comes back as the second element.
+    payload, seal = F.expr("IF(http_status < 400, payload, NULL)"), F.sha2("payload", 256)
+    sealed = F.concat(F.lit("["), payload, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    answers = F.from_json(sealed, f"array<struct<{PAIR}:struct<{SIDE}:variant>,seal:string>>", _STRICT_JSON)
+    is_whole = F.get("_answers", 1)["seal"] == seal
+    found = polls.withColumn("_answers", answers).withColumn("bid", F.when(is_whole, F.get("_answers", 0)[PAIR][SIDE]))
     kind, bid = F.schema_of_variant("bid"), F.col("bid")
     parsed = F.when(kind == "STRING", parse_decimal(bid.cast("string"))).when(kind != "BOOLEAN", bid.try_cast("double"))
-    return found.withColumn("bid", parsed)
+    return found.withColumn("bid", parsed).drop("_answers")
 
 
 def latest_fx_rate(polls: DataFrame, fallback: float = FALLBACK_RATE) -> DataFrame:

@@ -9,6 +9,12 @@ from tests.support.odd_tables import write_odd_tables
 from tests.support.session import start_session
 
 
+def _sample_dir(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = start_session()
@@ -19,13 +25,13 @@ def spark():
 @pytest.fixture(scope="session")
 def small_dir():
     """About 4,000 trades over two years."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """About 40,000 trades over two years."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -47,12 +47,33 @@ def quote(quote_id, quote_date, destination_city="Santos", cbot=10.0, **others):
     return {**_KEY, **ids, "destination_city": destination_city, "cbot": cbot, **others}
 
 
+def one_split_model(feature, cut):
+    """The tables of a model that gives company A 25% below the cut, 75% from it upwards and 90% without a value."""
+    split = {"feature": feature, "cut": cut, "below": 1, "above": 2, "missing": 3, "gain": 1.0}
+    nodes = [split, *({"leaf": math.log(odds)} for odds in (1 / 3, 3, 9))]
+    model = {"model_id": 1, "model_name": "model_1", "companies": ["A"], "products": [], "features": [feature]}
+    tree = {"tree_id": 1, "model_id": 1, "company": "A", "tree_no": 1, "nodes": nodes}
+    return {"saved_models": [model], "model_trees": [tree]}
+
+
+def deliver(folder, **tables):
+    """Add a file with these rows to each input table of a data folder."""
+    for name, rows in tables.items():
+        table = Path(folder, f"{name}.parquet")
+        table.mkdir(parents=True, exist_ok=True)
+        pq.write_table(_arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+    return str(folder)
+
+
+def _arrow_table(name, rows):
+    return pa.Table.from_pylist(rows, pa.schema({column: _TYPES[kind] for column, kind in TABLES[name].items()}))
+
+
 def write_tables(folder, **tables):
     """Write each list of dicts as the input table of its name; absent columns are null."""
     Path(folder).mkdir(exist_ok=True)
     for name, rows in tables.items():
-        schema = pa.schema({column: _TYPES[kind] for column, kind in TABLES[name].items()})
-        pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet")
+        pq.write_table(_arrow_table(name, rows), f"{folder}/{name}.parquet")
     return str(folder)
 
 
