@@ -1,4 +1,4 @@
-"""The command line: ``train``, ``predict``, ``query`` and ``list``."""
+"""The command line: ``train``, ``predict``, ``features``, ``query`` and ``list``."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,7 @@ from salecast.operators.market import History
 from salecast.operators.reports import POOLED_METRICS
 from salecast.plans.forecast import parse_target_date, predict_and_write
 from salecast.plans.ingest import workbook_history
+from salecast.plans.merged import read_merged_table, store_features
 from salecast.plans.training import train
 from salecast.queries.catalog import QUERIES
 from salecast.runtime import scratch_scope
@@ -46,6 +48,8 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data", metavar="DIR", help="folder with trades.parquet and market_quotes.parquet")
     source.add_argument("--workbooks", metavar="DIR", help="folder with workbooks.parquet")
     source.add_argument("--xlsx", nargs=2, metavar=("TRADES", "MARKET"), help="an .xlsx file or folder of each kind")
+    source.add_argument("--csv", nargs=2, metavar=("TRADES", "MARKET"), help="CSV exports with the sheets' headers")
+    source.add_argument("--merged", metavar="DIR", help="a merged table, or the output folder of a job that stores one")
     job.add_argument("--output", required=True, metavar="DIR", help="folder for models, reports and predictions")
 
     training = commands.add_parser("train", parents=[job], help="validate, fit and publish a model")
@@ -60,20 +64,33 @@ def _parser() -> argparse.ArgumentParser:
     scoring.add_argument("--models", metavar="DIR", help="model folder (default: OUTPUT/models)")
     scoring.set_defaults(run=_predict)
 
+    commands.add_parser("features", parents=[job], help="store the wide feature table").set_defaults(run=_features)
+
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those that 'list' shows")
     query.add_argument("--data", required=True, metavar="DIR", help="folder with the input tables")
     query.add_argument("--output", metavar="DIR", help="folder for what the query stores; streams resume from it")
     query.add_argument("--result", metavar="PATH", help="write the result there as Parquet instead of showing it")
+    query.add_argument("--cutoff", type=_moment, help="for a refresh: apply the rows loaded since this UTC time")
     query.set_defaults(run=_query)
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)
     return parser
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def _history(spark: SparkSession, options: argparse.Namespace) -> History:
     if options.data:
         return History.read(spark, options.data)
+    if options.merged:
+        return History.of_merged(read_merged_table(spark, options.merged))
+    if options.csv:
+        reader = spark.read.options(header=True, escape='"', mode="FAILFAST")
+        return History.of_sheets(*map(reader.csv, options.csv))
     if options.workbooks:
         workbooks = read_table(spark, options.workbooks, "workbooks")
     else:
@@ -85,7 +102,10 @@ def _history(spark: SparkSession, options: argparse.Namespace) -> History:
 def _train(options: argparse.Namespace) -> None:
     spark = get_session()
     with scratch_scope(spark):
-        run = train(_history(spark, options), options.folds, options.test_share, BoostSettings(n_trees=options.trees))
+        history = _history(spark, options)
+        # Undated rows of the trades table count in ranking products; those of sheets do not.
+        history = history if options.data else history.dated()
+        run = train(history, options.folds, options.test_share, BoostSettings(n_trees=options.trees))
         published = run.publish(options.output)
     by_fold = published.report.where("section IN ('cv', 'holdout')").groupBy("section", "fold")
     by_fold.pivot("metric", list(POOLED_METRICS)).max("value").orderBy("section", "fold").show(options.folds + 1)
@@ -103,11 +123,19 @@ def _predict(options: argparse.Namespace) -> None:
     predictions.orderBy("target_date", "company").show(n_rows, truncate=False)
 
 
+def _features(options: argparse.Namespace) -> None:
+    spark = get_session()
+    with scratch_scope(spark):
+        table = store_features(_history(spark, options), options.output)
+        print(f"Stored {len(table.names)} features of {len(table.sources)} days in {options.output}")
+
+
 def _query(options: argparse.Namespace) -> None:
     spark, query = get_session(), QUERIES[options.name]
-    where = {"output_dir": options.output} if "output_dir" in inspect.signature(query).parameters else {}
+    given = {"output_dir": options.output, "cutoff": options.cutoff}
+    accepted = {name: value for name, value in given.items() if name in inspect.signature(query).parameters}
     with scratch_scope(spark):
-        result = query(spark, options.data, **where)
+        result = query(spark, options.data, **accepted)
         if options.result:
             result.write.parquet(options.result)
         else:

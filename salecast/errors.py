@@ -18,7 +18,7 @@ class DateError(SalecastError, ValueError):
 
 
 class HistoryError(SalecastError, ValueError):
-    """The trade history is too short, or too wide, for what was asked of it."""
+    """The trade history is too short for what was asked of it."""
 
 
 class ModelNotFoundError(SalecastError, LookupError):

@@ -18,17 +18,25 @@ COMPANY_FEATURES = ("amount", "sold_prev", "since_sale", "sale_freq_7", "avg_amo
 ROLLING_FEATURES = ("avg_mean_30", "avg_std_30", "avg_trend", "avg_days_to_last")
 
 
-def feature_names(products: Sequence[str], companies: Sequence[str]) -> list[str]:
+def feature_names(
+    products: Sequence[str], companies: Sequence[str], rolling: Sequence[str] = ROLLING_FEATURES
+) -> list[str]:
     """All 15 + P + 6C features, in the order in which a model is trained on them."""
     return [
         *VOLUME_FEATURES,
         *(SHARE_PREFIX + product for product in products),
         *ROUTE_FEATURES,
         *(f"{name}:{company}" for company in companies for name in COMPANY_FEATURES),
-        *ROLLING_FEATURES,
+        *rolling,
     ]
 
 
+def companies_in(features: Sequence[str]) -> set[str]:
+    """The companies that some features are about."""
+    parts = (feature.partition(":") for feature in features)
+    return {subject for kind, colon, subject in parts if colon and kind in COMPANY_FEATURES}
+
+
 def column_names(features: Sequence[str]) -> list[str]:
     """A distinct lower-case ASCII identifier per feature: ``amount:Grãos S.A.`` gives ``amount__graos_s_a``.
 

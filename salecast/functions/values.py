@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -47,6 +47,6 @@ def literal(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
 
 
-def text_array(values: Sequence[str]) -> Column:
+def text_array(values: Collection[str]) -> Column:
     """A constant ``array<string>``."""
     return literal(list(values), "array<string>")

@@ -13,14 +13,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from salecast.errors import HistoryError
 from salecast.functions.values import sold
 from salecast.operators.calendar import N_FOLDS, TEST_SHARE, Calendar, dated, each_fold, fill_company_days
 from salecast.runtime import materialize
 
-# Every company adds six features and a classifier, so beyond this number the column is not what a model is for.
-MAX_COMPANIES = 10_000
-
 
 def company_activity(trades: DataFrame) -> DataFrame:
     """``n_trades`` and ``sold`` (0 or 1) per day and company, the null company included. Works on streams too."""
@@ -46,13 +42,9 @@ class Activity:
         days = materialize(company_days)
         return Activity(days, Calendar.of(days))
 
-    def companies(self, before: date | None = None) -> list[str]:
-        """The companies that get features, in code point order: those with a trade, optionally before a day."""
-        return [row.company for row in self._debuts if before is None or row.first_trade < before]
-
     def classes(self, before: date | None = None) -> list[str]:
         """The companies that get a classifier, in code point order: those with a sale, optionally before a day."""
-        return [row.company for row in self._debuts if row.first_sale and (before is None or row.first_sale < before)]
+        return [company for company, first_sale in self._first_sales if before is None or first_sale < before]
 
     def spine(self) -> DataFrame:
         """One row per calendar day of the history."""
@@ -63,17 +55,8 @@ class Activity:
         return self.days.where("sold = 1 AND company IS NOT NULL").select("trade_date", "company")
 
     @cached_property
-    def _debuts(self) -> list[Row]:
-        debuts = (
-            self.days.where("company IS NOT NULL")
-            .groupBy("company")
-            .agg(F.expr("min(trade_date) AS first_trade"), F.expr("min(IF(sold = 1, trade_date, NULL)) AS first_sale"))
-            .orderBy("company")
-            .take(MAX_COMPANIES + 1)
-        )
-        if len(debuts) > MAX_COMPANIES:
-            raise HistoryError(f"More than {MAX_COMPANIES} companies: too many to give each its own features.")
-        return debuts
+    def _first_sales(self) -> list[Row]:
+        return sorted(self.sales().groupBy("company").agg(F.min("trade_date")).collect())
 
 
 def company_vocabulary(activity_days: DataFrame) -> DataFrame:

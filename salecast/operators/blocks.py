@@ -12,20 +12,22 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salecast.operators.sampling import Sample
 from salecast.runtime import broadcast_if_small, materialize, shuffle_width
 
 BLOCK = "_block"
 HOME = "_home"
 RANK = "_rank"
 
-# Blocks are made small enough to give every task several, but are kept within these sizes and this number.
+# Blocks are made small enough to give every task several, but are kept within these sizes.
 MIN_BLOCK_ROWS = 8_000
 MAX_BLOCK_ROWS = 2_000_000
-MAX_BLOCKS = 1 << 16
 BLOCKS_PER_TASK = 4
 TASKS_PER_PARTITION = 2
 MIN_TASKS = 4
 SAMPLES_PER_BLOCK = 256
+# Boundaries are looked up in pages of this many, so the number of blocks can follow the data.
+MARKS_PER_PAGE = 4_096
 
 
 class Blocks(NamedTuple):
@@ -40,7 +42,7 @@ def cut_into_blocks(
     group: Sequence[str],
     order: Sequence[str],
     lead_in: int = 0,
-    outline: DataFrame | None = None,
+    sample: Sample | None = None,
 ) -> Blocks:
     """Add ``BLOCK``, which numbers consecutive stretches of each group in ascending ``order``.
 
@@ -48,33 +50,46 @@ def cut_into_blocks(
     windows exact for the rows whose ``HOME`` is the block; drop the others afterwards. The copies start at the
     ``lead_in``-th sampled row before the boundary, and since sampled rows are real rows, nothing has to be counted.
 
-    ``outline`` is a cheaper table to sample than ``rows``. Each of its rows must stand for at least one of
-    ``rows``, and ``order`` must be unique within its groups.
+    A stored ``sample`` saves two scans of ``rows``. Each of its rows must stand for at least one of ``rows``, and
+    ``order`` must be unique within its groups.
     """
-    place = {"_group": F.struct(*group), "_at": F.struct(*order)}
-    outline = (rows if outline is None else outline).withColumns(place).select(*place)
-    n_rows = outline.count()
+    n_rows = int(sample.rows.count() / sample.fraction) if sample else rows.count()
     for_balance = BLOCKS_PER_TASK * TASKS_PER_PARTITION * shuffle_width(rows.sparkSession)
-    n_blocks = min(max(for_balance, n_rows // MAX_BLOCK_ROWS), n_rows // MIN_BLOCK_ROWS, MAX_BLOCKS)
+    n_blocks = min(max(for_balance, n_rows // MAX_BLOCK_ROWS), n_rows // MIN_BLOCK_ROWS)
     n_tasks = max(n_blocks // BLOCKS_PER_TASK, MIN_TASKS)
     if n_blocks < 2:
         return Blocks(rows.withColumns({HOME: F.lit(0), BLOCK: F.lit(0)}), n_tasks)
 
-    spacing = max(SAMPLES_PER_BLOCK, 8 * lead_in)
-    sample = outline.sample(min(1.0, n_blocks * spacing / n_rows), seed=0)
-    boundaries = broadcast_if_small(materialize(_boundaries(sample, spacing, lead_in)))
-    placed = rows.withColumns(place).join(boundaries, "_group", "left")
+    spacing = max(SAMPLES_PER_BLOCK, 8 * lead_in, int(n_rows * sample.fraction / n_blocks) if sample else 0)
+    sampled = sample.rows if sample else rows.sample(min(1.0, n_blocks * spacing / n_rows), seed=0)
+    place = {"_group": F.struct(*group), "_at": F.struct(*order)}
+    pages = materialize(_pages(sampled.withColumns(place), spacing, lead_in))
     # Marks alternate, a block's lead-in and then its start, so an odd rank means that the row is in a lead-in.
-    ranked = with_rank(placed, "_at", "_marks", 2 * n_blocks).withColumn(HOME, F.shiftright(RANK, 1))
+    ranked = _with_marks_passed(rows.withColumns(place), pages, 3 * n_blocks).withColumn(HOME, F.shiftright(RANK, 1))
     block = F.explode(F.sequence(HOME, F.shiftright(F.col(RANK) + 1, 1))) if lead_in else F.col(HOME)
     return Blocks(ranked.select(*rows.columns, HOME, block.alias(BLOCK)), n_tasks)
 
 
-def _boundaries(sample: DataFrame, spacing: int, lead_in: int) -> DataFrame:
-    """Per group that needs cutting, the sorted places where its blocks start and where their lead-ins do."""
-    numbered = sample.withColumn("_no", F.row_number().over(Window.partitionBy("_group").orderBy("_at")))
-    marks = numbered.where(f"pmod(_no, {spacing}) IN (0, {spacing - max(lead_in, 1)})")
-    return marks.groupBy("_group").agg(F.sort_array(F.collect_list("_at")).alias("_marks"))
+def _pages(sample: DataFrame, spacing: int, lead_in: int) -> DataFrame:
+    """Per group that needs cutting, in pages, the sorted places where its blocks start and where their lead-ins do."""
+    position = F.row_number().over(Window.partitionBy("_group").orderBy("_at"))
+    marks = sample.withColumn("_no", position).where(f"pmod(_no, {spacing}) IN (0, {spacing - max(lead_in, 1)})")
+    paged = marks.withColumn("_page", F.floor((position - 1) / MARKS_PER_PAGE).cast("int"))
+    return paged.groupBy("_group", "_page").agg(F.sort_array(F.collect_list("_at")).alias("_marks"))
+
+
+def _with_marks_passed(rows: DataFrame, pages: DataFrame, max_marks: int) -> DataFrame:
+    """Add ``RANK``: how many of its group's marks a row has reached. It finds its page first, if there are several."""
+    if max_marks > MARKS_PER_PAGE:
+        later_pages = pages.where("_page > 0").groupBy("_group")
+        starts = later_pages.agg(F.expr("sort_array(collect_list(_marks[0])) AS _starts"))
+        placed = rows.join(broadcast_if_small(materialize(starts)), "_group", "left")
+        rows = with_rank(placed, "_at", "_starts", max_marks // MARKS_PER_PAGE).withColumnRenamed(RANK, "_page")
+    else:
+        rows = rows.withColumn("_page", F.lit(0))
+    placed = rows.drop("_starts").join(broadcast_if_small(pages), ["_group", "_page"], "left")
+    ranked = with_rank(placed, "_at", "_marks", min(max_marks, MARKS_PER_PAGE))
+    return ranked.withColumn(RANK, F.col("_page") * MARKS_PER_PAGE + F.col(RANK))
 
 
 def with_rank(rows: DataFrame, value: str, array: str, max_size: int) -> DataFrame:

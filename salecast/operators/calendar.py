@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -49,6 +50,18 @@ class Calendar:
         """The day that lies ``n_days`` after the history."""
         return self.last + timedelta(n_days)
 
+    def days(self, first: date = date.min, last: date = date.max) -> list[date]:
+        """Every day of the history, with or without trades, or those in a range."""
+        if not self.observed:
+            return []
+        first, last = max(first, self.first), min(last, self.last)
+        return [first + timedelta(offset) for offset in range((last - first).days + 1)]
+
+    def last_known_days(self, days_ahead: int = 0) -> dict[date, date | None]:
+        """For every day of the history and ``days_ahead`` of it, the last earlier day with trades."""
+        days, known = self.days() + [self.ahead(step + 1) for step in range(days_ahead)], (None, *self.observed)
+        return {day: known[bisect_left(self.observed, day)] for day in days}
+
     def bounds(self) -> tuple[Column, Column]:
         """The first and the last day as constants; both are null without dated trades."""
         first, last = min(self.observed, default=None), max(self.observed, default=None)

@@ -1,4 +1,4 @@
-"""The feature table: one row per calendar day with everything that a model may read.
+"""The feature table: for each calendar day, everything that a model may read.
 
 Two independent passes over the history, one by route and one by company, reduce it to small stored tables whose
 size depends on days, companies and products only. The feature table is assembled from those.
@@ -6,10 +6,10 @@ size depends on days, companies and products only. The feature table is assemble
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from itertools import pairwise
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,26 +24,62 @@ from salecast.functions.names import (
 )
 from salecast.functions.values import among_days, calendar_features, literal, text_array
 from salecast.operators.activity import Activity
-from salecast.operators.calendar import TEST_SHARE, Calendar, densify_calendar, distinct_days
+from salecast.operators.calendar import TEST_SHARE, distinct_days
 from salecast.operators.daily import RECENT_DAYS, daily_features, market_digest, top_product_names
-from salecast.operators.future import ExtendedHistory, extend_to_dates
+from salecast.operators.future import extend_to_dates
 from salecast.operators.market import History, merged_totals
-from salecast.operators.panel import company_day_panel, company_entries
+from salecast.operators.panel import company_entries, company_sale_recency, with_dominance, with_recent_amount
 from salecast.operators.rolling import LONG_WINDOW, company_day_trends, rolling_means, with_days_to_last
 from salecast.runtime import concurrently, materialize
 
 
+@dataclass(frozen=True)
+class Companies:
+    """The companies that get features. Their names are fetched only for a form that has a place for each."""
+
+    rows: DataFrame
+
+    @cached_property
+    def names(self) -> list[str]:
+        """In code point order."""
+        return sorted(company for (company,) in self.rows.collect())
+
+
 @dataclass(frozen=True)
 class FeatureTable:
-    """``days`` has ``trade_date``, the day's ``sellers`` and its ``features``, an array in the order of ``names``.
+    """Features by day. ``sources`` maps each day of the table to the day whose values it shows, if any.
 
-    On a day without trades nobody sells and every feature is null.
+    For those days, ``market`` has the market-wide values and ``panel`` a row for each of the ``companies``. A day that
+    borrows another's values has its own weekday, month and quarter. ``sales`` tells who really sold when.
     """
 
-    days: DataFrame
-    names: list[str]
+    market: DataFrame
+    panel: DataFrame
+    sales: DataFrame
+    companies: Companies
     products: list[str]
     activity: Activity
+    sources: Mapping[date, date | None]
+    rolling: tuple[str, ...] = ROLLING_FEATURES
+    stored_days: DataFrame | None = None
+
+    @property
+    def names(self) -> list[str]:
+        """All features, in the order in which a model is trained on them."""
+        return feature_names(self.products, self.companies.names, self.rolling)
+
+    @property
+    def days(self) -> DataFrame:
+        """``trade_date``, the day's ``sellers`` and its ``features`` as an array in the order of :attr:`names`."""
+        if self.stored_days is not None:
+            return self.stored_days
+        entries = self.panel.groupBy(F.col("trade_date").alias("source")).agg(company_entries())
+        sellers = self.sales.groupBy("trade_date").agg(F.sort_array(F.collect_list("company")).alias("sellers"))
+        of_company = ", ".join(f"entry.{name}" for name in COMPANY_FEATURES)
+        unknown = f"array_repeat(double(NULL), {len(COMPANY_FEATURES) * len(self.companies.names)})"
+        vector = self._vector(f"coalesce(flatten(transform(entries, entry -> array({of_company}))), {unknown})")
+        days = self._market_days().join(entries, "source", "left").join(sellers, "trade_date", "left")
+        return days.selectExpr("trade_date", "coalesce(sellers, array()) AS sellers", f"{vector} AS features")
 
     def vector(self, names: Sequence[str | None]) -> Column:
         """A day's features in another order; null for a name that this table lacks."""
@@ -52,22 +88,23 @@ class FeatureTable:
         # Binding the vector to a variable stops the optimizer from rebuilding it for every element that is read.
         return F.transform(F.array("features"), lambda known: F.transform(wanted, lambda at: F.get(known, at)))[0]
 
-    def select(self, names: Sequence[str]) -> FeatureTable:
-        """The table with just these features, in this order."""
-        return replace(self, days=self.days.withColumn("features", self.vector(names)), names=list(names))
-
-    def with_own_calendar(self, where: Column | bool = True) -> FeatureTable:
-        """For rows that borrow another day's features, set weekday, month and quarter to those of their own date."""
-        own = {self.names.index(name): value for name, value in calendar_features().items()}
+    def with_own_calendar(self, days: DataFrame, where: Column) -> FeatureTable:
+        """The table with other ``days``, in which some borrow their features and get their own calendar fields."""
+        own = {VOLUME_FEATURES.index(name): value for name, value in calendar_features().items()}
         start, end = min(own), max(own) + 1
-        before, after = F.slice("features", 1, start), F.slice("features", end + 1, len(self.names))
-        features = F.when(F.lit(where), F.concat(before, F.array(*own.values()), after)).otherwise(F.col("features"))
-        return replace(self, days=self.days.withColumn("features", features))
+        before, after = F.slice("features", 1, start), F.slice("features", end + 1, F.size("features"))
+        features = F.when(where, F.concat(before, F.array(*own.values()), after)).otherwise(F.col("features"))
+        return replace(self, stored_days=days.withColumn("features", features))
 
     def long(self) -> DataFrame:
-        """One row per day and feature."""
-        cells = self.days.selectExpr("trade_date", "posexplode(features) AS (at, value)")
-        return cells.select("trade_date", F.get(text_array(self.names), "at").alias("feature"), "value")
+        """One row per day and feature. No row or list holds all companies, so there may be any number of them."""
+        names = text_array(feature_names(self.products, [], self.rolling))
+        cells = F.inline(F.arrays_zip(names, F.expr(self._vector("array()")))).alias("feature", "value")
+        panel = self.panel.withColumnRenamed("trade_date", "source")
+        grid = self.companies.rows.select("company", F.inline(self._spine())).join(panel, ["company", "source"], "left")
+        pairs = ", ".join(f"'{name}:' || company, double({name})" for name in COMPANY_FEATURES)
+        by_company = grid.selectExpr("trade_date", f"stack({len(COMPANY_FEATURES)}, {pairs})")
+        return self._market_days().select("trade_date", cells).union(by_company)
 
     def wide(self) -> DataFrame:
         """One row per day, with its sellers and one safely named column per feature."""
@@ -88,67 +125,103 @@ class FeatureTable:
     def layout(self) -> DataFrame:
         """One row that lists the ``features`` and the ``classes`` in the order of the training set's vectors."""
         lists = text_array(self.names).alias("features"), text_array(self.activity.classes()).alias("classes")
-        return self.days.sparkSession.range(1, numPartitions=1).select(*lists)
+        return self.market.sparkSession.range(1, numPartitions=1).select(*lists)
 
     def stored(self) -> FeatureTable:
-        """The same table, computed once for use by several actions."""
-        return replace(self, days=materialize(self.days))
+        """The same table, with :attr:`days` computed once for use by several actions."""
+        return replace(self, stored_days=materialize(self.days))
+
+    def _spine(self) -> Column:
+        pairs = [{"trade_date": day, "source": source} for day, source in self.sources.items()]
+        return literal(pairs, "array<struct<trade_date:date,source:date>>")
+
+    def _market_days(self) -> DataFrame:
+        market = self.market.withColumnRenamed("trade_date", "source")
+        days = market.sparkSession.tvf.inline(self._spine()).join(market, "source", "left")
+        is_own = F.col("source") == F.col("trade_date")
+        return days.withColumns(
+            {name: F.when(is_own, F.col(name)).otherwise(own) for name, own in calendar_features().items()}
+        )
+
+    def _vector(self, of_companies: str) -> str:
+        volume, route, rolling = (", ".join(names) for names in (VOLUME_FEATURES, ROUTE_FEATURES, self.rolling))
+        shares = f"coalesce(shares, array_repeat(double(NULL), {len(self.products)}))"
+        return f"concat(array({volume}), {shares}, array({route}), {of_companies}, array({rolling}))"
 
 
 def build_features(
     history: History,
     products: Sequence[str] | None = None,
     between: tuple[date, date] | None = None,
-    rank_before: date | None = None,
+    companies: Collection[str] | None = None,
+    future_days: Sequence[date] = (),
+    chosen_before: date | None = None,
 ) -> FeatureTable:
     """Build the features of every calendar day. They describe the day itself, and so reveal its label.
 
-    ``products`` get a share each; by default the top five, ranked over all rows or those dated ``rank_before`` a day.
-    ``between`` limits the table to a range of days, both ends included: the values are those of the full table,
-    but only the days that they depend on go through the market join.
+    ``products`` get a share each, by default the top five, and ``companies`` six features each, by default all. The
+    defaults go by all rows, or by those dated ``chosen_before`` a day. Other companies still count in daily values.
+    Each of the ``future_days`` is added to the history with a copy of its last row.
+
+    ``between`` limits the table to a range of days, both ends included. The values are those of the full table, but
+    the days that they depend on are copied out of the history once, and all further work reads that excerpt.
     """
+    known_until = history.activity.calendar.last if future_days else date.max
+    early = F.col("trade_date") < chosen_before if chosen_before else F.lit(True)
+    wanted = F.col("trade_date").between(*between) if between else F.lit(True)
+    if between:
+        products = top_product_names(merged_totals(history).where(early)) if products is None else products
+        near = _days_behind(history.activity, *between)
+        history = history.excerpt(near)
+    history = (extend_to_dates(history, future_days) if future_days else history).with_quote_counts()
+    activity = history.activity
 
     def by_route() -> tuple[DataFrame, list[str]]:
-        if products is not None:
-            digest, chosen = market_digest(history.between(*between) if between else history), list(products)
-        else:
-            digest = materialize(market_digest(history))
-            chosen = top_product_names(digest.where(F.col("trade_date") < rank_before) if rank_before else digest)
+        digest = materialize(market_digest(history)) if products is None else market_digest(history).where(wanted)
+        chosen = top_product_names(digest.where(early)) if products is None else list(products)
         return materialize(daily_features(digest, chosen)), chosen
 
     def by_company() -> DataFrame:
-        trends = _trends_around(history, *between) if between else company_day_trends(history)
-        known_until = history.known.activity.calendar.last if isinstance(history, ExtendedHistory) else date.max
-        panel = company_day_panel(with_days_to_last(trends, known_until), history.activity.calendar)
-        return materialize(panel.where(wanted).groupBy("trade_date").agg(company_entries(), *rolling_means()))
-
-    activity, wanted = history.activity, F.col("trade_date").between(*between) if between else F.lit(True)
-    (daily, chosen), per_company, companies = concurrently(by_route, by_company, activity.companies)
-    names = feature_names(chosen, companies)
-    of_company = ", ".join(f"entry.{name}" for name in COMPANY_FEATURES)
-    vector = f"""concat(
-        array({", ".join(VOLUME_FEATURES)}), shares, array({", ".join(ROUTE_FEATURES)}),
-        flatten(transform(entries, entry -> array({of_company}))), array({", ".join(ROLLING_FEATURES)}))"""
-    days = densify_calendar(daily.join(per_company, "trade_date"), activity.calendar).selectExpr(
-        "trade_date",
-        "IF(observed, filter(entries, entry -> entry.sold = 1).company, array()) AS sellers",
-        f"IF(observed, {vector}, array_repeat(double(NULL), {len(names)})) AS features",
+        trends = company_day_trends(history)
+        if between:
+            far = activity.days.where(~among_days("trade_date", [*near, *future_days]))
+            trends = trends.unionByName(far.withColumnRenamed("n_trades", "n_rows"), allowMissingColumns=True)
+        return materialize(with_dominance(with_days_to_last(trends, known_until)))
+
+    (daily, chosen), trends = concurrently(by_route, by_company)
+    is_listed = named_among(companies)
+    featured = activity.days.where(is_listed & early).select("company").distinct()
+    own = trends.join(featured, "company", "left_semi") if chosen_before else trends.where(is_listed)
+    recency = company_sale_recency(own.select("trade_date", "company", "amount", "sold", "dominant"), activity.calendar)
+    return FeatureTable(
+        market=daily.join(trends.where(wanted).groupBy("trade_date").agg(*rolling_means()), "trade_date"),
+        panel=with_recent_amount(recency).fillna({"dominant": 0}).where(wanted),
+        sales=activity.sales().where(is_listed & wanted),
+        companies=Companies(featured),
+        products=chosen,
+        activity=activity,
+        sources={day: day for day in activity.calendar.days(*between or ())},
     )
-    return FeatureTable(days.where(wanted), names, chosen, activity)
 
 
-def _trends_around(history: History, first: date, last: date) -> DataFrame:
-    """Company-day trends that are right for a range of days. Of far days they tell only who traded and who sold."""
-    activity = history.activity
+def named_among(companies: Collection[str] | None) -> Column:
+    """Whether a row's company is one of these, or without a list, whether it has one at all."""
+    return F.isnotnull("company") if companies is None else F.array_contains(text_array(companies), F.col("company"))
+
+
+def _days_behind(activity: Activity, first: date, last: date) -> set[date]:
+    """The days whose rows the features of a range depend on. Of all others it matters only who traded and who sold.
+
+    A future day repeats a row of the last known one, so it depends on no more than that day does.
+    """
+    first = min(first, activity.calendar.last)
     backwards = "OVER (PARTITION BY company ORDER BY trade_date DESC)"
     before = f"IF(trade_date < DATE '{first}', n_trades, 0)"
     latest, gap = f"max(trade_date) {backwards} AS latest", f"sum({before}) {backwards} - {before} AS gap"
     distances = activity.days.where(F.col("trade_date") <= last).selectExpr("trade_date", latest, gap)
     in_row_windows = distances.where(f"latest >= DATE '{first}' AND gap < {LONG_WINDOW - 1}")
     in_day_windows = [day for day in activity.calendar.observed if day < first][1 - RECENT_DAYS :]
-    near = distinct_days(in_row_windows).union(in_day_windows)
-    far = activity.days.where(~among_days("trade_date", near)).withColumnRenamed("n_trades", "n_rows")
-    return company_day_trends(history.on_days(near)).unionByName(far, allowMissingColumns=True)
+    return distinct_days(in_row_windows).union(in_day_windows)
 
 
 def future_features(history: History, days_ahead: int = 1) -> FeatureTable:
@@ -157,8 +230,8 @@ def future_features(history: History, days_ahead: int = 1) -> FeatureTable:
     if not calendar.observed:
         return build_features(history)
     target = calendar.ahead(days_ahead)
-    extended = extend_to_dates(history, [target])
-    return build_features(extended, top_product_names(merged_totals(extended)), between=(target, target))
+    products = top_product_names(merged_totals(extend_to_dates(history, [target])))
+    return build_features(history, products, (target, target), future_days=[target])
 
 
 def lagged_features(history: History, test_share: float = TEST_SHARE, days_ahead: int = 0) -> FeatureTable:
@@ -169,20 +242,6 @@ def lagged_features(history: History, test_share: float = TEST_SHARE, days_ahead
     days, and ``avg_days_to_last``, which looks ahead, is dropped.
     """
     calendar = history.activity.calendar
-    test_start = calendar.holdout(test_share).train_end if calendar.observed else None
-    table = build_features(history, rank_before=test_start)
-    names = feature_names(table.products, table.activity.companies(test_start))
-    table = table.select([name for name in names if name != "avg_days_to_last"]).stored()
-
-    covered = Calendar((*calendar.observed, calendar.ahead(days_ahead))) if days_ahead else calendar
-    steps = [{"day": day, "until": until} for day, until in pairwise(covered.observed)]
-    spans = table.days.sparkSession.tvf.inline(literal(steps, "array<struct<day:date,until:date>>"))
-    carried = spans.join(table.days, F.col("day") == F.col("trade_date")).selectExpr(
-        "explode(sequence(day + 1, until)) AS trade_date", "features"
-    )
-    days = carried.join(table.days.drop("features"), "trade_date", "full").selectExpr(
-        "trade_date",
-        "coalesce(sellers, array()) AS sellers",
-        f"coalesce(features, array_repeat(double(NULL), {len(table.names)})) AS features",
-    )
-    return replace(table, days=days).with_own_calendar()
+    table = build_features(history, chosen_before=calendar.holdout(test_share).train_end if calendar.observed else None)
+    backward_looking = tuple(name for name in ROLLING_FEATURES if name != "avg_days_to_last")
+    return replace(table, sources=calendar.last_known_days(days_ahead), rolling=backward_looking)

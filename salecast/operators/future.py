@@ -6,9 +6,8 @@ The assumption is the plainest one: a future day consists of one repeat of the l
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,34 +16,19 @@ from salecast.errors import DateError
 from salecast.functions.values import literal, sold
 from salecast.operators.activity import Activity
 from salecast.operators.calendar import Calendar
-from salecast.operators.market import QUOTE_NAMES, History, merged_rows
+from salecast.operators.market import History, merged_name, merged_rows
 from salecast.runtime import materialize
 
 
-@dataclass(frozen=True, kw_only=True)
-class ExtendedHistory(History):
-    """The ``known`` history plus the trades ``copies``, one on each of ``future_days``."""
-
-    known: History
-    copies: DataFrame
-    future_days: tuple[date, ...]
-
-    @cached_property
-    def activity(self) -> Activity:
-        """The known activity plus that of the copies, without scanning the trades again."""
-        known = self.known.activity
-        added = self.copies.select("trade_date", "company", F.lit(1).alias("n_trades"), sold().alias("sold"))
-        return Activity(known.days.unionByName(added), Calendar(known.calendar.observed + self.future_days))
-
-
 def latest_row(history: History) -> DataFrame:
     """The last dated merged row, in the order of day, trade ids and quote ids."""
     day = history.on_days(history.activity.calendar.observed[-1:])
     trade = day.trades.orderBy(*map(F.desc, history.trade_ids)).limit(1)
-    return merged_rows(day.with_rows(trade, day.quotes)).orderBy(*map(F.desc, history.quote_ids)).limit(1)
+    rows = merged_rows(day.with_rows(trade, day.quotes))
+    return rows.orderBy(*map(F.desc, history.trade_ids + history.quote_ids)).limit(1)
 
 
-def extend_to_dates(history: History, days: Sequence[date]) -> ExtendedHistory:
+def extend_to_dates(history: History, days: Sequence[date]) -> History:
     """Add to each of ``days`` a copy of the last trade and of its last quote, which merge into exactly one row.
 
     Quotes that are already dated after the last trade are set aside, or they would multiply the copy.
@@ -53,19 +37,13 @@ def extend_to_dates(history: History, days: Sequence[date]) -> ExtendedHistory:
     if days and days[0] <= last:
         raise DateError(f"{days[0]} is not after the last day with trades, {last}.")
     row = materialize(latest_row(history)).withColumn("trade_date", F.explode(literal(days, "array<date>")))
-    trades = row.selectExpr(*history.trades.columns)
-    quotes = row.dropna(subset=history.quote_ids).selectExpr(
-        *(f"{QUOTE_NAMES.get(name, name)} AS {name}" for name in history.quotes.columns)
-    )
-    return ExtendedHistory(
-        history.trades.unionByName(trades),
-        history.quotes.where(f"quote_date IS NULL OR quote_date <= DATE '{last}'").unionByName(quotes),
-        history.trade_ids,
-        history.quote_ids,
-        known=history,
-        copies=trades,
-        future_days=days,
-    )
+    copies, quotes, known = row.selectExpr(*history.trades.columns), history.quotes, history.activity
+    if quotes is not None:
+        copied = row.dropna(subset=history.quote_ids).select(*map(merged_name, quotes.columns))
+        quotes = quotes.where(f"quote_date IS NULL OR quote_date <= DATE '{last}'").union(copied)
+    added = copies.select("trade_date", "company", F.lit(1).alias("n_trades"), sold().alias("sold"))
+    activity = Activity(known.days.unionByName(added), Calendar(known.calendar.observed + days))
+    return replace(history.with_rows(history.trades.unionByName(copies), quotes), known_activity=activity)
 
 
 def extended_rows(history: History, days_ahead: int = 1) -> DataFrame:

@@ -10,17 +10,20 @@ figures from per-key counts, so their cost is linear in the inputs even when bot
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salecast.functions.values import among_days
 from salecast.operators.activity import Activity
-from salecast.operators.skew import KEY, Side, balanced_join, find_hot_keys
-from salecast.sources.schemas import conform
+from salecast.operators.sampling import Sample, draw_sample
+from salecast.operators.skew import KEY, Side, balanced_join, find_hot_keys, may_be_skewed
+from salecast.runtime import broadcast_if_small, concurrently, materialize
+from salecast.sources import schemas
+from salecast.sources.schemas import conform, conform_sheet
 from salecast.sources.tables import read_table
 
 MARKET_KEY = ("trade_date", "product", "origin_city", "origin_state")
@@ -31,8 +34,18 @@ QUOTE_NAMES = {
     "price": "market_price",
     "loaded_at": "quote_loaded_at",
 }
-# The columns of merged_totals that add up across keys.
-MEASURES = ("n_rows", "n_sales", "n_amounts", "amount", "n_prices", "price_sum", "n_spreads", "spread_sum")
+# The columns of merged_totals that add up across keys, and what each is in terms of merged rows.
+_MEASURES = {
+    "n_rows": "count(*)",
+    "n_sales": "count_if(amount > 0)",
+    "n_amounts": "count(amount)",
+    "amount": "sum(amount)",
+    "n_prices": "count(price)",
+    "price_sum": "sum(price)",
+    "n_spreads": "count(price - cbot)",
+    "spread_sum": "sum(price - cbot)",
+}
+MEASURES = tuple(_MEASURES)
 
 
 @dataclass(frozen=True)
@@ -40,19 +53,38 @@ class History:
     """Trades and quotes, not yet joined.
 
     The id columns identify a row and order the rows of one day. ``also_on`` names further columns that must match.
+    Without ``quotes``, the trades are merged rows already, and each counts once.
     """
 
     trades: DataFrame
-    quotes: DataFrame
+    quotes: DataFrame | None
     trade_ids: tuple[str, ...] = ("txn_id",)
     quote_ids: tuple[str, ...] = ("quote_id",)
     also_on: tuple[str, ...] = ()
+    known_activity: Activity | None = None
+    quote_counts: DataFrame | None = None
 
     @staticmethod
     def of(trades: DataFrame, quotes: DataFrame) -> History:
         """Check and clean two DataFrames from any source."""
         return History(conform(trades, "trades"), conform(quotes, "market_quotes"))
 
+    @staticmethod
+    def of_sheets(trade_sheet: DataFrame, market_sheet: DataFrame) -> History:
+        """Check two tables with the sheets' own headers, in any case, and store them with ids in their row order."""
+        trades = conform_sheet(trade_sheet, "The trade sheet", schemas.TRADE_SHEET)
+        quotes = conform_sheet(market_sheet, "The market sheet", schemas.MARKET_SHEET)
+        row_id = F.monotonically_increasing_id()
+        return History(*_stored(trades.withColumn("txn_id", row_id), quotes.withColumn("quote_id", row_id)))
+
+    @staticmethod
+    def of_merged(rows: DataFrame) -> History:
+        """Check and clean merged rows that carry the ids of their trades and quotes, or of their workbook lines."""
+        names = set(schemas.normalize_columns(rows).columns)
+        ids = max(schemas.MERGED_IDS, key=lambda ids: (names.issuperset(ids), len(names.intersection(ids))))
+        needed = {**dict.fromkeys(ids, "bigint"), **schemas.MERGED_ROW}
+        return History(conform(rows, "The merged table", needed), None, trade_ids=ids, quote_ids=())
+
     @staticmethod
     def read(spark: SparkSession, data_dir: str) -> History:
         """Read both tables from a data folder."""
@@ -61,36 +93,78 @@ class History:
     @cached_property
     def activity(self) -> Activity:
         """Who traded and sold on which day; computed on first use."""
-        return Activity.of(self.trades)
+        return self.known_activity or Activity.of(self.trades)
+
+    @cached_property
+    def trade_sample(self) -> Sample:
+        """One stored sample, for both the hot keys and the boundaries of blocks; drawn on first use."""
+        rows, fraction = draw_sample(self.trades)
+        needed = {*MARKET_KEY, *self.also_on, *self.trade_ids, "company"}
+        return Sample(materialize(rows.select([name for name in rows.columns if name in needed])), fraction)
 
     @cached_property
     def hot_trade_keys(self) -> dict[Row, int]:
         """The join keys with too many trades for one task; searched on first use."""
-        return find_hot_keys(_keyed_trades(self))
+        return find_hot_keys(_keyed(self.trade_sample.rows, self.also_on)) if may_be_skewed(self.trades) else {}
 
     @cached_property
     def hot_quote_keys(self) -> dict[Row, int]:
         """The join keys with too many quotes for one task; searched on first use."""
-        return find_hot_keys(_keyed_quotes(self))
+        if self.quote_counts is not None:
+            return find_hot_keys(self.quote_counts, "n_rows")
+        return find_hot_keys(draw_sample(_keyed_quotes(self)).rows) if self._has_many_quotes() else {}
 
-    def with_rows(self, trades: DataFrame, quotes: DataFrame) -> History:
+    def with_rows(self, trades: DataFrame, quotes: DataFrame | None) -> History:
         """A history of other rows with the same id and key columns."""
-        return History(trades, quotes, self.trade_ids, self.quote_ids, self.also_on)
+        counts = self.quote_counts if quotes is self.quotes else None
+        return replace(self, trades=trades, quotes=quotes, known_activity=None, quote_counts=counts)
 
-    def on_days(self, days: Collection[date | None]) -> History:
-        """The part dated on ``days``. Both scans skip the rest, and no match is lost, as the day is in the key."""
-        trades, quotes = among_days("trade_date", days), among_days("quote_date", days)
-        return self.with_rows(self.trades.where(trades), self.quotes.where(quotes))
+    def with_quote_counts(self) -> History:
+        """For a job that needs both the hot keys and the quotes per key: count once, in place of a sample."""
+        counts = materialize(_count_quotes(self)) if self._has_many_quotes() else None
+        return replace(self, known_activity=self.activity, quote_counts=counts)
 
-    def between(self, first: date, last: date) -> History:
-        """The part dated from ``first`` to ``last``, both included."""
-        trades, quotes = F.col("trade_date").between(first, last), F.col("quote_date").between(first, last)
-        return self.with_rows(self.trades.where(trades), self.quotes.where(quotes))
+    def dated(self) -> History:
+        """The history without its undated trades."""
+        return self.with_rows(self.trades.where("trade_date IS NOT NULL"), self.quotes)
+
+    def on_days(self, days: Collection[date | None]) -> History:
+        """The part dated on ``days``. No match is lost, as the day is in the key."""
+        return self._where(among_days("trade_date", days), among_days("quote_date", days))
 
     def of_product(self, product: str) -> History:
         """The part that concerns one product."""
         wanted = F.col("product") == product
-        return self.with_rows(self.trades.where(wanted), self.quotes.where(wanted))
+        return self._where(wanted, wanted)
+
+    def excerpt(self, days: Collection[date]) -> History:
+        """A stored copy of what the features read of some days. Its activity is still that of the whole history."""
+        part, needed = self.on_days(days), {*schemas.MERGED_ROW, *self.trade_ids, *self.quote_ids, *self.also_on}
+        trades, quotes = part.trades.select([name for name in part.trades.columns if name in needed]), part.quotes
+        if quotes is not None:
+            quotes = quotes.select([name for name in quotes.columns if merged_name(name) in needed])
+        return replace(self.with_rows(*_stored(trades, quotes)), known_activity=self.activity)
+
+    def without_idle_quotes(self) -> History:
+        """Leave out the quotes that no trade matches, which spares their shuffle if the trades are few."""
+        keys = broadcast_if_small(materialize(_keyed_trades(self).select(KEY).distinct()))
+        key = F.struct(F.col("quote_date").alias("trade_date"), *MARKET_KEY[1:], *self.also_on)
+        return self.with_rows(self.trades, self.quotes.join(keys, key == F.col(KEY), "left_semi"))
+
+    def _where(self, trades: Column, quotes: Column) -> History:
+        return self.with_rows(self.trades.where(trades), None if self.quotes is None else self.quotes.where(quotes))
+
+    def _has_many_quotes(self) -> bool:
+        return self.quotes is not None and may_be_skewed(self.quotes)
+
+
+def merged_name(quote_column: str) -> str:
+    """What a column of a quote is called in a merged row."""
+    return QUOTE_NAMES.get(quote_column, quote_column)
+
+
+def _stored(trades: DataFrame, quotes: DataFrame | None) -> list[DataFrame | None]:
+    return concurrently(lambda: materialize(trades), lambda: None if quotes is None else materialize(quotes))
 
 
 def _keyed(rows: DataFrame, also_on: Sequence[str]) -> DataFrame:
@@ -107,12 +181,20 @@ def _keyed_quotes(history: History) -> DataFrame:
     return _keyed(history.quotes.withColumnsRenamed(QUOTE_NAMES), history.also_on)
 
 
+def _count_quotes(history: History) -> DataFrame:
+    if history.quote_counts is not None:
+        return history.quote_counts
+    return _keyed_quotes(history).groupBy(KEY).agg(F.count("*").alias("n_rows"))
+
+
 def _unkeyed(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"{KEY}.*", f"* EXCEPT ({KEY})")
 
 
 def merged_rows(history: History, how: str = "left") -> DataFrame:
     """One row per trade and matching quote. With ``how='inner'``, trades without a quote are left out."""
+    if history.quotes is None:
+        return history.trades
     trades = Side(_keyed_trades(history), history.hot_trade_keys, history.trade_ids)
     quotes = Side(_keyed_quotes(history), history.hot_quote_keys, history.quote_ids)
     return _unkeyed(balanced_join(trades, quotes, how))
@@ -120,17 +202,21 @@ def merged_rows(history: History, how: str = "left") -> DataFrame:
 
 def weighted_trades(history: History) -> DataFrame:
     """One row per trade, with ``n_rows``: the number of merged rows that it stands for."""
+    if history.quotes is None:
+        return history.trades.withColumn("n_rows", F.lit(1).cast("bigint"))
     trades = Side(_keyed_trades(history), history.hot_trade_keys, history.trade_ids)
-    counts = Side(_keyed_quotes(history).groupBy(KEY).agg(F.count("*").alias("n_rows")))
-    return _unkeyed(balanced_join(trades, counts, "left")).fillna({"n_rows": 1})
+    return _unkeyed(balanced_join(trades, Side(_count_quotes(history)), "left")).fillna({"n_rows": 1})
 
 
 def merged_totals(history: History, by_trade: Sequence[str] = (), by_quote: Sequence[str] = ()) -> DataFrame:
     """The ``MEASURES`` of the merged rows per join key, optionally split by more columns of either side.
 
     Both sides are aggregated before they meet. ``n_trades``, ``trade_amount`` and ``n_quotes`` describe the two
-    sides as they were before the join.
+    sides as they were before the join, and so are absent if the history is merged already.
     """
+    if history.quotes is None:
+        measures = (F.expr(f"{total} AS {name}") for name, total in _MEASURES.items())
+        return history.trades.groupBy(*MARKET_KEY, *by_trade, *by_quote).agg(*measures)
     trades = (
         _keyed_trades(history)
         .groupBy(KEY, *by_trade)

@@ -70,7 +70,7 @@ def company_day_panel(company_days: DataFrame, calendar: Calendar) -> DataFrame:
 
 def company_entries() -> Column:
     """The aggregate ``entries``: a day's panel rows of named companies, in code point order."""
-    entry = f"struct(company, sold, {', '.join(COMPANY_FEATURES)})"
+    entry = f"struct(company, {', '.join(COMPANY_FEATURES)})"
     return F.expr(f"sort_array(collect_list(IF(company IS NULL, NULL, {entry}))) AS entries")
 
 

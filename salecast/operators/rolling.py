@@ -57,7 +57,7 @@ def rolling_amounts(history: History, long: int = LONG_WINDOW, short: int = SHOR
     carried = [*ids, "company", "trade_date"]
     rows = merged_rows(history).selectExpr(*carried, "amount", "1 AS n_rows")
     if not history.hot_quote_keys:
-        blocks = cut_into_blocks(rows, ["company"], order, long - 1, outline=history.trades)
+        blocks = cut_into_blocks(rows, ["company"], order, long - 1, history.trade_sample)
     else:
         # Some trades have so many quotes that blocks must be cut between the rows of one trade.
         blocks = cut_into_blocks(materialize(rows), ["company"], ["trade_date", *ids], long - 1)
@@ -74,10 +74,10 @@ def company_day_trends(history: History) -> DataFrame:
 
     The merged rows of one trade are consecutive and share its amount, so only trades are shuffled and sorted.
     """
-    history = history.with_rows(dated(history.trades), history.quotes)
+    history = history.dated()
     order = ["trade_date", *history.trade_ids]
     trades = weighted_trades(history).selectExpr("company", *order, "amount", "n_rows")
-    blocks = cut_into_blocks(trades, ["company"], order, LONG_WINDOW - 1, outline=history.trades)
+    blocks = cut_into_blocks(trades, ["company"], order, LONG_WINDOW - 1, history.trade_sample)
     rows = _slide(blocks, order, ["trade_date", "company"], LONG_WINDOW, SHORT_WINDOW)
     return rows.groupBy("trade_date", "company").agg(
         F.expr("sum(n_rows) AS n_rows"),

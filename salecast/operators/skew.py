@@ -20,13 +20,10 @@ KEY = "_key"
 
 # Below this stored size, no task can be slow enough to repay a search for hot keys.
 SKEW_SEARCH_BYTES = 8 << 20
-# Stored bytes of the build side up to which it is broadcast, and per partition up to which it is hashed.
+# Stored bytes of the build side up to which it is broadcast.
 BROADCAST_BUILD_BYTES = 512 << 10
-HASH_BUILD_BYTES = 4 << 20
 
 SHARES_PER_PARTITION = 4
-SAMPLE_BYTES_PER_SHARE = 8 << 10
-MIN_SAMPLE_FRACTION = 1e-5
 MIN_SAMPLED_ROWS = 32
 
 
@@ -39,17 +36,18 @@ class Side:
     ids: Sequence[str] = (KEY,)
 
 
-def find_hot_keys(rows: DataFrame) -> dict[Row, int]:
+def may_be_skewed(rows: DataFrame) -> bool:
+    """Whether a table is large enough to be searched for hot keys."""
+    return estimated_bytes(rows) >= SKEW_SEARCH_BYTES
+
+
+def find_hot_keys(rows: DataFrame, weight: str = "1") -> dict[Row, int]:
     """The keys that exceed a fair share of the rows, each with the number of shares that it fills.
 
-    A sample decides, which affects only the balance of a join. There cannot be more such keys than shares.
+    The rows are a sample, or stand for ``weight`` rows each. There cannot be more such keys than shares.
     """
-    size = estimated_bytes(rows)
-    if size < SKEW_SEARCH_BYTES:
-        return {}
     n_shares = SHARES_PER_PARTITION * shuffle_width(rows.sparkSession)
-    fraction = min(1.0, max(n_shares * SAMPLE_BYTES_PER_SHARE / max(size, 1), MIN_SAMPLE_FRACTION))
-    with_total = rows.select(KEY).sample(fraction, seed=0).rollup(KEY).count()
+    with_total = rows.rollup(KEY).agg(F.expr(f"sum({weight}) AS count"))
     counts = dict(with_total.orderBy(F.desc("count")).take(n_shares + 1))
     share = max(counts.pop(None, 0) / n_shares, MIN_SAMPLED_ROWS)
     return {key: math.ceil(count / share) for key, count in counts.items() if count > share}
@@ -60,9 +58,9 @@ def balanced_join(left: Side, right: Side, how: str) -> DataFrame:
 
     Cells come from a hash of the row ids, so a task that is run again sends every row to the same place.
     """
-    build_bytes = estimated_bytes(right.rows)
     if not left.hot_keys and not right.hot_keys:
-        return left.rows.join(_as_build_side(right.rows, build_bytes), KEY, how)
+        is_small = estimated_bytes(right.rows) <= BROADCAST_BUILD_BYTES
+        return left.rows.join(F.broadcast(right.rows) if is_small else right.rows, KEY, how)
 
     grids = [
         {KEY: key.asDict(), "_left_ways": left.hot_keys.get(key, 1), "_right_ways": right.hot_keys.get(key, 1)}
@@ -72,7 +70,7 @@ def balanced_join(left: Side, right: Side, how: str) -> DataFrame:
     ways = F.broadcast(left.rows.sparkSession.tvf.inline(literal(grids, f"array<{grid_type}>")))
     lines = _dealt(left, ways, "_left", "_right")
     columns = _dealt(right, ways, "_right", "_left").selectExpr("* EXCEPT (_left_ways, _right_ways)", "true AS _met")
-    joined = lines.join(_as_build_side(columns, build_bytes), [KEY, "_left_cell", "_right_cell"], how)
+    joined = lines.join(columns, [KEY, "_left_cell", "_right_cell"], how)
     # A key that is hot on the right has partners there, so an empty cell does not mean that a row is unmatched.
     kept = joined.where("_met OR _right_ways = 1")
     return kept.drop("_met", "_left_ways", "_right_ways", "_left_cell", "_right_cell")
@@ -85,10 +83,3 @@ def _dealt(side: Side, ways: DataFrame, own: str, other: str) -> DataFrame:
         f"int(pmod(xxhash64({', '.join(side.ids)}), {own}_ways)) AS {own}_cell",
         f"explode(sequence(0, {other}_ways - 1)) AS {other}_cell",
     )
-
-
-def _as_build_side(rows: DataFrame, size: int) -> DataFrame:
-    """A hash join saves sorting both sides but cannot spill, so it is asked for only where it surely fits."""
-    if size <= BROADCAST_BUILD_BYTES:
-        return F.broadcast(rows)
-    return rows.hint("shuffle_hash") if size <= HASH_BUILD_BYTES * shuffle_width(rows.sparkSession) else rows

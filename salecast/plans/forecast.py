@@ -7,20 +7,22 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salecast.errors import DateError
+from salecast.functions.values import literal
 from salecast.learning.classifiers import Classifiers
 from salecast.learning.saved import load_classifiers, score_days
 from salecast.operators.calendar import TEST_SHARE, Calendar
 from salecast.operators.features import FeatureTable, build_features
-from salecast.operators.future import extend_to_dates
 from salecast.operators.market import History
 from salecast.operators.metrics import decide_labels, micro_metrics
+from salecast.operators.replay import replayed_features
 from salecast.operators.requests import answerable, validate_requests
 from salecast.operators.score_log import prediction_rows
 from salecast.runtime import broadcast_if_small, concurrently, materialize
@@ -46,13 +48,11 @@ def _features_and_trees(
     future_days: Sequence[date] = (),
     between: tuple[date, date] | None = None,
 ) -> tuple[FeatureTable, Classifiers]:
-    """Build one feature table with the products of all wanted models, and load their trees meanwhile."""
+    """Build one feature table with the products and companies of the wanted models, and load their trees meanwhile."""
     products = sorted({product for model in wanted for product in model.products})
-
-    def features() -> FeatureTable:
-        return build_features(extend_to_dates(history, future_days) if future_days else history, products, between)
-
-    return tuple(concurrently(features, lambda: load_classifiers(models, wanted)))
+    companies = sorted({company for model in wanted for company in model.subjects})
+    features = partial(build_features, history, products, between, companies, future_days)
+    return tuple(concurrently(features, partial(load_classifiers, models, wanted)))
 
 
 def predict(history: History, models: SavedModels, first: date, last: date | None = None) -> DataFrame:
@@ -88,6 +88,17 @@ def score_history(history: History, models: SavedModels) -> DataFrame:
     return decide_labels(scores.select("trade_date", "company", "probability"))
 
 
+def replay_forecasts(history: History, models: SavedModels) -> DataFrame:
+    """The newest model's forecast for each past day from the rows dated before it, beside the real ``label``."""
+    model, calendar = models.latest, history.activity.calendar
+    features = partial(replayed_features, history, model.products, sorted(model.subjects))
+    table, classifiers = concurrently(features, partial(load_classifiers, models, [model]))
+    known_days = literal(list(calendar.last_known_days().values()), "array<date>")
+    last_known = F.get(known_days, F.datediff("trade_date", calendar.bounds()[0])).alias("last_known_date")
+    scores = score_days(table.stored(), [model], classifiers)
+    return scores.select(F.col("trade_date").alias("target_date"), "company", last_known, "probability", "label")
+
+
 def compare_models(history: History, models: SavedModels, test_share: float = TEST_SHARE) -> DataFrame:
     """Pooled hold-out metrics of every saved model, from one feature table that has the products of them all."""
     calendar, wanted = history.activity.calendar, models.all()
@@ -123,8 +134,8 @@ class Forecaster:
         _, last_day = self.calendar.bounds()
         sources = targets.select("target_date", F.least("target_date", F.date_add(last_day, 1)).alias("trade_date"))
         found = sources.distinct().join(self.table.days, "trade_date")
-        table = replace(self.table, days=found.selectExpr("target_date AS trade_date", "sellers", "features"))
-        redated = table.with_own_calendar(where=F.col("trade_date") > last_day)
+        days = found.selectExpr("target_date AS trade_date", "sellers", "features")
+        redated = self.table.with_own_calendar(days, where=F.col("trade_date") > last_day)
         return prediction_rows(score_days(redated, [self.model], self.classifiers), last_day)
 
     def serve(self, requests: DataFrame) -> DataFrame:

@@ -5,18 +5,23 @@ The day is part of the market join's key, so a new trade or quote can change the
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salecast.functions.values import among_days, literal
-from salecast.operators.calendar import distinct_days
-from salecast.operators.market import History
-from salecast.runtime import broadcast_if_small
-from salecast.sources.store import Store
+from salecast.operators.market import History, merged_rows
+from salecast.sources.store import ByDay, Store
+
+_EDITION = """struct<number:int, base:int, cutoff:timestamp_ntz, loaded_before:timestamp_ntz,
+    days:array<date>, holders:array<int>, schema:string>"""
 
 
 def loaded_before(history: History, moment: datetime) -> History:
@@ -25,53 +30,108 @@ def loaded_before(history: History, moment: datetime) -> History:
     return history.with_rows(history.trades.where(earlier), history.quotes.where(earlier))
 
 
-def _days_of(history: History, loaded_since: datetime | None = None) -> DataFrame:
-    new = f"loaded_at >= TIMESTAMP_NTZ '{loaded_since}'" if loaded_since else "true"
-    trades, quotes = history.trades.where(new), history.quotes.where(new)
-    return trades.select("trade_date").union(quotes.select("quote_date"))
+def _latest_loads(history: History, since: datetime | None) -> dict[date | None, datetime]:
+    """For each day with a trade or quote loaded at or after a moment, the last such load time."""
+    rows = history.trades.select("trade_date", "loaded_at").union(history.quotes.select("quote_date", "loaded_at"))
+    new = rows.where(f"loaded_at >= TIMESTAMP_NTZ '{since}'") if since else rows
+    return dict(new.groupBy("trade_date").agg(F.max("loaded_at")).collect())
 
 
 @dataclass(frozen=True)
+class Edition:
+    """One state of a table, with all rows ``loaded_before`` a moment. The editions ``holders`` wrote its ``days``.
+
+    It came from the edition ``base`` by applying the rows loaded since ``cutoff``.
+    """
+
+    number: int
+    base: int
+    cutoff: datetime | None
+    loaded_before: datetime | None
+    days: list[date | None]
+    holders: list[int]
+    schema: str
+
+    def days_by_holder(self) -> dict[int, list[date | None]]:
+        """The days in force, by the edition that wrote them."""
+        grouped = defaultdict(list)
+        for day, holder in zip(self.days, self.holders, strict=True):
+            grouped[holder].append(day)
+        return grouped
+
+    @property
+    def touched(self) -> list[date | None]:
+        """The days that this edition replaced."""
+        return self.days_by_holder()[self.number]
+
+
+@dataclass
 class DayTable:
     """A stored table that ``derive`` computes from a history, and that is replaced day by day.
 
-    Each *edition* adds the new rows of its days to ``NAME``, and a short table ``NAME_days`` that tells which
-    edition holds each day. Both appear at once, so a stopped refresh changes nothing, and a repeated one writes
-    the same rows again.
+    Each edition adds the new rows of its days to ``NAME`` and its description to ``NAME_editions``. Both appear at
+    once, so a stopped refresh changes nothing. A table with many rows a day should have a ``folder_per_day``; then
+    reading it never opens a replaced day's files.
     """
 
     store: Store
     name: str
     derive: Callable[[History], DataFrame]
+    folder_per_day: bool = False
 
-    def create(self, history: History) -> None:
-        """Write the whole table as edition 0, unless an earlier run has done so."""
-        if not self.store.loads(self.name):
-            self._add(history, _days_of(history).distinct())
+    @cached_property
+    def newest(self) -> Edition | None:
+        """The edition in force, if there is one."""
+        numbers = self.store.loads(f"{self.name}_editions")
+        return self.edition(numbers[-1]) if numbers else None
 
-    def refresh(self, history: History, loaded_since: datetime) -> set[date | None]:
-        """Replace the days that have a trade or quote loaded at or after a UTC moment, and return those days."""
-        touched = distinct_days(_days_of(history, loaded_since))
-        days = self.store.spark.tvf.explode(literal(list(touched), "array<date>")).toDF("trade_date")
-        self._add(history.on_days(touched), days)
-        return touched
+    def edition(self, number: int) -> Edition:
+        """The description of an edition."""
+        return Edition(**self.store.read(f"{self.name}_editions", [number]).first().asDict())
 
-    def read(self, as_of: int = -1) -> DataFrame:
+    def create(self, history: History) -> None:
+        """Write the whole table as edition 0, unless an earlier run has done so."""
+        if not self.newest:
+            self._add(history, _latest_loads(history, None), base=0, cutoff=None)
+
+    def refresh(self, history: History, cutoff: datetime | None = None) -> Edition:
+        """Replace the days that have a trade or quote loaded after all those that the table has seen.
+
+        An earlier ``cutoff``, in UTC, also takes the rows loaded since then. With neither that nor new rows, the last
+        edition stays in force. An update that is applied again keeps its base, and so reports the same changes.
+        """
+        last = self.newest
+        since = cutoff or last.loaded_before
+        loads = _latest_loads(history, last.loaded_before and min(since, last.loaded_before))
+        if loads or cutoff or not last.number:
+            self._add(history.on_days(loads), loads, last.base if since == last.cutoff else last.number, since)
+        return self.newest
+
+    def read(self, edition: Edition | None = None) -> DataFrame:
         """The table as the newest edition, or an earlier one, left it. ``edition`` tells which one wrote a row."""
-        editions = self.store.loads(self.name)
-        editions = editions[: editions.index(editions[as_of]) + 1]
-        current = self.store.read(f"{self.name}_days", editions[-1:]).selectExpr("struct(trade_date, edition) AS held")
-        in_force = F.struct("trade_date", "edition") == F.col("held")
-        return self.store.read(self.name, editions).join(broadcast_if_small(current), in_force, "left_semi")
-
-    def _add(self, history: History, days: DataFrame) -> None:
-        edition = F.lit(len(self.store.loads(self.name)))
-        days = days.withColumn("edition", edition)
-        if (earlier := self.store.newest(f"{self.name}_days")) is not None:
-            days = days.unionByName(earlier).groupBy("trade_date").agg(F.max("edition").alias("edition"))
-        # Sorted files let a reader skip the days that it does not want.
-        rows = self.derive(history).withColumn("edition", edition).sortWithinPartitions("trade_date")
-        self.store.add({self.name: rows, f"{self.name}_days": days})
+        edition = edition or self.newest
+        in_force = edition.days_by_holder() or {edition.number: []}
+        if self.folder_per_day:
+            return self.store.read_days(self.name, in_force, StructType.fromJson(json.loads(edition.schema)))
+        held = (F.when(F.col("edition") == holder, among_days("trade_date", days)) for holder, days in in_force.items())
+        return self.store.read(self.name, in_force).where(F.coalesce(*held))
+
+    def _add(self, history: History, loads: dict[date | None, datetime], base: int, cutoff: datetime | None) -> None:
+        last = self.newest or Edition(-1, 0, None, None, [], [], "")
+        number = last.number + 1
+        holders = dict(zip(last.days, last.holders, strict=True)) | dict.fromkeys(loads, number)
+        seen = [moment + timedelta(microseconds=1) for moment in loads.values()]
+        mark = max(filter(None, [*seen, last.loaded_before]), default=None)
+        rows = self.derive(history).withColumn("edition", F.lit(number))
+        edition = Edition(number, base, cutoff, mark, list(holders), list(holders.values()), rows.schema.json())
+        described = self.store.spark.tvf.inline(literal([vars(edition)], f"array<{_EDITION}>"))
+        self.store.add({self.name: ByDay(rows) if self.folder_per_day else rows, f"{self.name}_editions": described})
+        self.newest = edition
+
+
+def merged_day_table(store: Store) -> DayTable:
+    """The merged rows of a store, ``merged_history``."""
+    return DayTable(store, "merged_history", merged_rows, folder_per_day=True)
 
 
 def row_outcomes(

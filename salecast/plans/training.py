@@ -62,6 +62,10 @@ class TrainingRun:
         columns = "company", "n_positive AS train_sale_days", "test_sale_days", "threshold", "f1 AS train_f1"
         return materialize(tuned.join(held_out, "company").selectExpr(*columns))
 
+    def holdout_metrics(self, *by: str) -> DataFrame:
+        """The final model's hits and rates on the test days."""
+        return micro_metrics(decide_labels(self._scores.where(f"{_FINAL} AND NOT is_train")), *by)
+
     def report(self) -> DataFrame:
         """Targets, fold metrics and thresholds, hold-out metrics, final thresholds and importances in one table."""
         spark, thresholds = self.classifiers.table.sparkSession, self.thresholds

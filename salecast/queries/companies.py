@@ -150,7 +150,8 @@ def company_features_wide(spark: SparkSession, data_dir: str, output_dir: str |
     """The six company features as lists, one row per day. Also stores them as named columns, ``company_features``."""
     totals = activity.Activity.from_days(company_daily_totals(spark, data_dir))
     lists = materialize(panel.company_feature_lists(panel.company_day_panel(totals.days, totals.calendar)))
-    columns = panel.company_feature_columns(lists, totals.companies())
+    any_day = lists.select("companies").first()
+    columns = panel.company_feature_columns(lists, any_day.companies if any_day else [])
     output_store(spark, output_dir).add({"company_features": columns})
     return lists
 

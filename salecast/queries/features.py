@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salecast.operators import activity, features
 from salecast.operators.market import History
-from salecast.queries.outputs import output_store
+from salecast.plans import merged
+from salecast.queries import ingest
+from salecast.queries.outputs import output_folder, output_store
 from salecast.queries.shared_sql import CALENDAR, FEATURES, KNOWN_HISTORY, NEXT_DAY_HISTORY, SALES, TOP_PRODUCTS
 from salecast.sources.tables import read_table
 
@@ -31,14 +33,19 @@ def _activity(spark: SparkSession, data_dir: str) -> activity.Activity:
 
 def build_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every feature of every calendar day, in long form. Also stores the wide table, ``features``."""
-    table = features.build_features(History.read(spark, data_dir)).stored()
-    output_store(spark, output_dir).add({"features": table.wide()})
-    return table.long()
+    return merged.store_features(History.read(spark, data_dir), output_folder(spark, output_dir)).long()
 
 
 BUILD_FEATURES_SQL = f"WITH {_DENSE_FEATURES} SELECT trade_date, feature, value FROM dense"
 
 
+def features_from_merged_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the merged rows of the workbooks, then build and store the features from that table alone."""
+    folder = output_folder(spark, output_dir)
+    ingest.merge_workbooks(spark, data_dir, folder)
+    return merged.features_from_merged(spark, folder, folder).long()
+
+
 def build_training_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each day's feature vector, label vector and side of the split. The table ``layout`` names their elements."""
     table = features.build_features(History.read(spark, data_dir))

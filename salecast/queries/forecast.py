@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from salecast.operators.calendar import Calendar, dated
 from salecast.operators.daily import top_products
 from salecast.operators.features import build_features
 from salecast.operators.market import History, merged_totals
+from salecast.operators.metrics import decide_labels, micro_metrics
 from salecast.operators.requests import refused, validate_requests
 from salecast.plans import forecast
 from salecast.plans.ingest import workbook_history
@@ -30,6 +34,7 @@ from salecast.queries.shared_sql import (
     SALES,
     TOP_PRODUCTS,
 )
+from salecast.runtime import materialize
 from salecast.sources.models import SavedModels
 from salecast.sources.tables import read_table
 
@@ -106,7 +111,7 @@ FROM today FULL JOIN saved USING (kind, subject)"""
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar day's features in the order that the newest saved model was trained on."""
     model = SavedModels(spark, data_dir).latest
-    table = build_features(History.read(spark, data_dir), model.products)
+    table = build_features(History.read(spark, data_dir), model.products, companies=sorted(model.subjects))
     return table.days.select("trade_date", saved.model_inputs(table, model).alias("features"))
 
 
@@ -144,18 +149,22 @@ SELECT model_id, model_name, count(label) AS n_scores, {HITS_AND_RATES}
 FROM models LEFT JOIN decisions USING (model_id) GROUP BY model_id, model_name"""
 
 
-def _predict(history: History, data_dir: str, output_dir: str | None, date_text: str | None, ahead: int) -> DataFrame:
-    spark = history.trades.sparkSession
-    target = history.activity.calendar.ahead(ahead) if date_text is None else forecast.parse_target_date(date_text)
-    folder = f"{output_folder(spark, output_dir)}/predictions"
-    return forecast.predict_and_write(history, SavedModels(spark, data_dir), folder, target)
+def _predict(
+    read_history: Callable[[], History], models: SavedModels, output_dir: str | None, date_text: str | None, ahead: int
+) -> DataFrame:
+    """Check the date and find the model before any trade is read."""
+    target = None if date_text is None else forecast.parse_target_date(date_text)
+    models.require_latest()
+    history, folder = read_history(), f"{output_folder(models.spark, output_dir)}/predictions"
+    return forecast.predict_and_write(history, models, folder, target or history.activity.calendar.ahead(ahead))
 
 
 def predict_historical_date(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, date_text: str | None = None
 ) -> DataFrame:
     """Write and return the predictions for a day given as YYYY-MM-DD, by default the last one with trades."""
-    return _predict(History.read(spark, data_dir), data_dir, output_dir, date_text, ahead=0)
+    read_history = partial(History.read, spark, data_dir)
+    return _predict(read_history, SavedModels(spark, data_dir), output_dir, date_text, ahead=0)
 
 
 PREDICT_HISTORICAL_DATE_SQL = f"""
@@ -169,7 +178,8 @@ def predict_future_date(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, date_text: str | None = None
 ) -> DataFrame:
     """Write and return the predictions for a day given as YYYY-MM-DD, by default the one after the history."""
-    return _predict(History.read(spark, data_dir), data_dir, output_dir, date_text, ahead=1)
+    read_history = partial(History.read, spark, data_dir)
+    return _predict(read_history, SavedModels(spark, data_dir), output_dir, date_text, ahead=1)
 
 
 PREDICT_FUTURE_DATE_SQL = f"""
@@ -183,8 +193,15 @@ def predict_from_workbooks(
 ) -> DataFrame:
     """:func:`predict_future_date` on the history that the workbooks hold."""
     store = output_store(spark, output_dir)
-    history = workbook_history(read_table(spark, data_dir, "workbooks"), store)
-    return _predict(history, data_dir, store.folder, date_text, ahead=1)
+    read_history = partial(workbook_history, read_table(spark, data_dir, "workbooks"), store)
+    return _predict(read_history, SavedModels(spark, data_dir), store.folder, date_text, ahead=1)
+
+
+def replay_future_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each past day's forecast as if it were still ahead, and its outcome. Also stores ``replay_metrics``."""
+    forecasts = materialize(forecast.replay_forecasts(History.read(spark, data_dir), SavedModels(spark, data_dir)))
+    output_store(spark, output_dir).add({"replay_metrics": micro_metrics(decide_labels(forecasts))})
+    return forecasts
 
 
 def forecast_week_chained(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Queries that store a table as of a cut-off time and then bring it up to date."""
+"""Queries that store a table as of a cut-off time and then bring it up to date.
+
+Called again with the same ``output_dir``, each applies what was loaded since its last run and reports only that.
+"""
 
 from __future__ import annotations
 
@@ -8,23 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salecast.operators.daily import daily_summary
 from salecast.operators.market import History, merged_rows
-from salecast.plans.refresh import DayTable, loaded_before, row_outcomes
+from salecast.plans.refresh import DayTable, Edition, loaded_before, merged_day_table, row_outcomes
 from salecast.queries.outputs import output_store
 from salecast.queries.shared_sql import DAILY, KNOWN_HISTORY, MERGED, SAME_KEY
 
+# Where the first run into a folder divides the history, unless it is given a cut-off.
 CUTOFF = datetime(2024, 10, 1)
 
 
+def _bring_up_to_date(table: DayTable, history: History, cutoff: datetime | None) -> Edition:
+    if not table.newest:
+        cutoff = cutoff or CUTOFF
+        table.create(loaded_before(history, cutoff))
+    return table.refresh(history, cutoff)
+
+
 def refresh_merged_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime | None = None
 ) -> DataFrame:
     """Merge the rows loaded since ``cutoff`` into a stored merged table, and tell what happened to each row."""
-    history = History.read(spark, data_dir)
-    table = DayTable(output_store(spark, output_dir), "merged_history", merged_rows)
+    table = merged_day_table(output_store(spark, output_dir))
+    edition = _bring_up_to_date(table, History.read(spark, data_dir), cutoff)
     columns = "txn_id", "quote_id", "trade_date", "company", "amount", "cbot"
-    table.create(loaded_before(history, cutoff))
-    touched = table.refresh(history, cutoff)
-    return row_outcomes(table.read(as_of=0).select(*columns), table.read().select(*columns), touched, columns[:2])
+    before, after = (table.read(one).select(*columns) for one in (table.edition(edition.base), edition))
+    return row_outcomes(before, after, edition.touched, columns[:2])
 
 
 REFRESH_MERGED_TABLE_SQL = f"""
@@ -41,15 +51,13 @@ FROM versions GROUP BY ALL"""
 
 
 def refresh_daily_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime | None = None
 ) -> DataFrame:
     """Upsert the days touched since ``cutoff`` into a stored daily summary, and return it."""
-    history = History.read(spark, data_dir)
     table = DayTable(output_store(spark, output_dir), "daily_features", daily_summary)
-    table.create(loaded_before(history, cutoff))
-    table.refresh(history, cutoff)
+    edition = _bring_up_to_date(table, History.read(spark, data_dir), cutoff)
     values = "total_amount", "n_trades", "avg_spread", "n_routes"
-    return table.read().selectExpr("trade_date", *values, "edition > 0 AS refreshed")
+    return table.read().selectExpr("trade_date", *values, f"edition = {edition.number} AS refreshed")
 
 
 REFRESH_DAILY_FEATURES_SQL = f"""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salecast.operators.market import History
-from salecast.plans import backtest, training
+from salecast.plans import backtest, merged, training
 from salecast.plans.forecast import predict_and_write
-from salecast.plans.ingest import workbook_history
+from salecast.plans.ingest import ingest_trade_lines, workbook_history
 from salecast.queries.outputs import output_folder, output_store
 from salecast.sources.models import SavedModels
 from salecast.sources.tables import read_table
@@ -22,7 +22,17 @@ def train_from_workbooks(spark: SparkSession, data_dir: str, output_dir: str | N
     """The whole training job on the history that the workbooks hold. Returns each class's final threshold."""
     store = output_store(spark, output_dir)
     history = workbook_history(read_table(spark, data_dir, "workbooks"), store)
-    return training.train(history).publish(store.folder).thresholds
+    return training.train(history.dated()).publish(store.folder).thresholds
+
+
+def train_from_sheet_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole training job on the good lines of the CSV exports. Returns each class's threshold and hold-out hits."""
+    store = output_store(spark, output_dir)
+    ingest_trade_lines(read_table(spark, data_dir, "trade_csv_lines"), store)
+    run = merged.train_from_sheets(store.read("csv_trades"), read_table(spark, data_dir, "market_quotes"), store.folder)
+    sizes = run.features.activity.days.groupBy("company").sum("n_trades").toDF("company", "n_merged")
+    classes = sizes.join(run.thresholds.drop("train_f1"), "company")
+    return classes.join(run.holdout_metrics("company").select("company", "tp", "fp", "fn"), "company")
 
 
 def train_then_predict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Collection
 from datetime import UTC, datetime, timedelta
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +33,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(located))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file, or a folder with anything in it that Spark's readers do not skip."""
+    return any(not name.startswith(("_", ".")) for name in list_names(spark, path))
+
+
+def version_of(spark: SparkSession, uris: Collection[str]) -> str:
+    """A digest of some files' names, sizes and times of change."""
+    digest = hashlib.sha256()
+    for uri in sorted(uris):
+        system, located = hadoop_path(spark, unquote(uri))
+        status = system.getFileStatus(located)
+        digest.update(f"{uri} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()[:32]
+
+
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Create an empty file, and tell whether this call was the one that created it."""
     system, located = hadoop_path(spark, path)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salecast.errors import ModelNotFoundError
+from salecast.functions.names import companies_in
 from salecast.functions.values import text_array
 from salecast.sources import files
 from salecast.sources.schemas import conform
@@ -28,6 +29,11 @@ class Manifest:
     products: list[str]
     features: list[str]
 
+    @property
+    def subjects(self) -> set[str]:
+        """The companies that the model predicts or has features of."""
+        return {*self.companies, *companies_in(self.features)}
+
     def as_row(self, spark: SparkSession) -> DataFrame:
         """This manifest as a table of one row."""
         return spark.range(1, numPartitions=1).select(
@@ -49,8 +55,7 @@ class SavedModels:
     @cached_property
     def manifests(self) -> DataFrame:
         """Every manifest, those of stray copies included."""
-        names = files.list_names(self.spark, table_path(self.folder, "saved_models"))
-        if all(name.startswith(("_", ".")) for name in names):
+        if not files.has_data(self.spark, table_path(self.folder, "saved_models")):
             raise ModelNotFoundError(f"No model has been saved in {self.folder}. Train one first.")
         return read_table(self.spark, self.folder, "saved_models")
 
@@ -68,6 +73,10 @@ class SavedModels:
             raise ModelNotFoundError(f"No model in {self.folder} has a name that starts with '{NAME_PREFIX}'.")
         return Manifest(**newest.asDict())
 
+    def require_latest(self) -> Manifest:
+        """Look for :attr:`latest` now, so that a job without a model fails before it does any work."""
+        return self.latest
+
     def all(self) -> list[Manifest]:
         """Every model's manifest, whatever its name; there is one per training run."""
         if not (rows := self.manifests.collect()):

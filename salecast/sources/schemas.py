@@ -38,6 +38,20 @@ MARKET_SHEET: Schema = {
     "cbot": "double",
 }
 
+# What the features read of a merged row, and the sets of ids that may order such rows within a day.
+MERGED_ROW: Schema = {
+    "trade_date": "date",
+    "company": "string",
+    "price": "double",
+    "amount": "double",
+    "product": "string",
+    "origin_city": "string",
+    "origin_state": "string",
+    "destination_city": "string",
+    "cbot": "double",
+}
+MERGED_IDS = (("txn_id", "quote_id"), ("file_id", "row_no", "quote_file_id", "quote_row_no"))
+
 TABLES: Mapping[str, Schema] = {
     "trades": {"txn_id": "bigint", **TRADE_SHEET, "loaded_at": "timestamp_ntz"},
     "market_quotes": {"quote_id": "bigint", **MARKET_SHEET, "loaded_at": "timestamp_ntz"},
@@ -81,13 +95,13 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name.lower().replace(" ", "_") for name in rows.columns))
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Give ``rows`` exactly the declared columns of ``table``, whatever the case of its own names.
+def conform(rows: DataFrame, table: str, schema: Schema | None = None) -> DataFrame:
+    """Give ``rows`` exactly the declared columns of ``table``, or those of ``schema``, in whatever case it has them.
 
     NaN becomes null here, once, because Spark would otherwise rank it above every number and count it as a sale.
     Timestamps become zone-less UTC, so no result depends on the session's time zone.
     """
-    rows, schema = normalize_columns(rows), TABLES[table]
+    rows, schema = normalize_columns(rows), schema or TABLES[table]
     names, types = rows.columns, dict(rows.dtypes)
     if missing := [name for name in schema if name not in names]:
         raise SchemaError(f"{table} lacks the column(s) {', '.join(missing)}; it has {', '.join(names)}.")
@@ -96,6 +110,14 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr(*(f"{_converted(name, types[name], wanted)} AS {name}" for name, wanted in schema.items()))
 
 
+def conform_sheet(rows: DataFrame, title: str, sheet: Schema) -> DataFrame:
+    """:func:`conform` for a table with a sheet's own headers, which call the day 'date' and the time 'time'."""
+    rows = normalize_columns(rows)
+    absent = [name for name in sheet if name.endswith(("_date", "_time")) and name not in rows.columns]
+    headers = {name.rpartition("_")[2] if name in absent else name: kind for name, kind in sheet.items()}
+    return conform(rows, title, headers).toDF(*sheet)
+
+
 def _converted(name: str, found: str, wanted: str) -> str:
     if (found, wanted) == ("timestamp", "timestamp_ntz"):
         return f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({name}) * INTERVAL 1 MICROSECOND"

@@ -1,21 +1,37 @@
 """Output tables that are written in numbered loads, so that a stopped or repeated job does no harm.
 
-A load writes one new Parquet folder per table, ``TABLE/load=NUMBER-ATTEMPT``, and then a marker in ``_loads``.
-Readers see marked loads only. Nothing is ever overwritten or deleted.
+A load writes one new Parquet folder per table, ``TABLE/load=NUMBER/attempt=ID-LABEL``, and then the marker
+``_loads/LABEL/ID``. Readers see marked attempts only. A table's loads are numbered without gaps, so the newest is
+found by bisection, however many there are. Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from salecast.errors import SetupError
 from salecast.runtime import concurrently
 from salecast.sources import files
 
+UNDATED = "none"
+
+
+class ByDay(NamedTuple):
+    """Rows to be stored in a folder per value of a date column, for :meth:`Store.read_days`."""
+
+    rows: DataFrame
+    column: str = "trade_date"
+
 
 @dataclass(frozen=True)
 class Store:
@@ -24,37 +40,65 @@ class Store:
     spark: SparkSession
     folder: str
 
-    def add(self, tables: Mapping[str, DataFrame], label: str | None = None) -> None:
+    def add(self, tables: Mapping[str, DataFrame | ByDay], label: str = "job") -> None:
         """Write the next load. Its tables appear together or not at all."""
-        number = max(map(_number, self._finished()), default=-1) + 1
-        name = f"{number:010d}-{uuid.uuid4().hex}" + (f"-{label}" if label else "")
-        concurrently(*(partial(rows.write.parquet, self._path(table, name)) for table, rows in tables.items()))
-        files.create_marker(self.spark, f"{self.folder}/_loads/{name}")
+        attempt = uuid.uuid4().hex
+        paths = [f"{self._slot(table, len(self.loads(table)))}/attempt={attempt}-{label}" for table in tables]
+        concurrently(*(partial(_write, rows, path) for rows, path in zip(tables.values(), paths, strict=True)))
+        files.create_marker(self.spark, f"{self.folder}/_loads/{label}/{attempt}")
 
     def has(self, label: str) -> bool:
         """Whether a load with this label has finished."""
-        return any(name.endswith(f"-{label}") for name in self._finished())
+        return bool(files.list_names(self.spark, f"{self.folder}/_loads/{label}"))
+
+    def loads(self, table: str) -> range:
+        """The numbers of the finished loads of a table."""
 
-    def loads(self, table: str) -> list[str]:
-        """The names of the finished loads that wrote a table, oldest first."""
-        written = set(files.list_names(self.spark, f"{self.folder}/{table}"))
-        return [name for name in self._finished() if f"load={name}" in written]
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._slot(table, number))
 
-    def read(self, table: str, loads: Collection[str] | None = None) -> DataFrame | None:
+        beyond = 0
+        while not is_unused(beyond):
+            beyond = 2 * beyond + 1
+        if begun := bisect_left(range(beyond), True, key=is_unused):
+            return range(begun if self._finished(table, begun - 1) else begun - 1)
+        if files.list_names(self.spark, f"{self.folder}/{table}"):
+            raise SetupError(f"{self.folder}/{table} holds files in another layout. Use a new output folder.")
+        return range(0)
+
+    def read(self, table: str, loads: Collection[int] | None = None) -> DataFrame | None:
         """What all loads, or the given ones, added to a table; None if there are none."""
-        paths = [self._path(table, name) for name in (self.loads(table) if loads is None else loads)]
-        return self.spark.read.parquet(*paths) if paths else None
+        paths = [self._finished(table, number) for number in (self.loads(table) if loads is None else loads)]
+        return self.spark.read.parquet(*paths, recursiveFileLookup=True) if paths else None
 
     def newest(self, table: str) -> DataFrame | None:
         """A table that its loads write in full, as the last one left it; None before the first."""
         return self.read(table, self.loads(table)[-1:])
 
-    def _finished(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.folder}/_loads")
-
-    def _path(self, table: str, name: str) -> str:
-        return f"{self.folder}/{table}/load={name}"
-
-
-def _number(name: str) -> int:
-    return int(name.partition("-")[0])
+    def read_days(self, table: str, days: Mapping[int, Collection[date | None]], schema: StructType) -> DataFrame:
+        """Some days of some loads of a table that was written :class:`ByDay`. No other day's files are touched."""
+        paths = []
+        for number, wanted in days.items():
+            load = self._finished(table, number)
+            names = {f"day={day or UNDATED}" for day in wanted}
+            paths += [f"{load}/{name}" for name in files.list_names(self.spark, load) if name in names]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _slot(self, table: str, number: int) -> str:
+        return f"{self.folder}/{table}/load={number:010d}"
+
+    def _finished(self, table: str, number: int) -> str | None:
+        """The folder of the one attempt at a load that was marked."""
+        for name in files.list_names(self.spark, self._slot(table, number)):
+            attempt, _, label = name.removeprefix("attempt=").partition("-")
+            if files.exists(self.spark, f"{self.folder}/_loads/{label}/{attempt}"):
+                return f"{self._slot(table, number)}/{name}"
+        return None
+
+
+def _write(table: DataFrame | ByDay, path: str) -> None:
+    if isinstance(table, ByDay):
+        day = F.coalesce(F.col(table.column).cast("string"), F.lit(UNDATED))
+        table.rows.withColumn("day", day).hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    else:
+        table.write.parquet(path)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salecast.sources.files import hadoop_path
-from salecast.sources.schemas import conform
+from salecast.sources.files import hadoop_path, has_data
+from salecast.sources.schemas import TABLES, conform
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -19,9 +19,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a table as files are added to it, starting with those already there."""
+    """Follow a table as files are added to it, starting with those already there, if any."""
     path = table_path(data_dir, table)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    declared = ", ".join(f"{name} {data_type}" for name, data_type in TABLES[table].items())
+    reader = spark.readStream.schema(spark.read.parquet(path).schema if has_data(spark, path) else declared)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     system, located = hadoop_path(spark, path)

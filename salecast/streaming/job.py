@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salecast.errors import SetupError
 from salecast.runtime import materialize, scratch_scope
 from salecast.sources import files
-from salecast.sources.store import Store
+from salecast.sources.store import ByDay, Store
 
 SUMMARY_FILES = 4
 
@@ -28,7 +28,7 @@ class StreamJob:
     name: str
     stream: DataFrame
     store: Store
-    tables_of: Callable[[DataFrame], Mapping[str, DataFrame]]
+    tables_of: Callable[[DataFrame], Mapping[str, DataFrame | ByDay]]
     output_mode: str = "append"
 
     def start(self, interval: str | None = None) -> StreamingQuery:
@@ -41,11 +41,13 @@ class StreamJob:
         return writer.option("checkpointLocation", checkpoint).start()
 
     def catch_up(self) -> Store:
-        """Process everything that has arrived, wait for it and return the store."""
+        """Process everything that has arrived and return the store. If nothing has, its tables are empty."""
         self.start().awaitTermination()
+        if not self.store.has(f"{self.name}-0"):
+            self._write(self.store.spark.createDataFrame([], self.stream.schema).limit(0), "empty")
         return self.store
 
-    def _write(self, batch: DataFrame, number: int) -> None:
+    def _write(self, batch: DataFrame, number: int | str) -> None:
         label = f"{self.name}-{number}"
         if self.store.has(label):
             # The output is there already, but Spark saves a batch's state only if the batch is computed.

@@ -6,7 +6,7 @@ the same skew handling as the batch jobs.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,23 +18,22 @@ from salecast.operators.market import History, merged_rows, merged_totals, roll_
 from salecast.operators.panel import activity_snapshot
 from salecast.operators.rolling import LONG_WINDOW, latest_rolling_amounts
 from salecast.runtime import materialize
-from salecast.sources.store import Store
+from salecast.sources.store import ByDay, Store
 from salecast.streaming.job import StreamJob, hand_over, with_earlier
+from salecast.streaming.quotes import QuoteLookup
 
 MAX_QUOTE_DELAY = timedelta(days=7)
-
-
-def _with_own_quotes(trades: DataFrame, quotes: DataFrame) -> History:
-    return History(trades, quotes).on_days(distinct_days(trades))
+_ORIGIN = ("product", "origin_city", "origin_state")
 
 
 def enrich_trades(trades: DataFrame, quotes: DataFrame, store: Store) -> StreamJob:
     """Append the merged rows of each arriving trade to the table ``merged``."""
+    lookup = QuoteLookup(quotes, store, "enrich_trades")
 
     def tables_of(batch: DataFrame) -> dict[str, DataFrame]:
-        return {"merged": merged_rows(_with_own_quotes(batch, quotes))}
+        return {"merged": merged_rows(lookup.history(batch))}
 
-    return StreamJob("enrich_trades", trades, store, tables_of)
+    return StreamJob(lookup.job, trades, store, tables_of)
 
 
 def daily_summary(trades: DataFrame, quotes: DataFrame, store: Store) -> StreamJob:
@@ -42,15 +41,16 @@ def daily_summary(trades: DataFrame, quotes: DataFrame, store: Store) -> StreamJ
 
     The state is ``totals``, the additive sums per day and product, which does not grow with the number of trades.
     """
+    lookup = QuoteLookup(quotes.select("quote_date", *_ORIGIN, "cbot"), store, "daily_summary")
 
     def tables_of(batch: DataFrame) -> dict[str, DataFrame]:
-        new = roll_up(merged_totals(_with_own_quotes(batch, quotes)), "trade_date", "product")
+        new = roll_up(merged_totals(lookup.history(batch)), "trade_date", "product")
         totals = materialize(roll_up(with_earlier(new, store.newest("totals")), "trade_date", "product"))
         summary = figures("total_amount", "n_trades", "n_products", "avg_price", "avg_spread")
         return {"totals": totals, "daily": totals.groupBy("trade_date").agg(*summary)}
 
-    needed = dated(trades).select("trade_date", "product", "origin_city", "origin_state", "price", "amount")
-    return StreamJob("daily_summary", needed, store, tables_of)
+    needed = dated(trades).select("trade_date", *_ORIGIN, "price", "amount")
+    return StreamJob(lookup.job, needed, store, tables_of)
 
 
 def company_state(trades: DataFrame, store: Store) -> StreamJob:
@@ -72,16 +72,17 @@ def rolling_amount(trades: DataFrame, quotes: DataFrame, store: Store) -> Stream
 
     The state is ``tails``, each company's last 30 trades. Every task trims its input to those before the shuffle.
     """
+    lookup = QuoteLookup(quotes.select("quote_date", *_ORIGIN), store, "rolling_amount")
 
     def tables_of(batch: DataFrame) -> dict[str, DataFrame]:
         newest_first = Window.partitionBy("company").orderBy(F.desc("trade_date"), F.desc("txn_id"))
         ranked = with_earlier(batch, store.newest("tails")).withColumn("age", F.row_number().over(newest_first))
         tails = materialize(ranked.where(f"age <= {LONG_WINDOW}").drop("age"))
-        return {"tails": tails, "rolling": latest_rolling_amounts(_with_own_quotes(tails, quotes))}
+        return {"tails": tails, "rolling": latest_rolling_amounts(lookup.history(tails))}
 
     named = dated(trades).where("company IS NOT NULL")
-    needed = named.select("txn_id", "trade_date", "company", "product", "origin_city", "origin_state", "amount")
-    return StreamJob("rolling_amount", needed, store, tables_of)
+    needed = named.select("txn_id", "trade_date", "company", *_ORIGIN, "amount")
+    return StreamJob(lookup.job, needed, store, tables_of)
 
 
 def _by_time_slot(trades: DataFrame, quotes: DataFrame, max_delay: timedelta) -> History:
@@ -108,36 +109,42 @@ def pair_with_quotes(
     """Append to ``pairs`` every trade and quote with the same key that were loaded at most ``max_delay`` apart.
 
     Spark's own stream-stream join loses the rows that arrive behind its watermark, and keeps all rows of a hot key
-    in one task. Here each batch is logged to ``arrivals`` instead, and its range of load times to ``arrival_spans``.
-    A batch opens only the earlier ones within ``max_delay`` of its own range, however long the stream has run, and
-    writes the pairs whose later half it brings.
+    in one task. Here each batch is logged by day to ``trade_arrivals`` and ``quote_arrivals`` instead, and its range
+    of load times to ``arrival_spans``. A batch opens only its own days of the earlier ones within ``max_delay`` of its
+    range, however long the stream has run, and writes the pairs whose later half it brings.
     """
     reach = F.lit(max_delay)
 
-    def pairs(trade_log: DataFrame, quote_log: DataFrame, days: set[date | None]) -> DataFrame:
-        history = _by_time_slot(
-            trade_log.where("trade.txn_id IS NOT NULL").select("trade.*", "loaded_at"),
-            quote_log.where("quote.quote_id IS NOT NULL").select("quote.*", "loaded_at"),
-            max_delay,
-        )
-        matched = merged_rows(history.on_days(days), "inner").selectExpr("*", "quote_loaded_at - loaded_at AS delay")
+    def pairs(some_trades: DataFrame, some_quotes: DataFrame) -> DataFrame:
+        history = _by_time_slot(some_trades, some_quotes, max_delay)
+        matched = merged_rows(history, "inner").selectExpr("*", "quote_loaded_at - loaded_at AS delay")
         return matched.where(F.abs("delay") <= reach).selectExpr(
             "txn_id", "quote_id", "trade_date", "company", "bigint(delay) AS quote_delay_s", "price - cbot AS spread"
         )
 
-    def tables_of(batch: DataFrame) -> dict[str, DataFrame]:
-        new, logged = materialize(batch), store.loads("arrivals")
-        days = distinct_days(new.selectExpr("coalesce(trade.trade_date, quote.quote_date) AS trade_date"))
-        span = new.selectExpr(f"{len(logged)} AS position", "min(loaded_at) AS first", "max(loaded_at) AS last")
-        found, spans = pairs(new, new, days), store.newest("arrival_spans")
-        if spans is not None:
+    def tables_of(batch: DataFrame) -> dict[str, DataFrame | ByDay]:
+        new, position = materialize(batch), len(store.loads("arrival_spans"))
+        new_trades = new.where("trade.txn_id IS NOT NULL").select("trade.*", "loaded_at")
+        new_quotes = new.where("quote.quote_id IS NOT NULL").select("quote.*", "loaded_at")
+        span = new.selectExpr(f"{position} AS position", "min(loaded_at) AS first", "max(loaded_at) AS last")
+        if (spans := store.newest("arrival_spans")) is None:
+            found = pairs(new_trades, new_quotes)
+        else:
             first, last = span.select("first").scalar(), span.select("last").scalar()
-            near = spans.where((F.col("last") >= first - reach) & (F.col("first") <= last + reach)).collect()
-            if (old := store.read("arrivals", [logged[row.position] for row in near])) is not None:
-                found = pairs(new, with_earlier(new, old), days).unionByName(pairs(old, new, days))
-        return {"arrivals": new, "arrival_spans": with_earlier(span, spans).hint("rebalance"), "pairs": found}
-
-    origin = "product, origin_city, origin_state"
+            near = spans.where((F.col("last") >= first - reach) & (F.col("first") <= last + reach))
+            loads = [row.position for row in near.collect()]
+            trade_days, quote_days = distinct_days(new_trades), distinct_days(new_quotes, "quote_date")
+            old_trades = store.read_days("trade_arrivals", dict.fromkeys(loads, quote_days), new_trades.schema)
+            old_quotes = store.read_days("quote_arrivals", dict.fromkeys(loads, trade_days), new_quotes.schema)
+            found = pairs(new_trades, new_quotes.unionByName(old_quotes)).unionByName(pairs(old_trades, new_quotes))
+        return {
+            "trade_arrivals": ByDay(new_trades),
+            "quote_arrivals": ByDay(new_quotes, "quote_date"),
+            "arrival_spans": with_earlier(span, spans).hint("rebalance"),
+            "pairs": found,
+        }
+
+    origin = ", ".join(_ORIGIN)
     trade_rows = trades.selectExpr(f"struct(txn_id, trade_date, {origin}, company, price) AS trade", "loaded_at")
     quote_rows = quotes.selectExpr(f"struct(quote_id, quote_date, {origin}, cbot) AS quote", "loaded_at")
     return StreamJob("pair_with_quotes", trade_rows.unionByName(quote_rows, allowMissingColumns=True), store, tables_of)

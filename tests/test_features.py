@@ -1,7 +1,7 @@
 """Properties of the feature table."""
 
 import re
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from hypothesis import given
@@ -9,13 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from salecast import History, Store, build_features, lagged_features
-from salecast.errors import DateError, HistoryError
+from salecast.errors import DateError
 from salecast.functions.names import column_names, feature_names
-from salecast.operators import activity
 from salecast.operators.future import extend_to_dates
-from salecast.queries import companies, features
+from salecast.queries import companies, features, forecast
 from tests.support.odd_tables import DAYS
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, one_split_model, rows_of, trade, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +81,16 @@ def test_only_days_after_the_history_can_be_added(history):
         extend_to_dates(history, [DAYS[-1]])
 
 
-def test_too_many_companies_are_refused_rather_than_cut_off(history, monkeypatch):
-    monkeypatch.setattr(activity, "MAX_COMPANIES", 3)
-    with pytest.raises(HistoryError, match="More than 3 companies"):
-        activity.Activity.of(history.trades).companies()
+def test_any_number_of_companies_gets_complete_results(spark, tmp_path):
+    trades = [trade(at, date(2024, 1, 1), f"junk {at}") for at in range(10_000)]
+    trades += [trade(10_000, date(2024, 1, 1), "A", 4.0), trade(10_001, date(2024, 1, 2), "junk 7", 2.0)]
+    data_dir = write_tables(tmp_path, trades=trades, market_quotes=[], **one_split_model("total_amount", 10_004.0))
+
+    (prediction,) = forecast.predict_historical_date(spark, data_dir, date_text="2024-01-01").collect()
+    assert (prediction.company, prediction.probability_pct) == ("A", pytest.approx(75))
+    ahead = dict(features.future_date_features(spark, data_dir).select("feature", "value").collect())
+    assert len(ahead) == 15 + 1 + 6 * 10_001
+    assert (ahead["amount:junk 7"], ahead["since_sale:junk 9999"], ahead["avg_amount_7:A"]) == (2, 2, 4)
+    lagged = features.lagged_features(spark, data_dir).toPandas().set_index(["trade_date", "feature"])["value"]
+    assert len(lagged) == 2 * (14 + 1 + 6 * 10_001)
+    assert lagged[date(2024, 1, 2), "amount:junk 9999"] == 1

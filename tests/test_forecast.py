@@ -8,9 +8,11 @@ import pytest
 from salecast import History, SavedModels, Store, predict
 from salecast.cli import main
 from salecast.errors import DateError, ModelNotFoundError
+from salecast.operators.replay import replayed_features
 from salecast.plans.forecast import parse_target_date
 from salecast.queries import forecast
 from salecast.queries.catalog import QUERIES, sql_of
+from salecast.queries.shared_sql import CALENDAR, LATEST_MODEL, MERGED, PROBABILITIES, SALES
 from salecast.sources.predictions import read_predictions, write_predictions
 from tests.support.odd_tables import COMPANIES
 from tests.support.tables import assert_same_rows, rows_of, run_sql, write_tables
@@ -43,6 +45,46 @@ def test_a_single_date_gets_the_answer_of_a_full_rebuild(spark, odd_dir, day):
     assert_same_rows(predict(History.read(spark, odd_dir), SavedModels(spark, odd_dir), day), run_sql(odd_dir, answers))
 
 
+@pytest.mark.parametrize("query", [forecast.predict_future_date, forecast.predict_from_workbooks])
+def test_the_date_and_the_model_are_checked_before_any_work(spark, tmp_path, query):
+    data_dir = write_tables(tmp_path, workbooks=[])
+    with pytest.raises(DateError):
+        query(spark, data_dir, f"{tmp_path}/out", "tomorrow")
+    with pytest.raises(ModelNotFoundError):
+        query(spark, data_dir, f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_replayed_forecasts_equal_a_rebuild_of_every_day_s_own_history(spark, odd_dir, tmp_path):
+    expected = f"""
+        WITH RECURSIVE {MERGED}, {CALENDAR}, {SALES}, {LATEST_MODEL},
+        targets AS (SELECT day_no AS scenario, trade_date FROM calendar WHERE day_no > 0),
+        known AS (SELECT scenario, m.* FROM targets t JOIN merged m ON m.trade_date < t.trade_date),
+        last_rows AS (
+            FROM known
+            QUALIFY row_number() OVER (PARTITION BY scenario ORDER BY trade_date DESC, txn_id DESC, quote_id DESC) = 1
+        ),
+        history AS (
+            FROM known UNION ALL
+            SELECT l.* REPLACE (t.trade_date AS trade_date) FROM last_rows l JOIN targets t ON l.scenario = t.scenario
+        ), {PROBABILITIES}
+        SELECT p.trade_date AS target_date, p.company, l.trade_date AS last_known_date, probability,
+               (s.company IS NOT NULL)::INT AS label
+        FROM probabilities p JOIN last_rows l USING (scenario)
+        LEFT JOIN sales s ON s.trade_date = p.trade_date AND s.company = p.company"""
+    replayed = rows_of(forecast.replay_future_forecasts(spark, odd_dir, str(tmp_path)))
+    assert_same_rows(replayed, run_sql(odd_dir, expected))
+    (pooled,) = Store(spark, str(tmp_path)).newest("replay_metrics").collect()
+    assert pooled.tp == sum(row["label"] and row["probability"] > 0.5 for row in replayed)
+
+    model = SavedModels(spark, odd_dir).latest
+    rebuilt = expected.partition("SELECT p.trade_date")[0] + "SELECT trade_date, feature, value FROM features"
+    rebuilt += " JOIN targets USING (scenario, trade_date) WHERE value IS NOT NULL"
+    names = [row["company"] for row in rows_of(run_sql(odd_dir, sql_of("company_vocabulary")))]
+    features = replayed_features(History.read(spark, odd_dir), model.products, names)
+    assert_same_rows(features.long().dropna(), run_sql(odd_dir, rebuilt))
+
+
 def test_unanswerable_requests_are_stored_with_a_reason(spark, odd_dir, tmp_path):
     forecast.serve_forecast_requests(spark, odd_dir, str(tmp_path))
     expected = f"""

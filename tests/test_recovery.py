@@ -11,13 +11,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from salecast import Store
+from salecast.cli import main
 from salecast.errors import SetupError
-from salecast.queries import streams
+from salecast.queries import refresh, streams
 from salecast.queries.catalog import QUERIES, sql_of
 from salecast.sources import files
 from salecast.sources.tables import stream_table
 from salecast.streaming.feeds import fx_rates
-from tests.support.tables import assert_matches_sql, assert_same_rows, quote, rows_of, run_sql, trade, write_tables
+from tests.support.tables import (
+    assert_matches_sql,
+    assert_same_rows,
+    deliver,
+    quote,
+    rows_of,
+    run_sql,
+    trade,
+    write_tables,
+)
 from tests.support.xlsx import expected_rows
 
 ARRIVING = {
@@ -66,18 +76,23 @@ def _expected(name, data_dir):
 def _deliver_in_three_parts(spark, odd_dir, folder, stops, name):
     data, output = folder / "data", str(folder / "output")
     shutil.copytree(odd_dir, data, ignore=shutil.ignore_patterns(*(f"{table}.parquet" for table in ARRIVING[name])))
+    for table in ARRIVING[name]:
+        (data / f"{table}.parquet").mkdir()
+    before_any_file = QUERIES[name](spark, str(data), output)
+    assert before_any_file.isEmpty()
     for part, stop in enumerate(["after", "before", None]):
         for table in ARRIVING[name]:
             rows = pq.read_table(f"{odd_dir}/{table}.parquet")
             shuffled = random.Random(3).sample(range(len(rows)), len(rows))
-            (data / f"{table}.parquet").mkdir(exist_ok=True)
             pq.write_table(rows.take(shuffled[part::3]), data / f"{table}.parquet" / f"{part}.parquet")
         if stop:
             stops[output] = stop
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
                 QUERIES[name](spark, str(data), output)
-    assert_same_rows(QUERIES[name](spark, str(data), output), _expected(name, odd_dir))
-    assert len(files.list_names(spark, f"{output}/_loads")) == 3
+    result = QUERIES[name](spark, str(data), output)
+    assert_same_rows(result, _expected(name, odd_dir))
+    assert result.dtypes == before_any_file.dtypes
+    assert len(list(Path(output).glob("_loads/*-[0-9]/[0-9a-f]*"))) == 3
 
 
 @pytest.fixture(scope="module")
@@ -92,27 +107,58 @@ def deliveries(request, spark, odd_dir, tmp_path_factory, stops):
 
 
 @pytest.mark.parametrize("name", ARRIVING)
-def test_a_stream_survives_disorder_and_stops_on_either_side_of_a_load(deliveries, name):
+def test_a_stream_starts_empty_and_survives_disorder_and_stops_on_either_side_of_a_load(deliveries, name):
     deliveries[name].result()
 
 
-def test_pairing_opens_only_the_batches_within_reach_of_its_own(spark, tmp_path):
-    data, output, day = tmp_path / "data", tmp_path / "output", date(2024, 1, 1)
+def _spoil(folder, pattern):
+    """Corrupt some files on purpose, so that opening them would fail."""
+    spoiled = list(Path(folder).glob(f"{pattern}/*.parquet"))
+    assert spoiled
+    for file in spoiled:
+        file.write_bytes(b"unreadable")
 
-    def deliver(number, loaded_at):
-        rows = {"trades": [trade(number, day, loaded_at=loaded_at)]}
-        part = write_tables(tmp_path / str(number), market_quotes=[quote(number, day, loaded_at=loaded_at)], **rows)
-        for table in ("trades.parquet", "market_quotes.parquet"):
-            (data / table).mkdir(parents=True, exist_ok=True)
-            shutil.copy(Path(part, table), data / table / f"{number}.parquet")
-        return streams.stream_trade_quote_join(spark, str(data), str(output))
 
-    deliver(0, datetime(2024, 1, 1))
-    # The first batch's log is corrupted on purpose, so opening it would fail.
-    for file in output.glob("arrivals/*/*.parquet"):
-        file.write_bytes(b"unreadable")
-    deliver(1, datetime(2024, 1, 8, 0, 0, 1))
-    pairs = deliver(2, datetime(2024, 1, 15, 0, 0, 1)).select("txn_id", "quote_id", "quote_delay_s").collect()
+def test_a_later_batch_opens_only_the_quotes_of_its_own_days(spark, tmp_path):
+    data, output, days = tmp_path / "data", f"{tmp_path}/output", [date(2024, 1, day) for day in (1, 2, 3)]
+
+    def arrive(number, day):
+        merged = streams.stream_enrich_trades(spark, deliver(data, trades=[trade(number, day)]), output)
+        return sorted(merged.select("txn_id", "quote_id").collect())
+
+    deliver(data, market_quotes=[quote(number, day) for number, day in enumerate([*days, None])])
+    arrive(0, days[0])
+    arrive(1, days[1])
+    _spoil(output, "_quotes/*/quotes/*/*/day=2024-*")
+    assert arrive(2, None) == [(0, 0), (1, 1), (2, 3)]
+    deliver(data, market_quotes=[quote(4, days[2])])
+    assert arrive(3, days[2])[3:] == [(3, 2), (3, 4)]
+
+
+def test_the_newest_load_is_found_without_listing_them_all(spark, tmp_path, monkeypatch):
+    for number in range(300):
+        (tmp_path / "table" / f"load={number:010d}").mkdir(parents=True)
+    store, looked_at = Store(spark, str(tmp_path)), []
+    store.add({"table": spark.range(7)})
+    monkeypatch.setattr(files, "hadoop_path", lambda *at, find=files.hadoop_path: looked_at.append(at[1]) or find(*at))
+    assert store.newest("table").count() == 7
+    assert len(looked_at) < 30
+    assert not [path for path in looked_at if path.endswith(("table", "_loads"))]
+
+
+def test_pairing_opens_only_its_own_days_of_the_batches_within_reach(spark, tmp_path):
+    output, day = f"{tmp_path}/output", date(2024, 1, 1)
+
+    def arrive(number, loaded_at, *other_trades):
+        trades, quotes = [trade(number, day, loaded_at=loaded_at)], [quote(number, day, loaded_at=loaded_at)]
+        data_dir = deliver(tmp_path / "data", trades=[*trades, *other_trades], market_quotes=quotes)
+        return streams.stream_trade_quote_join(spark, data_dir, output)
+
+    arrive(0, datetime(2024, 1, 1))
+    _spoil(output, "*_arrivals/*/*/*")
+    arrive(1, datetime(2024, 1, 8, 0, 0, 1), trade(9, date(2024, 1, 2), loaded_at=datetime(2024, 1, 9)))
+    _spoil(output, "trade_arrivals/*/*/day=2024-01-02")
+    pairs = arrive(2, datetime(2024, 1, 15, 0, 0, 1)).select("txn_id", "quote_id", "quote_delay_s").collect()
     assert sorted(map(tuple, pairs)) == [(0, 0, 0), (1, 1, 0), (1, 2, 604_800), (2, 1, -604_800), (2, 2, 0)]
 
 
@@ -151,8 +197,38 @@ def test_a_stopped_or_repeated_refresh_gives_the_same_table(spark, odd_dir, tmp_
     for _ in range(2):
         stops[str(tmp_path)] = "before"
         with pytest.raises(InterruptedError):
-            QUERIES[name](spark, odd_dir, str(tmp_path))
-        assert_same_rows(QUERIES[name](spark, odd_dir, str(tmp_path)), _expected(name, odd_dir))
+            QUERIES[name](spark, odd_dir, str(tmp_path), refresh.CUTOFF)
+        assert_same_rows(QUERIES[name](spark, odd_dir, str(tmp_path), refresh.CUTOFF), _expected(name, odd_dir))
+    assert_same_rows(QUERIES[name](spark, odd_dir, str(tmp_path)), _expected(name, odd_dir))
+
+
+def test_successive_refreshes_report_only_their_own_changes(spark, tmp_path):
+    first, second, output = date(2024, 9, 1), date(2024, 9, 2), f"{tmp_path}/output"
+
+    def arrive(**tables):
+        data_dir = deliver(tmp_path / "data", **tables)
+        merged = refresh.refresh_merged_table(spark, data_dir, output).select("txn_id", "quote_id", "outcome")
+        daily = refresh.refresh_daily_features(spark, data_dir, output).sort("trade_date")
+        return set(merged.collect()), daily.select("total_amount", "refreshed").collect()
+
+    trades = [trade(1, first, amount=2.0), trade(2, second, amount=5.0, loaded_at=datetime(2024, 10, 2))]
+    assert arrive(trades=trades, market_quotes=[]) == (
+        {(1, None, "kept"), (2, None, "inserted")},
+        [(2, False), (5, True)],
+    )
+    assert arrive(market_quotes=[quote(number, first, loaded_at=datetime(2024, 10, 3)) for number in (7, 8)]) == (
+        {(1, None, "deleted"), (1, 7, "inserted"), (1, 8, "inserted"), (2, None, "kept")},
+        [(4, True), (5, False)],
+    )
+    _spoil(output, "merged_history/load=0000000000/*/*")
+    _spoil(output, "daily_features/load=0000000000/*")
+    assert arrive(trades=[trade(3, second, loaded_at=datetime(2024, 10, 4))]) == (
+        {(1, 7, "kept"), (1, 8, "kept"), (2, None, "kept"), (3, None, "inserted")},
+        [(4, False), (6, True)],
+    )
+    command = ["query", "refresh_daily_features", "--data", f"{tmp_path}/data", "--output", output]
+    assert main([*command, "--cutoff", "2024-10-03", "--result", f"{tmp_path}/again"]) == 0
+    assert [row.refreshed for row in spark.read.parquet(f"{tmp_path}/again").collect()] == [True, True]
 
 
 def test_a_refresh_writes_only_the_days_that_it_touches(spark, small_dir, tmp_path):

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from salecast import History, merged_rows, runtime
 from salecast.functions.sliding import slide
-from salecast.operators import blocks, skew
+from salecast.operators import blocks, market, skew
 from salecast.operators.blocks import BLOCK, HOME, cut_into_blocks
 from salecast.operators.market import merged_totals
 from salecast.queries.catalog import QUERIES
+from salecast.sources.tables import read_table
 from tests.support.tables import assert_matches_sql, quote, trade, write_tables
 
 DAY = date(2024, 10, 1)
@@ -47,10 +48,10 @@ def small_blocks(monkeypatch):
 
 @pytest.fixture
 def as_if_large(monkeypatch, setting, small_blocks):
-    """Always search for hot keys, and never broadcast or hash a table for being small."""
+    """Always search for hot keys and look boundaries up by page, and never broadcast a table for being small."""
     monkeypatch.setattr(skew, "SKEW_SEARCH_BYTES", 0)
     monkeypatch.setattr(skew, "BROADCAST_BUILD_BYTES", 0)
-    monkeypatch.setattr(skew, "HASH_BUILD_BYTES", 0)
+    monkeypatch.setattr(blocks, "MARKS_PER_PAGE", 5)
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", -1)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -131,6 +132,23 @@ def test_totals_never_pair_up_the_rows_of_a_key(spark):
     assert (totals.n_rows, totals.amount, totals.spread_sum) == (10**12, 2e12, 4e12)
 
 
+@pytest.mark.parametrize(
+    ("name", "trade_scans", "quote_scans"),
+    [("predict_future_date", 2, 1), ("build_features", 4, 2), ("rolling_amount_stats", 2, 2)],
+)
+def test_how_often_the_inputs_are_read(spark, small_dir, small_blocks, monkeypatch, name, trade_scans, quote_scans):
+    scans = {table: spark.sparkContext.accumulator(0) for table in ("trades", "market_quotes")}
+
+    def read_and_count(spark, data_dir, table):
+        rows, counter = read_table(spark, data_dir, table).coalesce(1), scans[table]
+        return rows.mapInArrow(lambda batches: counter.add(1) or batches, rows.schema)
+
+    monkeypatch.setattr(market, "read_table", read_and_count)
+    monkeypatch.setattr(skew, "SKEW_SEARCH_BYTES", 0)
+    QUERIES[name](spark, small_dir).write.format("noop").mode("append").save()
+    assert [counter.value for counter in scans.values()] == [trade_scans, quote_scans]
+
+
 def _plan(rows, capsys):
     rows.explain("formatted")
     return capsys.readouterr().out
