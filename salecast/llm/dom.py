@@ -39,6 +39,8 @@ _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th
 _ENDS |= {"tr": ("td", "th", "tr")} | {heading: _HEADINGS for heading in _HEADINGS}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Class names such as has-sidebar, tag-social or ad-free tell what an element comes with, not what it is.
+_QUALIFIER = re.compile(r"\b(?:(?:has|with|without|no|tag|category)-\S+|[a-z]+-free\b)")
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
@@ -156,7 +158,7 @@ def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[tuple[str, ..
     names, hidden = (), False
     for name, value in attrs:
         if name in ("class", "id", "role", "itemprop") and value:
-            names += tuple(word.lower() for word in _NAME_WORD.findall(value))
+            names += tuple(word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", value)))
         elif name == "hidden" or (name == "style" and value and _HIDING_STYLE.search(value)):
             hidden = True
     return names, hidden

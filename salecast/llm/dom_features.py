@@ -36,7 +36,8 @@ class Layout:
     def forest(self) -> Forest:
         """The pages as trees whose nodes have hashed features, each of them paired with the kind of node."""
         kinds, chars, blocks = _KIND_OF_TAG[self.tags], self.below(self.chars), self.below(self.chars > 0)
-        titled = self.below(self._is("h1 article main")) > 0
+        titled = self.below(self._is("h1 main")) > 0
+        titled |= self.below(self._first_of_page(self._is("article h1"))) > 0
         in_furniture = self.inside((self.hints >= dom.FURNITURE_HINT) & ~titled)
         prose = (self.chars - self.link_chars) * ~in_furniture
         share = _steps(self.below(prose), self.below(prose)[self.roots][self.pages])
@@ -61,6 +62,7 @@ class Layout:
             (_steps(core, np.maximum.reduceat(core, self.roots)[self.pages]),),
             (to_headline, to_core),
             (to_headline, self.tags),
+            (to_core, self.tags),
             (to_landmark,),
             (controls, titled),
             (self._like_a_sibling(), np.minimum(blocks, 3), self.below(self._is(dom.HEADING_TAGS)) > 0),
@@ -81,6 +83,9 @@ class Layout:
     def _is(self, tags: str) -> np.ndarray:
         return np.isin(self.tags, [_TAG_CODES[tag] for tag in tags.split()])
 
+    def _first_of_page(self, marked: np.ndarray) -> np.ndarray:
+        return self.nodes == self._best(marked.astype(np.int64))[self.pages]
+
     def _best(self, scores: np.ndarray) -> np.ndarray:
         """Per page, the first node with the highest score; -1 if none is above zero."""
         best = np.lexsort((-scores, self.pages))[self.roots]

@@ -48,7 +48,7 @@ class TreeCrf:
         examples: Sequence[tuple[Forest, np.ndarray]],
         n_states: int,
         n_edge_kinds: int,
-        steps: int = 400,
+        steps: int = 480,
         rate: float = 0.5,
         penalty: float = 0.02,
         dropout: float = 0.25,
