@@ -174,7 +174,8 @@ def build_features(
         near = _days_behind(history.activity, *between)
         history = history.excerpt(near)
     history = (extend_to_dates(history, future_days) if future_days else history).with_quote_counts()
-    activity = history.activity
+    activity, is_listed = history.activity, named_among(companies)
+    featured = Companies(activity.days.where(is_listed & early).select("company").distinct())
 
     def by_route() -> tuple[DataFrame, list[str]]:
         digest = materialize(market_digest(history)) if products is None else market_digest(history).where(wanted)
@@ -188,16 +189,15 @@ def build_features(
             trends = trends.unionByName(far.withColumnRenamed("n_trades", "n_rows"), allowMissingColumns=True)
         return materialize(with_dominance(with_days_to_last(trends, known_until)))
 
-    (daily, chosen), trends = concurrently(by_route, by_company)
-    is_listed = named_among(companies)
-    featured = activity.days.where(is_listed & early).select("company").distinct()
-    own = trends.join(featured, "company", "left_semi") if chosen_before else trends.where(is_listed)
+    # A given list bounds the names, so they can be fetched while the passes run.
+    (daily, chosen), trends, _ = concurrently(by_route, by_company, lambda: companies and featured.names)
+    own = trends.join(featured.rows, "company", "left_semi") if chosen_before else trends.where(is_listed)
     recency = company_sale_recency(own.select("trade_date", "company", "amount", "sold", "dominant"), activity.calendar)
     return FeatureTable(
         market=daily.join(trends.where(wanted).groupBy("trade_date").agg(*rolling_means()), "trade_date"),
         panel=with_recent_amount(recency).fillna({"dominant": 0}).where(wanted),
         sales=activity.sales().where(is_listed & wanted),
-        companies=Companies(featured),
+        companies=featured,
         products=chosen,
         activity=activity,
         sources={day: day for day in activity.calendar.days(*between or ())},

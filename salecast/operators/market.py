@@ -97,8 +97,10 @@ class History:
 
     @cached_property
     def trade_sample(self) -> Sample:
-        """One stored sample, for both the hot keys and the boundaries of blocks; drawn on first use."""
+        """One stored sample, for both the hot keys and the boundaries of blocks. A small table is its own sample."""
         rows, fraction = draw_sample(self.trades)
+        if fraction == 1 and not may_be_skewed(self.trades):
+            return Sample(self.trades, fraction)
         needed = {*MARKET_KEY, *self.also_on, *self.trade_ids, "company"}
         return Sample(materialize(rows.select([name for name in rows.columns if name in needed])), fraction)
 
