@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salecast.llm.arrays import sliced, text_slices
 from salecast.llm.joins import attach
 from salecast.llm.subword_classifier import SgdSettings, SubwordClassifier
 from salecast.runtime import materialize
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 PASSAGE_CHARS = (12, 32, 96, 288)
 CALIBRATION_EVERY = 6
 MAX_PASSAGE_SETS = 16
@@ -34,29 +38,43 @@ class LanguageIdentifier:
         that is null or has no letter is ``und`` with score 0 and is rejected, as is every text if no language was
         learned. Rows are independent, so null and repeated ids pass through. Other columns are ignored.
         """
-        verdicts = documents.select("doc_id", self._verdict(documents.sparkSession).alias("verdict"))
-        return verdicts.select("doc_id", "verdict.*")
+        judge = self._judge(documents.sparkSession)
+
+        def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in sliced(batches):
+                yield pa.record_batch({"doc_id": batch["doc_id"], **judge(batch["text"])})
+
+        texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        return texts.mapInArrow(verdicts, "doc_id long, lang_pred string, score double, rejected boolean")
 
     def drop_rejected(self, documents: DataFrame) -> DataFrame:
         """The rows that :meth:`identify` does not reject, with all their columns."""
-        return documents.where(~self._verdict(documents.sparkSession)["rejected"])
+        judge = self._judge(documents.sparkSession)
+
+        def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                texts = batch["row"].field("text").cast(pa.string())
+                for rows in text_slices(texts):
+                    yield batch[rows].filter(pa.array(~judge(texts[rows])["rejected"]))
+
+        wrapped = documents.select(F.struct("*").alias("row"))
+        return wrapped.mapInArrow(accepted, wrapped.schema).select("row.*")
 
-    def _verdict(self, spark: SparkSession) -> Column:
+    def _judge(self, spark: SparkSession) -> Callable[[pa.Array], dict[str, np.ndarray]]:
+        """A function for tasks that gives the verdict columns of some texts."""
         names, min_confidence = np.array([*self.languages, UNDETERMINED]), self.min_confidence
         # The embedding table has a fixed size, whatever the corpus.
         parameters = spark.sparkContext.broadcast(vars(self.classifier))
 
-        @F.arrow_udf("lang_pred string, score double, rejected boolean")
-        def verdict(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
+        def judge(texts: pa.Array) -> dict[str, np.ndarray]:
             probabilities = SubwordClassifier(**parameters.value).probabilities(texts)
-            known = has_letter.to_numpy(zero_copy_only=False) & (len(names) > 1)
+            has_letter = pc.match_substring_regex(texts, LETTER).fill_null(False).to_numpy(zero_copy_only=False)
+            known = has_letter & (len(names) > 1)
             languages = names[np.where(known, probabilities.argmax(axis=1), -1)]
             scores = known * probabilities.max(axis=1)
-            columns = [languages, scores, ~known | (scores < min_confidence)]
-            return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "rejected"])
+            return {"lang_pred": languages, "score": scores, "rejected": ~known | (scores < min_confidence)}
 
-        text = F.col("text").cast("string")
-        return verdict(text, text.rlike(r"\p{L}").eqNullSafe(True))
+        return judge
 
 
 def fit_language_identifier(
@@ -86,7 +104,7 @@ def _sample_passages(documents: DataFrame, max_documents: int) -> DataFrame:
 
     If there are fewer documents, each gives more passages. ``draw`` is a document's random number.
     """
-    labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
     labelled = labelled.select(F.col("lang").cast("string"), "text", draw.alias("draw"))
     counts = materialize(labelled.groupBy("lang").count())
