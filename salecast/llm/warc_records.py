@@ -24,8 +24,13 @@ RECORD_END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_URL = "about:blank"
 
-_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+# A pattern that starts with a fixed character is searched for several times faster than one that may start anywhere.
+_BLANK_LINE = re.compile(rb"\n\r?\n")
+_FIELD = re.compile(r"\n([^:\n]*):(.*)")
 _FOLD = re.compile(r"\r?\n[ \t]+")
+_LENGTH = re.compile("[0-9]{1,18}")
+_SHA1 = re.compile("sha1:(?:([A-Z2-7]{32})|([0-9a-f]{40}))")
+_BASE32_DIGITS = str.maketrans(string.ascii_uppercase + "234567", string.digits + string.ascii_lowercase[:22])
 _UNSAFE_IN_URL = re.compile(r"[\s\x00-\x1f\x7f]")
 
 
@@ -109,8 +114,8 @@ def parse_member(member: bytes) -> dict[str, Any]:
     if headers.get("content-type", "").lower().startswith("application/http"):
         http_head, payload = [*_BLANK_LINE.split(payload, maxsplit=1), b""][:2]
         http_headers = _fields(http_head)
-    stated = re.fullmatch("sha1:(?:([A-Z2-7]{32})|([0-9a-f]{40}))", headers.get("warc-payload-digest", ""))
-    digest = stated and (stated[2] or base64.b32decode(stated[1]).hex())
+    stated = _SHA1.fullmatch(headers.get("warc-payload-digest", ""))
+    digest = stated and (stated[2] or f"{int(stated[1].translate(_BASE32_DIGITS), 32):040x}")
     return {"headers": headers, "http_headers": http_headers, "payload": payload, "stated_digest": digest}
 
 
@@ -121,14 +126,15 @@ def _members(stream: BinaryIO, level: int) -> Iterator[tuple[dict[str, str], byt
             continue
         if not line.startswith(b"WARC/"):
             raise DamagedArchive("A record does not start with a WARC version.")
-        head = line
+        lines = [line]
         while line not in (b"\r\n", b"\n"):
             line = stream.readline(CHUNK_BYTES)
             if not line:
                 raise DamagedArchive("The archive ends inside a header.")
-            head += line
+            lines.append(line)
+        head = b"".join(lines)
         fields = _fields(head)
-        if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
+        if not _LENGTH.fullmatch(fields.get("content-length", "")):
             raise DamagedArchive("A record has no valid Content-Length.")
         packer, remaining = zlib.compressobj(level, zlib.DEFLATED, GZIP_WINDOW), int(fields["content-length"])
         parts = [packer.compress(head)]
@@ -143,8 +149,10 @@ def _members(stream: BinaryIO, level: int) -> Iterator[tuple[dict[str, str], byt
 
 def _fields(head: bytes) -> dict[str, str]:
     """The fields after a header's first line, by their names in lower case. Of a repeated field, the last."""
-    lines = (line.partition(":") for line in _FOLD.sub(" ", head.decode(errors="replace")).split("\n")[1:])
-    return {name.lower(): value.strip() for name, colon, value in lines if colon}
+    text = head.decode(errors="replace")
+    if "\n " in text or "\n\t" in text:
+        text = _FOLD.sub(" ", text)
+    return {name.lower(): value.strip() for name, value in _FIELD.findall(text)}
 
 
 def _header_url(url: str | None) -> str:

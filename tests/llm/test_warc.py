@@ -1,5 +1,6 @@
 """Archives by exact round trips. All records here are made up, and some files are damaged on purpose."""
 
+import base64
 import gzip
 import hashlib
 import json
@@ -64,6 +65,17 @@ def test_the_records_before_damage_are_kept(tmp_path, content, n_whole):
     assert report["error"]
 
 
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+@pytest.mark.parametrize("digest", [bytes(20), bytes(range(20)), b"\xff" * 20], ids=bytes.hex)
+def test_headers_are_read_with_either_line_end_and_digests_in_either_base(line_end, digest):
+    for stated in (base64.b32encode(digest).decode(), digest.hex()):
+        head = ["WARC/1.1", "Content-Type: application/http", f"WARC-Payload-Digest: sha1:{stated}", ""]
+        http = ["HTTP/1.1 200 OK: fine", "no colon", "Link: a:b", "\tfolded", "Empty:", "", ""]
+        parsed = parse_member(gzip.compress(line_end.join(head + http).encode() + b"\n\nbody\r\n\r\n"))
+        assert parsed["http_headers"] == {"link": "a:b folded", "empty": ""}
+        assert (parsed["payload"], parsed["stated_digest"]) == (b"\n\nbody", digest.hex())
+
+
 def test_pages_come_back_and_large_copies_are_revisits(spark, tmp_path):
     large, small = "é" * 500, "x" * 999
     rows = [(1, "a", large), (7, "b c\r\nX: y", large), (3, None, large), (4, "d", small), (5, "e", small)]
