@@ -13,6 +13,12 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A join whose partitions turn out this small is hashed instead of sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A feature build is dozens of short stages, so planning and compiling them weighs. Generated classes are kept
+    # for later stages, and are compiled without asking for session artifacts, of which these jobs have none.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line of every column expression takes several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams that remember every row they have seen keep that state on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
