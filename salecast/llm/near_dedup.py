@@ -40,9 +40,16 @@ def near_duplicate_classes(documents: DataFrame, bands: TensoredBands = Tensored
 
 
 def drop_near_duplicates(documents: DataFrame, bands: TensoredBands = TensoredBands()) -> DataFrame:
-    """The rows that :func:`near_duplicate_classes` keeps, with all their columns; one of those equal in id and text."""
-    dropped = materialize(_classes(documents, bands).where(~F.col("kept")).select("row_key").distinct())
-    rows = documents.select(_row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
+    """The rows that :func:`near_duplicate_classes` keeps, with all their columns; one of those equal in id and text.
+
+    The sketches tell whether any row repeats. If none does, whole rows need not be sorted to pick one of each.
+    """
+    verdicts = _classes(documents, bands).groupBy("row_key", "kept").count()
+    exceptions = materialize(verdicts.where("NOT kept OR count > 1"))
+    rows = documents.select(_row_key(), F.struct("*").alias("row"))
+    if not exceptions.where("count > 1").isEmpty():
+        rows = rows.dropDuplicates(["row_key"])
+    dropped = exceptions.where("NOT kept").select("row_key")
     return rows.join(broadcast_if_small(dropped), "row_key", "left_anti").select("row.*")
 
 

@@ -5,7 +5,8 @@ from itertools import combinations
 
 import pyarrow as pa
 
-from salecast.llm import near_dedup
+from salecast import runtime
+from salecast.llm import joins, near_dedup
 from salecast.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from salecast.llm.queries import near_duplicates, read_corpus
 from salecast.llm.tensored_bands import TensoredBands, _least_unshared
@@ -76,6 +77,24 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert sorted(str(row[:2]) for row in kept.collect()) == sorted(str(rows[number]) for number in (0, 4, 5, 6, 7))
 
 
+def test_whole_rows_are_not_sorted_unless_one_repeats(spark):
+    kept = drop_near_duplicates(documents(spark, [prose(50, 1), prose(50, 1), prose(50, 2), None]))
+    assert sorted(by_id(kept)) == [0, 2, 3]
+    assert "Sort" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_same_rows_stay_when_nothing_is_small_enough_to_broadcast(spark, setting, monkeypatch):
+    for module in (joins, runtime):
+        monkeypatch.setattr(module, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    chance, family = random.Random(9), words(150, 10)
+    texts = [edited(family, 2, chance) for _ in range(40)] + [prose(40, 11)] * 40 + [None, prose(40, 12)]
+    rows = list(enumerate(texts))
+    kept = by_id(drop_near_duplicates(documents(spark, rows + rows[:1] * 40)))
+    assert set(kept) == {doc_id for doc_id, *_, is_kept in all_pairs_result(dict(rows)).values() if is_kept}
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
