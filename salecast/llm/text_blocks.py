@@ -22,6 +22,7 @@ from salecast.llm import arrays
 
 BLOCK_BYTES = 32 << 20
 SMALLEST_BLOCK_BYTES = 256 << 10
+CROWDING_SHARE = 0.25
 SHARD_PRIME = 1_000_000_007
 
 # Turns texts into their keys, with bounds.
@@ -37,12 +38,19 @@ class TextBlocks:
 
     @classmethod
     def of(cls, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> TextBlocks:
-        """Deal out rows by a hash of id and text, so that a retried task fills the same blocks."""
-        size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + arrays.ROW_BYTES)).first()[0] or 1
+        """Deal out rows by a hash of id and text, so that a retried task fills the same blocks.
+
+        If the repeats of some row would crowd their block, repeats go round the blocks instead.
+        """
+        draw, weight = F.xxhash64("doc_id", "text"), F.coalesce(F.octet_length("text"), F.lit(0)) + arrays.ROW_BYTES
+        piles = rows.groupBy(draw).agg(F.sum(weight).alias("size"), F.max(weight).alias("one"))
+        size, repeated = piles.selectExpr("coalesce(sum(size), 1)", "coalesce(max(size - one), 0)").first()
         for_all_cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // SMALLEST_BLOCK_BYTES)
         count = max(math.ceil(size / block_bytes), for_all_cores)
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        return cls(rows.withColumn("block", block).repartitionById(count, "block"), count)
+        rows = rows.withColumn("block", F.pmod(draw, F.lit(count)).cast("int"))
+        if repeated > CROWDING_SHARE * block_bytes:
+            return cls(_with_repeats_spread(rows, count), count)
+        return cls(rows.repartitionById(count, "block"), count)
 
     def parcels(self, make_keys: KeyMaker) -> DataFrame:
         """Each block's distinct keys by shard, with how often they occur in the texts that are not held out."""
@@ -103,6 +111,17 @@ def looked_up(
         yield values[index.get_indexer(keys)], bounds
 
 
+def _with_repeats_spread(rows: DataFrame, n_blocks: int) -> DataFrame:
+    """The same rows partitioned by ``block``, with each repeat of a row one block further on than the last.
+
+    Repeats are counted before the shuffle and written out after it, so a row travels at most once to each block.
+    """
+    shares = rows.groupBy(*rows.columns).count()
+    shares = shares.selectExpr("*", f"explode(sequence(0, least(count, {n_blocks}) - 1)) AS turn")
+    shares = shares.withColumn("block", F.expr(f"int((block + turn) % {n_blocks})")).repartitionById(n_blocks, "block")
+    return shares.selectExpr("*", f"explode(sequence(turn, count - 1, {n_blocks}))").select(*rows.columns)
+
+
 def _slice_counts(block: pa.Table, make_keys: KeyMaker) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for held_out in (False, True):
         for batch in arrays.sliced(block.filter(pc.field("held_out") == held_out).to_batches()):

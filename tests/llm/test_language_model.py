@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salecast.llm.language_model import score_documents
 from salecast.llm.queries import document_scores, read_corpus
+from salecast.llm.text_blocks import TextBlocks
 from tests.llm.corpus import by_id, documents, plain_words, prose
 
 
@@ -77,6 +78,27 @@ def test_scores_equal_the_textbook_model(spark, depth):
         assert row[2:7] == (*by_unigram(text), pytest.approx(by_tree(text), rel=1e-9))
 
 
+def test_a_row_that_is_half_of_the_corpus_crowds_no_block(spark):
+    rows = [(number, prose(5, number)) for number in range(300)] + [(7, prose(5, 7))] * 301 + [(None, None)] * 30
+    table = documents(spark, rows).select("doc_id", F.lit(False).alias("held_out"), "text")
+    blocks = TextBlocks.of(table, block_bytes=16_000)
+    dealt = blocks.rows.withColumn("partition", F.spark_partition_id()).collect()
+    assert Counter((row.doc_id, row.text) for row in dealt) == Counter(rows)
+    assert all(row.block == row.partition for row in dealt)
+    assert max(Counter(row.block for row in dealt).values()) < 1.5 * len(rows) / blocks.count
+
+
+def test_every_repeat_is_learned_and_scored_when_repeats_are_spread(spark):
+    rows = [(1, "ab ba")] * 23 + [(2, "abc"), (3, "ab c"), (None, None)]
+    learned = [text for doc_id, text in rows if doc_id != 3]
+    by_tree, by_unigram = textbook_scorer(learned, 2), unigram_scorer(learned)
+    found = score_documents(documents(spark, rows), F.col("doc_id") == 3, 2, block_bytes=1500).collect()
+    assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
+    for row in found:
+        text = dict(rows)[row.doc_id]
+        assert row[2:7] == (*by_unigram(text), pytest.approx(by_tree(text), rel=1e-9))
+
+
 def test_a_byte_costs_eight_bits_if_nothing_is_learned(spark):
     found = by_id(score_documents(documents(spark, ["ab", "long " * 600_000]), F.lit(True)))
     assert (found[0].n_bytes, found[1].n_bytes) == (3, 3_000_000)
