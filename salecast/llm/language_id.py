@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salecast.llm.arrays import sliced, text_slices
@@ -35,8 +35,9 @@ class LanguageIdentifier:
         """``(doc_id, lang_pred, score, rejected)`` for every row, from its whole ``text`` alone.
 
         The score is the calibrated probability of the predicted language, and ties go to the first by name. A text
-        that is null or has no letter is ``und`` with score 0 and is rejected, as is every text if no language was
-        learned. Rows are independent, so null and repeated ids pass through. Other columns are ignored.
+        that is null or has no letter is ``und`` with score 0 and is rejected. If no language was learned, the other
+        texts are ``und`` too, but nothing speaks against them and they are not rejected. Rows are independent, so
+        null and repeated ids pass through. Other columns are ignored.
         """
         judge = self._judge(documents.sparkSession)
 
@@ -72,7 +73,8 @@ class LanguageIdentifier:
             known = has_letter & (len(names) > 1)
             languages = names[np.where(known, probabilities.argmax(axis=1), -1)]
             scores = known * probabilities.max(axis=1)
-            return {"lang_pred": languages, "score": scores, "rejected": ~known | (scores < min_confidence)}
+            rejected = ~has_letter | (known & (scores < min_confidence))
+            return {"lang_pred": languages, "score": scores, "rejected": rejected}
 
         return judge
 

@@ -63,7 +63,13 @@ def test_the_sample_is_bounded_and_a_rare_language_keeps_its_share(spark):
 def test_nothing_is_known_after_an_empty_table(spark):
     identifier = fit_language_identifier(documents(spark, []))
     assert identifier.identify(documents(spark, [])).isEmpty()
-    assert identifier.identify(documents(spark, ["some text"])).collect() == [(0, "und", 0, True)]
+    found = identifier.identify(documents(spark, ["some text", "12 34"]))
+    assert sorted(found.collect()) == [(0, "und", 0, False), (1, "und", 0, True)]
+
+
+def test_a_corpus_without_labels_loses_only_texts_without_letters(spark):
+    table = documents(spark, [prose(30, 1), None, prose(30, 2, ALPHABETS["cc"]), "12 34"])
+    assert sorted(by_id(fit_language_identifier(table).drop_rejected(table))) == [0, 2]
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir):
