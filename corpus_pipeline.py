@@ -18,7 +18,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Learn the languages from the labelled documents, and drop every text that is not clearly in one of them.
 
     Null texts and texts without a letter go. A row's own ``lang``, null or not, plays no part in its verdict, and
-    repeated rows share theirs. If no row is labelled, no language is known and every row goes.
+    repeated rows share theirs. If no row is labelled, no language is known and every text with a letter stays.
     """
     return fit_language_identifier(docs).drop_rejected(docs)
 
