@@ -23,6 +23,7 @@ from salecast.llm.components import connected_components, smallest_reachable
 from salecast.llm.joins import attach
 from salecast.runtime import broadcast_if_small, materialize, shuffle_width
 
+MIN_COSINE = 0.98
 TILE = ["list_id", "low_block", "high_block"]
 PIVOTS_PER_ROOT = 4
 MATRIX_CELLS = 1 << 21
@@ -43,7 +44,9 @@ class PivotIndex:
     tile_rows: int = 1024
 
 
-def embedding_classes(embeddings: DataFrame, min_cosine: float = 0.98, index: PivotIndex = PivotIndex()) -> DataFrame:
+def embedding_classes(
+    embeddings: DataFrame, min_cosine: float = MIN_COSINE, index: PivotIndex = PivotIndex()
+) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every ``(vec_id, embedding, label)``; other columns are ignored.
 
     Vectors of one label and length are linked if the index pairs them and their cosine, in double precision, is at

@@ -17,6 +17,7 @@ from salecast.llm.subword_classifier import SgdSettings, SubwordClassifier
 from salecast.runtime import materialize
 
 UNDETERMINED = "und"
+MIN_CONFIDENCE = 0.55
 LETTER = r"\p{L}"
 PASSAGE_CHARS = (12, 32, 96, 288)
 CALIBRATION_EVERY = 6
@@ -80,7 +81,10 @@ class LanguageIdentifier:
 
 
 def fit_language_identifier(
-    documents: DataFrame, max_documents: int = 6000, min_confidence: float = 0.55, settings: SgdSettings = SgdSettings()
+    documents: DataFrame,
+    max_documents: int = 6000,
+    min_confidence: float = MIN_CONFIDENCE,
+    settings: SgdSettings = SgdSettings(),
 ) -> LanguageIdentifier:
     """Learn from a sample of at most ``max_documents`` of the ``(doc_id, text, lang)`` rows.
 
