@@ -46,8 +46,8 @@ def score_documents(
     answers = answers.union(blocks.answers(tokens, token_counts.toDF("key", "value"), "tokens"))
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-        by_byte = starmap(_byte_sums, looked_up(block, replies, "grams", make_grams, n_blocks))
-        by_token = starmap(_token_sums, looked_up(block, replies, "tokens", _tokens, n_blocks))
+        by_byte = starmap(_byte_sums, looked_up(block, replies, "grams", make_grams))
+        by_token = starmap(_token_sums, looked_up(block, replies, "tokens", _tokens))
         parts = block.select(["doc_id", "held_out"]), pa.concat_tables(by_byte), pa.concat_tables(by_token)
         return pa.table({name: part[name] for part in parts for name in part.column_names})
 

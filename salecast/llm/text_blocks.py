@@ -1,8 +1,8 @@
 """Count integer keys over a corpus and look them up again, without a row per occurrence and without a broadcast.
 
 Documents are dealt into blocks of even size and keys into as many shards. A block sends each shard one parcel with
-its distinct keys and their counts, and gets back one parcel of values in the same order. However frequent a key is,
-it travels once per block, and a shard receives about as much as one block sends.
+its distinct keys and their counts, and gets those keys back with their values. However frequent a key is, it makes
+the trip once per block, and a shard receives about as much as one block sends.
 """
 
 from __future__ import annotations
@@ -84,28 +84,26 @@ class TextBlocks:
         return parcels.groupBy("shard").applyInArrow(add_up, "key long, n long")
 
     def answers(self, parcels: DataFrame, values: DataFrame, topic: str) -> DataFrame:
-        """``(sender, answered, values, topic)``: the reply to each parcel, from a ``(key, value)`` row for each key."""
+        """``(sender, keys, values, topic)``: the reply to each parcel, from a ``(key, value)`` row for each key."""
 
         def reply(shard: pa.Table, known: pa.Table) -> pa.Table:
             index, found = pd.Index(known["key"].to_numpy()), known["value"].to_numpy()
             replies = [_pack(found[index.get_indexer(keys)]) for keys in _parcel_keys(shard)]
-            return pa.table({"sender": shard["sender"], "answered": shard["shard"], "values": replies})
+            return pa.table({"sender": shard["sender"], "keys": shard["keys"], "values": replies})
 
         home = (F.pmod("key", F.lit(SHARD_PRIME)) % self.count).cast("int")
         values = values.select("key", F.col("value").cast("double"), home.alias("home"))
         shards = parcels.groupBy("shard").cogroup(values.repartitionById(self.count, "home").groupBy("home"))
-        return shards.applyInArrow(reply, "sender int, answered int, values binary").withColumn("topic", F.lit(topic))
+        return shards.applyInArrow(reply, "sender int, keys binary, values binary").withColumn("topic", F.lit(topic))
 
 
 def looked_up(
-    block: pa.Table, answers: pa.Table, topic: str, make_keys: KeyMaker, n_shards: int
+    block: pa.Table, answers: pa.Table, topic: str, make_keys: KeyMaker
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each slice of a block's texts, the value of every key in them, with bounds."""
-    keys = np.sort(np.concatenate([keys for keys, _ in _slice_counts(block, make_keys)]))
-    keys = keys[arrays.run_bounds(keys)[:-1]]
-    index = pd.Index(keys[(keys % SHARD_PRIME % n_shards).argsort(kind="stable")])
-    replies = answers.filter(pc.field("topic") == topic).sort_by("answered")["values"].to_pylist()
-    values = np.concatenate([_unpack(raw, np.float64) for raw in replies])
+    replies = answers.filter(pc.field("topic") == topic)
+    index = pd.Index(np.concatenate(_parcel_keys(replies)))
+    values = np.concatenate([_unpack(raw, np.float64) for raw in replies["values"].to_pylist()])
     for batch in arrays.sliced(block.to_batches()):
         keys, bounds = make_keys(batch["text"])
         yield values[index.get_indexer(keys)], bounds
@@ -138,8 +136,8 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys[starts], np.add.reduceat(counts[order], starts)
 
 
-def _parcel_keys(shard: pa.Table) -> list[np.ndarray]:
-    return [_unpack(raw, np.int64).cumsum() for raw in shard["keys"].to_pylist()]
+def _parcel_keys(parcels: pa.Table) -> list[np.ndarray]:
+    return [_unpack(raw, np.int64).cumsum() for raw in parcels["keys"].to_pylist()]
 
 
 def _pack(numbers: np.ndarray) -> bytes:
