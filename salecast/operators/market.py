@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from salecast.functions.values import among_days
 from salecast.operators.activity import Activity
 from salecast.operators.sampling import Sample, draw_sample
-from salecast.operators.skew import KEY, Side, balanced_join, find_hot_keys, may_be_skewed
+from salecast.operators.skew import KEY, Side, balanced_join, find_hot_keys, join_width, may_be_skewed
 from salecast.runtime import broadcast_if_small, concurrently, materialize
 from salecast.sources import schemas
 from salecast.sources.schemas import conform, conform_sheet
@@ -232,13 +232,14 @@ def merged_totals(history: History, by_trade: Sequence[str] = (), by_quote: Sequ
         )
     )
     offers, hot_keys = _keyed_quotes(history), history.hot_quote_keys if by_quote else {}
+    width = join_width(history.trades, history.quotes)
     if by_quote and not hot_keys:
         # A key's quotes rarely repeat a route, so combining them first would cost a second shuffle and save little.
-        offers = offers.repartition(KEY)
+        offers = offers.repartition(width, KEY) if width else offers.repartition(KEY)
     quotes = offers.groupBy(KEY, *by_quote).agg(
         F.expr("count(*) AS quotes"), F.expr("count(cbot) AS cbots"), F.expr("sum(cbot) AS quote_cbot")
     )
-    joined = balanced_join(Side(trades), Side(quotes, hot_keys, [KEY, *by_quote]), "left")
+    joined = balanced_join(Side(trades), Side(quotes, hot_keys, [KEY, *by_quote]), "left", width)
     return joined.selectExpr("*", "coalesce(quotes, 1) AS copies").selectExpr(
         f"{KEY}.*",
         *by_trade,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from salecast.functions.values import literal
-from salecast.runtime import estimated_bytes, shuffle_width
+from salecast.runtime import UNKNOWN_BYTES, estimated_bytes, shuffle_width, source_bytes
 
 KEY = "_key"
 
@@ -22,6 +22,8 @@ KEY = "_key"
 SKEW_SEARCH_BYTES = 8 << 20
 # Stored bytes of the build side up to which it is broadcast.
 BROADCAST_BUILD_BYTES = 512 << 10
+# Stored bytes of both inputs for one task of a join. Grouped and sorted in memory, they take some twenty times that.
+JOIN_TASK_BYTES = 8 << 20
 
 SHARES_PER_PARTITION = 4
 MIN_SAMPLED_ROWS = 32
@@ -53,14 +55,28 @@ def find_hot_keys(rows: DataFrame, weight: str = "1") -> dict[Row, int]:
     return {key: math.ceil(count / share) for key, count in counts.items() if count > share}
 
 
-def balanced_join(left: Side, right: Side, how: str) -> DataFrame:
-    """Inner or left join on ``KEY``.
+def join_width(left: DataFrame, right: DataFrame) -> int | None:
+    """The number of tasks that gives each a bounded part of two tables, or None if Spark's own choice will do.
+
+    Spark merges partitions by their compressed size, down to one per core, and never adds any to the shuffle width.
+    A table of unknown size does not count.
+    """
+    spark = left.sparkSession
+    known = sum(size for size in map(source_bytes, (left, right)) if size < UNKNOWN_BYTES)
+    needed = math.ceil(known / JOIN_TASK_BYTES)
+    return max(needed, shuffle_width(spark)) if needed > spark.sparkContext.defaultParallelism else None
+
+
+def balanced_join(left: Side, right: Side, how: str, width: int | None = None) -> DataFrame:
+    """Inner or left join on ``KEY``, in ``width`` tasks if that is given and the right side is not broadcast.
 
     Cells come from a hash of the row ids, so a task that is run again sends every row to the same place.
+    Two sides that were just grouped by ``KEY`` at that width are not shuffled again; Spark then sizes the tasks.
     """
     if not left.hot_keys and not right.hot_keys:
-        is_small = estimated_bytes(right.rows) <= BROADCAST_BUILD_BYTES
-        return left.rows.join(F.broadcast(right.rows) if is_small else right.rows, KEY, how)
+        if estimated_bytes(right.rows) <= BROADCAST_BUILD_BYTES:
+            return left.rows.join(F.broadcast(right.rows), KEY, how)
+        return _join(left.rows, right.rows, [KEY], how, width)
 
     grids = [
         {KEY: key.asDict(), "_left_ways": left.hot_keys.get(key, 1), "_right_ways": right.hot_keys.get(key, 1)}
@@ -70,12 +86,18 @@ def balanced_join(left: Side, right: Side, how: str) -> DataFrame:
     ways = F.broadcast(left.rows.sparkSession.tvf.inline(literal(grids, f"array<{grid_type}>")))
     lines = _dealt(left, ways, "_left", "_right")
     columns = _dealt(right, ways, "_right", "_left").selectExpr("* EXCEPT (_left_ways, _right_ways)", "true AS _met")
-    joined = lines.join(columns, [KEY, "_left_cell", "_right_cell"], how)
+    joined = _join(lines, columns, [KEY, "_left_cell", "_right_cell"], how, width)
     # A key that is hot on the right has partners there, so an empty cell does not mean that a row is unmatched.
     kept = joined.where("_met OR _right_ways = 1")
     return kept.drop("_met", "_left_ways", "_right_ways", "_left_cell", "_right_cell")
 
 
+def _join(left: DataFrame, right: DataFrame, on: list[str], how: str, width: int | None) -> DataFrame:
+    if width:
+        left, right = left.repartition(width, *on), right.repartition(width, *on)
+    return left.join(right, on, how)
+
+
 def _dealt(side: Side, ways: DataFrame, own: str, other: str) -> DataFrame:
     rows = side.rows.join(ways, KEY, "left").fillna(1, ["_left_ways", "_right_ways"])
     return rows.selectExpr(

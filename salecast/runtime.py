@@ -78,6 +78,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` is read from. A join does not multiply it, as it does the estimate."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a stored table, or a summary of one, for broadcast if it is small; otherwise it is shuffled."""
     return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows

@@ -132,6 +132,45 @@ def test_totals_never_pair_up_the_rows_of_a_key(spark):
     assert (totals.n_rows, totals.amount, totals.spread_sum) == (10**12, 2e12, 4e12)
 
 
+@pytest.fixture
+def small_join_tasks(monkeypatch, setting):
+    """Fill a task of a join with 1,000 rows of a range, at eight bytes each, and broadcast neither side."""
+    monkeypatch.setattr(skew, "JOIN_TASK_BYTES", 8_000)
+    monkeypatch.setattr(skew, "BROADCAST_BUILD_BYTES", 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+def _one_pair_per_key(spark, n_keys):
+    day, key = f"DATE '{DAY}' + int(id % 40)", ("'soy' AS product", "string(id) AS origin_city", "'MT' AS origin_state")
+    rows = spark.range(n_keys)
+    trades = rows.selectExpr(f"{day} AS trade_date", *key, "'A' AS company", "2D AS amount", "5D AS price")
+    return History(trades, rows.selectExpr(f"{day} AS quote_date", *key, "'X' AS destination_city", "1D AS cbot"))
+
+
+@pytest.mark.parametrize("split", [{"by_quote": ["destination_city"]}, {"by_trade": ["company"]}, {}])
+def test_tasks_of_the_totals_do_not_grow_with_the_history(spark, small_join_tasks, split):
+    for keys_per_core in (2_000, 8_000):
+        n_keys = keys_per_core * max(spark.sparkContext.defaultParallelism, 8)
+        totals = merged_totals(_one_pair_per_key(spark, n_keys), **split)
+        per_task = dict(totals.withColumn("task", F.spark_partition_id()).groupBy("task").sum("n_rows").collect())
+        assert sum(per_task.values()) == n_keys
+        assert max(per_task.values()) < 700
+
+
+@pytest.mark.parametrize("search_bytes", [0, skew.SKEW_SEARCH_BYTES])
+@pytest.mark.parametrize("name", ["approx_top_routes", "daily_features", "company_daily_totals", "join_fanout_audit"])
+def test_totals_in_many_tasks_equal_plain_ones(spark, skewed_dir, small_join_tasks, monkeypatch, name, search_bytes):
+    monkeypatch.setattr(skew, "JOIN_TASK_BYTES", 1_000)
+    monkeypatch.setattr(skew, "SKEW_SEARCH_BYTES", search_bytes)
+    assert_matches_sql(spark, skewed_dir, name)
+
+
+def test_small_tables_get_no_wide_join_from_a_vague_size(spark):
+    rows = spark.range(10_000)
+    unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id bigint")
+    assert skew.join_width(rows.join(rows, "id").join(rows, "id"), unknown) is None
+
+
 @pytest.mark.parametrize(
     ("name", "trade_scans", "quote_scans"),
     [("predict_future_date", 2, 1), ("build_features", 4, 2), ("rolling_amount_stats", 2, 2)],
