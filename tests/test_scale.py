@@ -9,13 +9,16 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from salecast import History, merged_rows, runtime
 from salecast.functions.sliding import slide
 from salecast.operators import blocks, market, skew
 from salecast.operators.blocks import BLOCK, HOME, cut_into_blocks
+from salecast.operators.daily import route_totals
 from salecast.operators.market import merged_totals
+from salecast.operators.routes import approx_daily_routes
 from salecast.queries.catalog import QUERIES
 from salecast.sources.tables import read_table
 from tests.support.tables import assert_matches_sql, quote, trade, write_tables
@@ -157,6 +160,16 @@ def test_tasks_of_the_totals_do_not_grow_with_the_history(spark, small_join_task
         assert max(per_task.values()) < 700
 
 
+def test_routes_of_a_large_history_are_sketched_in_small_tasks(spark, small_join_tasks):
+    per_day, seen = 100 * max(spark.sparkContext.defaultParallelism, 8), Observation()
+    totals = route_totals(_one_pair_per_key(spark, 40 * per_day)).withColumn("task", F.spark_partition_id())
+    days = sorted(approx_daily_routes(totals.observe(seen, F.expr("size(collect_set(task)) AS n_tasks"))).collect())
+    assert 40 * per_day / seen.get["n_tasks"] <= 500
+    assert [(row.trade_date, row.n_rows) for row in days] == [(DAY + timedelta(at), per_day) for at in range(40)]
+    for n_days, row in enumerate(days, 1):
+        assert (row.n_routes, row.n_routes_30) == pytest.approx((per_day, per_day * min(n_days, 30)), rel=0.05)
+
+
 @pytest.mark.parametrize("search_bytes", [0, skew.SKEW_SEARCH_BYTES])
 @pytest.mark.parametrize("name", ["approx_top_routes", "daily_features", "company_daily_totals", "join_fanout_audit"])
 def test_totals_in_many_tasks_equal_plain_ones(spark, skewed_dir, small_join_tasks, monkeypatch, name, search_bytes):
