@@ -233,8 +233,9 @@ def merged_totals(history: History, by_trade: Sequence[str] = (), by_quote: Sequ
     )
     offers, hot_keys = _keyed_quotes(history), history.hot_quote_keys if by_quote else {}
     width = join_width(history.trades, history.quotes)
-    if by_quote and not hot_keys:
+    if (by_quote or (width and not by_trade)) and not history.hot_quote_keys:
         # A key's quotes rarely repeat a route, so combining them first would cost a second shuffle and save little.
+        # If neither side is split, this shuffle is what keeps Spark from merging the tasks of a large join.
         offers = offers.repartition(width, KEY) if width else offers.repartition(KEY)
     quotes = offers.groupBy(KEY, *by_quote).agg(
         F.expr("count(*) AS quotes"), F.expr("count(cbot) AS cbots"), F.expr("sum(cbot) AS quote_cbot")

@@ -24,6 +24,8 @@ SKEW_SEARCH_BYTES = 8 << 20
 BROADCAST_BUILD_BYTES = 512 << 10
 # Stored bytes of both inputs for one task of a join. Grouped and sorted in memory, they take some twenty times that.
 JOIN_TASK_BYTES = 8 << 20
+# Past the shuffle width, a grouped side is shuffled again, in tasks that take about this many times that memory.
+MIN_WIDENING = 4
 
 SHARES_PER_PARTITION = 4
 MIN_SAMPLED_ROWS = 32
@@ -59,12 +61,14 @@ def join_width(left: DataFrame, right: DataFrame) -> int | None:
     """The number of tasks that gives each a bounded part of two tables, or None if Spark's own choice will do.
 
     Spark merges partitions by their compressed size, down to one per core, and never adds any to the shuffle width.
-    A table of unknown size does not count.
+    A join goes past that width only where this makes its largest task smaller. A table of unknown size does not count.
     """
     spark = left.sparkSession
     known = sum(size for size in map(source_bytes, (left, right)) if size < UNKNOWN_BYTES)
-    needed = math.ceil(known / JOIN_TASK_BYTES)
-    return max(needed, shuffle_width(spark)) if needed > spark.sparkContext.defaultParallelism else None
+    needed, width = math.ceil(known / JOIN_TASK_BYTES), shuffle_width(spark)
+    if needed <= spark.sparkContext.defaultParallelism:
+        return None
+    return needed if needed >= MIN_WIDENING * width else width
 
 
 def balanced_join(left: Side, right: Side, how: str, width: int | None = None) -> DataFrame:

@@ -170,6 +170,19 @@ def test_routes_of_a_large_history_are_sketched_in_small_tasks(spark, small_join
         assert (row.n_routes, row.n_routes_30) == pytest.approx((per_day, per_day * min(n_days, 30)), rel=0.05)
 
 
+@pytest.mark.parametrize("keys_per_task", [500, 1_500])
+@pytest.mark.parametrize("totals_of", [route_totals, merged_totals])
+def test_totals_fill_the_shuffle_partitions_with_one_shuffle_per_table(
+    spark, small_join_tasks, setting, capsys, totals_of, keys_per_task
+):
+    width = 4 * spark.sparkContext.defaultParallelism
+    setting("spark.sql.shuffle.partitions", str(width))
+    totals = totals_of(_one_pair_per_key(spark, keys_per_task * width))
+    assert _plan(totals, capsys).count("hashpartitioning(") == 2
+    per_task = dict(totals.withColumn("task", F.spark_partition_id()).groupBy("task").sum("n_rows").collect())
+    assert (len(per_task), sum(per_task.values())) == (width, keys_per_task * width)
+
+
 @pytest.mark.parametrize("search_bytes", [0, skew.SKEW_SEARCH_BYTES])
 @pytest.mark.parametrize("name", ["approx_top_routes", "daily_features", "company_daily_totals", "join_fanout_audit"])
 def test_totals_in_many_tasks_equal_plain_ones(spark, skewed_dir, small_join_tasks, monkeypatch, name, search_bytes):
